@@ -1,0 +1,182 @@
+"""Jobs that follow the links between datasets to clean, cut down or extend a history."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from understudy.functions.draws import DEFAULT_SEED, Draws
+from understudy.functions.sql import aggregate, ident, idents, literal, union_all
+from understudy.operators.columns import Tables
+from understudy.operators.joins import lookup_join
+from understudy.operators.keys import ParentKeys, repair_keys
+from understudy.session import map_concurrently, small_table
+from understudy.settings import RECENT, Catalog, Dataset, Dependency
+from understudy.sources.folders import Folder
+from understudy.sources.parquet import replace_tables
+from understudy.sources.scratch import pin_and_measure
+from understudy.sources.versioned import VersionedTable
+
+QUARANTINE = "quarantine"
+
+
+@dataclass(frozen=True)
+class _Judged:
+    """A table with ``reject_reason``, which is null for rows that stay, and the three counts."""
+
+    rows: DataFrame
+    counts: Sequence[int]
+
+
+def drop_orphans(catalog: Catalog, tables: Tables, target: Folder) -> DataFrame:
+    """Write the tables without rows that lack a parent, or whose parents all had to go.
+
+    Removed rows go to the ``quarantine`` subfolder with a ``reject_reason``. Null matches nothing.
+    Returns the direct orphans, cascaded rows and kept rows of each dataset.
+    """
+    judged: dict[str, _Judged] = {}
+
+    def judge(dataset: Dataset) -> tuple[str, _Judged]:
+        rows = linked = tables[dataset.name]
+        direct, cascaded = [], []
+        for number, link in enumerate(dataset.dependencies):
+            stays = f"_stays{number}"
+            parents = aggregate(
+                judged[link.dataset].rows,
+                [_as_foreign_key(link)],
+                f"bool_or(reject_reason IS NULL) AS {stays}",
+            )
+            linked = lookup_join(linked, parents, [link.foreign_key], "left", keys_like=rows)
+            direct.append(f"if({stays} IS NULL, {literal('orphan: ' + link.foreign_key)}, NULL)")
+            cascaded.append(f"if({stays}, NULL, {literal('cascaded: ' + link.foreign_key)})")
+        if not dataset.dependencies:
+            everything = rows.selectExpr("*", "string(NULL) AS reject_reason")
+            return dataset.name, _Judged(everything, (0, 0, rows.count()))
+        reason = f"coalesce({', '.join(direct + cascaded)}) AS reject_reason"
+        return dataset.name, _Judged(
+            *pin_and_measure(
+                linked.selectExpr(*map(ident, rows.columns), reason),
+                "count_if(reject_reason LIKE 'orphan%')",
+                "count_if(reject_reason LIKE 'cascaded%')",
+                "count_if(reject_reason IS NULL)",
+            )
+        )
+
+    for level in catalog.levels():
+        judged.update(map_concurrently(target.spark, judge, level))
+    outputs = {}
+    for name, table in judged.items():
+        outputs[name] = table.rows.where("reject_reason IS NULL").drop("reject_reason")
+        if catalog[name].dependencies:
+            outputs[f"{QUARANTINE}/{name}"] = table.rows.where("reject_reason IS NOT NULL")
+    replace_tables(target, outputs)
+    return small_table(
+        target.spark,
+        [(name, *table.counts) for name, table in judged.items()],
+        "dataset string, direct_orphans bigint, cascaded_rows bigint, kept_rows bigint",
+    )
+
+
+def extract_subset(
+    catalog: Catalog, tables: Tables, root: str, condition: str, target: Folder
+) -> DataFrame:
+    """Write a smaller copy of the tables around the ids of ``root`` that meet a SQL condition.
+
+    It holds all rows of those ids, the rows that descend from them, and the parents that those
+    rows name. Returns each dataset's rows before, and as read back.
+    """
+    subset: dict[str, DataFrame] = {}
+
+    def store(parts: Mapping[str, DataFrame]) -> None:
+        # Later steps read the stored subset, instead of repeating the joins that made it.
+        if parts:
+            subset.update(replace_tables(target, parts))
+
+    def keeping(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return lookup_join(rows, keys.distinct(), keys.columns, "semi").select(*map(ident, rows.columns))
+
+    def descendants(dataset: Dataset) -> DataFrame | None:
+        rows = None
+        for link in dataset.dependencies:
+            if link.dataset in subset:
+                keys = subset[link.dataset].selectExpr(_as_foreign_key(link))
+                rows = keeping(tables[dataset.name] if rows is None else rows, keys)
+        return rows
+
+    def named_parents(dataset: Dataset) -> DataFrame:
+        rest, parts = tables[dataset.name], [tables[dataset.name].limit(0)]
+        for child in list(subset):
+            for link in catalog[child].dependencies:
+                if link.dataset == dataset.name:
+                    named = f"{ident(link.foreign_key)} AS {ident(link.reference_key)}"
+                    keys = subset[child].selectExpr(named).distinct()
+                    parts.append(keeping(rest, keys))
+                    rest = lookup_join(rest, keys, [link.reference_key], "anti")
+        return union_all(parts)
+
+    chosen, id_column = tables[root].where(condition), catalog[root].id_column
+    store({root: keeping(tables[root], chosen.select(ident(id_column))) if id_column else chosen})
+    for level in catalog.levels():
+        below = {d.name: descendants(d) for d in level if d.name not in subset}
+        store({name: rows for name, rows in below.items() if rows is not None})
+    for level in reversed(catalog.levels()):
+        store({d.name: named_parents(d) for d in level if d.name not in subset})
+    counts = map_concurrently(
+        target.spark, lambda name: (name, tables[name].count(), subset[name].count()), catalog.names
+    )
+    return small_table(target.spark, counts, "dataset string, source_rows bigint, subset_rows bigint")
+
+
+def repair_batches(
+    dataset: Dataset,
+    rows: DataFrame,
+    parents: Tables,
+    target: Folder,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Write stored rows with every null or unknown foreign key replaced by a valid one.
+
+    ``<column>_repaired`` marks the changes. A ``recent`` key is drawn from the parent's rows of
+    the same ``batch_date`` where possible. Returns the table as read back.
+    """
+    links = {}
+    for link in dataset.dependencies:
+        parent = parents[link.dataset]
+        is_daily = link.sample_strategy == RECENT and "batch_date" in {*rows.columns} & {*parent.columns}
+        links[link.foreign_key] = ParentKeys(parent, link.reference_key, "batch_date" if is_daily else None)
+    repaired = repair_keys(rows, links, Draws.of(seed, "row_id").within("repair", dataset.name))
+    name = f"{dataset.name}_repaired"
+    return replace_tables(target, {name: repaired})[name]
+
+
+def merge_batches(
+    history: DataFrame, batches: DataFrame, key: str, precedence: Sequence[str], target: str
+) -> DataFrame:
+    """Upsert stored batches into a copy of the history, and return that as read back.
+
+    One row per non-null key survives: the newest batch row or, without any, the greatest history
+    row by the ``precedence`` columns. ``action`` says whether it was inserted, updated or kept.
+    The copy is a new version of the table at ``target``, so a stopped merge harms no reader.
+    """
+    others = [name for name in history.columns if name not in (key, *precedence)]
+    ranked = idents(["batch_date", "row_id", *precedence, *others])
+    stored = batches.selectExpr(*map(ident, history.columns), "batch_date", "row_id", "true AS _new")
+    both = history.selectExpr("*", "false AS _new").unionByName(stored, allowMissingColumns=True)
+    winners = aggregate(
+        both.where(f"{ident(key)} IS NOT NULL"),
+        [ident(key)],
+        f"max(struct(_new, {ranked})) AS _winner",
+        "bool_and(_new) AS _only_new",
+    )
+    merged = winners.selectExpr(
+        *(ident(name) if name == key else f"_winner.{ident(name)}" for name in history.columns),
+        "_winner.batch_date",
+        "CASE WHEN _only_new THEN 'inserted' WHEN _winner._new THEN 'updated' ELSE 'kept' END AS action",
+    )
+    table = VersionedTable(history.sparkSession, target)
+    table.replace(merged)
+    return table.read()
+
+
+def _as_foreign_key(link: Dependency) -> str:
+    return f"{ident(link.reference_key)} AS {ident(link.foreign_key)}"

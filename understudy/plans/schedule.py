@@ -1,0 +1,162 @@
+"""The two jobs that extend related datasets in step: the first backfill, and each later day.
+
+Both note what they are about to write before they start, and mark the note as finished at the end.
+A rerun that finds an unfinished note writes only the datasets that are still missing.
+"""
+
+import logging
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from understudy.errors import RunRefusedError, SettingsError
+from understudy.plans.batches import StoredRun, make_run, next_day, require_history
+from understudy.plans.workspace import Workspace
+from understudy.session import map_concurrently
+from understudy.settings import Dataset
+from understudy.sources.output import compacted_name
+from understudy.sources.parquet import inventory
+from understudy.sources.progress import Progress, progress_table
+
+log = logging.getLogger(__name__)
+
+# Default sizes: days to backfill, and rows per day of a dataset whose daily_ratio is 1.
+BACKFILL_DAYS = 409
+BACKFILL_ROWS_PER_DAY = 24_400
+DAILY_ROWS = 250_000
+
+_BACKFILL_NOTE, _DAILY_NOTE = "jobs/backfill", "jobs/daily"
+
+
+@dataclass(frozen=True)
+class JobResult:
+    """The runs that this call wrote, by dataset."""
+
+    workspace: Workspace
+    datasets: list[Dataset]
+    written: dict[str, StoredRun]
+
+    def progress(self) -> DataFrame:
+        """Last date, batch count and last run of the job's datasets."""
+        output = self.workspace.output
+        return progress_table(output.spark, {d.name: output.progress(d) for d in self.datasets})
+
+    def files(self) -> DataFrame:
+        """Rows, columns and size of every stored table, with totals."""
+        return inventory(self.workspace.output.folder)
+
+
+@dataclass(frozen=True)
+class _Quota:
+    """One dataset's share of a job. It is written once the dataset has batch ``last_batch_no``."""
+
+    rows_per_batch: int
+    batches: int
+    last_batch_no: int
+
+
+def backfill(
+    workspace: Workspace,
+    days: int = BACKFILL_DAYS,
+    rows_per_day: int = BACKFILL_ROWS_PER_DAY,
+    base_rows: Mapping[str, int] | None = None,
+    start_day: date | None = None,
+) -> JobResult:
+    """Fill an empty output: base datasets once, and those with a ``daily_ratio`` for many days.
+
+    All days of a dataset are one Spark job, written straight into its compacted table. Each dated
+    dataset starts after its own history, unless ``start_day`` gives all of them one calendar.
+    """
+    quotas = {}
+    for dataset in workspace.catalog:
+        if dataset.daily_ratio:
+            quotas[dataset.name] = _Quota(dataset.daily_rows(rows_per_day), days, days)
+        else:
+            default = dataset.backfill_rows or dataset.target_rows_per_day
+            quotas[dataset.name] = _Quota((base_rows or {}).get(dataset.name, default), 1, 1)
+    workspace.output.recover()
+    note = workspace.output.read_record(_BACKFILL_NOTE)
+    if note is None and any(workspace.output.read(d) is not None for d in workspace.catalog):
+        raise RunRefusedError("a backfill needs an empty output")
+    if note is not None and _quotas_of(note) != quotas:
+        raise RunRefusedError("the output holds a backfill of other sizes")
+    return _carry_out(workspace, _BACKFILL_NOTE, quotas, start_day)
+
+
+def add_day(workspace: Workspace, rows: int = DAILY_ROWS, *, force: bool = False) -> JobResult:
+    """Add one linked batch to each dataset with a ``daily_ratio``, of that ratio times ``rows``.
+
+    It refuses to run on an output without batches and, unless forced, twice in a day.
+    """
+    datasets = [dataset for dataset in workspace.catalog if dataset.daily_ratio]
+    if not datasets:
+        raise SettingsError("no dataset has a daily_ratio")
+    output = workspace.output
+    output.recover()
+    backfill_note, note = output.read_record(_BACKFILL_NOTE), output.read_record(_DAILY_NOTE)
+    if backfill_note and not backfill_note["finished"]:
+        raise RunRefusedError("the backfill is unfinished; run it again first")
+    if note and not note["finished"]:
+        log.info("completing a daily run that stopped")
+        return _carry_out(workspace, _DAILY_NOTE, _quotas_of(note))
+
+    progress = dict(map_concurrently(output.spark, lambda d: (d.name, output.progress(d)), datasets))
+    name, lead = datasets[0].name, progress[datasets[0].name]
+    if not lead.batch_count:
+        raise RunRefusedError(f"{name} has no batches yet; run the backfill first")
+    follows_backfill = backfill_note and lead.last_batch_no == _quotas_of(backfill_note)[name].batches
+    if not (force or follows_backfill or lead.may_run_on(workspace.clock().date())):
+        raise RunRefusedError(f"{name} was already generated today")
+    quotas = {
+        d.name: _Quota(d.daily_rows(rows), 1, progress[d.name].last_batch_no + 1) for d in datasets
+    }
+    return _carry_out(workspace, _DAILY_NOTE, quotas, known_progress=progress)
+
+
+def _carry_out(
+    workspace: Workspace,
+    note: str,
+    quotas: Mapping[str, _Quota],
+    start_day: date | None = None,
+    known_progress: Mapping[str, Progress] | None = None,
+) -> JobResult:
+    spark, output = workspace.spark, workspace.output
+    is_backfill = note == _BACKFILL_NOTE
+    datasets = [dataset for dataset in workspace.catalog if dataset.name in quotas]
+    progress = known_progress or {d.name: output.progress(d) for d in datasets}
+    missing = [d for d in datasets if progress[d.name].last_batch_no < quotas[d.name].last_batch_no]
+
+    def check_history(dataset: Dataset) -> None:
+        require_history(workspace, dataset)
+        if dataset.date_column:
+            next_day(workspace, dataset, progress[dataset.name])
+
+    def write(dataset: Dataset) -> tuple[str, StoredRun]:
+        quota = quotas[dataset.name]
+        stored = make_run(
+            workspace,
+            dataset,
+            progress[dataset.name],
+            quota.rows_per_batch,
+            batches=quota.batches,
+            first_day=start_day,
+            table_name=compacted_name(dataset) if is_backfill and dataset.daily_ratio else None,
+            use_history_keys=not is_backfill,
+        )
+        log.info("%s: wrote %d rows to %s", dataset.name, stored.run.row_count, stored.path)
+        return dataset.name, stored
+
+    map_concurrently(spark, check_history, missing)
+    record = {"quotas": {name: asdict(quota) for name, quota in quotas.items()}}
+    output.write_record(note, record | {"finished": False})
+    written: dict[str, StoredRun] = {}
+    for level in workspace.catalog.levels():
+        written.update(map_concurrently(spark, write, [d for d in level if d in missing]))
+    output.write_record(note, record | {"finished": True})
+    return JobResult(workspace, datasets, written)
+
+
+def _quotas_of(note: Mapping) -> dict[str, _Quota]:
+    return {name: _Quota(**quota) for name, quota in note["quotas"].items()}
