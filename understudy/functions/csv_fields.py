@@ -16,21 +16,16 @@ _NEXT_FIELD = literal(f"({_FIELD}),")
 _WHOLE = "-?[0-9]++"
 _NUMBER = rf"{_WHOLE}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
-# The types that inference tries, narrowest first, with the text that each accepts.
-INFERRED_TYPES = {
-    "bigint": _WHOLE,
-    "double": _NUMBER,
+# The text that each type accepts. Other types go by Spark's cast alone.
+_ACCEPTED_TEXT = {
+    **dict.fromkeys(("tinyint", "smallint", "int", "bigint"), _WHOLE),
+    **dict.fromkeys(("float", "double", "decimal"), _NUMBER),
     "boolean": "(?i:true|false)",
     "date": DAY_PATTERN,
     "timestamp_ntz": f"{DAY_PATTERN} {TIME_PATTERN}",
 }
-_ACCEPTED_TEXT = INFERRED_TYPES | {
-    "tinyint": _WHOLE,
-    "smallint": _WHOLE,
-    "int": _WHOLE,
-    "float": _NUMBER,
-    "decimal": _NUMBER,
-}
+# The types that inference chooses from, each with a bit of its own.
+_TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4, "date": 8, "timestamp_ntz": 16, "string": 32}
 
 
 def has_open_quote(line: str) -> str:
@@ -71,24 +66,33 @@ def typed_value(text: str, data_type: str) -> str:
     """Text as a value of the type; null if it does not have that type's exact form."""
     value = f"try_cast({text} AS {data_type})"
     accepted = _ACCEPTED_TEXT.get(data_type.partition("(")[0])
-    if accepted is None:
-        return value
-    whole_text = literal(rf"\A{accepted}\z")
-    return f"if({text} RLIKE {whole_text}, {value}, NULL)"
+    return f"if({_is_all(text, accepted)}, {value}, NULL)" if accepted else value
 
 
 def narrowest_type(text: str) -> str:
-    """One bit for the first inferred type that fits the text; the bit after those for none."""
-    branches = " ".join(
-        f"WHEN {typed_value(text, data_type)} IS NOT NULL THEN {1 << position}"
-        for position, data_type in enumerate(INFERRED_TYPES)
-    )
-    return f"CASE WHEN {text} IS NULL THEN 0 {branches} ELSE {1 << len(INFERRED_TYPES)} END"
+    """The bit of the first inferred type that fits the text, and 0 for null.
+
+    Tests of the length come first, so that most texts meet only one pattern.
+    """
+
+    def fits(data_type: str, lengths: str) -> str:
+        return f"octet_length({text}) IN ({lengths}) AND {typed_value(text, data_type)} IS NOT NULL"
+
+    return f"""CASE WHEN {text} IS NULL THEN 0
+        WHEN {fits("timestamp_ntz", "19")} THEN {_TYPE_BITS["timestamp_ntz"]}
+        WHEN {fits("date", "10")} THEN {_TYPE_BITS["date"]}
+        WHEN {_is_all(text, _NUMBER)}
+        THEN if({typed_value(text, "bigint")} IS NULL, {_TYPE_BITS["double"]}, {_TYPE_BITS["bigint"]})
+        WHEN {fits("boolean", "4, 5")} THEN {_TYPE_BITS["boolean"]}
+        ELSE {_TYPE_BITS["string"]} END"""
 
 
 def common_type(type_bits: str) -> str:
     """The name of the type that fits all values, from the OR of their :func:`narrowest_type`."""
-    bit = {data_type: 1 << position for position, data_type in enumerate(INFERRED_TYPES)}
-    alone = " ".join(f"WHEN {bit[data_type]} THEN '{data_type}'" for data_type in bit)
-    mixed_numbers = f"WHEN {bit['bigint'] | bit['double']} THEN 'double'"
+    alone = " ".join(f"WHEN {bit} THEN '{data_type}'" for data_type, bit in _TYPE_BITS.items())
+    mixed_numbers = f"WHEN {_TYPE_BITS['bigint'] | _TYPE_BITS['double']} THEN 'double'"
     return f"CASE {type_bits} {alone} {mixed_numbers} ELSE 'string' END"
+
+
+def _is_all(text: str, pattern: str) -> str:
+    return f"{text} RLIKE " + literal(rf"\A{pattern}\z")

@@ -1,15 +1,15 @@
 """Weighting synthetic rows so that their key frequencies approach the history's."""
 
 from collections.abc import Sequence
-from itertools import cycle, islice
 
 from pyspark.sql import DataFrame
 
-from understudy.functions.sql import aggregate, ident
+from understudy.functions.sql import aggregate, ident, with_columns
 from understudy.operators.joins import HotKeys, lookup_join
+from understudy.session import map_concurrently
 from understudy.sources.scratch import pin
 
-_STEPS_BETWEEN_PINS = 4
+_IDS = ("_id0", "_id1")
 
 
 def rake(rows: DataFrame, history: DataFrame, keys: Sequence[str], passes: int = 10) -> DataFrame:
@@ -19,29 +19,30 @@ def rake(rows: DataFrame, history: DataFrame, keys: Sequence[str], passes: int =
     of the first column, then those of the second. Rows with a key that has no target weigh 0.
 
     A weight is always the product of one factor per key. Only those factors are iterated, against
-    the counts of distinct pairs, and the rows themselves are joined once at the end.
+    the counts of distinct pairs, with each key replaced by a number that is cheaper to shuffle.
     """
-    first, second = keys
-    counts = cells = aggregate(rows.dropna(subset=list(keys)), [ident(key) for key in keys], "count(*) AS n")
-    for side, key in enumerate(keys):
-        targets = aggregate(history, [ident(key)], f"count(*) AS target{side}")
-        cells = lookup_join(cells, targets, [key], keys_like=counts)
-    cells = pin(cells)
-    hot = [HotKeys(cells, [key]) for key in keys]
-
-    factors: list[DataFrame | None] = [None, None]
-    steps = 2 * passes
-    for step, side in enumerate(islice(cycle((0, 1)), steps), start=1):
-        other = 1 - side
-        if factors[other] is None:
-            scaled = cells.selectExpr("*", f"1D AS factor{other}")
-        else:
-            scaled = hot[other].join(cells, factors[other])
-        fitted = f"max(target{side}) / sum(n * factor{other}) AS factor{side}"
-        factors[side] = aggregate(scaled, [ident(keys[side])], fitted)
-        if step % _STEPS_BETWEEN_PINS == 0 or step >= steps - 1:
-            factors[side] = pin(factors[side])
-
-    weighted = lookup_join(rows, factors[0], [first], "left")
-    weighted = lookup_join(weighted, factors[1], [second], "left", keys_like=rows)
-    return weighted.selectExpr(*map(ident, rows.columns), "coalesce(factor0 * factor1, 0D) AS weight")
+
+    def targets_of(side: int) -> DataFrame:
+        counts = aggregate(history, [ident(keys[side])], f"count(*) AS _target{side}")
+        return pin(counts.selectExpr("*", f"monotonically_increasing_id() AS {_IDS[side]}"))
+
+    labelled = rows
+    for key, targets in zip(keys, map_concurrently(rows.sparkSession, targets_of, (0, 1))):
+        labelled = lookup_join(labelled, targets, [key], "left", keys_like=rows)
+    labelled = pin(labelled)
+    cell = [*_IDS, "_target0", "_target1"]
+    cells = pin(aggregate(labelled.dropna(subset=cell), cell, "count(*) AS n"))
+    hot = [HotKeys(cells, [name]) for name in _IDS]
+
+    factors: dict[int, DataFrame] = {}
+    for step in range(2 * passes):
+        side, other = step % 2, 1 - step % 2
+        scaled = hot[other].join(cells, factors[other]) if step else with_columns(cells, _factor1="1D")
+        fitted = f"max(_target{side}) / sum(n * _factor{other}) AS _factor{side}"
+        factors[side] = pin(aggregate(scaled, [_IDS[side]], fitted))
+
+    weighted = labelled
+    for side, name in enumerate(_IDS):
+        weighted = lookup_join(weighted, factors[side], [name], "left", keys_like=labelled)
+    weight = "coalesce(_factor0 * _factor1, 0D) AS weight"
+    return weighted.selectExpr(*map(ident, rows.columns), weight)

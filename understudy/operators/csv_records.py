@@ -7,8 +7,7 @@ from pyspark.sql.types import StructType
 
 from understudy.functions import csv_fields
 from understudy.functions.sql import aggregate, ident, literal, with_columns
-from understudy.operators.joins import lookup_join
-from understudy.sources.scratch import pin
+from understudy.operators.joins import lookup_join, with_true_size
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
@@ -109,11 +108,11 @@ def _with_field_texts(records: DataFrame, width: int) -> DataFrame:
 
 def _headers(records: DataFrame) -> DataFrame:
     """One row per file: its first record's number and raw fields, and how many those are."""
-    firsts = pin(aggregate(records, ["file_name"], "min(record_no) AS record_no"))
+    firsts = with_true_size(aggregate(records, ["file_name"], "min(record_no) AS record_no"))
     headers = records.join(firsts, ["file_name", "record_no"], "semi").selectExpr(
         "file_name",
         "record_no AS header_no",
         f"{csv_fields.raw_fields('record_text')} AS header",
         "array_size(header) AS expected_fields",
     )
-    return pin(headers)
+    return with_true_size(headers)

@@ -1,15 +1,15 @@
 """How closely synthetic rows follow the history, and where they follow it too closely."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from understudy.functions.numbers import correlation, deviation, finite, is_finite
-from understudy.functions.sql import aggregate, constant, ident, literal
+from understudy.functions.sql import aggregate, constant, ident, idents, literal
 from understudy.operators.columns import Family
 from understudy.operators.integrity import count_on_both_sides
-from understudy.operators.joins import lookup_join
+from understudy.operators.joins import lookup_join, with_true_size
 from understudy.operators.ordering import running_totals
 from understudy.operators.quantiles import exact_quantiles
 from understudy.sources.scratch import pin
@@ -154,7 +154,7 @@ def unseen_categories(
 ) -> DataFrame:
     """``keep``, ``column_name`` and a ``reason`` for each value that the history lacks."""
     filled = rows.where(f"{ident(column)} IS NOT NULL").select(*map(ident, [*keep, column]))
-    seen = pin(history.select(ident(column)).distinct())
+    seen = with_true_size(history.select(ident(column)).distinct())
     return lookup_join(filled, seen, [column], "anti").selectExpr(
         *map(ident, keep), f"{literal(column)} AS column_name", "'unseen_category' AS reason"
     )
@@ -174,16 +174,24 @@ def copied_rows(
         else f"{ident(name)} IS NOT NULL"
         for name in columns
     )
+    new, old = (
+        rows.where(usable).selectExpr("*", f"xxhash64({idents(columns)}) AS _print")
+        for rows in (synthetic, history)
+    )
+    # Eight bytes per row are shuffled to find the few suspects, which are then compared in full.
+    prints = count_on_both_sides(new, old, ["_print"]).where("left_rows > 0 AND right_rows > 0")
+    suspects = with_true_size(prints.select("_print"))
+    new, old = (lookup_join(rows, suspects, ["_print"], "semi") for rows in (new, old))
     originals = aggregate(
-        history.where(usable),
+        old,
         [ident(name) for name in columns],
         "count(*) AS history_rows",
         f"count(DISTINCT {ident(owner)}) AS history_owners",
     )
-    return lookup_join(synthetic.where(usable), originals, columns)
+    return lookup_join(new.drop("_print"), with_true_size(originals), columns)
 
 
-def _cells(expressions) -> str:
+def _cells(expressions: Iterable[str]) -> str:
     return f"posexplode(array({', '.join(expressions)})) AS (column_no, value)"
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from understudy.functions.draws import Draws
 from understudy.functions.sql import aggregate, ident, idents, with_columns
-from understudy.operators.joins import lookup_join
+from understudy.operators.joins import lookup_join, with_true_size
 from understudy.operators.ordering import expand_ranges, running_totals
-from understudy.sources.scratch import pin, pin_and_measure
+from understudy.sources.scratch import pin_and_measure
 
 
 @dataclass(frozen=True)
@@ -43,9 +43,12 @@ class Frequencies:
             "count(*)",
             "coalesce(max(_until), 0)",
         )
-        ranges = aggregate(owners, ["_given"], "min(_from) AS _first", "max(_until) AS _end")
+        ranges = None
+        if given:
+            bounds = ("min(_from) AS _first", "max(_until) AS _end")
+            ranges = with_true_size(aggregate(owners, ["_given"], *bounds))
         block_size = max(1, row_count // max(1, combinations))
-        return cls(row_count, given, owners.drop("_given"), block_size, pin(ranges) if given else None)
+        return cls(row_count, given, owners.drop("_given"), block_size, ranges)
 
     def draw(self, rows: DataFrame, draws: Draws) -> DataFrame:
         """Add one independent draw to each row, among the counted rows with its ``given`` values.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from understudy.functions.postal import HIGHEST_PREFIX, LOWEST_PREFIX
 from understudy.functions.sql import aggregate, ident, with_columns
-from understudy.operators.joins import lookup_join
+from understudy.operators.joins import lookup_join, with_true_size
 from understudy.operators.quantiles import exact_quantiles
 from understudy.operators.regions import CITY_RADIUS, Regions, prefix_of, with_region
 from understudy.settings import PlaceColumns
@@ -104,11 +104,13 @@ def derive_regions(places: DataFrame, cities_per_region: int = 3) -> DataFrame:
         rank = f"row_number() OVER (PARTITION BY two_digits ORDER BY n DESC, {column})"
         return totals.selectExpr("two_digits", column, f"{rank} AS rank").where(f"rank <= {count}")
 
-    main_cities = most_frequent("city", cities_per_region).withColumnRenamed("rank", "city_rank")
-    main_spellings = spellings.drop("state", "n").distinct().join(main_cities, ["two_digits", "city"])
-    main_points = lookup_join(points.drop("city"), main_spellings, ["two_digits", "spelling"])
+    cities = pin(most_frequent("city", cities_per_region).withColumnRenamed("rank", "city_rank"))
+    ranks = spellings.join(cities, ["two_digits", "city"])
+    ranks = with_true_size(ranks.select("two_digits", "spelling", "city_rank").distinct())
+    ranked_points = lookup_join(points, ranks, ["two_digits", "spelling"])
     return (
-        median_points(main_points, ["two_digits", "city_rank", "city"])
+        median_points(ranked_points, ["two_digits", "city_rank"])
+        .join(cities, ["two_digits", "city_rank"])
         .join(most_frequent("state", 1), "two_digits")
         .selectExpr(
             "two_digits",

@@ -8,10 +8,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from understudy.functions.sql import aggregate, constant, ident, literal
+from understudy.functions.sql import aggregate, constant, ident, literal, with_columns
 from understudy.operators import columns as cols
 from understudy.operators.columns import Family, Tables
-from understudy.operators.joins import lookup_join
+from understudy.operators.joins import lookup_join, with_true_size
+from understudy.session import map_concurrently
 
 # Coverage above these percentages is excellent, and partial.
 EXCELLENT_COVERAGE, PARTIAL_COVERAGE = 90, 50
@@ -31,6 +32,33 @@ def count_on_both_sides(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return aggregate(both, names, "count_if(_left) AS left_rows", "count_if(NOT _left) AS right_rows")
 
 
+def unknown_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The child's distinct keys that the parent lacks, ready to be joined back to its rows.
+
+    Only key columns are shuffled to find them. As they are usually few, marking the child's rows
+    with them is then a broadcast, where a join to the parent would shuffle whole rows.
+    """
+    unknown = count_on_both_sides(child, parent, keys).where("right_rows = 0")
+    return with_true_size(unknown.select(*map(ident, keys)))
+
+
+def flag_unknown_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add one flag per parent: whether the row's key is null or not among that parent's.
+
+    ``parents`` maps the name of each flag to a table of just the key columns.
+    """
+    found = map_concurrently(
+        rows.sparkSession, lambda keys: unknown_keys(rows, keys, keys.columns), parents.values()
+    )
+    flagged = rows
+    for flag, unknown in zip(parents, found):
+        marks = with_columns(unknown, **{flag: "true"})
+        has_null = " OR ".join(f"{ident(key)} IS NULL" for key in unknown.columns)
+        flagged = lookup_join(flagged, marks, unknown.columns, "left", keys_like=rows)
+        flagged = with_columns(flagged, **{flag: f"{ident(flag)} IS NOT NULL OR {has_null}"})
+    return flagged.selectExpr(*map(ident, [*rows.columns, *parents]))
+
+
 def check_link(child: DataFrame, foreign_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """One row on a foreign key: rows and keys of both sides, orphans, fanout and coverage."""
     counts = _count_link(child, foreign_key, parent, parent_key).selectExpr(
@@ -88,7 +116,7 @@ def stale_ids(batches: DataFrame, history: DataFrame, key: str) -> DataFrame:
         "left_rows > 0 AND left_rows + right_rows > 1"
     )
     return aggregate(
-        lookup_join(stored, stale, [key]),
+        lookup_join(stored, with_true_size(stale), [key]),
         [name, "left_rows AS batch_rows", "right_rows AS history_rows"],
         "min(batch_date) AS first_batch_date",
         "max(batch_date) AS last_batch_date",
@@ -121,13 +149,20 @@ def discover_links(tables: Tables, suffix: str = "_id") -> DataFrame:
     Every value is reduced to the set of columns that hold it, and equal sets are counted together.
     Pairs of columns are formed only from those few counted sets, never from rows.
     """
-    strings = cols.list_columns(tables, Family.STRING)
-    cells = cols.stack_values(tables, [c for c in strings if c.name.endswith(suffix)]).dropna()
-    holders = aggregate(cells, ["value"], "sort_array(collect_set(column_no)) AS holders")
+    ids = [c for c in cols.list_columns(tables, Family.STRING) if c.name.endswith(suffix)]
+    cells = cols.stack_values(tables, ids).dropna()
+    # A set is held as words of 64 bits, because such an aggregate needs no sort.
+    words = ", ".join(
+        f"bit_or(if(column_no DIV 64 = {word}, shiftleft(1L, column_no % 64), 0))"
+        for word in range(max((c.number for c in ids), default=0) // 64 + 1)
+    )
+    sets = aggregate(cells, ["value"], f"array({words}) AS words")
+    holders = f"""filter({constant([c.number for c in ids], "array<int>")},
+                         number -> getbit(words[int(number DIV 64)], number % 64) = 1)"""
     pairs = (
-        aggregate(holders, ["holders"], "count(*) AS n")
-        .selectExpr("*", "explode(holders) AS child")
-        .selectExpr("*", "explode(holders) AS parent")
+        aggregate(sets, ["words"], "count(*) AS n")
+        .selectExpr("*", f"explode({holders}) AS child")
+        .selectExpr("*", f"explode({holders}) AS parent")
     )
     # A column paired with itself gives its own number of keys.
     own_keys = "max(if(child = parent, shared_keys, NULL))"

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from understudy.functions.sql import idents, literal
+from understudy.sources.scratch import pin
 
 # A key is spread over several tasks if it holds more than this share of the rows.
 HOT_SHARE = 0.001
@@ -45,8 +46,7 @@ class HotKeys:
         A lookup that passes Spark's size check is broadcast, and then skew does not matter.
         Otherwise the rows of each hot key are salted, and its lookup rows repeated for each salt.
         """
-        hashes_agree = rows.select(self._keys).dtypes == lookup.select(self._keys).dtypes
-        if is_small(lookup) or not hashes_agree or not self._shares:
+        if is_small(lookup) or not self._hash_alike(rows, lookup) or not self._shares:
             return rows.join(lookup, self._keys, how)
         salts = self._salts_per_key()
         # Salting by partition also spreads identical rows, which a hash of the row would not.
@@ -54,6 +54,11 @@ class HotKeys:
         repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
+    def _hash_alike(self, rows: DataFrame, lookup: DataFrame) -> bool:
+        """Equal keys of different types have different hashes, and could not find their salts."""
+        left, right = dict(rows.dtypes), dict(lookup.dtypes)
+        return all(left[key] == right[key] for key in self._keys)
+
     @cached_property
     def _shares(self) -> dict[int, float]:
         """The share of each hot key, by hash, from a fixed-size sketch of all rows."""
@@ -75,6 +80,15 @@ class HotKeys:
         return f"CASE {branches} ELSE 1 END"
 
 
+def with_true_size(lookup: DataFrame) -> DataFrame:
+    """A lookup that is likely to be small, in a form that lets the size check see it.
+
+    Spark estimates an aggregate from the size of its input, and would shuffle all the other side's
+    rows before it learns better. Such a lookup is pinned.
+    """
+    return lookup if is_small(lookup) else pin(lookup)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for broadcasts."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

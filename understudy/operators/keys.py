@@ -7,7 +7,7 @@ has no skew, and no list of keys is ever collected.
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import count, islice
 from math import isqrt
 from typing import NamedTuple, Protocol
@@ -19,10 +19,11 @@ from understudy.errors import MissingInputError
 from understudy.functions.draws import Draws
 from understudy.functions.ids import IdRecipe
 from understudy.functions.sql import aggregate, constant, ident, idents, literal, with_columns
-from understudy.operators.joins import broadcast_limit, lookup_join
+from understudy.operators.integrity import flag_unknown_keys
+from understudy.operators.joins import broadcast_limit, lookup_join, with_true_size
 from understudy.operators.ordering import Numbered, number_rows
-from understudy.session import map_concurrently
-from understudy.sources.scratch import pin, pin_and_measure
+from understudy.session import run_concurrently
+from understudy.sources.scratch import pin_and_measure
 
 # A pool is broadcast if it was measured to be no larger than this, and joined by shuffle if not.
 MAX_BROADCAST_POOL_BYTES = 64 * 1024 * 1024
@@ -88,7 +89,7 @@ class GroupedKeyPool:
     def of(cls, rows: DataFrame, column: str, draws: Draws, group: str) -> "GroupedKeyPool":
         pool = KeyPool.of(rows, column, draws, group)
         ranges = aggregate(pool.table, [ident(group)], "min(place) AS _first", "count(*) AS _size")
-        return cls(pool, group, pin(ranges))
+        return cls(pool, group, with_true_size(ranges))
 
     def attach(self, rows: DataFrame, slot: SlotRule, name: str) -> DataFrame:
         """Rows need the group column too. Those of a group without keys get null."""
@@ -201,34 +202,31 @@ def repair_keys(rows: DataFrame, parents: Mapping[str, ParentKeys], draws: Draws
     ``<column>_repaired`` tells which rows changed. With ``within``, a row draws from the parent
     rows that agree with it in that column, as long as those have any key.
     """
-
-    def pool_of(job: tuple[str, str | None]) -> KeyPool | GroupedKeyPool:
-        key, within = job
-        parent, column, _ = parents[key]
-        own = draws.within(key)
-        return GroupedKeyPool.of(parent, column, own, within) if within else KeyPool.of(parent, column, own)
-
-    jobs = list({(key, within) for key, parent in parents.items() for within in (None, parent.within)})
-    pools = dict(zip(jobs, map_concurrently(rows.sparkSession, pool_of, jobs)))
-    flags = {key: ident(f"{key}_repaired") for key in parents}
-    checked = rows
-    for key, flag in flags.items():
-        known = pools[key, None].table.selectExpr(f"key AS {ident(key)}", f"false AS {flag}")
-        checked = lookup_join(checked, known, [key], "left", keys_like=rows)
-    verdicts = [f"{flag} IS NULL AS {flag}" for flag in flags.values()]
-    judged = pin(checked.selectExpr(*map(ident, rows.columns), *verdicts))
-
+    flags = {key: f"{key}_repaired" for key in parents}
+    valid = {
+        flags[key]: parent.rows.selectExpr(f"{ident(parent.column)} AS {ident(key)}")
+        for key, parent in parents.items()
+    }
+
+    def pools_of(key: str) -> list[KeySource]:
+        """The pools to draw from, best first."""
+        (parent, column, within), own = parents[key], draws.within(key)
+        builders = [partial(GroupedKeyPool.of, parent, column, own, within)] if within else []
+        return run_concurrently(spark, *builders, partial(KeyPool.of, parent, column, own))
+
+    spark = rows.sparkSession
+    judged, *all_pools = run_concurrently(
+        spark, partial(flag_unknown_keys, rows, valid), *(partial(pools_of, key) for key in parents)
+    )
     # Only the rows that need a new key go through the joins that fetch one.
-    is_broken = " OR ".join(flags.values())
+    is_broken = " OR ".join(map(ident, flags.values()))
     mended = judged.where(is_broken)
-    for key, parent in parents.items():
-        slots = independent_slots(draws.within(key))
-        mended, drawn = pools[key, None].attach(mended, slots, "_any"), "_any"
-        if parent.within:
-            mended = pools[key, parent.within].attach(mended, slots, "_near")
-            drawn = "coalesce(_near, _any)"
-        mended = with_columns(mended, **{key: f"if({flags[key]}, {drawn}, {ident(key)})"})
-        mended = mended.drop("_any", "_near")
+    for key, pools in zip(parents, all_pools):
+        drawn = [f"_drawn{position}" for position in range(len(pools))]
+        for pool, name in zip(pools, drawn):
+            mended = pool.attach(mended, independent_slots(draws.within(key)), name)
+        repaired = f"if({ident(flags[key])}, coalesce({', '.join(drawn)}), {ident(key)})"
+        mended = with_columns(mended, **{key: repaired}).drop(*drawn)
     return judged.where(f"NOT ({is_broken})").unionByName(mended)
 
 

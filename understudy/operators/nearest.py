@@ -20,7 +20,12 @@ from understudy.sources.scratch import pin, pin_and_measure
 _GROWTH = 8
 _CELL = ["level", "cell_x", "cell_y"]
 _DISTANCE = "hypot(x - near_x, y - near_y)"
-_BEST = "min(struct(distance, near_x, near_y)) AS best"
+_FOUND = ["x", "y", "distance", "near_x", "near_y"]
+_BEST = (
+    "min(distance) AS distance",
+    "min_by(near_x, distance) AS near_x",
+    "min_by(near_y, distance) AS near_y",
+)
 
 
 def nearest_points(
@@ -56,25 +61,26 @@ def nearest_points(
         "level + 1 AS level",
         *(f"{_floor(f'cell_{axis} / {_GROWTH}')} AS cell_{axis}" for axis in "xy"),
     )
-    probes = grid.cells_around(grid.on_every_level(queries))
-    hits = with_columns(lookup_join(probes, cells, _CELL), distance=_DISTANCE)
-    first = pin(aggregate(hits, ["x", "y"], "min(level) + 1 AS level", _BEST))
-    found = [first.select("x", "y", "best.*")]
+    first = _first_hits(queries, cells, grid)
+    found = [first.select(_FOUND)]
     # One level up, the four cells around a query hold every point closer than its first hit.
-    frontier = grid.cells_around(first.selectExpr("x", "y", "level", "best.distance AS bound"))
+    improvable = first.where(f"distance > {literal(slack)}")
+    frontier = grid.cells_around(
+        improvable.selectExpr("x", "y", "level + 1 AS level", "distance AS bound")
+    )
     while True:
         step, (open_cells,) = pin_and_measure(
             _descend(frontier, children, factor, slack), "count_if(is_open)"
         )
-        found.append(step.select("x", "y", "distance", "near_x", "near_y"))
+        found.append(step.where("distance = bound").select(_FOUND))
         if not open_cells:
             break
         frontier = step.where("is_open").select("x", "y", "bound", *_CELL)
 
-    answers = aggregate(union_all(found), ["x AS _x", "y AS _y"], _BEST)
+    answers = aggregate(union_all(found), ["x AS _x", "y AS _y"], *_BEST)
     asking = with_columns(rows, _x=finite(ident(axes[0])), _y=finite(ident(axes[1])))
     return lookup_join(asking, answers, ["_x", "_y"]).select(
-        *map(ident, rows.columns), "best.near_x", "best.near_y", "best.distance"
+        *map(ident, rows.columns), "near_x", "near_y", "distance"
     )
 
 
@@ -83,15 +89,12 @@ class _Grid:
 
     def __init__(self, finest: float, top_level: int) -> None:
         self._side = f"({literal(finest)} * pow({_GROWTH}, level))"
-        self._top_level = top_level
-
-    def on_every_level(self, points: DataFrame) -> DataFrame:
-        return points.selectExpr("*", f"explode(sequence(0, {self._top_level})) AS level")
+        self.top_level = top_level
 
     def summarise(self, points: DataFrame) -> DataFrame:
         """Every occupied cell with its bounding box and one of its points."""
         return aggregate(
-            self.on_every_level(points),
+            _on_levels(points, 0, self.top_level),
             ["level", *(f"{_floor(f'{axis} / {self._side}')} AS cell_{axis}" for axis in "xy")],
             *(f"{end}({axis}) AS {end}_{axis}" for axis in "xy" for end in ("min", "max")),
             *(f"min_by({axis}, xxhash64(x, y)) AS near_{axis}" for axis in "xy"),
@@ -107,6 +110,33 @@ class _Grid:
         )
 
 
+def _on_levels(points: DataFrame, lowest: int, highest: int) -> DataFrame:
+    return points.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS level")
+
+
+def _first_hits(queries: DataFrame, cells: DataFrame, grid: _Grid) -> DataFrame:
+    """Each query's finest ``level`` with a point in the cells around it, and the best point seen.
+
+    Levels are tried in bands of doubling width. Among dense points nearly all queries are served
+    by the first band, and never reach the coarse cells that all of them share.
+    """
+    served, lowest, width = [], 0, 2
+    while True:
+        highest = min(lowest + width - 1, grid.top_level)
+        probes = grid.cells_around(_on_levels(queries, lowest, highest))
+        band = cells.where(f"level BETWEEN {lowest} AND {highest}")
+        hits = with_columns(lookup_join(probes, band, _CELL, "left"), distance=_DISTANCE)
+        tried, (unserved,) = pin_and_measure(
+            aggregate(hits, ["x", "y"], "min(if(distance IS NULL, NULL, level)) AS level", *_BEST),
+            "count_if(level IS NULL)",
+        )
+        served.append(tried.where("level IS NOT NULL"))
+        if not unserved or highest == grid.top_level:
+            return union_all(served)
+        queries = tried.where("level IS NULL").select("x", "y")
+        lowest, width = highest + 1, 2 * width
+
+
 def _descend(frontier: DataFrame, children: DataFrame, factor: float, slack: float) -> DataFrame:
     """Visit the children of open cells; keep each query's best point and the cells still open."""
     gaps = (f"greatest(child.min_{axis} - {axis}, {axis} - child.max_{axis}, 0D)" for axis in "xy")

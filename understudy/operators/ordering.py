@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 
 from understudy.functions.sql import aggregate, constant, ident, idents
+from understudy.operators.joins import with_true_size
 from understudy.sources.scratch import pin, pin_and_measure
 
 # monotonically_increasing_id() holds the position within the partition in its lowest bits.
@@ -50,12 +51,19 @@ def number_rows(
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], weights: Sequence[str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    weights: Sequence[str],
+    keep: str = "true",
 ) -> DataFrame:
     """Add ``<weight>_before`` and ``<weight>_total`` for each weight column.
 
     They are the sums over the earlier rows of the group, and over all of its rows. A group may be
     of any size. Its columns must not be null, and ``order`` must be unique within it.
+
+    ``keep`` is a condition on the weights and the added columns. It must hold for a stretch of
+    rows taken as one whenever it holds for any of them, since whole slices are tested first.
     """
     sliced = pin(
         rows.repartitionByRange(*map(ident, [*groups, *order])).selectExpr(
@@ -68,17 +76,19 @@ def running_totals(
     )
     group = f"PARTITION BY {idents(groups)}"
     earlier_pieces = f"{group} ORDER BY _slice {_EARLIER_ROWS}"
-    offsets = piece_sums.selectExpr(
-        *map(ident, piece),
-        *(f"coalesce(sum({w}) OVER ({earlier_pieces}), 0) AS _{w}_offset" for w in weights),
+    pieces = piece_sums.selectExpr(
+        "*",
+        *(f"coalesce(sum({w}) OVER ({earlier_pieces}), 0) AS {w}_before" for w in weights),
         *(f"sum({w}) OVER ({group}) AS {w}_total" for w in weights),
     )
+    offsets = with_true_size(pieces.where(keep).drop(*weights))
     earlier = f"PARTITION BY {idents(piece)} ORDER BY {idents(order)} {_EARLIER_ROWS}"
-    return sliced.join(offsets, piece).selectExpr(
+    totalled = sliced.join(offsets, piece).selectExpr(
         *map(ident, rows.columns),
-        *(f"_{w}_offset + coalesce(sum({w}) OVER ({earlier}), 0) AS {w}_before" for w in weights),
+        *(f"{w}_before + coalesce(sum({w}) OVER ({earlier}), 0) AS {w}_before" for w in weights),
         *(f"{w}_total" for w in weights),
     )
+    return totalled.where(keep)
 
 
 def expand_ranges(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:

@@ -77,7 +77,7 @@ class TableProfile:
     @classmethod
     def of(cls, rows: DataFrame) -> "TableProfile":
         """Profile a whole table. What is collected grows with its columns, not with its rows."""
-        return cls.from_rows(profile_tables({"table": rows}, for_generation=True).collect())
+        return cls.from_rows(profile_tables({"table": rows}, count_named_ids=False).collect())
 
     @classmethod
     def from_rows(cls, profile_rows: Iterable[Row]) -> "TableProfile":
@@ -93,15 +93,15 @@ class TableProfile:
         return max((column.total_count for column in self.columns.values()), default=0)
 
 
-def profile_tables(tables: Tables, *, for_generation: bool = False) -> DataFrame:
+def profile_tables(tables: Tables, *, count_named_ids: bool = True) -> DataFrame:
     """The profile of every column, without quartiles; :func:`with_quartiles` adds those.
 
     ``sample_values`` holds all categories, or the ids or texts with the lowest hashes: a uniform
-    choice that does not depend on the order of rows. ``for_generation`` does not count the values
-    of columns that are ids by name, which is by far the largest shuffle and changes no kind.
+    choice that does not depend on the order of rows. Counting the values of columns that are ids
+    by name is by far the largest shuffle. It changes no kind, and generation can do without it.
     """
     strings = cols.list_columns(tables, Family.STRING)
-    counted = [c for c in strings if not (for_generation and is_id_name(c.name))]
+    counted = [c for c in strings if count_named_ids or not is_id_name(c.name)]
     measured = cols.measure_columns(tables, _SCALAR_MEASURES).join(
         _summarise_strings(_count_strings(tables, counted)), "column_no", "left"
     )

@@ -12,7 +12,7 @@ from understudy.functions.sql import aggregate, ident, literal
 from understudy.operators.ordering import running_totals
 
 
-def ranked_values(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+def ranked_values(values: DataFrame, groups: Sequence[str], keep: str = "true") -> DataFrame:
     """Each distinct non-null ``value`` of each group, with the places it takes when sorted.
 
     Of the group's ``n_total`` values, it takes the ``n`` places from ``n_before`` on.
@@ -20,7 +20,7 @@ def ranked_values(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     counts = aggregate(
         values.where("value IS NOT NULL"), [*map(ident, groups), "value"], "count(*) AS n"
     )
-    return running_totals(counts, groups, ["value"], ["n"])
+    return running_totals(counts, groups, ["value"], ["n"], keep)
 
 
 def exact_quantiles(
@@ -31,18 +31,23 @@ def exact_quantiles(
     Each fraction q in ``nearest`` gives the value at sorted index ``floor(q * (n - 1) + 0.5)``.
     Groups without values have no row.
     """
-    lower, upper = _value_at("(n_total - 1) DIV 2"), _value_at("n_total DIV 2")
+    lower, upper = _covers("(n_total - 1) DIV 2"), _covers("n_total DIV 2")
+    named = {
+        name: _covers(f"floor({literal(q)} * (n_total - 1) + 0.5D)")
+        for name, q in (nearest or {}).items()
+    }
     return aggregate(
-        ranked_values(values, groups),
+        ranked_values(values, groups, keep=" OR ".join([lower, upper, *named.values()])),
         [ident(name) for name in groups],
-        "sum(n) AS value_count",
-        f"{lower} / 2 + {upper} / 2 AS median",
-        *(
-            f"{_value_at(f'floor({literal(q)} * (n_total - 1) + 0.5D)')} AS {ident(name)}"
-            for name, q in (nearest or {}).items()
-        ),
+        "max(n_total) AS value_count",
+        f"{_value_that(lower)} / 2 + {_value_that(upper)} / 2 AS median",
+        *(f"{_value_that(covers)} AS {ident(name)}" for name, covers in named.items()),
     )
 
 
-def _value_at(index: str) -> str:
-    return f"max(if({index} BETWEEN n_before AND n_before + n - 1, value, NULL))"
+def _covers(index: str) -> str:
+    return f"(n_before <= {index} AND {index} < n_before + n)"
+
+
+def _value_that(condition: str) -> str:
+    return f"max(if({condition}, value, NULL))"

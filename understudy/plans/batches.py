@@ -26,11 +26,11 @@ from understudy.operators.regions import with_places
 from understudy.plans.workspace import Workspace
 from understudy.session import run_concurrently
 from understudy.settings import RECENT, Dataset, Dependency
-from understudy.sources.output import batch_name
+from understudy.sources.output import PROVENANCE_COLUMNS, batch_name
 from understudy.sources.parquet import read_table
 from understudy.sources.progress import Progress, Run
 
-_RESERVED_COLUMNS = {"row_id", "batch_date", "batch_no", "run_ts", "file_name", "row_no", "source_file"}
+RESERVED_COLUMNS = {"row_id", "batch_date", "batch_no", "run_ts", "file_name", *PROVENANCE_COLUMNS}
 
 
 @dataclass(frozen=True)
@@ -140,8 +140,10 @@ def fill_frame(
 ) -> DataFrame:
     """Turn a frame into stored rows: the leading columns, then those of the history."""
     profile = workspace.history.profile(dataset)
-    if clashes := _RESERVED_COLUMNS & {name.lower() for name in profile.columns}:
+    if clashes := RESERVED_COLUMNS & {name.lower() for name in profile.columns}:
         raise SettingsError(f"{dataset.name}: the column names {sorted(clashes)} are reserved")
+    if absent := dataset.steered_columns - set(profile.columns):
+        raise SettingsError(f"{dataset.name}: the history has no columns {sorted(absent)}")
     draws = _draws(workspace, dataset)
     for link, source in sources.items():
         slots = batch_slots(
@@ -198,16 +200,10 @@ def _key_holders(
 
 def _id_recipes(workspace: Workspace, dataset: Dataset) -> dict[str, IdRecipe]:
     """The recipes of the columns in which every generated row has a freshly minted id."""
-    set_otherwise = {
-        dataset.date_column,
-        *dataset.time_sequence,
-        *(link.foreign_key for link in dataset.dependencies),
-        *(vars(dataset.places).values() if dataset.places else ()),
-    }
     return {
         name: synthesize.id_recipe(column, _draws(workspace, dataset))
         for name, column in workspace.history.profile(dataset).columns.items()
-        if column.kind == "id" and column.null_count == 0 and name not in set_otherwise
+        if column.kind == "id" and column.null_count == 0 and name not in dataset.steered_columns
     }
 
 

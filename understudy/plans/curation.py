@@ -1,7 +1,7 @@
 """Jobs that follow the links between datasets to clean, cut down or extend a history."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,67 +14,65 @@ from understudy.session import map_concurrently, small_table
 from understudy.settings import RECENT, Catalog, Dataset, Dependency
 from understudy.sources.folders import Folder
 from understudy.sources.parquet import replace_tables
-from understudy.sources.scratch import pin_and_measure
+from understudy.sources.scratch import pin
 from understudy.sources.versioned import VersionedTable
 
 QUARANTINE = "quarantine"
-
-
-@dataclass(frozen=True)
-class _Judged:
-    """A table with ``reject_reason``, which is null for rows that stay, and the three counts."""
-
-    rows: DataFrame
-    counts: Sequence[int]
+_ORPHAN, _CASCADED = "orphan: ", "cascaded: "
 
 
 def drop_orphans(catalog: Catalog, tables: Tables, target: Folder) -> DataFrame:
     """Write the tables without rows that lack a parent, or whose parents all had to go.
 
     Removed rows go to the ``quarantine`` subfolder with a ``reject_reason``. Null matches nothing.
-    Returns the direct orphans, cascaded rows and kept rows of each dataset.
+    Returns the direct orphans, cascaded rows and kept rows of each dataset, as read back.
     """
-    judged: dict[str, _Judged] = {}
+    judged: dict[str, DataFrame] = {}
 
-    def judge(dataset: Dataset) -> tuple[str, _Judged]:
-        rows = linked = tables[dataset.name]
-        direct, cascaded = [], []
-        for number, link in enumerate(dataset.dependencies):
-            stays = f"_stays{number}"
-            parents = aggregate(
-                judged[link.dataset].rows,
-                [_as_foreign_key(link)],
-                f"bool_or(reject_reason IS NULL) AS {stays}",
-            )
-            linked = lookup_join(linked, parents, [link.foreign_key], "left", keys_like=rows)
-            direct.append(f"if({stays} IS NULL, {literal('orphan: ' + link.foreign_key)}, NULL)")
-            cascaded.append(f"if({stays}, NULL, {literal('cascaded: ' + link.foreign_key)})")
-        if not dataset.dependencies:
-            everything = rows.selectExpr("*", "string(NULL) AS reject_reason")
-            return dataset.name, _Judged(everything, (0, 0, rows.count()))
-        reason = f"coalesce({', '.join(direct + cascaded)}) AS reject_reason"
-        return dataset.name, _Judged(
-            *pin_and_measure(
-                linked.selectExpr(*map(ident, rows.columns), reason),
-                "count_if(reject_reason LIKE 'orphan%')",
-                "count_if(reject_reason LIKE 'cascaded%')",
-                "count_if(reject_reason IS NULL)",
-            )
+    def bad_keys(rows: DataFrame, link: Dependency) -> DataFrame:
+        """The child's keys that no kept parent has; ``_stays`` is null if none has them at all."""
+        key = ident(link.foreign_key)
+        both = rows.selectExpr(key, "boolean(NULL) AS _stays").union(
+            judged[link.dataset].selectExpr(link.parent_key_as_foreign, "reject_reason IS NULL")
         )
+        fates = aggregate(both, [key], "max(_stays) AS _stays", "max(_stays IS NULL) AS _is_used")
+        return pin(fates.where("_is_used AND _stays IS NOT TRUE").drop("_is_used"))
+
+    def judge(dataset: Dataset) -> tuple[str, DataFrame]:
+        rows = marked = tables[dataset.name]
+        found = map_concurrently(target.spark, partial(bad_keys, rows), dataset.dependencies)
+        direct, cascaded = [], []
+        for number, (link, bad) in enumerate(zip(dataset.dependencies, found)):
+            key, is_direct = link.foreign_key, f"_is_direct{number}"
+            marks = bad.selectExpr(ident(key), f"_stays IS NULL AS {is_direct}")
+            marked = lookup_join(marked, marks, [key], "left", keys_like=rows)
+            direct.append(f"WHEN {is_direct} OR {ident(key)} IS NULL THEN {literal(_ORPHAN + key)}")
+            cascaded.append(f"WHEN NOT {is_direct} THEN {literal(_CASCADED + key)}")
+        reason = f"CASE {' '.join(direct + cascaded)} END" if found else "string(NULL)"
+        columns = map(ident, rows.columns)
+        return dataset.name, marked.selectExpr(*columns, f"{reason} AS reject_reason")
 
     for level in catalog.levels():
         judged.update(map_concurrently(target.spark, judge, level))
     outputs = {}
-    for name, table in judged.items():
-        outputs[name] = table.rows.where("reject_reason IS NULL").drop("reject_reason")
+    for name, rows in judged.items():
+        outputs[name] = rows.where("reject_reason IS NULL").drop("reject_reason")
         if catalog[name].dependencies:
-            outputs[f"{QUARANTINE}/{name}"] = table.rows.where("reject_reason IS NOT NULL")
-    replace_tables(target, outputs)
-    return small_table(
-        target.spark,
-        [(name, *table.counts) for name, table in judged.items()],
-        "dataset string, direct_orphans bigint, cascaded_rows bigint, kept_rows bigint",
-    )
+            outputs[f"{QUARANTINE}/{name}"] = rows.where("reject_reason IS NOT NULL")
+    written = replace_tables(target, outputs)
+
+    def tally(name: str) -> DataFrame:
+        reasons = written[name].selectExpr("string(NULL) AS reject_reason")
+        if removed := written.get(f"{QUARANTINE}/{name}"):
+            reasons = reasons.union(removed.select("reject_reason"))
+        return reasons.selectExpr(
+            f"{literal(name)} AS dataset",
+            f"count_if(startswith(reject_reason, '{_ORPHAN}')) AS direct_orphans",
+            f"count_if(startswith(reject_reason, '{_CASCADED}')) AS cascaded_rows",
+            "count_if(reject_reason IS NULL) AS kept_rows",
+        )
+
+    return union_all(map(tally, judged))
 
 
 def extract_subset(
@@ -99,7 +97,7 @@ def extract_subset(
         rows = None
         for link in dataset.dependencies:
             if link.dataset in subset:
-                keys = subset[link.dataset].selectExpr(_as_foreign_key(link))
+                keys = subset[link.dataset].selectExpr(link.parent_key_as_foreign)
                 rows = keeping(tables[dataset.name] if rows is None else rows, keys)
         return rows
 
@@ -176,7 +174,3 @@ def merge_batches(
     table = VersionedTable(history.sparkSession, target)
     table.replace(merged)
     return table.read()
-
-
-def _as_foreign_key(link: Dependency) -> str:
-    return f"{ident(link.reference_key)} AS {ident(link.foreign_key)}"

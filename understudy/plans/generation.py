@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from understudy.errors import STEP_FAILURES, MissingInputError, one_line
+from understudy.operators.geolocation import observed_places, summarise_places
 from understudy.plans.batches import StoredRun, make_run, require_history
 from understudy.plans.workspace import Workspace
 from understudy.session import map_concurrently, run_concurrently, small_table
@@ -33,6 +34,10 @@ class Outcome:
     def is_up_to_date(self) -> bool:
         return self.status == SUCCESS or self.reason == ALREADY_RAN
 
+    def place_summary(self) -> DataFrame:
+        """For a stored batch of places: its distinct postal codes, states and cities."""
+        return summarise_places(observed_places(self.batch.rows, self.dataset.places))
+
 
 def generate_dataset(
     workspace: Workspace,

@@ -11,8 +11,7 @@ from understudy.errors import STEP_FAILURES, one_line
 from understudy.functions.sql import aggregate, ident, literal, union_all, with_columns
 from understudy.operators.calendar import Dated
 from understudy.operators.columns import Family
-from understudy.operators.integrity import check_link, check_unique
-from understudy.operators.joins import lookup_join
+from understudy.operators.integrity import check_link, check_unique, flag_unknown_keys
 from understudy.plans.batches import StoredRun
 from understudy.session import map_concurrently, small_table
 from understudy.settings import RECENT, Catalog, Dataset, Dependency
@@ -119,22 +118,20 @@ def audit_runs(spark: SparkSession, catalog: Catalog, runs: Mapping[str, StoredR
     }
 
     def audit(dataset: Dataset) -> DataFrame:
-        rows = linked = stepped[dataset.name]
-        for number, link in enumerate(dataset.dependencies):
-            pairing = ["_step"] if link.sample_strategy == RECENT else []
-            known = stepped[link.dataset].selectExpr(
-                f"{ident(link.reference_key)} AS {ident(link.foreign_key)}", *pairing
+        rows = stepped[dataset.name]
+        unknown = {
+            f"_unknown{number}": stepped[link.dataset].selectExpr(
+                link.parent_key_as_foreign, *(["_step"] if link.sample_strategy == RECENT else [])
             )
-            known = known.distinct().selectExpr("*", f"true AS _known{number}")
-            linked = lookup_join(linked, known, [link.foreign_key, *pairing], "left", keys_like=rows)
-        unknown = [f"_known{number} IS NULL" for number in range(len(dataset.dependencies))]
+            for number, link in enumerate(dataset.dependencies)
+        }
         off_day = [
             f"date({ident(field.name)}) != batch_date"
             for field in rows.drop("run_ts").schema
             if dataset.date_column and Family.of(field.dataType) == Family.DATETIME
         ]
         return aggregate(
-            linked,
+            flag_unknown_keys(rows, unknown),
             [
                 f"{literal(dataset.name)} AS dataset",
                 f"int(_step + {runs[dataset.name].run.first_no}) AS batch_no",

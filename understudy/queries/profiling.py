@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from understudy.operators import calendar, describe, profile
-from understudy.operators.columns import Family, of_family
+from understudy.operators.columns import TOTAL_COUNT, Family, measure_columns, of_family
 from understudy.queries import tables as t
 from understudy.sources.history import History
 
 _DATE_COLUMNS = {t.ORDERS: t.PURCHASE_TIME, t.ITEMS: t.SHIPPING_LIMIT}
+_STATISTICS = """dataset column_name kind total_count null_count null_rate min_value max_value
+    mean std median q25 q75 n_unique min_ts max_ts range_days true_count true_rate""".split()
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,22 +48,52 @@ def explore_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of every history column, from which synthetic rows are made."""
-    return History(spark, data_dir).full_profile(t.SHOP, datetime.now()).select(
-        *("dataset", "column_name", "kind", "total_count", "null_count", "null_rate"),
-        *("min_value", "max_value", "mean", "std", "median", "q25", "q75", "n_unique"),
-        *("min_ts", "max_ts", "range_days", "true_count", "true_rate"),
-    )
+    return History(spark, data_dir).full_profile(t.SHOP, datetime.now()).select(_STATISTICS)
+
+
+def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each column is null."""
+    columns = profile.profile_tables(t.load_all(spark, data_dir), count_named_ids=False)
+    return columns.select("dataset", "column_name", "total_count", "null_count", "null_rate")
+
+
+def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range, mean and deviation of each numeric column."""
+    return _of_family(spark, data_dir, Family.NUMERIC, "min_value", "max_value", "mean", "std")
+
+
+def profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median and quartiles of each numeric column."""
+    numbers = of_family(t.load_all(spark, data_dir), Family.NUMERIC)
+    columns = profile.with_quartiles(measure_columns(numbers, [TOTAL_COUNT]), numbers)
+    return columns.select("dataset", "column_name", "median", "q25", "q75").dropna()
+
+
+def profile_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The span of each column of dates or times."""
+    return _of_family(spark, data_dir, Family.DATETIME, "min_ts", "max_ts", "range_days")
+
+
+def profile_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each flag is true."""
+    return _of_family(spark, data_dir, Family.BOOLEAN, "true_count", "true_rate")
+
+
+def classify_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each string column holds ids, categories or text, from exact counts."""
+    return _of_family(spark, data_dir, Family.STRING, "kind", "n_unique")
 
 
 def profile_id_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifier columns, and the form in which to imitate them."""
-    lengths = ("min_length", "max_length", "avg_length")
-    return _of_kind(spark, data_dir, "id", "n_unique", *lengths, "sample_values AS sample_ids", "id_pattern")
+    fields = ("n_unique", "min_length", "max_length", "avg_length", "sample_values AS sample_ids")
+    return _of_family(spark, data_dir, Family.STRING, *fields, "id_pattern", kind="id")
 
 
 def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The free-text columns, with their mean length and 50 samples each."""
-    return _of_kind(spark, data_dir, "text", "n_unique", "avg_length", "sample_values")
+    fields = ("n_unique", "avg_length", "sample_values")
+    return _of_family(spark, data_dir, Family.STRING, *fields, kind="text")
 
 
 def profile_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +107,24 @@ def profile_lookback_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.profile_last_days(t.load_dated(spark, data_dir, _DATE_COLUMNS), days)
 
 
+def orders_in_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders of the history's last days, which a profile with ``apply_lookback`` sees."""
+    orders = calendar.Dated(t.load(spark, data_dir, t.ORDERS), t.PURCHASE_TIME)
+    rows, _ = calendar.last_days(orders, t.SHOP[t.ORDERS].lookback_days)
+    return rows
+
+
 def latest_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day in columns of timestamps, of dates and of ISO text."""
     columns = _DATE_COLUMNS | {t.CUSTOMERS: "signup_day", t.REVIEWS: "answered_at"}
     return calendar.latest_days(t.load_dated(spark, data_dir, columns))
 
 
-def _of_kind(spark: SparkSession, data_dir: str, kind: str, *fields: str) -> DataFrame:
-    strings = of_family(t.load_all(spark, data_dir), Family.STRING)
-    columns = profile.profile_tables(strings).where(f"kind = '{kind}'")
-    return columns.selectExpr("dataset", "column_name", *fields)
+def _of_family(
+    spark: SparkSession, data_dir: str, family: Family, *fields: str, kind: str | None = None
+) -> DataFrame:
+    """Some profile fields of one family's columns, or of those of one kind; no other is read."""
+    tables = of_family(t.load_all(spark, data_dir), family)
+    columns = profile.profile_tables(tables, count_named_ids=kind != "text")
+    wanted = f"kind = '{kind}'" if kind else "kind != 'unknown'"
+    return columns.where(wanted).selectExpr("dataset", "column_name", *fields)

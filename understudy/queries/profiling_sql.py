@@ -91,6 +91,18 @@ PROFILE_HISTORY = union(
     for c in HISTORY_COLUMNS
 )
 
+
+def _profile_part(fields: str, condition: str) -> str:
+    return f"SELECT dataset, column_name, {fields} FROM ({PROFILE_HISTORY}) WHERE {condition}"
+
+
+PROFILE_NULLS = _profile_part("total_count, null_count, null_rate", "true")
+PROFILE_NUMERIC = _profile_part("min_value, max_value, mean, std", "kind = 'numeric'")
+PROFILE_QUANTILES = _profile_part("median, q25, q75", "kind = 'numeric'")
+PROFILE_DATETIME = _profile_part("min_ts, max_ts, range_days", "kind = 'datetime'")
+PROFILE_BOOLEAN = _profile_part("true_count, true_rate", "kind = 'boolean'")
+CLASSIFY_STRINGS = _profile_part("kind, n_unique", "kind IN ('id', 'categorical', 'text')")
+
 # Any values may serve as samples, so these two leave the samples out.
 ID_COLUMN_MEASURES = union(
     f"""SELECT {c.label}, count(*) AS n_unique, coalesce(min(length(v)), 0) AS min_length,
@@ -130,6 +142,11 @@ PROFILE_LOOKBACK_WINDOW = union(
     if c.table == table
 )
 
+ORDERS_IN_LOOKBACK = """
+SELECT * FROM shop_orders
+QUALIFY order_purchase_timestamp::DATE > (max(order_purchase_timestamp) OVER ())::DATE - 5
+"""
+
 LATEST_DATES = f"""
 SELECT 'shop_reviews' AS dataset, 'answered_at' AS column_name, max(day) AS max_date,
        count(answered_at) - count(day) AS unreadable_count

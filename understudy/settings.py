@@ -10,6 +10,7 @@ from typing import Any
 import yaml
 
 from understudy.errors import SettingsError
+from understudy.functions.sql import ident
 
 RANDOM, RECENT = "random", "recent"
 
@@ -30,6 +31,11 @@ class Dependency:
         if self.sample_strategy not in (RANDOM, RECENT):
             raise SettingsError(f"unknown sample_strategy {self.sample_strategy!r}")
 
+    @property
+    def parent_key_as_foreign(self) -> str:
+        """Expression over the parent: its key, under the name that the child uses."""
+        return f"{ident(self.reference_key)} AS {ident(self.foreign_key)}"
+
 
 @dataclass(frozen=True)
 class PlaceColumns:
@@ -86,6 +92,18 @@ class Dataset:
         """The stored column that tells batches apart: a day, or a running number."""
         return "batch_date" if self.date_column else "batch_no"
 
+    @property
+    def steered_columns(self) -> set[str]:
+        """The columns whose values follow a setting, and not just their profile."""
+        places = vars(self.places).values() if self.places else ()
+        foreign_keys = (link.foreign_key for link in self.dependencies)
+        return {self.date_column, *self.time_sequence, *foreign_keys, *places} - {None}
+
+    @property
+    def named_columns(self) -> set[str]:
+        """All columns that the settings mention."""
+        return self.steered_columns | {self.id_column, *self.key_columns} - {None}
+
     def daily_rows(self, unit: int) -> int:
         """The rows of one day, when a dataset with ratio 1 gets ``unit`` rows."""
         return int(Fraction(str(self.daily_ratio)) * unit)

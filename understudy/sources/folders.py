@@ -54,10 +54,6 @@ class Folder:
             for status in self._fs.listStatus(self._at(subfolder))
         )
 
-    def free_bytes(self) -> int:
-        """The space that the file system has left."""
-        return self._fs.getStatus().getRemaining()
-
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken."""
         destination = self._at(target)
