@@ -5,11 +5,17 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from understudy.sources.folders import Folder
+
 # Settings under which small test tables take the paths meant for large ones.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -30,6 +36,24 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the sudden end of a job's process."""
+
+
+@contextmanager
+def stop_at_rename(renames_done: int) -> Iterator[None]:
+    """Let the enclosed job do so many renames, and stop it at the next one."""
+    move, calls = Folder.move, count()
+
+    def move_or_stop(folder: Folder, source: str, target: str) -> None:
+        if next(calls) >= renames_done:
+            raise Stopped
+        move(folder, source, target)
+
+    with patch.object(Folder, "move", move_or_stop), pytest.raises(Stopped):
+        yield
+
+
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
@@ -39,13 +63,17 @@ def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(connection: duckdb.DuckDBPyConnection, sql: str, columns: Sequence[str]) -> list[tuple]:
-    names = ", ".join(f'"{name}"' for name in columns)
-    return connection.execute(f"SELECT {names} FROM ({sql})").fetchall()
+def sql_rows(data_dir: str, sql: str, columns: Sequence[str] = ()) -> list[tuple]:
+    names = ", ".join(f'"{name}"' for name in columns) or "*"
+    return open_duckdb(data_dir).execute(f"SELECT {names} FROM ({sql})").fetchall()
+
+
+def sql_values(data_dir: str, sql: str) -> list:
+    return [row[0] for row in sql_rows(data_dir, sql)]
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    assert_same_rows(result.collect(), sql_rows(open_duckdb(data_dir), sql, result.columns))
+    assert_same_rows(result.collect(), sql_rows(data_dir, sql, result.columns))
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -65,6 +93,25 @@ def assert_shares(values: Sequence, probabilities: Mapping) -> None:
         assert abs(counts[value] / len(values) - probability) <= allowed, value
 
 
+def assert_uniform(draws: Sequence, pool: Iterable) -> None:
+    """All draws are from the pool, and each range of the sorted pool gets about its share."""
+    places = {value: place for place, value in enumerate(sorted(set(pool)))}
+    assert set(draws) <= set(places)
+    gap = largest_gap([places[draw] for draw in draws], list(places.values()))
+    assert gap <= 2 / math.sqrt(len(draws))
+
+
+def largest_gap(left: Sequence[float], right: Sequence[float]) -> float:
+    """The Kolmogorov-Smirnov distance of two samples."""
+    points = np.concatenate([left, right])
+    below = [np.searchsorted(np.sort(side), points, "right") / len(side) for side in (left, right)]
+    return float(np.abs(below[0] - below[1]).max())
+
+
+def columns_of(rows: DataFrame) -> dict[str, list]:
+    return rows.toArrow().to_pydict()
+
+
 def column(rows: DataFrame, name: str) -> list:
     return [row[0] for row in rows.select(name).collect()]
 

@@ -67,7 +67,7 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     profile = History(spark, options.history).full_profile(_datasets(options), datetime.now())
     if options.save_in:
         profile = replace_tables(Folder(spark, options.save_in), {"profile": profile})["profile"]
-    _print(profile.drop("fingerprint").orderBy("dataset", "ordinal"))
+    _print(profile.drop("fingerprint", "exact_range").orderBy("dataset", "ordinal"))
 
 
 def _ready(spark: SparkSession, options: argparse.Namespace) -> bool:

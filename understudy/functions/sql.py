@@ -8,7 +8,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+_PLAIN_NAME = re.compile("[A-Za-z_][A-Za-z0-9_]*")
 # The dollar sign is escaped as well, because Spark substitutes ${name} before it parses.
 _UNSAFE_IN_LITERAL = re.compile(r"[\\'$\x00-\x1f]")
 
@@ -23,6 +25,20 @@ def idents(names: Iterable[str]) -> str:
     return ", ".join(map(ident, names))
 
 
+def type_name(data_type: DataType) -> str:
+    """A type in lower-case SQL that Spark can parse again, whatever its fields are called."""
+    match data_type:
+        case ArrayType():
+            return f"array<{type_name(data_type.elementType)}>"
+        case MapType():
+            return f"map<{type_name(data_type.keyType)},{type_name(data_type.valueType)}>"
+        case StructType():
+            names = (name if _PLAIN_NAME.fullmatch(name) else ident(name) for name in data_type.names)
+            types = (type_name(field.dataType) for field in data_type)
+            return f"struct<{','.join(map(':'.join, zip(names, types)))}>"
+    return data_type.simpleString()
+
+
 def literal(value: bool | int | float | str | date | datetime | None) -> str:
     """A scalar constant. Whole numbers are bigint, and datetimes have no zone."""
     match value:

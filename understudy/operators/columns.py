@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from understudy.functions.numbers import deviation, finite
-from understudy.functions.sql import aggregate, ident, literal, union_all
+from understudy.functions.sql import aggregate, ident, literal, type_name, union_all
 
 Tables = Mapping[str, DataFrame]
 
@@ -108,7 +108,7 @@ def measure_columns(tables: Tables, measures: Sequence[Measure]) -> DataFrame:
         return f"""struct(
             {column.number} AS column_no, {literal(column.dataset)} AS dataset,
             {literal(column.name)} AS column_name, {column.ordinal} AS ordinal,
-            {literal(column.data_type.simpleString())} AS data_type, '{column.family}' AS family,
+            {literal(type_name(column.data_type))} AS data_type, '{column.family}' AS family,
             {", ".join(measure.of(column) for measure in measures)})"""
 
     return _inline_per_table(tables, list_columns(tables), summary)
@@ -139,8 +139,8 @@ def distinct_counts(tables: Tables) -> DataFrame:
     for column in list_columns(tables):
         by_type.setdefault(column.data_type.simpleString(), []).append(column)
 
-    def distinct_cells(type_name: str, columns: list[TableColumn]) -> DataFrame:
-        is_comparable = "map<" not in type_name and "variant" not in type_name
+    def distinct_cells(data_type: str, columns: list[TableColumn]) -> DataFrame:
+        is_comparable = "map<" not in data_type and "variant" not in data_type
         cells = stack_values(tables, columns, lambda c: c if is_comparable else f"string({c})")
         return cells.where("value IS NOT NULL").distinct().select("column_no")
 

@@ -34,6 +34,7 @@ _SCALAR_MEASURES = [
     cols.STD,
     cols.MIN_TS,
     cols.MAX_TS,
+    Measure("exact_range", "array<string>", "array(min({c}), max({c}))", [Family.NUMERIC]),
     Measure("true_count", "bigint", "count_if({c})", [Family.BOOLEAN]),
     Measure("fingerprint", "bigint", "bit_xor(xxhash64({c}))", [Family.STRING]),
     Measure(
@@ -47,7 +48,10 @@ _SCALAR_MEASURES = [
 
 @dataclass(frozen=True)
 class ColumnProfile:
-    """The part of a profile row that generation needs."""
+    """The part of a profile row that generation needs.
+
+    ``fingerprint`` is a hash of all values, and ``exact_range`` the least and greatest as text.
+    """
 
     column_name: str
     data_type: str
@@ -66,6 +70,7 @@ class ColumnProfile:
     id_pattern: str | None = None
     sample_values: list[str] | None = None
     fingerprint: int | None = None
+    exact_range: list[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -139,6 +144,7 @@ def profile_tables(tables: Tables, *, count_named_ids: bool = True) -> DataFrame
                   CASE kind WHEN 'id' THEN {ID_SAMPLES} WHEN 'text' THEN {TEXT_SAMPLES}
                             WHEN 'categorical' THEN {CATEGORY_LIMIT} END) AS sample_values""",
         "fingerprint",
+        "exact_range",
     )
 
 

@@ -22,8 +22,6 @@ from understudy.operators.profile import ColumnProfile, TableProfile
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
 
-_WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
-
 
 def row_numbers(spark: SparkSession, row_count: int) -> DataFrame:
     """``row_no`` from 1 to ``row_count``, split so that each task writes a well-sized file."""
@@ -142,11 +140,16 @@ def _clamped_normal(column: ColumnProfile, draws: Draws) -> str:
         mean, std = _without_summation_noise(column.mean, column.std)
         bell = f"{literal(mean)} + {literal(std)} * {draws.normal('value')}"
         value = f"least(greatest({bell}, {literal(low)}), {literal(high)})"
-    if column.data_type in _WHOLE_TYPES:
+    if column.data_type in ("float", "double"):
+        return to_decimals(value, 2) if max(-low, high) < 1e13 else f"bround({value}, 2)"
+    is_whole = not column.data_type.startswith("decimal")
+    if is_whole and max(-low, high) < 2**53:
         return f"rint({value})"
-    if column.data_type.startswith("decimal"):
-        return value
-    return to_decimals(value, 2) if max(-low, high) < 1e13 else f"bround({value}, 2)"
+    # These bounds may have more digits than a double, which would miss them or overflow the type.
+    first, last = (f"cast({literal(text)} AS {column.data_type})" for text in column.exact_range)
+    between = f"cast({f'rint({value})' if is_whole else value} AS {column.data_type})"
+    return f"""CASE {value} WHEN {literal(low)} THEN {first} WHEN {literal(high)} THEN {last}
+                            ELSE {between} END"""
 
 
 def _without_summation_noise(mean: float, std: float) -> tuple[float, float]:

@@ -22,7 +22,7 @@ def compact(output: OutputFolder, dataset: Dataset) -> DataFrame | None:
     folder, names = output.folder, output.table_names(dataset)
     if not names:
         return None
-    stored = parquet.scan_tables(folder, names, mergeSchema=True)
+    stored = output.scan(dataset, names, every_schema=True)
     own_columns = [ident(name) for name in stored.columns if name not in PROVENANCE_COLUMNS]
     # An earlier compacted table keeps its order. Tables without row ids keep their stored order.
     recorded_order = [name for name in ("row_no", "row_id") if name in stored.columns]

@@ -14,10 +14,12 @@ import json
 import re
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from functools import reduce
 from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from understudy.functions.sql import literal, with_columns
 from understudy.operators.calendar import Dated
@@ -76,15 +78,24 @@ class OutputFolder:
 
     def read(self, dataset: Dataset) -> DataFrame | None:
         """All stored rows with the ``file_name`` of their table; None if nothing is stored."""
-        stored = None
+        parts = [self._read_archive(dataset)] if dataset.name in self._archives else []
         if names := self.table_names(dataset):
-            (schema,) = parquet.table_schemas(self.folder, names[-1:])
-            rows = parquet.scan_tables(self.folder, names, schema)
-            stored = _with_bookkeeping(dataset, rows, parquet.table_of(self.folder))
-        if dataset.name not in self._archives:
-            return stored
-        archived = self._read_archive(dataset)
-        return archived if stored is None else stored.unionByName(archived, allowMissingColumns=True)
+            parts.append(with_columns(self.scan(dataset, names), file_name=parquet.table_of(self.folder)))
+        if not parts:
+            return None
+        return reduce(_union_of_columns, parts).drop(*PROVENANCE_COLUMNS)
+
+    def scan(self, dataset: Dataset, names: Sequence[str], *, every_schema: bool = False) -> DataFrame:
+        """Some tables or part files, with the leading columns filled in where another tool left them out.
+
+        The columns are those of the first and the last name, unless ``every_schema`` is looked up.
+        """
+        sampled = names if every_schema else sorted({names[0], names[-1]})
+        schemas = parquet.table_schemas(self.folder, sampled)
+        fields = {field.name: field for schema in reversed(schemas) for field in schema}
+        rows = parquet.scan_tables(self.folder, names, StructType(list(fields.values())))
+        everywhere = set(fields).intersection(*(schema.names for schema in schemas))
+        return _with_leading_columns(dataset, rows, everywhere)
 
     def progress(self, dataset: Dataset) -> Progress:
         """The recorded progress or, without a record, what the stored rows show."""
@@ -117,9 +128,9 @@ class OutputFolder:
         if run.first_day and before.newest_day and run.first_day <= before.newest_day:
             is_replaced = f"batch_date BETWEEN {literal(run.first_day)} AND {literal(run.last_day)}"
             others = [table for table in self.table_names(dataset) if table != name]
-            self._withdraw_rows(changes, others, is_replaced)
+            self._withdraw_rows(changes, dataset, others, is_replaced)
         if self.folder.exists(name):
-            rows = rows.unionByName(self._rows_to_keep([name], is_replaced), allowMissingColumns=True)
+            rows = _union_of_columns(rows, self._rows_to_keep(dataset, [name], is_replaced))
         parquet.write_table(rows, changes.staging_path(name))
         changes.publish(name)
         self._commit(changes, dataset.name, after.to_record())
@@ -132,27 +143,25 @@ class OutputFolder:
         rows = with_columns(rows, named_for="batch_date")
         for day in days:
             if self.folder.exists(batch_name(dataset, day)):
-                misnamed = self._rows_to_keep([batch_name(dataset, day)], "false")
-                rows = rows.unionByName(with_columns(misnamed, named_for=literal(day)), True)
+                misnamed = self.scan(dataset, [batch_name(dataset, day)])
+                rows = _union_of_columns(rows, with_columns(misnamed, named_for=literal(day)))
         parquet.write_table(rows, changes.staging_path("days"), partition_by="named_for")
         for day in days:
             changes.publish(f"days/named_for={day}", batch_name(dataset, day))
         self._commit(changes, dataset.name, after.to_record())
 
-    def _withdraw_rows(self, changes: Changes, tables: Sequence[str], condition: str) -> None:
+    def _withdraw_rows(
+        self, changes: Changes, dataset: Dataset, tables: Sequence[str], condition: str
+    ) -> None:
         """Rewrite only the part files that hold such rows, so a large table is not copied."""
         if not tables:
             return
-        holders = (
-            parquet.scan_tables(self.folder, tables, "batch_date date")
-            .where(condition)
-            .selectExpr(parquet.path_below(self.folder))
-            .distinct()
-        )
-        paths = sorted(path for (path,) in holders.collect())
-        for table, own_paths in groupby(paths, lambda path: path.partition("/")[0]):
-            parts = list(own_paths)
-            parquet.write_table(self._rows_to_keep(parts, condition), changes.staging_path(table))
+        holders = self.scan(dataset, tables).where(condition)
+        paths = holders.selectExpr(parquet.path_below(self.folder)).distinct().collect()
+        for table, own in groupby(sorted(path for (path,) in paths), lambda path: path.split("/")[0]):
+            parts = list(own)
+            kept = self._rows_to_keep(dataset, parts, condition)
+            parquet.write_table(kept, changes.staging_path(table))
             if parts == [table]:
                 changes.publish(table)
                 continue
@@ -160,15 +169,16 @@ class OutputFolder:
                 changes.retire(part)
             changes.publish_parts(table, table)
 
-    def _rows_to_keep(self, names: Sequence[str], is_replaced: str) -> DataFrame:
-        return parquet.scan_tables(self.folder, names).where(f"({is_replaced}) IS NOT TRUE")
+    def _rows_to_keep(self, dataset: Dataset, names: Sequence[str], is_replaced: str) -> DataFrame:
+        return self.scan(dataset, names).where(f"({is_replaced}) IS NOT TRUE")
 
     def _read_archive(self, dataset: Dataset) -> DataFrame:
         if dataset.name not in self._archive_rows:
             path = self._archives[dataset.name]
-            own_name = literal(path.rstrip("/").rpartition("/")[2])
             rows = parquet.read_table(self.spark, path)
-            self._archive_rows[dataset.name] = _with_bookkeeping(dataset, rows, own_name)
+            if "file_name" not in rows.columns:
+                rows = with_columns(rows, file_name=literal(path.rstrip("/").split("/")[-1]))
+            self._archive_rows[dataset.name] = _with_leading_columns(dataset, rows, rows.columns)
         return self._archive_rows[dataset.name]
 
     def _commit(self, changes: Changes, name: str, record: Mapping[str, Any]) -> None:
@@ -180,14 +190,20 @@ def _record_path(name: str) -> str:
     return f"_progress/{name}.json"
 
 
-def _with_bookkeeping(dataset: Dataset, rows: DataFrame, file_name: str) -> DataFrame:
-    """Fill in the leading columns that tables from other tools lack."""
-    defaults = {"file_name": file_name, "row_id": "bigint(NULL)", "run_ts": "NULL::timestamp_ntz"}
+def _union_of_columns(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.unionByName(right, allowMissingColumns=True)
+
+
+def _with_leading_columns(dataset: Dataset, rows: DataFrame, complete: Collection[str]) -> DataFrame:
+    """Fill in the leading columns that are not ``complete``. A row's own day is then its batch."""
     if dataset.date_column in rows.columns:
-        defaults["batch_date"] = Dated(rows, dataset.date_column).day
+        batch = Dated(rows, dataset.date_column).day
     else:
-        defaults[dataset.batch_column] = "date(NULL)" if dataset.date_column else "0"
-    missing = [f"{value} AS {name}" for name, value in defaults.items() if name not in rows.columns]
-    completed = rows.selectExpr("*", *missing)
-    is_compacted = tuple(rows.columns[:2]) == PROVENANCE_COLUMNS
-    return completed.drop(*PROVENANCE_COLUMNS) if is_compacted else completed
+        batch = "date(NULL)" if dataset.date_column else "0"
+    defaults = {"row_id": "bigint(NULL)", dataset.batch_column: batch, "run_ts": "NULL::timestamp_ntz"}
+    filled = {
+        name: f"coalesce({name}, {default})" if name in rows.columns else default
+        for name, default in defaults.items()
+        if name not in complete
+    }
+    return with_columns(rows, **filled)
