@@ -20,7 +20,8 @@ _ODD_TYPED_CODES = """['20040-020', '01310-100', '01310', '+1310', '1310' || chr
 def _sometimes(column: str, values: str) -> str:
     """Every eighth value or so becomes one of the odd ones."""
     die = f"hash(n, '{column}')"
-    return f"if({die} % 8 = 0, {values}[({die} // 8 % len({values}))::INT + 1], {column}) AS {column}"
+    odd_value = f"{values}[({die} // 8 % len({values}))::INT + 1]"
+    return f"if({die} % 8 = 0, {odd_value}, {column}) AS {column}"
 
 
 def _hot(column: str, table: str, rest: str | None = None) -> str:
@@ -50,7 +51,9 @@ _DAMAGE = {
         _sometimes("customer_unique_id", _ODD_TEXTS),
         _sometimes("customer_state", f"({_ODD_TEXTS} || ['BQ'])"),
     ],
-    "shop_sellers": [f"{_ODD_TYPED_CODES}[n % 14] AS seller_zip_code", "NULL::BOOLEAN AS is_active"],
+    "shop_sellers": [
+        f"{_ODD_TYPED_CODES}[n % 14] AS seller_zip_code", "NULL::BOOLEAN AS is_active"
+    ],
     "shop_products": [_sometimes("weight_g", "[0, NULL, -1]"), "NULL::VARCHAR AS category"],
     "shop_geolocation": [
         _sometimes("geolocation_zip_code_prefix", _ODD_CODES),

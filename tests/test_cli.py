@@ -11,7 +11,9 @@ from understudy.cli import main
 @pytest.fixture(scope="module")
 def project(small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("project")
-    records = sorted(sql_rows(small_dir, "SELECT file_name, record_no, record_text FROM raw_csv_records"))
+    records = sorted(
+        sql_rows(small_dir, "SELECT file_name, record_no, record_text FROM raw_csv_records")
+    )
     for name, own in groupby(records, lambda record: record[0]):
         path = folder / "raw" / name
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -67,14 +69,18 @@ def test_backfill_daily_run_compaction_and_validation(run):
 def test_a_single_dataset_is_generated_once_a_day(run):
     printed = run("generate", "--dataset", "geolocation", "--rows", 5)
     assert printed[1][:3] == ["geolocation", "1", "success"]
-    assert printed[2:] == [["row_count", "postal_codes", "states", "cities"], ["5", "5", *printed[3][2:]]]
+    assert printed[2:] == [
+        ["row_count", "postal_codes", "states", "cities"], ["5", "5", *printed[3][2:]]
+    ]
     assert run("generate", "--dataset", "geolocation")[1][2] == "skipped"
     run("generate", "--dataset", "returns", code=2)
 
 
 def test_the_first_day_in_one_command(run, project, tmp_path):
     folders = ("--history", tmp_path / "converted", "--raw")
-    for _, source_rows, generated_rows, *_ in run("first-day", *folders, project / "raw", "--scale", 3)[1:9]:
+    for _, source_rows, generated_rows, *_ in run(
+        "first-day", *folders, project / "raw", "--scale", 3
+    )[1:9]:
         assert int(generated_rows) == 3 * int(source_rows)
     run("first-day", *folders, tmp_path, code=2)
 
@@ -83,15 +89,20 @@ def test_cleaning_twice_removes_nothing_more(spark, run, tmp_path):
     first = run("clean", tmp_path / "once")[1:]
     for name, direct, cascaded, _ in first:
         if removed := int(direct) + int(cascaded):
-            assert spark.read.parquet(f"{tmp_path}/once/quarantine/{name}.parquet").count() == removed
+            assert spark.read.parquet(
+                f"{tmp_path}/once/quarantine/{name}.parquet"
+            ).count() == removed
     second = run("clean", tmp_path / "twice", "--history", tmp_path / "once")[1:]
     assert second == [[name, "0", "0", kept] for name, *_, kept in first]
 
 
 def test_a_subset_of_orders_brings_children_and_parents(spark, run, tmp_path):
-    run("subset", tmp_path, "--dataset", "orders", "--where", "order_purchase_timestamp < '2023-07'")
+    run(
+        "subset", tmp_path, "--dataset", "orders", "--where", "order_purchase_timestamp < '2023-07'"
+    )
     orders, items, customers = (
-        spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("orders", "order_items", "customers")
+        spark.read.parquet(f"{tmp_path}/{name}.parquet")
+        for name in ("orders", "order_items", "customers")
     )
     assert items.count() and items.join(orders, "order_id", "anti").isEmpty()
     assert customers.count() and customers.join(orders, "customer_id", "anti").isEmpty()

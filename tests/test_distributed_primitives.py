@@ -51,12 +51,17 @@ def test_running_totals_with_one_large_group(spark):
 
 def test_quantiles_of_groups_of_any_size(spark):
     dice = random.Random(1)
-    groups = {size: sorted(float(dice.randint(0, 60)) for _ in range(size)) for size in (1, 2, 4, 7, 600)}
+    groups = {
+        size: sorted(float(dice.randint(0, 60)) for _ in range(size)) for size in (1, 2, 4, 7, 600)
+    }
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     found = exact_quantiles(small_table(spark, rows, "g int, value double"), ["g"], {"q": 0.25})
     assert_same_rows(
         found.collect(),
-        [(n, n, np.median(values), values[int(0.25 * (n - 1) + 0.5)]) for n, values in groups.items()],
+        [
+            (n, n, np.median(values), values[int(0.25 * (n - 1) + 0.5)])
+            for n, values in groups.items()
+        ],
     )
 
 

@@ -21,7 +21,9 @@ def test_string_kinds_follow_from_close_counts(spark, any_dir):
     rows = estimates.approx_column_kinds(spark, any_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((c.table, c.name) for c in STRING_COLUMNS)
     for table, name, filled, estimate, kind in rows:
-        ((count, distinct),) = sql_rows(any_dir, f"SELECT count({name}), count(DISTINCT {name}) FROM {table}")
+        ((count, distinct),) = sql_rows(
+            any_dir, f"SELECT count({name}), count(DISTINCT {name}) FROM {table}"
+        )
         assert estimate <= filled == count and is_close_count(estimate, distinct)
         is_id = "_id" in name or name.endswith("id") or estimate > 0.95 * filled
         assert kind == ("id" if is_id else "categorical" if estimate < 100 else "text")
@@ -36,8 +38,12 @@ def test_quartiles_are_values_near_their_rank(spark, any_dir):
     rows = estimates.approx_quartiles(spark, any_dir).collect()
     assert len(rows) == sum(c.number == finite(c.name) for c in HISTORY_COLUMNS)
     for table, name, count, low, *quartiles, high in rows:
-        values = sorted(sql_values(any_dir, f"SELECT {finite(name)} AS v FROM {table} WHERE v NOTNULL"))
-        assert (count, low, high) == (len(values), min(values, default=None), max(values, default=None))
+        values = sorted(
+            sql_values(any_dir, f"SELECT {finite(name)} AS v FROM {table} WHERE v NOTNULL")
+        )
+        assert (count, low, high) == (
+            len(values), min(values, default=None), max(values, default=None)
+        )
         for fraction, value in zip((0.25, 0.5, 0.75), quartiles):
             if not values:
                 assert value is None
@@ -68,7 +74,9 @@ def test_the_screen_reports_only_true_orphans(spark, any_dir):
 
 
 def test_the_screen_misses_few_of_many_orphans(spark):
-    child, parent = (spark.range(size).selectExpr("md5(string(id)) AS k") for size in (80_000, 50_000))
+    child, parent = (
+        spark.range(size).selectExpr("md5(string(id)) AS k") for size in (80_000, 50_000)
+    )
     found = screen_orphans(child, parent, "k")
     assert 0.99 * 30_000 <= found.count() and found.join(parent, "k").isEmpty()
 
@@ -77,7 +85,9 @@ def test_hot_keys_are_found_and_cold_ones_left_out(spark, any_dir):
     found = {row[:2]: row[2:] for row in estimates.approx_hot_keys(spark, any_dir).collect()}
     for name in ("order_id", "product_id", "seller_id", "customer_id"):
         table = "shop_orders" if name == "customer_id" else "shop_order_items"
-        counts = sql_rows(any_dir, f"SELECT {name} AS k, count(*) FROM {table} WHERE k NOTNULL GROUP BY k")
+        counts = sql_rows(
+            any_dir, f"SELECT {name} AS k, count(*) FROM {table} WHERE k NOTNULL GROUP BY k"
+        )
         total = sum(count for _, count in counts)
         for value, count in counts:
             estimate, reported_total = found.pop((name, value), (None, total))
@@ -100,7 +110,9 @@ def assert_nearly_nearest(found, points):
 
 def test_synthetic_items_get_a_nearly_nearest_real_one(spark, any_dir):
     is_point = "WHERE isfinite(price) AND isfinite(freight_value)"
-    asked = sorted(sql_rows(any_dir, f"SELECT row_id, price, freight_value FROM item_batches {is_point}"))
+    asked = sorted(
+        sql_rows(any_dir, f"SELECT row_id, price, freight_value FROM item_batches {is_point}")
+    )
     found = sorted(estimates.approx_nearest_history_item(spark, any_dir).collect())
     assert [row[0] for row in found] == [row[0] for row in asked]
     assert_nearly_nearest(

@@ -17,7 +17,9 @@ from understudy.functions.postal import postal_prefix
 from understudy.functions.sql import constant, ident, literal
 from understudy.session import small_table
 
-AWKWARD_TEXTS = ["", "it's", 'a"b', "a\\n", "line\r\n", "${env:HOME}", "\0", "é\U0001f600", "\\u0041"]
+AWKWARD_TEXTS = [
+    "", "it's", 'a"b', "a\\n", "line\r\n", "${env:HOME}", "\0", "é\U0001f600", "\\u0041"
+]
 
 
 def evaluate(spark, expression, values, data_type="string"):
@@ -74,7 +76,9 @@ def test_uuids_are_of_version_four(spark):
 def test_text_keeps_its_written_day(spark):
     day = date(2018, 10, 17)
     readable = ["2018-10-17", "2018-10-17T23:30:00-03:00", "2018-10-17 00:00:00.5Z"]
-    unreadable = ["2018-02-30", "2018-10-17T24:00:00", " 2018-10-17", "2018-10-17\n", "2018-1-7", ""]
+    unreadable = [
+        "2018-02-30", "2018-10-17T24:00:00", " 2018-10-17", "2018-10-17\n", "2018-1-7", ""
+    ]
     expected = dict.fromkeys(readable, day) | dict.fromkeys(unreadable)
     assert evaluate(spark, day_of("v", StringType()), expected) == expected
 

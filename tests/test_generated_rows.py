@@ -35,7 +35,9 @@ BATCHES = {
     t.CUSTOMERS: (generation.generate_customer_batch, [], None),
     t.PRODUCTS: (generation.generate_product_batch, [], None),
     t.SELLERS: (generation.generate_seller_batch, [], None),
-    t.ORDERS: (generation.generate_order_batch, ["customer_id"], "max(batch_date) FROM order_batches"),
+    t.ORDERS: (
+        generation.generate_order_batch, ["customer_id"], "max(batch_date) FROM order_batches"
+    ),
     t.ITEMS: (
         generation.generate_item_batch,
         ["order_id", "product_id", "seller_id"],
@@ -77,7 +79,9 @@ def test_rows_do_not_depend_on_how_the_work_is_split(spark, data_dir, tmp_path):
         t.load(spark, data_dir, name).repartition(7).write.parquet(f"{tmp_path}/{name}.parquet")
     whole = generation.generate_item_batch(spark, data_dir).collect()
     with configured(spark, AS_IF_LARGE):
-        assert sorted(generation.generate_item_batch(spark, str(tmp_path)).collect()) == sorted(whole)
+        assert sorted(
+            generation.generate_item_batch(spark, str(tmp_path)).collect()
+        ) == sorted(whole)
 
 
 def test_a_day_of_facts_is_linked(spark, any_dir):
@@ -86,7 +90,9 @@ def test_a_day_of_facts_is_linked(spark, any_dir):
         columns_of(rows.where(f"dataset = '{name}'"))
         for name in (t.ORDERS, t.ITEMS, t.PAYMENTS, t.REVIEWS)
     )
-    history, stored = (read_columns(any_dir, name)["order_id"] for name in (t.ORDERS, t.ORDER_BATCHES))
+    history, stored = (
+        read_columns(any_dir, name)["order_id"] for name in (t.ORDERS, t.ORDER_BATCHES)
+    )
     n = len(history)
     for made, size in ((orders, n), (items, 2 * n), (payments, n), (reviews, 4 * n // 5)):
         assert sorted(made["row_no"]) == list(range(1, size + 1))
@@ -95,7 +101,9 @@ def test_a_day_of_facts_is_linked(spark, any_dir):
     for made, key in ((orders, "customer_id"), (items, "product_id"), (items, "seller_id")):
         assert_drawn_from(made[key], sql_values(any_dir, PARENT_KEYS[key]))
     for made, table in ((orders, t.ORDER_BATCHES), (items, t.ITEM_BATCHES)):
-        assert {*made["batch_date"]} == {*sql_values(any_dir, f"SELECT max(batch_date) + 1 FROM {table}")}
+        assert {*made["batch_date"]} == {
+            *sql_values(any_dir, f"SELECT max(batch_date) + 1 FROM {table}")
+        }
 
 
 @pytest.mark.parametrize(
@@ -134,12 +142,16 @@ def test_an_override_replaces_one_column(spark, data_dir):
 
 def test_foreign_keys_are_assigned_from_each_parent(spark, any_dir):
     made = columns_of(synthesis.assign_foreign_keys(spark, any_dir))
-    for key, table in (("order_id", t.ORDERS), ("product_id", t.PRODUCTS), ("seller_id", t.SELLERS)):
+    for key, table in (
+        ("order_id", t.ORDERS), ("product_id", t.PRODUCTS), ("seller_id", t.SELLERS)
+    ):
         assert_drawn_from(made[key], read_columns(any_dir, table)[key])
 
 
 def test_a_table_is_generated_in_one_stage_of_generated_code(spark, small_dir):
-    plan = plan_of(generate_table(spark, TableProfile.of(t.load(spark, small_dir, t.PAYMENTS)), 10**9))
+    plan = plan_of(
+        generate_table(spark, TableProfile.of(t.load(spark, small_dir, t.PAYMENTS)), 10**9)
+    )
     assert plan.startswith("*(1) Project") and "Exchange" not in plan and "Python" not in plan
 
 
@@ -152,7 +164,9 @@ def test_ids_stay_fresh_when_generated_rows_join_the_history(spark):
 
 def test_another_seed_gives_other_rows(spark):
     profile = TableProfile.of(spark.range(1000))
-    assert generate_table(spark, profile, 9).collect() != generate_table(spark, profile, 9, seed=1).collect()
+    assert generate_table(spark, profile, 9).collect() != generate_table(
+        spark, profile, 9, seed=1
+    ).collect()
 
 
 def test_extreme_values_keep_their_types_and_ranges(spark):
@@ -175,7 +189,9 @@ def test_extreme_values_keep_their_types_and_ranges(spark):
 
 def assert_placed(data_dir, places):
     """Each (prefix, state, city, lat, lng) lies by a uniform city of the prefix's first digit."""
-    regions = sql_rows(data_dir, "FROM postal_regions", ["city", "region_key", "state_code", "lat", "lng"])
+    regions = sql_rows(
+        data_dir, "FROM postal_regions", ["city", "region_key", "state_code", "lat", "lng"]
+    )
     cities = {city: rest for city, *rest in regions}
     offsets, chosen = [], {}
     for prefix, state, city, lat, lng in places:
@@ -210,7 +226,9 @@ def test_geolocation_rows_fit_customers_codes(spark, any_dir):
 
 def test_geolocation_falls_back_on_its_own_codes(spark, small_dir, tmp_path):
     write_empty_tables(small_dir, tmp_path, t.CUSTOMERS)
-    made, code = generation.generate_geolocation_batch(spark, str(tmp_path)), "geolocation_zip_code_prefix"
+    made, code = generation.generate_geolocation_batch(
+        spark, str(tmp_path)
+    ), "geolocation_zip_code_prefix"
     assert_drawn_from(columns_of(made)[code], read_columns(small_dir, t.GEOLOCATION)[code])
 
 

@@ -65,7 +65,9 @@ def history(spark, tmp_path_factory):
             "began": times,
             "ended": [time + timedelta(minutes=5) for time in times],
         },
-        "clicks": {"visit_id": ids, "ticket": list(range(30)), "clicked": [str(at) for at in times]},
+        "clicks": {
+            "visit_id": ids, "ticket": list(range(30)), "clicked": [str(at) for at in times]
+        },
     }
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
@@ -117,7 +119,9 @@ def test_undated_batches_never_replace_each_other(restart):
     generate_dataset(restart(), "users")
     users = column(stored(restart(), "users"), "user_id")
     assert len(set(users)) == 60
-    assert set(column(generate_dataset(restart(), "visits", 60).batch.rows, "user_id")) == set(users)
+    assert set(
+        column(generate_dataset(restart(), "visits", 60).batch.rows, "user_id")
+    ) == set(users)
 
 
 def test_a_retry_replaces_only_its_own_batch(restart):
@@ -144,14 +148,18 @@ def test_a_reset_lasts_and_new_days_replace_compacted_ones(restart):
     assert rows_by_day(restart(), "visits") == {day(1): 10, day(2): 10, day(3): 10}
     generate_dataset(restart(), "visits", 4)
     assert rows_by_day(restart(), "visits") == {day(1): 4, day(2): 10, day(3): 10}
-    assert column(status_report(restart(), ["visits", "clicks"]), "next_batch_date") == [day(2), day(4)]
+    assert column(
+        status_report(restart(), ["visits", "clicks"]), "next_batch_date"
+    ) == [day(2), day(4)]
 
 
 def test_a_misnamed_file_loses_no_rows_to_the_batch_of_its_name(restart, tmp_path):
     output = tmp_path / "output"
     output.mkdir()
     made_elsewhere = generate_dataset(restart(folder="elsewhere"), "visits").batch.rows
-    pq.write_table(made_elsewhere.drop("row_no").toArrow(), output / "visits_synthetic_20240112.parquet")
+    pq.write_table(
+        made_elsewhere.drop("row_no").toArrow(), output / "visits_synthetic_20240112.parquet"
+    )
     generate_dataset(restart(today=2), "visits", 4)
     assert rows_by_day(restart(), "visits") == {day(1): 10, day(2): 4}
     generate_dataset(restart(today=3), "visits", 2, day=day(1))
@@ -187,7 +195,9 @@ def test_a_backfill_equals_its_days_made_one_by_one(restart):
 
 
 def test_keys_that_are_not_minted_stay_within_their_batch(spark, restart):
-    by_ticket = replace(CATALOG["clicks"].dependencies[0], foreign_key="ticket", reference_key="ticket")
+    by_ticket = replace(
+        CATALOG["clicks"].dependencies[0], foreign_key="ticket", reference_key="ticket"
+    )
     catalog = changed("clicks", dependencies=(by_ticket,))
     result = schedule.backfill(restart(catalog=catalog), days=4, rows_per_day=10)
     clicks = audit_runs(spark, catalog, result.written).where("dataset = 'clicks'")
@@ -197,7 +207,9 @@ def test_keys_that_are_not_minted_stay_within_their_batch(spark, restart):
 def test_the_audit_notices_orphans_and_stray_times(spark, restart):
     runs = schedule.backfill(restart(), days=2, rows_per_day=10).written
     rows = runs["visits"].rows.where("row_no <= 10")
-    late = rows.selectExpr("* EXCEPT (ended)", "ended + make_dt_interval(int(row_no <= 3)) AS ended")
+    late = rows.selectExpr(
+        "* EXCEPT (ended)", "ended + make_dt_interval(int(row_no <= 3)) AS ended"
+    )
     audit = audit_runs(spark, CATALOG, runs | {"visits": replace(runs["visits"], rows=late)})
     assert sorted(audit.where("off_day_rows + orphan_rows > 0").collect()) == [
         ("clicks", 2, day(2), 20, 0, 20),
@@ -246,7 +258,9 @@ def test_a_stopped_daily_run_completes_the_same_day(restart, stop_before_clicks)
         schedule.add_day(restart(today=2), 5)
     result = schedule.add_day(restart(today=2), 5)
     assert column(result.progress(), "last_batch_date") == [day(2), day(2)]
-    assert sorted(daily_linkage(restart(), "clicks").collect()) == [(day(1), 10, 20, 0), (day(2), 5, 10, 0)]
+    assert sorted(daily_linkage(restart(), "clicks").collect()) == [
+        (day(1), 10, 20, 0), (day(2), 5, 10, 0)
+    ]
     with pytest.raises(RunRefusedError, match="already"):
         schedule.add_day(restart(today=2), 5)
 
@@ -288,13 +302,17 @@ def test_a_stopped_compaction_loses_and_doubles_no_row(restart, renames_done):
     assert sorted(merged.select("row_no", "row_id").collect()) == [(n, n) for n in range(1, 21)]
     assert_same_rows(stored(restart(), "visits").drop("file_name").collect(), before)
     clicks = generate_dataset(restart(today=2), "clicks").batch.rows
-    assert {*column(clicks, "visit_id")} <= {row.visit_id for row in before if row.batch_date == day(3)}
+    assert {*column(clicks, "visit_id")} <= {
+        row.visit_id for row in before if row.batch_date == day(3)
+    }
 
 
 def test_times_can_follow_the_lags_of_the_history(restart):
     workspace = restart(catalog=changed("visits", time_sequence=("began", "ended")))
     rows = generate_dataset(workspace, "visits").batch.rows.collect()
-    assert {(row.began.date(), row.ended - row.began) for row in rows} == {(day(1), timedelta(minutes=5))}
+    assert {(row.began.date(), row.ended - row.began) for row in rows} == {
+        (day(1), timedelta(minutes=5))
+    }
 
 
 def test_the_lookback_window_applies_on_request(spark, history):
@@ -302,6 +320,35 @@ def test_the_lookback_window_applies_on_request(spark, history):
     assert History(spark, history.folder.root).profile(recent).row_count == 6
 
 
+def test_a_profile_is_kept_until_the_history_changes(spark, tmp_path):
+    def profiled_rows():
+        workspace = Workspace.open(spark, str(tmp_path), str(tmp_path / "output"), catalog=CATALOG)
+        return workspace.history.profile(CATALOG["users"]).row_count
+
+    pq.write_table(pa.table({"age": [1, 2]}), tmp_path / "users.parquet")
+    assert profiled_rows() == 2
+    before = files_below(tmp_path)
+    assert profiled_rows() == 2 and files_below(tmp_path) == before
+    pq.write_table(pa.table({"age": [1, 2, 3]}), tmp_path / "users.parquet")
+    assert profiled_rows() == 3
+
+
+def test_ids_can_be_given_a_set_form(restart):
+    workspace = restart(catalog=changed("users", id_pattern="uuid"))
+    users, visits = (generate_dataset(workspace, name).batch.rows for name in ("users", "visits"))
+    assert {len(user) for user in column(users, "user_id")} == {36}
+    assert set(column(visits, "user_id")) <= set(column(users, "user_id"))
+
+
+def test_compacted_part_files_lie_in_row_order(restart, tmp_path):
+    for today in (1, 2):
+        generate_dataset(restart(today), "users", 40_000)
+    compact(restart().output, CATALOG["users"])
+    parts = sorted((tmp_path / "output" / "users_bootstrap.parquet").glob("*.parquet"))
+    rows = pa.concat_tables(map(pq.read_table, parts)).to_pydict()
+    assert len(parts) > 1 and rows["row_no"] == rows["row_id"] == list(range(1, 80_001))
+
+
 def test_all_datasets_are_skipped_on_a_second_run(restart):
     assert {outcome.status for outcome in generate_all(restart())} == {"success"}
     assert {outcome.reason for outcome in generate_all(restart())} == {"already generated today"}
@@ -320,7 +367,11 @@ def test_a_failure_skips_only_its_descendants(spark, small_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "query",
-    [generation.bootstrap_backfill, generation.generate_configured_table, generation.guard_daily_run],
+    [
+        generation.bootstrap_backfill,
+        generation.generate_configured_table,
+        generation.guard_daily_run,
+    ],
 )
 def test_an_empty_history_is_an_error(spark, empty_dir, query):
     with pytest.raises(MissingInputError):
@@ -345,7 +396,9 @@ def test_problems_are_found_before_a_run(spark, history):
 
 def test_an_unreadable_table_stops_no_other_check(restart, tmp_path):
     generate_dataset(restart(), "users")
-    (tmp_path / "output" / "visits_bootstrap.parquet").write_text("made up for the test: not Parquet")
+    (tmp_path / "output" / "visits_bootstrap.parquet").write_text(
+        "made up for the test: not Parquet"
+    )
     report = validate(restart().output, CATALOG)
     assert not report.passed
     assert sorted(report.checks.select("dataset", "verdict").collect()) == [

@@ -76,14 +76,18 @@ def test_only_invalid_keys_are_repaired(spark, any_dir):
     repaired = {row.row_id: row for row in curation.repair_foreign_keys(spark, any_dir).collect()}
     stored = read_columns(any_dir, t.ITEM_BATCHES)
     assert sorted(repaired) == sorted(stored["row_id"])
-    for thing, parent in (("order", t.ORDER_BATCHES), ("product", t.PRODUCTS), ("seller", t.SELLERS)):
+    for thing, parent in (
+        ("order", t.ORDER_BATCHES), ("product", t.PRODUCTS), ("seller", t.SELLERS)
+    ):
         key = f"{thing}_id"
         valid = set(read_columns(any_dir, parent)[key]) - {None}
         for row_id, before in zip(stored["row_id"], stored[key]):
             row = repaired[row_id]
             assert row[f"{thing}_repaired"] == (before not in valid)
             assert row[key] == before if before in valid else row[key] in valid
-    daily = set(sql_rows(any_dir, "SELECT batch_date, order_id FROM order_batches WHERE order_id NOTNULL"))
+    daily = set(
+        sql_rows(any_dir, "SELECT batch_date, order_id FROM order_batches WHERE order_id NOTNULL")
+    )
     days_with_orders = {day for day, _ in daily}
     for row_id, day in zip(stored["row_id"], stored["batch_date"]):
         if repaired[row_id].order_repaired and day in days_with_orders:
@@ -93,7 +97,9 @@ def test_only_invalid_keys_are_repaired(spark, any_dir):
 def test_repair_falls_back_on_all_keys_and_then_on_null(spark):
     monday = date(2024, 7, 1)
     parent = small_table(spark, [("a", monday), ("b", date(2024, 7, 5))], "k string, day date")
-    rows = spark.range(400).selectExpr("id", f"DATE'{monday}' + int(id % 2) AS day", "'?' AS k", "'?' AS j")
+    rows = spark.range(400).selectExpr(
+        "id", f"DATE'{monday}' + int(id % 2) AS day", "'?' AS k", "'?' AS j"
+    )
     parents = {"k": ParentKeys(parent, "k", "day"), "j": ParentKeys(parent.limit(0), "k")}
     repaired = repair_keys(rows, parents, Draws.of(1, "id")).collect()
     assert {row.k for row in repaired if row.day == monday} == {"a"}

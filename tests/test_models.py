@@ -35,7 +35,9 @@ from understudy.session import small_table
 
 
 def finite_values(data_dir, table, name):
-    return np.array(sql_values(data_dir, f"SELECT {finite(name)} AS v FROM {table} WHERE v NOTNULL"))
+    return np.array(
+        sql_values(data_dir, f"SELECT {finite(name)} AS v FROM {table} WHERE v NOTNULL")
+    )
 
 
 def assert_same_mix(made, history):
@@ -49,7 +51,9 @@ def test_anchored_times_keep_the_pairs_of_lags(spark, any_dir):
     def lags(anchor, *later):
         return tuple(moment and moment - anchor for moment in later)
 
-    rows = sql_rows(any_dir, f"SELECT {t.PURCHASE_TIME} AS p, approved_at, delivered_at FROM shop_orders")
+    rows = sql_rows(
+        any_dir, f"SELECT {t.PURCHASE_TIME} AS p, approved_at, delivered_at FROM shop_orders"
+    )
     usable = [row for row in rows if row[0] and [*filter(None, row)] == sorted(filter(None, row))]
     made = sorted(learning.generate_anchored_dates(spark, any_dir).collect())
     assert [row.row_no for row in made] == list(range(1, len(usable) + 1))
@@ -76,15 +80,24 @@ def trimmed(values):
 
 
 def test_trimming_equals_brute_force(spark, any_dir):
-    columns = {"price": t.ITEMS, "freight_value": t.ITEMS, "payment_amount": t.PAYMENTS, "weight_g": t.PRODUCTS}
+    columns = {
+        "price": t.ITEMS,
+        "freight_value": t.ITEMS,
+        "payment_amount": t.PAYMENTS,
+        "weight_g": t.PRODUCTS,
+    }
     expected = [(name, *trimmed(finite_values(any_dir, columns[name], name))) for name in columns]
     assert_same_rows(learning.trim_profile_outliers(spark, any_dir).collect(), expected)
 
 
 def test_trimming_stops_after_twenty_passes_and_spares_constants(spark):
-    rows = spark.range(100).selectExpr("pow(4, id) AS steep", "0.1D AS flat", "double(NULL) AS none")
+    rows = spark.range(100).selectExpr(
+        "pow(4, id) AS steep", "0.1D AS flat", "double(NULL) AS none"
+    )
     found = {row[1]: row[2:] for row in trim_outliers({"t": rows}).collect()}
-    assert found["steep"][0] == 20 and found["steep"] == pytest.approx(trimmed(4.0 ** np.arange(100)))
+    assert found["steep"][0] == 20 and found["steep"] == pytest.approx(
+        trimmed(4.0 ** np.arange(100))
+    )
     assert found["flat"] == (0, 100, 0, 0.1, 0, 0.1, 0.1)
     assert found["none"] == (0, 0, 0, None, None, None, None)
 
@@ -92,7 +105,9 @@ def test_trimming_stops_after_twenty_passes_and_spares_constants(spark):
 def test_raking_equals_brute_force(spark, any_dir):
     stored, history = (open_duckdb(any_dir).table(name).df() for name in (t.ITEM_BATCHES, t.ITEMS))
     keys = ["product_id", "seller_id"]
-    targets = pd.DataFrame({key: stored[key].map(history[key].value_counts()) for key in keys}).dropna()
+    targets = pd.DataFrame(
+        {key: stored[key].map(history[key].value_counts()) for key in keys}
+    ).dropna()
     weights = pd.Series(1.0, targets.index)
     for key in keys * 10:
         weights *= targets[key] / weights.groupby(stored[key]).transform("sum")
@@ -105,7 +120,9 @@ def assert_good_centres(found, points):
     assert {row[0] for row in found} == {state for state, *_ in points}
     for state in {row[0] for row in found}:
         own = np.array(sorted(point for owner, *point in points if owner == state))
-        numbers, *columns, counts, errors = zip(*sorted(row[1:] for row in found if row[0] == state))
+        numbers, *columns, counts, errors = zip(
+            *sorted(row[1:] for row in found if row[0] == state)
+        )
         centres = list(zip(*columns))
         assert centres == sorted(set(centres))
         assert numbers == (1, 2, 3)[: len(np.unique(own, axis=0))]
@@ -130,7 +147,9 @@ def test_each_state_gets_good_centres(spark, any_dir):
 
 def test_centres_of_few_or_much_repeated_points(spark):
     points = [("one", 0.1, 0.7)] * 7 + [("two", 0.1, 0.1), *[("two", 0.3, 0.3)] * 9]
-    points += [("heap", 5.1, 5.1)] * 90 + [("heap", 5.1, 5.1001), ("heap", 5.0999, 5.1), ("heap", 6.0, 7.0)]
+    points += [("heap", 5.1, 5.1)] * 90 + [
+        ("heap", 5.1, 5.1001), ("heap", 5.0999, 5.1), ("heap", 6.0, 7.0)
+    ]
     points += [("alone", 1.0, 2.0)]
     table = small_table(spark, points, "state string, lat double, lng double")
     assert_good_centres(learn_centres(table, "state").collect(), points)
@@ -138,7 +157,9 @@ def test_centres_of_few_or_much_repeated_points(spark):
 
 def assert_good_mixture(found, logs):
     def weighted_densities(weights, means, stds):
-        return weights * np.exp(-(((logs[:, None] - means) / stds) ** 2) / 2) / stds / math.sqrt(2 * math.pi)
+        return weights * np.exp(
+            -(((logs[:, None] - means) / stds) ** 2) / 2
+        ) / stds / math.sqrt(2 * math.pi)
 
     def likelihood(*mixture):
         return np.log(weighted_densities(*mixture).sum(axis=1)).mean()
@@ -162,10 +183,14 @@ def assert_good_mixture(found, logs):
 
 def test_the_price_mixture_is_a_good_fit(spark, any_dir):
     prices = finite_values(any_dir, t.ITEMS, "price")
-    assert_good_mixture(learning.learn_price_mixture(spark, any_dir).collect(), np.log(prices[prices > 0]))
+    assert_good_mixture(
+        learning.learn_price_mixture(spark, any_dir).collect(), np.log(prices[prices > 0])
+    )
 
 
-@pytest.mark.parametrize("prices", [[5.0] * 4, [1.0, 2.0, 1e9], [9.9] * 50 + [1.0, 3.0, 80.0, 90.0]])
+@pytest.mark.parametrize(
+    "prices", [[5.0] * 4, [1.0, 2.0, 1e9], [9.9] * 50 + [1.0, 3.0, 80.0, 90.0]]
+)
 def test_mixtures_of_few_or_equal_values(spark, prices):
     table = small_table(spark, [(price,) for price in prices], "price double")
     assert_good_mixture(describe_log_mixture(table, "price").collect(), np.log(prices))
@@ -223,23 +248,30 @@ def test_the_detector_beats_a_split_by_price(spark, any_dir):
 
 def test_the_detector_cannot_tell_equal_distributions_apart(spark):
     def sample(seed):
-        return spark.range(4000).selectExpr(*(f"rint(rand({seed + n}) * 1e5) / 100 AS v{n}" for n in (0, 1)))
+        return spark.range(4000).selectExpr(
+            *(f"rint(rand({seed + n}) * 1e5) / 100 AS v{n}" for n in (0, 1))
+        )
 
     scored = score_rows(sample(100), sample(200), ["v0", "v1"]).toPandas()
     assert area_under_curve(scored, scored.score) == pytest.approx(0.5, abs=0.03)
-    assert {row.score for row in score_rows(sample(100), sample(200).limit(0), ["v0"]).collect()} == {0.5}
+    assert {
+        row.score for row in score_rows(sample(100), sample(200).limit(0), ["v0"]).collect()
+    } == {0.5}
 
 
 def test_freight_models_equal_a_least_squares_solver(spark, any_dir):
     def usable(table):
-        rows = f"SELECT freight_value, 1, price, weight_g FROM {table} JOIN shop_products USING (product_id)"
+        rows = f"""SELECT freight_value, 1, price, weight_g
+                   FROM {table} JOIN shop_products USING (product_id)"""
         values = np.array(sql_rows(any_dir, rows), dtype=float)
         return values[np.isfinite(values).all(axis=1)]
 
     real, expected = usable(t.ITEMS), []
     for side, rows in (("history", real), ("synthetic", usable(t.ITEM_BATCHES))):
         fit = np.linalg.lstsq(rows[:, 1:], rows[:, 0])[0]
-        expected.append((side, len(rows), *fit, np.sqrt(((real[:, 0] - real[:, 1:] @ fit) ** 2).mean())))
+        expected.append(
+            (side, len(rows), *fit, np.sqrt(((real[:, 0] - real[:, 1:] @ fit) ** 2).mean()))
+        )
     found = sorted(learning.train_on_synthetic_test_on_history(spark, any_dir).collect())
     for row, wanted in zip(found, expected, strict=True):
         assert row[:2] == wanted[:2] and row[2:] == pytest.approx(wanted[2:], rel=1e-7)
@@ -280,9 +312,13 @@ def test_texts_use_their_own_labels_words_and_no_rare_ones(spark):
 
 
 def test_the_parts_of_generated_orders_fit_together(spark, any_dir):
-    tables = {name.removeprefix(t.PREFIX): rows for name, rows in t.load_all(spark, any_dir).items()}
+    tables = {
+        name.removeprefix(t.PREFIX): rows for name, rows in t.load_all(spark, any_dir).items()
+    }
     database = open_duckdb(any_dir)
-    for name, rows in MarketplaceModel.learn(tables).generate(spark, 900, 300, date(2025, 1, 1)).items():
+    for name, rows in MarketplaceModel.learn(tables).generate(
+        spark, 900, 300, date(2025, 1, 1)
+    ).items():
         database.register(f"new_{name}", rows.toArrow())
     assert database.sql("SELECT count(DISTINCT order_id) FROM new_orders").fetchall() == [(900,)]
     for misfits in (
@@ -292,10 +328,11 @@ def test_the_parts_of_generated_orders_fit_together(spark, any_dir):
         f"new_orders WHERE approved_at < {t.PURCHASE_TIME} OR delivered_at < approved_at",
         "new_order_items ANTI JOIN shop_order_items USING (product_id, seller_id, price)",
         "new_order_items ANTI JOIN shop_products USING (product_id)",
-        f"new_order_items JOIN new_orders USING (order_id) WHERE shipping_limit_date < {t.PURCHASE_TIME}",
+        f"new_order_items NATURAL JOIN new_orders WHERE shipping_limit_date < {t.PURCHASE_TIME}",
         "new_reviews JOIN new_orders USING (order_id) WHERE created_at < delivered_at",
         """new_customers ANTI JOIN shop_geolocation
-           ON customer_zip_code_prefix = geolocation_zip_code_prefix AND customer_state = geolocation_state""",
+           ON customer_zip_code_prefix = geolocation_zip_code_prefix
+              AND customer_state = geolocation_state""",
         """(SELECT order_id, sum(price + freight_value) AS due FROM new_order_items GROUP BY ALL)
            JOIN (SELECT order_id, sum(payment_amount) AS paid FROM new_payments GROUP BY ALL)
            USING (order_id) WHERE abs(due - paid) > 0.005""",
@@ -309,7 +346,9 @@ def test_generated_orders_resemble_the_history(spark, data_dir):
     assert np.allclose(made.paid_total, made.price_total + made.freight_total)
     baskets = Counter(sql_values(data_dir, "SELECT order_id FROM shop_order_items")).values()
     assert largest_gap(made.item_count, list(baskets)) < 0.05
-    assert largest_gap(made.review_score.dropna(), finite_values(data_dir, t.REVIEWS, "review_score")) < 0.05
+    assert largest_gap(
+        made.review_score.dropna(), finite_values(data_dir, t.REVIEWS, "review_score")
+    ) < 0.05
 
 
 @pytest.mark.parametrize(

@@ -93,14 +93,18 @@ def test_a_stored_profile_carries_its_origin_and_serves_generation(spark, small_
     history = History(spark, small_dir)
     stored = pin(history.full_profile([orders], now))
     origin = ["column_count", "analyzed_at", "file_pattern", "date_column", "lookback_days"]
-    assert set(stored.select(origin).collect()) == {(7, now, orders.file_pattern, t.PURCHASE_TIME, 5)}
+    assert set(stored.select(origin).collect()) == {
+        (7, now, orders.file_pattern, t.PURCHASE_TIME, 5)
+    }
     loaded, fresh = TableProfile.from_rows(stored.collect()), history.profile(orders)
     assert list(loaded.columns) == list(fresh.columns)
     assert loaded.columns["order_status"] == fresh.columns["order_status"]
 
 
 def test_nested_columns_can_be_explored(spark):
-    rows = spark.range(4).selectExpr("map(id % 2, 1) AS m", "array(id % 3) AS a", "unhex('00') AS b")
+    rows = spark.range(4).selectExpr(
+        "map(id % 2, 1) AS m", "array(id % 3) AS a", "unhex('00') AS b"
+    )
     found = describe.explore({"t": rows}).select("column_name", "distinct_count")
     assert dict(found.collect()) == {"m": 2, "a": 3, "b": 1}
 

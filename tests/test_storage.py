@@ -52,7 +52,9 @@ def test_unreadable_files_are_skipped_on_request(spark, root):
 def test_the_inventory_measures_files_as_they_lie(spark, root):
     pq.write_table(pa.table({"a": [1, 1], "b": [2, 2]}), root / "full.parquet")
     pq.write_table(pa.table({"c": pa.array([], pa.string())}), root / "empty.parquet")
-    empty, full = ((root / name).stat().st_size / 2**20 for name in ("empty.parquet", "full.parquet"))
+    empty, full = (
+        (root / name).stat().st_size / 2**20 for name in ("empty.parquet", "full.parquet")
+    )
     assert sorted(parquet.inventory(Folder(spark, root)).collect()) == [
         (False, "empty.parquet", 0, 1, empty),
         (False, "full.parquet", 2, 2, full),

@@ -36,7 +36,9 @@ def run_in_pieces(spark, odd_dir, tmp_path, monkeypatch):
                 pq.write_table(rows.take(order[piece::3]), tmp_path / name / f"{piece}.parquet")
 
         def catch_up():
-            sources = [read_stream(spark, str(tmp_path / name), files_per_batch=1) for name in names]
+            sources = [
+                read_stream(spark, str(tmp_path / name), files_per_batch=1) for name in names
+            ]
             return start(*sources, StreamTarget(str(tmp_path / "job"))).finish()
 
         write = VersionedTable._write
@@ -119,7 +121,9 @@ def test_records_are_converted_once_and_bad_ones_kept(spark, tmp_path):
     for number, texts in enumerate(arrivals):
         pq.write_table(pa.table({"record_text": texts}), tmp_path / "raw" / f"{number}.parquet")
         records, target = read_stream(spark, str(tmp_path / "raw")), StreamTarget(str(tmp_path))
-        typed = convert_records(records, StructType.fromDDL("id string, flag boolean"), target).finish()
+        typed = convert_records(
+            records, StructType.fromDDL("id string, flag boolean"), target
+        ).finish()
     assert_same_rows(typed.collect(), [("a", True), ("a", True), ("", None), ("identity", False)])
     rejected = spark.read.parquet(str(tmp_path / "rejected")).collect()
     assert_same_rows(rejected, [("b,maybe", "bad_flag"), ('c,"open', "broken_quoting")])

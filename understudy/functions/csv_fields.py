@@ -81,8 +81,8 @@ def narrowest_type(text: str) -> str:
     return f"""CASE WHEN {text} IS NULL THEN 0
         WHEN {fits("timestamp_ntz", "19")} THEN {_TYPE_BITS["timestamp_ntz"]}
         WHEN {fits("date", "10")} THEN {_TYPE_BITS["date"]}
-        WHEN {_is_all(text, _NUMBER)}
-        THEN if({typed_value(text, "bigint")} IS NULL, {_TYPE_BITS["double"]}, {_TYPE_BITS["bigint"]})
+        WHEN {_is_all(text, _NUMBER)} THEN if(
+            {typed_value(text, "bigint")} IS NULL, {_TYPE_BITS["double"]}, {_TYPE_BITS["bigint"]})
         WHEN {fits("boolean", "4, 5")} THEN {_TYPE_BITS["boolean"]}
         ELSE {_TYPE_BITS["string"]} END"""
 

@@ -33,9 +33,8 @@ def type_name(data_type: DataType) -> str:
         case MapType():
             return f"map<{type_name(data_type.keyType)},{type_name(data_type.valueType)}>"
         case StructType():
-            names = (name if _PLAIN_NAME.fullmatch(name) else ident(name) for name in data_type.names)
-            types = (type_name(field.dataType) for field in data_type)
-            return f"struct<{','.join(map(':'.join, zip(names, types)))}>"
+            fields = (f"{_field_name(own.name)}:{type_name(own.dataType)}" for own in data_type)
+            return f"struct<{','.join(fields)}>"
     return data_type.simpleString()
 
 
@@ -81,3 +80,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
         return parts[0]
     middle = len(parts) // 2
     return union_all(parts[:middle]).unionByName(union_all(parts[middle:]))
+
+
+def _field_name(name: str) -> str:
+    return name if _PLAIN_NAME.fullmatch(name) else ident(name)

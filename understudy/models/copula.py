@@ -6,7 +6,7 @@ from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from understudy.functions.draws import Draws
 from understudy.functions.numbers import finite
@@ -22,7 +22,7 @@ _HERMITE_TERMS = 600
 
 @dataclass(frozen=True)
 class Copula:
-    """``knots`` has each column's quantiles; ``mixing`` turns independent normals into joint ones."""
+    """``knots`` has each column's quantiles, and ``mixing`` correlates independent normals."""
 
     schema: StructType
     row_count: int
@@ -34,7 +34,9 @@ class Copula:
         """Learn from the rows in which all the columns are finite, by exact ranks."""
         usable = rows.selectExpr(*(f"{finite(ident(c))} AS {ident(c)}" for c in columns)).dropna()
         (row_count, knots), pairs = run_concurrently(
-            rows.sparkSession, lambda: _knots(usable), lambda: correlations(usable, columns).collect()
+            rows.sparkSession,
+            lambda: _knots(usable),
+            lambda: correlations(usable, columns).collect(),
         )
         expansions = [_rank_expansion(own) for own in knots]
         latent = np.eye(len(columns))
@@ -55,14 +57,17 @@ class Copula:
         places = {z: f"{STEPS} / (1 + exp(-1.5976D * {z} - 0.07056D * pow({z}, 3)))" for z in mixed}
         placed = with_columns(with_columns(with_columns(rows, **noise), **mixed), **places)
 
-        def value(place: str, own: np.ndarray, field) -> str:
-            knots, step = constant(own.tolist(), "array<double>"), f"least(int({place}), {STEPS - 1})"
+        def value(place: str, own: np.ndarray, field: StructField) -> str:
+            knots = constant(own.tolist(), "array<double>")
+            step = f"least(int({place}), {STEPS - 1})"
             low, high = f"{knots}[{step}]", f"{knots}[{step} + 1]"
             number = f"{low} + ({place} - {step}) * ({high} - {low})"
             number = f"rint({number})" if isinstance(field.dataType, IntegralType) else number
             return f"cast({number} AS {field.dataType.simpleString()}) AS {ident(field.name)}"
 
-        return placed.selectExpr(*map(ident, rows.columns), *map(value, places, self.knots, self.schema))
+        return placed.selectExpr(
+            *map(ident, rows.columns), *map(value, places, self.knots, self.schema)
+        )
 
 
 def _knots(usable: DataFrame) -> tuple[int, np.ndarray]:
@@ -96,7 +101,8 @@ def _rank_expansion(knots: np.ndarray) -> np.ndarray:
     earlier, current, coefficients = np.zeros_like(cuts), np.ones_like(cuts), []
     for degree in range(1, _HERMITE_TERMS + 1):
         coefficients.append(jumps @ current / np.sqrt(degree))
-        earlier, current = current, (cuts * current - np.sqrt(degree - 1) * earlier) / np.sqrt(degree)
+        following = (cuts * current - np.sqrt(degree - 1) * earlier) / np.sqrt(degree)
+        earlier, current = current, following
     return np.array(coefficients) / (np.sqrt(shares @ (ranks - 0.5) ** 2) or 1.0)
 
 

@@ -94,7 +94,9 @@ def _learn(combinations: DataFrame, features: Sequence[tuple[str, str]]) -> Data
     """Per fold, feature and bin: how far the bin moves the log odds away from its context's."""
     bins = ", ".join(f"struct({context} AS _context, {own} AS _bin)" for context, own in features)
     tallies = aggregate(
-        combinations.selectExpr("fold", "_real", "_fake", f"posexplode(array({bins})) AS (feature, at)"),
+        combinations.selectExpr(
+            "fold", "_real", "_fake", f"posexplode(array({bins})) AS (feature, at)"
+        ),
         ["fold", "feature", "at._context AS _context", "at._bin AS _bin"],
         "sum(_real) AS real",
         "sum(_fake) AS fake",

@@ -17,24 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from understudy.functions.draws import DEFAULT_SEED, Draws
 from understudy.functions.ids import IdRecipe
 from understudy.functions.numbers import to_decimals
-from understudy.functions.sql import aggregate, literal, with_columns
+from understudy.functions.sql import aggregate, idents, literal, union_all, with_columns
 from understudy.operators.columns import Tables
 from understudy.operators.frequencies import Frequencies
 from understudy.operators.geolocation import ON_THE_GLOBE, observed_places
-from understudy.operators.joins import lookup_join
+from understudy.operators.integrity import flag_unknown_keys
+from understudy.operators.joins import lookup_join, with_true_size
 from understudy.operators.ordering import expand_ranges
 from understudy.operators.synthesize import in_time_order, lag_columns, row_numbers
-from understudy.session import map_concurrently, run_concurrently
+from understudy.session import map_concurrently
 from understudy.settings import Catalog
 from understudy.sources.scratch import pin
 
 ORDER_TIMES = ("order_purchase_timestamp", "approved_at", "delivered_at")
 
 _PURCHASE = ORDER_TIMES[0]
+_ORDER_DETAILS = ("customer_id", "order_status", *ORDER_TIMES, "is_gift")
+_CODE = "customer_zip_code_prefix"
 _MONEY = "decimal(18,2)"
 _MAX_AMOUNT = 1e9
-_BASKET = "least(item_count, 3)"
-_DELIVERY_WEEKS = "least(extract(DAY FROM delivered_at_lag) DIV 7, 4)"
+_BASKET = "least(item_count, 3) AS basket"
+_DELIVERY_WEEKS = "least(extract(DAY FROM delivered_at_lag) DIV 7, 4) AS delivery_weeks"
 _FULFILLED = f"coalesce(delivered_at, {_PURCHASE})"
 
 
@@ -52,48 +55,20 @@ class MarketplaceModel:
     @classmethod
     def learn(cls, tables: Tables) -> "MarketplaceModel":
         """Learn from the rows that are consistent: known parents, real amounts, times in order."""
-        spark = tables["orders"].sparkSession
-        places = observed_places(tables["geolocation"], Catalog.marketplace()["geolocation"].places)
-        addresses = places.where(ON_THE_GLOBE).dropna().selectExpr(
-            "code AS customer_zip_code_prefix",
-            "lower(trim(city)) AS customer_city",
-            "state AS customer_state",
-            *(f"{to_decimals(axis, 2)} AS {axis}" for axis in ("lat", "lng")),
-        )
-        code = ["customer_zip_code_prefix"]
-        items = pin(_sound_items(tables))
+        addresses, items = _addresses(tables), pin(_sound_items(tables))
         orders = pin(_sound_orders(tables, items))
-        of_orders = orders.selectExpr(
-            "*", f"{_BASKET} AS basket", f"{_DELIVERY_WEEKS} AS delivery_weeks"
-        )
-        item_lines = lookup_join(items, of_orders, ["order_id"]).selectExpr(
-            "customer_state",
-            "basket",
-            "product_id",
-            "seller_id",
-            "price",
-            "freight_value",
-            f"shipping_limit_date - {_PURCHASE} AS shipping_lag",
-        )
-        payments = tables["payments"].where("payment_amount > 0 AND payment_method IS NOT NULL")
-        reviews = lookup_join(tables["reviews"], of_orders, ["order_id"]).selectExpr(
-            "order_status", "delivery_weeks", "review_score", f"created_at - {_FULFILLED} AS review_lag"
-        )
-        counted = [
-            (lookup_join(tables["customers"].select(code), addresses.select(code).distinct(), code), []),
-            (addresses, code),
+        known_codes = with_true_size(addresses.select(_CODE).distinct())
+        # The rows to count for each field, and the columns that its draws are given.
+        links = [
+            (lookup_join(tables["customers"].select(_CODE), known_codes, [_CODE]), []),
+            (addresses, [_CODE]),
             (orders.drop("order_id", *ORDER_TIMES), ["customer_state"]),
-            (item_lines.where("shipping_lag >= INTERVAL 0 SECONDS"), ["customer_state", "basket"]),
-            (
-                payments.selectExpr(f"{_band('payment_amount')} AS band", "payment_method", "installments"),
-                ["band"],
-            ),
-            (
-                reviews.where("review_score IS NOT NULL AND review_lag >= INTERVAL 0 SECONDS"),
-                ["order_status", "delivery_weeks"],
-            ),
+            (_item_lines(items, orders), ["customer_state", "basket"]),
+            (_payment_habits(tables), ["band"]),
+            (_review_habits(tables, orders), ["order_status", "delivery_weeks"]),
         ]
-        return cls(*map_concurrently(spark, lambda link: Frequencies.of(*link), counted))
+        counted = map_concurrently(items.sparkSession, lambda link: Frequencies.of(*link), links)
+        return cls(*counted)
 
     def generate(
         self,
@@ -108,50 +83,41 @@ class MarketplaceModel:
         Items name products and sellers of the history. An order's payments add up to its items.
         """
         draws = Draws.of(seed, "row_no").within("marketplace", str(day))
-
-        def fresh_id(purpose: str, *key: str) -> str:
-            return IdRecipe("hash32", draws.salt(purpose)).mint(*key)
-
-        people = self.postal_codes.draw(row_numbers(spark, customer_count), draws.within("code"))
-        customers = pin(
-            self.addresses.draw(people, draws.within("address")).selectExpr(
-                "row_no AS customer_no",
-                f"{fresh_id('customer', 'row_no')} AS customer_id",
-                "* EXCEPT (row_no)",
-            )
-        )
-        buyers = with_columns(
-            row_numbers(spark, order_count),
-            customer_no=f"{draws.below(max(1, customer_count), 'buyer')} + 1",
-        ).join(customers.select("customer_no", "customer_id", "customer_state"), "customer_no", "left")
-        purchase = draws.second_of(literal(day), "purchase")
-        orders = pin(
-            self.orders.draw(buyers, draws.within("order")).selectExpr(
-                "*",
-                f"{fresh_id('order', 'row_no')} AS order_id",
-                f"{purchase} AS {_PURCHASE}",
-                *(f"{purchase} + {name}_lag AS {name}" for name in ORDER_TIMES[1:]),
-            )
-        )
-        items, reviews = run_concurrently(
-            spark,
-            lambda: pin(self._items_of(orders, draws)),
-            lambda: self._reviews_of(orders, draws, fresh_id("review", "row_no")),
-        )
+        customers = pin(self._customers(row_numbers(spark, customer_count), draws))
+        buyer = f"{draws.below(max(1, customer_count), 'buyer')} + 1"
+        bought = with_columns(row_numbers(spark, order_count), customer_no=buyer)
+        orders = pin(self._orders(bought, customers, day, draws))
+        items = pin(self._items_of(orders, draws))
         return {
             "customers": customers.drop("customer_no"),
-            "orders": orders.select("order_id", "customer_id", "order_status", *ORDER_TIMES, "is_gift"),
+            "orders": orders.select("order_id", *_ORDER_DETAILS),
             "order_items": items,
             "payments": self._payments_of(orders, items, draws),
-            "reviews": reviews,
+            "reviews": self._reviews_of(orders, draws),
         }
 
-    def _items_of(self, orders: DataFrame, draws: Draws) -> DataFrame:
-        baskets = orders.selectExpr(
-            "order_id", "customer_state", _PURCHASE, "item_count", f"{_BASKET} AS basket"
+    def _customers(self, rows: DataFrame, draws: Draws) -> DataFrame:
+        coded = self.postal_codes.draw(rows, draws.within("code"))
+        return self.addresses.draw(coded, draws.within("address")).selectExpr(
+            "row_no AS customer_no", _fresh_id("customer_id", draws), "* EXCEPT (row_no)"
         )
+
+    def _orders(self, rows: DataFrame, customers: DataFrame, day: date, draws: Draws) -> DataFrame:
+        buyers = customers.select("customer_no", "customer_id", "customer_state")
+        shaped = self.orders.draw(rows.join(buyers, "customer_no", "left"), draws.within("order"))
+        purchase = draws.second_of(literal(day), "purchase")
+        return shaped.selectExpr(
+            "*",
+            _fresh_id("order_id", draws),
+            f"{purchase} AS {_PURCHASE}",
+            *(f"{purchase} + {name}_lag AS {name}" for name in ORDER_TIMES[1:]),
+        )
+
+    def _items_of(self, orders: DataFrame, draws: Draws) -> DataFrame:
+        baskets = orders.selectExpr("order_id", "customer_state", _PURCHASE, "item_count", _BASKET)
         lines = expand_ranges(baskets, "1", "item_count", "order_item_id")
-        return self.items.draw(lines, draws.keyed_by("order_id", "order_item_id").within("item")).selectExpr(
+        own = draws.keyed_by("order_id", "order_item_id").within("item")
+        return self.items.draw(lines, own).selectExpr(
             "order_id",
             "order_item_id",
             "product_id",
@@ -176,43 +142,95 @@ class MarketplaceModel:
         own = draws.keyed_by("order_id", "payment_sequence").within("payment")
         return self.payments.draw(banded, own).drop("band")
 
-    def _reviews_of(self, orders: DataFrame, draws: Draws, review_id: str) -> DataFrame:
-        reviewed = with_columns(orders.where("is_reviewed"), delivery_weeks=_DELIVERY_WEEKS)
+    def _reviews_of(self, orders: DataFrame, draws: Draws) -> DataFrame:
+        reviewed = orders.where("is_reviewed").selectExpr("*", _DELIVERY_WEEKS)
         return self.reviews.draw(reviewed, draws.within("review")).selectExpr(
-            f"{review_id} AS review_id",
+            _fresh_id("review_id", draws),
             "order_id",
             "review_score",
             f"{_FULFILLED} + review_lag AS created_at",
         )
 
 
+def _fresh_id(name: str, draws: Draws) -> str:
+    return f"{IdRecipe('hash32', draws.salt(name)).mint('row_no')} AS {name}"
+
+
+def _addresses(tables: Tables) -> DataFrame:
+    """Complete observed places, with points blurred to about a kilometre."""
+    places = observed_places(tables["geolocation"], Catalog.marketplace()["geolocation"].places)
+    complete = places.where(ON_THE_GLOBE).dropna()
+    return complete.selectExpr(
+        f"code AS {_CODE}",
+        "lower(trim(city)) AS customer_city",
+        "state AS customer_state",
+        *(f"{to_decimals(axis, 2)} AS {axis}" for axis in ("lat", "lng")),
+    )
+
+
 def _sound_items(tables: Tables) -> DataFrame:
-    amounts = " AND ".join(f"{name} BETWEEN 0 AND {_MAX_AMOUNT}" for name in ("price", "freight_value"))
-    priced = items = tables["order_items"].where(amounts)
-    for parent, key in (("products", "product_id"), ("sellers", "seller_id")):
-        items = lookup_join(items, tables[parent].select(key).distinct(), [key], "semi", keys_like=priced)
-    return items
+    """Items with real amounts whose product and seller exist."""
+    priced = tables["order_items"].where(
+        f"price BETWEEN 0 AND {_MAX_AMOUNT} AND freight_value BETWEEN 0 AND {_MAX_AMOUNT}"
+    )
+    parents = {
+        "no_product": tables["products"].select("product_id"),
+        "no_seller": tables["sellers"].select("seller_id"),
+    }
+    return flag_unknown_keys(priced, parents).where("NOT (no_product OR no_seller)").drop(*parents)
 
 
 def _sound_orders(tables: Tables, items: DataFrame) -> DataFrame:
     """One row per order that has items, with its customer's state and what hangs on it."""
-    details = ", ".join(["customer_id", "order_status", "is_gift", *ORDER_TIMES])
-    parts = tables["orders"].where(in_time_order(ORDER_TIMES)).selectExpr("order_id", f"struct({details}) AS own")
-    for flag, rows in (("item", items), ("payment", tables["payments"]), ("review", tables["reviews"])):
-        parts = parts.unionByName(rows.selectExpr("order_id", f"1 AS {flag}"), allowMissingColumns=True)
+    children = {"item": items, "payment": tables["payments"], "review": tables["reviews"]}
+    counts = aggregate(
+        union_all(
+            rows.selectExpr("order_id", f"'{kind}' AS kind") for kind, rows in children.items()
+        ),
+        ["order_id"],
+        "count_if(kind = 'item') AS item_count",
+        "greatest(count_if(kind = 'payment'), 1) AS payment_count",
+        "bool_or(kind = 'review') AS is_reviewed",
+    )
+    timely = tables["orders"].where(in_time_order(ORDER_TIMES))
+    states = aggregate(
+        tables["customers"], ["customer_id"], "min(customer_state) AS customer_state"
+    )
     orders = aggregate(
-        parts,
+        lookup_join(timely, states, ["customer_id"]),
         ["order_id"],
-        "max(own) AS own",
-        "count(item) AS item_count",
-        "greatest(count(payment), 1) AS payment_count",
-        "count(review) > 0 AS is_reviewed",
-    ).where("own IS NOT NULL AND item_count > 0")
-    states = aggregate(tables["customers"], ["customer_id"], "min(customer_state) AS customer_state")
-    located = lookup_join(
-        orders.selectExpr("* EXCEPT (own)", "own.*"), states, ["customer_id"], keys_like=tables["orders"]
+        f"max(struct(customer_state, {idents(_ORDER_DETAILS)})) AS own",
+    ).select("order_id", "own.*")
+    return orders.join(counts.where("item_count > 0"), "order_id").selectExpr(
+        "* EXCEPT (customer_id)", *lag_columns(ORDER_TIMES)
+    )
+
+
+def _item_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
+    shipped = lookup_join(items, orders, ["order_id"]).where(f"shipping_limit_date >= {_PURCHASE}")
+    return shipped.selectExpr(
+        "customer_state",
+        _BASKET,
+        "product_id",
+        "seller_id",
+        "price",
+        "freight_value",
+        f"shipping_limit_date - {_PURCHASE} AS shipping_lag",
+    )
+
+
+def _payment_habits(tables: Tables) -> DataFrame:
+    payments = tables["payments"].where("payment_amount > 0 AND payment_method IS NOT NULL")
+    band = f"{_band('payment_amount')} AS band"
+    return payments.selectExpr(band, "payment_method", "installments")
+
+
+def _review_habits(tables: Tables, orders: DataFrame) -> DataFrame:
+    scored = tables["reviews"].where("review_score IS NOT NULL")
+    timely = lookup_join(scored, orders, ["order_id"]).where(f"created_at >= {_FULFILLED}")
+    return timely.selectExpr(
+        "order_status", _DELIVERY_WEEKS, "review_score", f"created_at - {_FULFILLED} AS review_lag"
     )
-    return located.selectExpr("* EXCEPT (customer_id)", *lag_columns(ORDER_TIMES))
 
 
 def _band(amount: str) -> str:

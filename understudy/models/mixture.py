@@ -54,7 +54,9 @@ class Mixture:
         return f"exp({mean} + {std} * {draws.normal('amount')})"
 
 
-def fit_log_mixture(rows: DataFrame, column: str, components: int = 3) -> tuple[Mixture, float] | None:
+def fit_log_mixture(
+    rows: DataFrame, column: str, components: int = 3
+) -> tuple[Mixture, float] | None:
     """A mixture for the finite positive values, and their mean log-likelihood on the log scale.
 
     Returns None if there are fewer values than components.

@@ -45,10 +45,18 @@ def trim_outliers(tables: Tables, deviations: float = 3.0, max_passes: int = 20)
     columns = cols.list_columns(tables, Family.NUMERIC)
     values = cols.stack_values(tables, columns, finite).dropna()
     at_first = aggregate(
-        values, ["column_no"], "count(*)", "avg(value)", "var_samp(value)", "min(value)", "max(value)"
+        values,
+        ["column_no"],
+        "count(*)",
+        "avg(value)",
+        "var_samp(value)",
+        "min(value)",
+        "max(value)",
     )
     counts, first_rows = run_concurrently(
-        spark, lambda: pin(aggregate(values, ["column_no", "value"], "count(*) AS n")), at_first.collect
+        spark,
+        lambda: pin(aggregate(values, ["column_no", "value"], "count(*) AS n")),
+        at_first.collect,
     )
     start = {number: _Kept.of(*statistics) for number, *statistics in first_rows}
     kept, passes = dict(start), dict.fromkeys(start, 0)

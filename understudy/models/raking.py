@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from understudy.functions.sql import aggregate, ident, with_columns
+from understudy.functions.sql import aggregate, ident
 from understudy.operators.joins import HotKeys, lookup_join
 from understudy.session import map_concurrently
 from understudy.sources.scratch import pin
@@ -35,9 +35,11 @@ def rake(rows: DataFrame, history: DataFrame, keys: Sequence[str], passes: int =
     hot = [HotKeys(cells, [name]) for name in _IDS]
 
     factors: dict[int, DataFrame] = {}
-    for step in range(2 * passes):
-        side, other = step % 2, 1 - step % 2
-        scaled = hot[other].join(cells, factors[other]) if step else with_columns(cells, _factor1="1D")
+    for side, other in [(0, 1), (1, 0)] * passes:
+        if other in factors:
+            scaled = hot[other].join(cells, factors[other])
+        else:
+            scaled = cells.selectExpr("*", f"1D AS _factor{other}")
         fitted = f"max(_target{side}) / sum(n * _factor{other}) AS _factor{side}"
         factors[side] = pin(aggregate(scaled, [_IDS[side]], fitted))
 

@@ -44,7 +44,10 @@ def fit_least_squares(
 
 
 def compare_training_sets(
-    training_sets: Mapping[str, DataFrame], test_rows: DataFrame, features: Sequence[str], target: str
+    training_sets: Mapping[str, DataFrame],
+    test_rows: DataFrame,
+    features: Sequence[str],
+    target: str,
 ) -> DataFrame:
     """Fit the same model on each set, and give its root mean squared error on the test rows."""
     spark = test_rows.sparkSession
@@ -65,7 +68,8 @@ def compare_training_sets(
             (name, count, fit and fit[0], fit and fit[1:], rmse)
             for name, (count, fit), rmse in zip(training_sets, fits, errors)
         ],
-        "trained_on string, training_rows bigint, intercept double, slopes array<double>, rmse double",
+        """trained_on string, training_rows bigint, intercept double, slopes array<double>,
+           rmse double""",
     )
 
 

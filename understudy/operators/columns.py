@@ -123,11 +123,11 @@ def stack_values(
     if not columns:
         nothing = next(iter(tables.values())).limit(0)
         return nothing.selectExpr("0 AS column_no", f"{value('string(NULL)')} AS value")
-    return _inline_per_table(
-        tables,
-        columns,
-        lambda column: f"struct({column.number} AS column_no, {value(ident(column.name))} AS value)",
-    )
+
+    def cell(column: TableColumn) -> str:
+        return f"struct({column.number} AS column_no, {value(ident(column.name))} AS value)"
+
+    return _inline_per_table(tables, columns, cell)
 
 
 def distinct_counts(tables: Tables) -> DataFrame:

@@ -36,7 +36,8 @@ def malformed_records(records: DataFrame) -> DataFrame:
 def infer_types(records: DataFrame) -> DataFrame:
     """The type and null count of each header field of each file, from all well-formed records."""
     headers = _headers(records)
-    data = lookup_join(records, headers.drop("header"), ["file_name"]).where("record_no > header_no")
+    sized = lookup_join(records, headers.drop("header"), ["file_name"])
+    data = sized.where("record_no > header_no")
     names = headers.selectExpr("file_name", "posexplode(header) AS (position, field)")
     return names.join(
         tally_fields(data, "expected_fields", ["file_name"]), ["file_name", "position"], "left"

@@ -65,7 +65,9 @@ class Frequencies:
             asking = lookup_join(conditioned, self._ranges, ["_given"], "left")
             ticket = f"coalesce(_first + {draws.below('_end - _first', 'ticket')}, {ticket})"
         size = self._block_size
-        blocks = expand_ranges(self._owners, f"_from DIV {size}", f"(_until - 1) DIV {size}", "_block")
+        blocks = expand_ranges(
+            self._owners, f"_from DIV {size}", f"(_until - 1) DIV {size}", "_block"
+        )
         owns = F.expr(f"_ticket DIV {size} = _block AND _ticket >= _from AND _ticket < _until")
         drawn = with_columns(asking, _ticket=ticket).join(blocks, owns, "left")
         return drawn.select(*map(ident, rows.columns), "_drawn.*")

@@ -29,7 +29,9 @@ def count_on_both_sides(left: DataFrame, right: DataFrame, keys: Sequence[str])
     """Each distinct key of either table, with its ``left_rows`` and ``right_rows``."""
     names = [ident(key) for key in keys]
     both = left.selectExpr(*names, "true AS _left").union(right.selectExpr(*names, "false"))
-    return aggregate(both, names, "count_if(_left) AS left_rows", "count_if(NOT _left) AS right_rows")
+    return aggregate(
+        both, names, "count_if(_left) AS left_rows", "count_if(NOT _left) AS right_rows"
+    )
 
 
 def unknown_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -188,7 +190,9 @@ def discover_links(tables: Tables, suffix: str = "_id") -> DataFrame:
     )
 
 
-def _count_link(child: DataFrame, foreign_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+def _count_link(
+    child: DataFrame, foreign_key: str, parent: DataFrame, parent_key: str
+) -> DataFrame:
     return count_on_both_sides(
         child.selectExpr(f"{ident(foreign_key)} AS key"),
         parent.selectExpr(f"{ident(parent_key)} AS key"),

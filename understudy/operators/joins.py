@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from understudy.functions.sql import idents, literal
+from understudy.session import shuffle_partitions
 from understudy.sources.scratch import pin
 
 # A key is spread over several tasks if it holds more than this share of the rows.
@@ -69,7 +70,7 @@ class HotKeys:
 
     def _salts_per_key(self) -> str:
         """Expression: enough salts that each piece of a key is well below an average task."""
-        tasks = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(self._rows.sparkSession)
         tiers: dict[int, list[str]] = {}
         for key, share in self._shares.items():
             tiers.setdefault(1 << int(4 * share * tasks).bit_length(), []).append(literal(key))

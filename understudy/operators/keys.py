@@ -178,7 +178,10 @@ def one_row_per_key(
 ) -> DataFrame:
     """For each wanted key that occurs: its least row by ``columns``, and its ``matching_rows``."""
     matches = lookup_join(
-        rows.select(*map(ident, [key, *columns])), wanted.select(ident(key)).distinct(), [key], "semi"
+        rows.select(*map(ident, [key, *columns])),
+        wanted.select(ident(key)).distinct(),
+        [key],
+        "semi",
     )
     least = f"min(struct({idents(columns)})) AS _row"
     chosen = aggregate(matches, [ident(key)], least, "count(*) AS matching_rows")

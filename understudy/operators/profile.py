@@ -6,7 +6,7 @@ Each column has one kind. Numbers are ``numeric``, dates and times ``datetime``,
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
@@ -93,6 +93,13 @@ class TableProfile:
             for row in sorted(profile_rows, key=lambda row: row["ordinal"])
         })
 
+    def with_id_pattern(self, name: str, pattern: str) -> "TableProfile":
+        """The profile with one column's ids in a set form, whatever form they had."""
+        return TableProfile({
+            own: replace(column, id_pattern=pattern) if own == name else column
+            for own, column in self.columns.items()
+        })
+
     @property
     def row_count(self) -> int:
         return max((column.total_count for column in self.columns.values()), default=0)

@@ -93,7 +93,9 @@ def prefix_of(rows: DataFrame, code: str, *, count_leading_zeros: bool = False)
     return postal_prefix(ident(code), data_type, count_leading_zeros=count_leading_zeros)
 
 
-def with_region(rows: DataFrame, code: str, regions: Regions, *, special: bool = False) -> DataFrame:
+def with_region(
+    rows: DataFrame, code: str, regions: Regions, *, special: bool = False
+) -> DataFrame:
     """Add the ``prefix``, ``region_key`` and ``state_code`` of each row's postal code."""
     rows = with_columns(rows, prefix=prefix_of(rows, code))
     rows = with_columns(rows, region_key=regions.key("prefix", special=special))

@@ -25,7 +25,8 @@ def estimate_string_kinds(tables: Tables) -> DataFrame:
     """The kind of every string column, from estimated distinct counts and without a shuffle."""
     # The sketch ignores empty strings, so it is fed hashes.
     hashed = "if({c} IS NULL, NULL, xxhash64({c}))"
-    estimate = f"least(hll_sketch_estimate(hll_sketch_agg({hashed}, {_REGISTER_BITS})), count({{c}}))"
+    sketch = f"hll_sketch_agg({hashed}, {_REGISTER_BITS})"
+    estimate = f"least(hll_sketch_estimate({sketch}), count({{c}}))"
     measures = [
         cols.TOTAL_COUNT,
         Measure("non_null_count", "bigint", "count({c})", [Family.STRING]),

@@ -17,17 +17,12 @@ from understudy.functions.numbers import to_decimals
 from understudy.functions.sql import constant, ident, literal, with_columns
 from understudy.operators.frequencies import Frequencies
 from understudy.operators.profile import ColumnProfile, TableProfile
-
-# Generation has no input to split, so its tasks are sized by rows.
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 2_000_000
+from understudy.session import task_count
 
 
 def row_numbers(spark: SparkSession, row_count: int) -> DataFrame:
     """``row_no`` from 1 to ``row_count``, split so that each task writes a well-sized file."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
-    tasks = max(1, busy_cores, math.ceil(row_count / MAX_ROWS_PER_TASK))
-    return spark.range(1, row_count + 1, 1, tasks).toDF("row_no")
+    return spark.range(1, row_count + 1, 1, task_count(spark, row_count)).toDF("row_no")
 
 
 def generate_table(
@@ -76,7 +71,8 @@ def synthetic_value(column: ColumnProfile, draws: Draws, day: str | None = None)
             days = own.below(column.range_days + 1, "value")
             value = f"timestampadd(DAY, {days}, {literal(column.min_ts)})"
         case "boolean" if column.null_count < column.total_count:
-            value = own.chance(column.true_count / (column.total_count - column.null_count), "value")
+            true_share = column.true_count / (column.total_count - column.null_count)
+            value = own.chance(true_share, "value")
         case _:
             return "NULL"
     if column.null_rate == 0:

@@ -55,7 +55,7 @@ def make_run(
 ) -> StoredRun:
     """Generate the dataset's next batches in one job, and store them with the new progress."""
     if rows_per_batch < 0 or batches < 1:
-        raise SettingsError(f"{dataset.name}: cannot make {batches} batches of {rows_per_batch} rows")
+        raise SettingsError(f"cannot make {batches} batches of {rows_per_batch} rows")
     _, *sources = run_concurrently(
         workspace.spark,
         partial(workspace.history.profile, dataset),
@@ -78,7 +78,8 @@ def make_run(
 
     path = workspace.output.folder.path(name)
     own_rows = read_table(workspace.spark, path, rows.schema).where(f"row_id >= {run.first_row_id}")
-    return StoredRun(run, path, own_rows.selectExpr(f"row_id - {progress.last_row_id} AS row_no", "*"))
+    numbered = own_rows.selectExpr(f"row_id - {progress.last_row_id} AS row_no", "*")
+    return StoredRun(run, path, numbered)
 
 
 def next_day(workspace: Workspace, dataset: Dataset, progress: Progress) -> date:
@@ -182,13 +183,15 @@ def _frame_of(workspace: Workspace, run: Run) -> DataFrame:
 def _key_holders(
     workspace: Workspace, dataset: Dataset, link: Dependency, use_history_keys: bool
 ) -> Iterator[tuple[DataFrame, str]]:
-    """The tables that may supply a foreign key, best first; later ones are opened only if needed."""
+    """The tables that may supply a foreign key, best first; each is opened only if needed."""
     parent = workspace.catalog[link.dataset]
     stored = workspace.output.read(parent)
     if stored is not None and link.sample_strategy == RECENT:
-        recorded = workspace.output.recorded_progress(parent)
         column = parent.batch_column
-        latest = recorded.latest_batch if recorded else stored.selectExpr(f"max({column})").first()[0]
+        if recorded := workspace.output.recorded_progress(parent):
+            latest = recorded.latest_batch
+        else:
+            (latest,) = stored.selectExpr(f"max({column})").first()
         yield stored.where(f"{column} = {literal(latest)}"), link.reference_key
     elif stored is not None:
         yield stored, link.reference_key

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame
 
 from understudy.errors import RunRefusedError
-from understudy.functions.sql import ident
-from understudy.operators.ordering import number_rows
+from understudy.functions.sql import aggregate, ident, with_columns
+from understudy.operators.joins import lookup_join, with_true_size
+from understudy.operators.ordering import running_totals
+from understudy.session import task_count
 from understudy.settings import Dataset
 from understudy.sources import parquet
 from understudy.sources.changes import Changes
+from understudy.sources.folders import Folder
 from understudy.sources.output import PROVENANCE_COLUMNS, OutputFolder, compacted_name
+from understudy.sources.scratch import pin_and_measure
+
+_STRETCH_ROWS = 16_384
 
 
 def compact(output: OutputFolder, dataset: Dataset) -> DataFrame | None:
@@ -22,25 +28,50 @@ def compact(output: OutputFolder, dataset: Dataset) -> DataFrame | None:
     folder, names = output.folder, output.table_names(dataset)
     if not names:
         return None
-    stored = output.scan(dataset, names, every_schema=True)
-    own_columns = [ident(name) for name in stored.columns if name not in PROVENANCE_COLUMNS]
-    # An earlier compacted table keeps its order. Tables without row ids keep their stored order.
-    recorded_order = [name for name in ("row_no", "row_id") if name in stored.columns]
-    place = ", ".join([*recorded_order, "_metadata.file_name", "_metadata.row_index"])
-    placed = stored.selectExpr(
-        f"{parquet.table_of(folder)} AS source_file", f"struct({place}) AS _place", *own_columns
-    )
-    numbered = number_rows(placed, ["source_file", "_place"], "row_no")
-    merged = numbered.rows.select(*PROVENANCE_COLUMNS, *own_columns)
-
+    merged, row_count = _end_to_end(folder, output.scan(dataset, names, every_schema=True))
     changes, target = Changes(folder), compacted_name(dataset)
     parquet.write_table(merged, changes.staging_path(target))
     written = parquet.read_table(output.spark, changes.staging_path(target), merged.schema).count()
-    if written != numbered.count:
-        raise RunRefusedError(f"{target} would hold {written} of {numbered.count} rows")
+    if written != row_count:
+        raise RunRefusedError(f"{target} would hold {written} of {row_count} rows")
     for name in names:
         if name != target:
             changes.retire(name)
     changes.publish(target)
     changes.commit()
     return parquet.read_table(output.spark, folder.path(target), merged.schema)
+
+
+def _end_to_end(folder: Folder, stored: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, numbered and laid out in that order, and how many they are.
+
+    A scan of the row ids alone tells where each short stretch of a table starts in the result.
+    Whole rows are then shuffled once, straight to the task that writes their part file.
+    """
+    # An earlier compacted table keeps its order, and a file without row ids its stored order.
+    places = [name for name in ("row_no", "row_id") if name in stored.columns]
+    place = f"coalesce({', '.join(places)}, _metadata.row_index)"
+    own_columns = [ident(name) for name in stored.columns if name not in PROVENANCE_COLUMNS]
+    rows = stored.selectExpr(
+        "_metadata.file_path AS _path",
+        f"{place} AS _place",
+        f"{place} DIV {_STRETCH_ROWS} AS _stretch",
+        *own_columns,
+    )
+    counted = aggregate(rows, ["_path", "_stretch"], "count(*) AS n")
+    pieces, (row_count,) = pin_and_measure(
+        with_columns(counted, source_file=parquet.table_of(folder, "_path")), "coalesce(sum(n), 0)"
+    )
+    stretch = ["source_file", "_stretch"]
+    sizes = aggregate(pieces, stretch, "sum(n) AS n", "0 AS _all")
+    starts = pieces.join(running_totals(sizes, ["_all"], stretch, ["n"]), stretch).selectExpr(
+        "_path", *stretch, "n_before AS _start"
+    )
+    tasks = task_count(folder.spark, row_count)
+    dealt = with_columns(
+        lookup_join(rows, with_true_size(starts), ["_path", "_stretch"]),
+        _task=f"int(_start DIV {row_count // tasks + 1})",
+    ).repartitionById(tasks, "_task")
+    in_stretch = "row_number() OVER (PARTITION BY _start, _task ORDER BY _place, _path)"
+    numbered = dealt.selectExpr(f"_start + {in_stretch} AS row_no", "source_file", *own_columns)
+    return numbered, row_count

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from understudy.errors import STEP_FAILURES, one_line
+from understudy.errors import STEP_FAILURES, MissingInputError, one_line
 from understudy.session import map_concurrently, small_table
 from understudy.sources import parquet
 from understudy.sources.csv import read_csv
@@ -62,14 +62,24 @@ def csv_files(raw: Folder) -> list[Entry]:
     return [e for e in raw.entries() if not e.is_folder and e.name.endswith(CSV_SUFFIX)]
 
 
-def convert_file(raw: Folder, file: Entry, output: Folder, *, parse_dates: bool = True) -> Conversion:
+def convert_file(
+    raw: Folder, file: Entry, output: Folder, *, parse_dates: bool = True
+) -> Conversion:
     """Write one file as a Snappy Parquet table of the same stem, in place of an older one."""
+    if file.is_hidden:
+        raise MissingInputError(f"Spark reads no file whose name starts with {file.name[0]!r}")
     stem, seen = file.name.removesuffix(CSV_SUFFIX), Observation()
     rows = read_csv(raw.spark, raw.path(file.name), parse_dates=parse_dates)
     parquet.replace_tables(output, {stem: rows.observe(seen, F.expr("count(*) AS rows"))})
     name = stem + parquet.SUFFIX
     size = sum(part.size for part in output.entries(name) if not part.is_hidden)
-    reduction = 100 * (file.size - size) / file.size
     return Conversion(
-        file.name, "converted", file.size, name, seen.get["rows"], len(rows.columns), size, reduction
+        file_name=file.name,
+        status="converted",
+        csv_bytes=file.size,
+        output_name=name,
+        row_count=seen.get["rows"],
+        column_count=len(rows.columns),
+        parquet_bytes=size,
+        reduction_pct=100 * (file.size - size) / file.size,
     )

@@ -90,30 +90,27 @@ def extract_subset(
         if parts:
             subset.update(replace_tables(target, parts))
 
-    def keeping(rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return lookup_join(rows, keys.distinct(), keys.columns, "semi").select(*map(ident, rows.columns))
-
     def descendants(dataset: Dataset) -> DataFrame | None:
         rows = None
         for link in dataset.dependencies:
             if link.dataset in subset:
                 keys = subset[link.dataset].selectExpr(link.parent_key_as_foreign)
-                rows = keeping(tables[dataset.name] if rows is None else rows, keys)
+                rows = _with_keys(tables[dataset.name] if rows is None else rows, keys)
         return rows
 
     def named_parents(dataset: Dataset) -> DataFrame:
-        rest, parts = tables[dataset.name], [tables[dataset.name].limit(0)]
-        for child in list(subset):
-            for link in catalog[child].dependencies:
-                if link.dataset == dataset.name:
-                    named = f"{ident(link.foreign_key)} AS {ident(link.reference_key)}"
-                    keys = subset[child].selectExpr(named).distinct()
-                    parts.append(keeping(rest, keys))
-                    rest = lookup_join(rest, keys, [link.reference_key], "anti")
-        return union_all(parts)
-
-    chosen, id_column = tables[root].where(condition), catalog[root].id_column
-    store({root: keeping(tables[root], chosen.select(ident(id_column))) if id_column else chosen})
+        named = [
+            subset[child].selectExpr(f"{ident(link.foreign_key)} AS {ident(link.reference_key)}")
+            for child in subset
+            for link in catalog[child].dependencies
+            if link.dataset == dataset.name
+        ]
+        return _with_any_keys(tables[dataset.name], named)
+
+    chosen = tables[root].where(condition)
+    if id_column := catalog[root].id_column:
+        chosen = _with_keys(tables[root], chosen.select(ident(id_column)))
+    store({root: chosen})
     for level in catalog.levels():
         below = {d.name: descendants(d) for d in level if d.name not in subset}
         store({name: rows for name, rows in below.items() if rows is not None})
@@ -122,7 +119,9 @@ def extract_subset(
     counts = map_concurrently(
         target.spark, lambda name: (name, tables[name].count(), subset[name].count()), catalog.names
     )
-    return small_table(target.spark, counts, "dataset string, source_rows bigint, subset_rows bigint")
+    return small_table(
+        target.spark, counts, "dataset string, source_rows bigint, subset_rows bigint"
+    )
 
 
 def repair_batches(
@@ -140,8 +139,9 @@ def repair_batches(
     links = {}
     for link in dataset.dependencies:
         parent = parents[link.dataset]
-        is_daily = link.sample_strategy == RECENT and "batch_date" in {*rows.columns} & {*parent.columns}
-        links[link.foreign_key] = ParentKeys(parent, link.reference_key, "batch_date" if is_daily else None)
+        both_dated = "batch_date" in rows.columns and "batch_date" in parent.columns
+        within = "batch_date" if link.sample_strategy == RECENT and both_dated else None
+        links[link.foreign_key] = ParentKeys(parent, link.reference_key, within)
     repaired = repair_keys(rows, links, Draws.of(seed, "row_id").within("repair", dataset.name))
     name = f"{dataset.name}_repaired"
     return replace_tables(target, {name: repaired})[name]
@@ -158,7 +158,9 @@ def merge_batches(
     """
     others = [name for name in history.columns if name not in (key, *precedence)]
     ranked = idents(["batch_date", "row_id", *precedence, *others])
-    stored = batches.selectExpr(*map(ident, history.columns), "batch_date", "row_id", "true AS _new")
+    stored = batches.selectExpr(
+        *map(ident, history.columns), "batch_date", "row_id", "true AS _new"
+    )
     both = history.selectExpr("*", "false AS _new").unionByName(stored, allowMissingColumns=True)
     winners = aggregate(
         both.where(f"{ident(key)} IS NOT NULL"),
@@ -169,8 +171,22 @@ def merge_batches(
     merged = winners.selectExpr(
         *(ident(name) if name == key else f"_winner.{ident(name)}" for name in history.columns),
         "_winner.batch_date",
-        "CASE WHEN _only_new THEN 'inserted' WHEN _winner._new THEN 'updated' ELSE 'kept' END AS action",
+        "if(_winner._new, if(_only_new, 'inserted', 'updated'), 'kept') AS action",
     )
     table = VersionedTable(history.sparkSession, target)
     table.replace(merged)
     return table.read()
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows that have one of the keys, or with ``anti`` none, in their own column order."""
+    return lookup_join(rows, keys.distinct(), keys.columns, how).select(*map(ident, rows.columns))
+
+
+def _with_any_keys(rows: DataFrame, key_tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows that any of the tables names, each once, even if they name different columns."""
+    if not key_tables:
+        return rows.limit(0)
+    first, *others = key_tables
+    found = _with_keys(rows, first)
+    return found.union(_with_any_keys(_with_keys(rows, first, "anti"), others)) if others else found

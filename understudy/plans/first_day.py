@@ -12,7 +12,7 @@ from understudy.plans.conversion import CSV_SUFFIX, Conversion, convert_file, cs
 from understudy.plans.generation import SUCCESS, generate_all
 from understudy.plans.validation import ValidationReport, validate
 from understudy.plans.workspace import Workspace
-from understudy.session import map_concurrently, small_table
+from understudy.session import compute_each, map_concurrently, small_table
 from understudy.settings import RECENT, Dataset
 from understudy.sources.folders import Folder
 
@@ -65,13 +65,13 @@ def make_first_day(workspace: Workspace, raw_dir: str, scale: float | None = Non
     if missing := [name + CSV_SUFFIX for name in names if name not in files]:
         raise MissingInputError(f"{raw.root} lacks {', '.join(missing)}")
 
-    def convert(name: str) -> tuple[str, Conversion]:
+    def convert(name: str) -> Conversion:
         conversion = convert_file(raw, files[name], workspace.history.folder)
         if not conversion.row_count:
             raise MissingInputError(f"{conversion.file_name} has no records")
-        return name, conversion
+        return conversion
 
-    conversions = dict(map_concurrently(workspace.spark, convert, names))
+    conversions = compute_each(workspace.spark, convert, names)
     rows = scale and {name: int(scale * done.row_count) for name, done in conversions.items()}
     outcomes = generate_all(workspace, rows)
     if problems := [f"{o.dataset.name}: {o.reason}" for o in outcomes if o.status != SUCCESS]:

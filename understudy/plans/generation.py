@@ -95,7 +95,9 @@ def generate_all(
                 return Outcome(dataset, SKIPPED, reason=ALREADY_RAN)
             require_history(workspace, dataset)
             count = (rows or {}).get(dataset.name)
-            return generate_dataset(workspace, dataset.name, count, force=True, use_history_keys=False)
+            return generate_dataset(
+                workspace, dataset.name, count, force=True, use_history_keys=False
+            )
         except STEP_FAILURES as error:
             log.error("%s: failed, %s", dataset.name, one_line(error))
             return Outcome(dataset, FAILED, reason=one_line(error))
@@ -130,7 +132,8 @@ def reset_dataset(workspace: Workspace, name: str) -> None:
     """Make one dataset start again after its history. No stored row is touched."""
     dataset = workspace.catalog[name]
     workspace.output.recover()
-    workspace.output.write_record(name, workspace.output.progress(dataset).after_reset().to_record())
+    progress = workspace.output.progress(dataset).after_reset()
+    workspace.output.write_record(name, progress.to_record())
 
 
 def status_report(workspace: Workspace, names: Sequence[str] | None = None) -> DataFrame:
@@ -143,7 +146,9 @@ def status_report(workspace: Workspace, names: Sequence[str] | None = None) -> D
 
     def status(dataset: Dataset) -> tuple:
         progress, end = run_concurrently(
-            workspace.spark, lambda: workspace.output.progress(dataset), lambda: history_end(dataset)
+            workspace.spark,
+            lambda: workspace.output.progress(dataset),
+            lambda: history_end(dataset),
         )
         return (
             dataset.name,

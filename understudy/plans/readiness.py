@@ -27,8 +27,9 @@ def find_problems(history: History, catalog: Catalog) -> DataFrame:
 
 def _problems(history: History, catalog: Catalog, dataset: Dataset) -> Iterator[str]:
     rows = history.read(dataset)
-    links_here = (link for child in catalog for link in child.dependencies)
-    needed = dataset.named_columns | {k.reference_key for k in links_here if k.dataset == dataset.name}
+    links = (link for child in catalog for link in child.dependencies)
+    needed_by_children = {link.reference_key for link in links if link.dataset == dataset.name}
+    needed = dataset.named_columns | needed_by_children
     for name in sorted(needed - set(rows.columns)):
         yield f"the history has no column {name}"
     for name in sorted(RESERVED_COLUMNS & set(map(str.lower, rows.columns))):

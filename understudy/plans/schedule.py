@@ -41,7 +41,7 @@ class JobResult:
     def progress(self) -> DataFrame:
         """Last date, batch count and last run of the job's datasets."""
         output = self.workspace.output
-        return progress_table(output.spark, {d.name: output.progress(d) for d in self.datasets})
+        return progress_table(output.spark, output.progress_of_all(self.datasets))
 
     def files(self) -> DataFrame:
         """Rows, columns and size of every stored table, with totals."""
@@ -102,11 +102,12 @@ def add_day(workspace: Workspace, rows: int = DAILY_ROWS, *, force: bool = False
         log.info("completing a daily run that stopped")
         return _carry_out(workspace, _DAILY_NOTE, _quotas_of(note))
 
-    progress = dict(map_concurrently(output.spark, lambda d: (d.name, output.progress(d)), datasets))
+    progress = output.progress_of_all(datasets)
     name, lead = datasets[0].name, progress[datasets[0].name]
     if not lead.batch_count:
         raise RunRefusedError(f"{name} has no batches yet; run the backfill first")
-    follows_backfill = backfill_note and lead.last_batch_no == _quotas_of(backfill_note)[name].batches
+    backfilled = _quotas_of(backfill_note).get(name) if backfill_note else None
+    follows_backfill = backfilled and backfilled.last_batch_no == lead.last_batch_no
     if not (force or follows_backfill or lead.may_run_on(workspace.clock().date())):
         raise RunRefusedError(f"{name} was already generated today")
     quotas = {
@@ -125,7 +126,7 @@ def _carry_out(
     spark, output = workspace.spark, workspace.output
     is_backfill = note == _BACKFILL_NOTE
     datasets = [dataset for dataset in workspace.catalog if dataset.name in quotas]
-    progress = known_progress or {d.name: output.progress(d) for d in datasets}
+    progress = known_progress or output.progress_of_all(datasets)
     missing = [d for d in datasets if progress[d.name].last_batch_no < quotas[d.name].last_batch_no]
 
     def check_history(dataset: Dataset) -> None:

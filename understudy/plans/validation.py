@@ -41,9 +41,7 @@ class ValidationReport:
 
     def progress(self) -> DataFrame:
         """Last date, batch count and last run of every dataset."""
-        spark = self.output.spark
-        found = map_concurrently(spark, lambda d: (d.name, self.output.progress(d)), self.catalog)
-        return progress_table(spark, dict(found))
+        return progress_table(self.output.spark, self.output.progress_of_all(self.catalog))
 
 
 @dataclass(frozen=True)
@@ -94,7 +92,10 @@ def file_dates(stored: Dated) -> DataFrame:
     A compacted table passes whatever its days, as long as it has any.
     """
     files = aggregate(
-        stored.rows, ["file_name"], f"min({stored.day}) AS first_date", f"max({stored.day}) AS last_date"
+        stored.rows,
+        ["file_name"],
+        f"min({stored.day}) AS first_date",
+        f"max({stored.day}) AS last_date",
     )
     named_for_first_day = f"endswith(file_name, date_format(first_date, '_yyyyMMdd') || '{SUFFIX}')"
     return files.selectExpr(
@@ -153,7 +154,8 @@ def _checks_of(dataset: Dataset, stored: Mapping[str, DataFrame]) -> Iterator[_C
         yield _Check("batch_date", dataset, partial(_batch_dates, Dated(rows, dataset.date_column)))
     for link in dataset.dependencies:
         if link.dataset in stored:
-            yield _Check("orphans", dataset, partial(_link, dataset, link, rows, stored[link.dataset]))
+            plan = partial(_link, dataset, link, rows, stored[link.dataset])
+            yield _Check("orphans", dataset, plan)
     if dataset.id_column in rows.columns:
         yield _Check("duplicates", dataset, partial(_duplicates, dataset, rows))
 

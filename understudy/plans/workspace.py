@@ -29,8 +29,9 @@ class Workspace:
     def open(
         cls, spark: SparkSession, history_dir: str, output_dir: str, **options: Any
     ) -> "Workspace":
-        """A workspace over two folders; ``options`` are the other fields."""
-        return cls(History(spark, history_dir), OutputFolder(spark, output_dir), **options)
+        """A workspace that keeps profiles beside its output; ``options`` are the other fields."""
+        history = History(spark, history_dir, profile_dir=f"{output_dir}/_profiles")
+        return cls(history, OutputFolder(spark, output_dir), **options)
 
     @property
     def spark(self) -> SparkSession:

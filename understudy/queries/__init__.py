@@ -1,6 +1,6 @@
 """Ready-made jobs for the marketplace tables. Each takes a session and the folder of the tables.
 
 The history is in the ``shop_*`` tables, and earlier synthetic output in ``order_batches`` and
-``item_batches``. Jobs that write do so in a new folder of the shared scratch space. Beside a module,
-``*_sql`` states the same results in DuckDB SQL, which the tests compare them with.
+``item_batches``. Jobs that write do so in a new folder of the shared scratch space. Beside a
+module, ``*_sql`` states the same results in DuckDB SQL, which the tests compare them with.
 """

@@ -38,10 +38,12 @@ COMPARE_DISTRIBUTIONS = union(
 )
 
 COMPARE_CATEGORY_SHARES = union(
-    f"""WITH h AS (SELECT {name} AS v, count(*) / sum(count(*)) OVER () AS p FROM {real} GROUP BY v),
+    f"""WITH h AS (SELECT {name} AS v, count(*) / sum(count(*)) OVER () AS p FROM {real}
+                   GROUP BY v),
              s AS (SELECT {name} AS v, count(*) / sum(count(*)) OVER () AS q FROM {made} GROUP BY v)
         SELECT '{name}' AS column_name, count(p + q) AS shared_values,
-               {rows_where("q IS NULL")} AS history_only, {rows_where("p IS NULL")} AS synthetic_only,
+               {rows_where("q IS NULL")} AS history_only,
+               {rows_where("p IS NULL")} AS synthetic_only,
                CASE WHEN count(p) > 0 AND count(q) > 0
                     THEN sum(abs(coalesce(p, 0) - coalesce(q, 0))) / 2 END AS total_variation
         FROM h FULL JOIN s ON h.v IS NOT DISTINCT FROM s.v"""

@@ -19,7 +19,9 @@ _ORDER_PRECEDENCE = (
 
 def drop_orphans_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine rows without a parent, and the rows that depend on those."""
-    return curation.drop_orphans(t.SHOP, t.load_all(spark, data_dir), t.new_folder(spark, "cleaned"))
+    return curation.drop_orphans(
+        t.SHOP, t.load_all(spark, data_dir), t.new_folder(spark, "cleaned")
+    )
 
 
 def extract_related_subset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ DROP_ORPHANS_BY_LEVEL = union(
     f"""SELECT '{table}' AS dataset, {rows_where("NOT linked")} AS direct_orphans,
                {rows_where("linked AND NOT stays")} AS cascaded_rows,
                {rows_where("linked AND stays")} AS kept_rows
-        FROM (SELECT {_has_parents(table)} AS linked, {_order_stays(table)} AS stays FROM {table})"""
+        FROM (SELECT {_has_parents(table)} AS linked, {_order_stays(table)} AS stays
+              FROM {table})"""
     for table in HISTORY_SCHEMAS
 )
 

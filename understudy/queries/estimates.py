@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from understudy.operators import sketches
 from understudy.operators.calendar import Dated
-from understudy.operators.columns import Family, of_family
 from understudy.operators.nearest import nearest_points
 from understudy.queries import tables as t
 
@@ -16,7 +15,8 @@ def approx_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles of every numeric column, off by at most 0.01% of its rows."""
-    return sketches.estimate_quartiles(of_family(t.load_all(spark, data_dir), Family.NUMERIC))
+    with_numbers = (name for name in t.SHOP.names if name != t.ORDERS)
+    return sketches.estimate_quartiles(t.load_all(spark, data_dir, *with_numbers))
 
 
 def approx_key_pool_growth(spark: SparkSession, data_dir: str) -> DataFrame:

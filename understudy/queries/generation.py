@@ -1,7 +1,6 @@
 """Generating and storing batches. Sizes follow the history, so the work grows with it."""
 
 import math
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,7 +87,7 @@ def bootstrap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_fact_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of one more day of orders, items, payments and reviews, the day after the last run."""
+    """The keys of one more day of linked orders, items, payments and reviews."""
     last_run = t.last_run_time(spark, data_dir)
     workspace = t.continued_workspace(spark, data_dir, last_run and last_run + timedelta(days=1))
     report = small_table(spark, [], _DAILY_ROWS_SCHEMA)
@@ -109,13 +108,14 @@ def generation_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guard_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two plain calls and a forced one per dataset on the day of the last run, and what they stored."""
+    """What two plain calls and a forced one store per dataset, on the day of the last run."""
     workspace = t.continued_workspace(spark, data_dir, t.last_run_time(spark, data_dir))
     calls = []
     for name, rows in _history_sizes(workspace, list(t.BATCHES_OF)).items():
         for call_no, force in enumerate((False, False, True), start=1):
             outcome = generation.generate_dataset(workspace, name, rows, force=force)
-            batches = aggregate(workspace.output.read(t.SHOP[name]), ["batch_date"], "count(*) AS n")
+            stored = workspace.output.read(t.SHOP[name])
+            batches = aggregate(stored, ["batch_date"], "count(*) AS n")
             calls.append(
                 batches.selectExpr(
                     f"'{name}' AS dataset",
@@ -143,7 +143,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _placed_workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    return replace(t.empty_workspace(spark, data_dir), regions=t.load_regions(spark, data_dir))
+    return t.empty_workspace(spark, data_dir, regions=t.load_regions(spark, data_dir))
 
 
 def _history_sizes(workspace: Workspace, names: list[str]) -> dict[str, int]:

@@ -15,8 +15,16 @@ _LEVELS = {
     "shop_payments": 2,
     "shop_reviews": 2,
 }
-_ROWS_PER_FIVE_ORDERS = {"shop_orders": 5, "shop_order_items": 10, "shop_payments": 5, "shop_reviews": 4}
-_DATE_COLUMNS = {"shop_orders": "order_purchase_timestamp", "shop_order_items": "shipping_limit_date"}
+_ROWS_PER_FIVE_ORDERS = {
+    "shop_orders": 5,
+    "shop_order_items": 10,
+    "shop_payments": 5,
+    "shop_reviews": 4,
+}
+_DATE_COLUMNS = {
+    "shop_orders": "order_purchase_timestamp",
+    "shop_order_items": "shipping_limit_date",
+}
 _STORED = {"shop_orders": "order_batches", "shop_order_items": "item_batches"}
 _TODAY = """(SELECT max(run_ts)::DATE
              FROM (SELECT run_ts FROM order_batches UNION ALL SELECT run_ts FROM item_batches))"""
@@ -35,7 +43,8 @@ GENERATE_ALL_DATASETS = union(
 )
 
 BOOTSTRAP_BACKFILL = union(
-    f"""SELECT '{table}' AS dataset, n::INT AS batch_no, {_history_end(table)} + n::INT AS batch_date,
+    f"""SELECT '{table}' AS dataset, n::INT AS batch_no,
+               {_history_end(table)} + n::INT AS batch_date,
                (SELECT {rows} * ceil(count(*) / 2045)::BIGINT FROM shop_orders) AS row_count,
                0::BIGINT AS off_day_rows, 0::BIGINT AS orphan_rows
         FROM generate_series(1, 409) days(n)"""
@@ -61,12 +70,15 @@ GENERATION_STATUS = union(
 
 GUARD_DAILY_RUN = union(
     f"""WITH calls AS (
-            SELECT unnest([1, 2, 3]) AS call_no, count(DISTINCT batch_date) AS batches, count(*) AS n,
+            SELECT unnest([1, 2, 3]) AS call_no, count(DISTINCT batch_date) AS batches,
+                   count(*) AS n,
                    coalesce(max(run_ts)::DATE < {_TODAY}, true) AS is_due,
                    coalesce(max(batch_date), {_history_end(table)}) AS last_day
             FROM {stored})
-        SELECT '{table}' AS dataset, call_no, CASE WHEN runs THEN 'success' ELSE 'skipped' END AS status,
-               CASE WHEN runs THEN last_day + made END AS batch_date, batches + made AS stored_batches,
+        SELECT '{table}' AS dataset, call_no,
+               CASE WHEN runs THEN 'success' ELSE 'skipped' END AS status,
+               CASE WHEN runs THEN last_day + made END AS batch_date,
+               batches + made AS stored_batches,
                n + made * (SELECT count(*) FROM {table}) AS stored_rows
         FROM (SELECT *, call_no = 3 OR (call_no = 1 AND is_due) AS runs,
                      is_due::INT + (call_no = 3)::INT AS made FROM calls)"""
@@ -74,7 +86,8 @@ GUARD_DAILY_RUN = union(
 )
 
 RESUME_STOPPED_RUN = f"""
-WITH o AS (SELECT batch_date, count(*) AS n, count(order_id) AS ids FROM order_batches GROUP BY ALL),
+WITH o AS (SELECT batch_date, count(*) AS n, count(order_id) AS ids FROM order_batches
+           GROUP BY ALL),
 i AS (SELECT batch_date, count(*) AS n, {rows_where("known IS NULL")} AS unlinked
       FROM item_batches
       LEFT JOIN (SELECT DISTINCT batch_date, order_id, true AS known FROM order_batches)

@@ -71,7 +71,9 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats in the id column of each dataset that has one."""
     names = [dataset.name for dataset in t.SHOP if dataset.id_column]
     return union_all(
-        integrity.check_unique(rows, [t.SHOP[name].id_column]).selectExpr(f"'{name}' AS dataset", "*")
+        integrity.check_unique(rows, [t.SHOP[name].id_column]).selectExpr(
+            f"'{name}' AS dataset", "*"
+        )
         for name, rows in t.load_all(spark, data_dir, *names).items()
     )
 
@@ -88,7 +90,9 @@ def check_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     for side, (orders, items) in t.load_sides(spark, data_dir).items():
         purchased = integrity.with_earliest(items, orders, "order_id", t.PURCHASE_TIME)
         for rows, rules in ((orders, _TIMES_WITHIN_AN_ORDER), (purchased, _TIMES_OF_AN_ITEM)):
-            reports.append(integrity.check_time_order(rows, rules).selectExpr(f"'{side}' AS side", "*"))
+            reports.append(
+                integrity.check_time_order(rows, rules).selectExpr(f"'{side}' AS side", "*")
+            )
     return union_all(reports)
 
 

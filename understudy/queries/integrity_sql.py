@@ -27,12 +27,14 @@ CHECK_BATCH_CALENDAR = f"""
 WITH stored AS (
     SELECT 'order_batches' AS dataset, row_id, batch_date, order_purchase_timestamp::DATE AS day
     FROM order_batches
-    UNION ALL SELECT 'item_batches', row_id, batch_date, shipping_limit_date::DATE FROM item_batches),
+    UNION ALL
+    SELECT 'item_batches', row_id, batch_date, shipping_limit_date::DATE FROM item_batches),
 days AS (SELECT unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY))::DATE
                     AS batch_date FROM stored),
 expected AS (SELECT unnest(['order_batches', 'item_batches']) AS dataset, batch_date FROM days)
 SELECT dataset, batch_date, count(row_id) AS row_count,
-       {rows_where("day < batch_date")} AS early_rows, {rows_where("day > batch_date")} AS late_rows,
+       {rows_where("day < batch_date")} AS early_rows,
+       {rows_where("day > batch_date")} AS late_rows,
        count(row_id) - count(day) AS undated_rows, min(day) AS first_date, max(day) AS last_date,
        CASE WHEN row_count = 0 THEN 'missing' WHEN count(day) = 0 THEN 'undated'
             WHEN early_rows + late_rows > 0 THEN 'off_day' ELSE 'ok' END AS verdict
@@ -43,7 +45,8 @@ CHECK_FOREIGN_KEYS = union(
     f"""WITH c AS (SELECT {column} AS k FROM {child}), p AS (SELECT {key} AS k FROM {parent})
         SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table, *,
                child_rows / nullif(parent_rows, 0) AS fanout, orphan_keys = 0 AS passed
-        FROM (SELECT (SELECT count(*) FROM c) AS child_rows, (SELECT count(*) FROM p) AS parent_rows,
+        FROM (SELECT (SELECT count(*) FROM c) AS child_rows,
+                     (SELECT count(*) FROM p) AS parent_rows,
                      (SELECT count(*) FROM (SELECT DISTINCT k FROM c)) AS child_keys,
                      (SELECT count(*) FROM (SELECT DISTINCT k FROM p)) AS parent_keys,
                      (SELECT count(*) FROM (FROM c EXCEPT FROM p)) AS orphan_keys,
@@ -58,7 +61,8 @@ c AS (SELECT DISTINCT customer_zip_code_prefix FROM shop_customers)
 SELECT *, coalesce(100 * shared_codes / nullif(geolocation_codes, 0), 0) AS coverage_pct,
        CASE WHEN coverage_pct > 90 THEN 'excellent' WHEN coverage_pct > 50 THEN 'partial'
             ELSE 'poor' END AS verdict
-FROM (SELECT (SELECT count(*) FROM g) AS geolocation_codes, (SELECT count(*) FROM c) AS customer_codes,
+FROM (SELECT (SELECT count(*) FROM g) AS geolocation_codes,
+             (SELECT count(*) FROM c) AS customer_codes,
              (SELECT count(*) FROM (FROM g INTERSECT FROM c)) AS shared_codes)
 """
 
@@ -115,12 +119,15 @@ CHECK_DATE_ORDER = union(
 CHECK_PROFILE_CONFORMANCE = union([
     """SELECT 'order_batches' AS dataset, row_id, 'order_status' AS column_name, batch_date,
               'unseen_category' AS reason
-       FROM order_batches ANTI JOIN shop_orders USING (order_status) WHERE order_status IS NOT NULL""",
+       FROM order_batches ANTI JOIN shop_orders USING (order_status)
+       WHERE order_status IS NOT NULL""",
     *(
         f"""FROM (SELECT 'item_batches', row_id, '{name}', batch_date,
                   CASE WHEN NOT isfinite({name}::DOUBLE) THEN 'not_finite'
-                       WHEN {name} < (SELECT min({finite(name)}) FROM shop_order_items) THEN 'below_min'
-                       WHEN {name} > (SELECT max({finite(name)}) FROM shop_order_items) THEN 'above_max'
+                       WHEN {name} < (SELECT min({finite(name)}) FROM shop_order_items)
+                       THEN 'below_min'
+                       WHEN {name} > (SELECT max({finite(name)}) FROM shop_order_items)
+                       THEN 'above_max'
                   END AS reason FROM item_batches)
             WHERE reason IS NOT NULL"""
         for name in ITEM_NUMBERS

@@ -16,7 +16,9 @@ def key_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = t.load_all(spark, data_dir, *parents, t.ORDER_BATCHES)
 
     def pool(name: str) -> DataFrame:
-        return keys.usable_keys(t.SHOP[name].id_column, tables.get(t.BATCHES_OF.get(name)), tables[name])
+        return keys.usable_keys(
+            t.SHOP[name].id_column, tables.get(t.BATCHES_OF.get(name)), tables[name]
+        )
 
     return union_all(map_concurrently(spark, pool, parents))
 

@@ -66,7 +66,9 @@ def geocode_customer_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_geolocation_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many geolocation rows fit the region of their code, and how the others do not."""
-    return geolocation.region_findings(t.load_places(spark, data_dir), t.load_regions(spark, data_dir))
+    return geolocation.region_findings(
+        t.load_places(spark, data_dir), t.load_regions(spark, data_dir)
+    )
 
 
 def derive_postal_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,15 @@ _PLACES = f"""places AS (
     FROM shop_geolocation)"""
 _IS_POINT = "lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180"
 _PLAIN_REGION = "coalesce((SELECT region_key FROM regions WHERE region_key = prefix // 10000), 1)"
-_SPECIAL_REGION = "(SELECT region_key FROM regions WHERE region_key = prefix // 1000 AND region_key > 9)"
+_SPECIAL_REGION = """(SELECT region_key FROM regions
+                      WHERE region_key = prefix // 1000 AND region_key >= 10)"""
 
 NORMALIZE_POSTAL_CODES = f"""
 SELECT 'shop_sellers' AS dataset, seller_id AS owner_id, seller_zip_code AS raw_code,
        {_prefix("code")} AS prefix
 FROM (SELECT *, regexp_replace(seller_zip_code, '[- ]', '', 'g') AS digits,
-             CASE WHEN regexp_full_match(digits, '[0-9]+') THEN try_cast(digits AS BIGINT) END AS code
+             CASE WHEN regexp_full_match(digits, '[0-9]+')
+                  THEN try_cast(digits AS BIGINT) END AS code
       FROM shop_sellers)
 UNION ALL
 SELECT 'shop_customers', customer_id, customer_zip_code_prefix::VARCHAR,

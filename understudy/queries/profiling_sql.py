@@ -35,7 +35,9 @@ def _kind(column: HistoryColumn) -> str:
 
 
 def _only_for(column: HistoryColumn, data_type: str, count: str) -> str:
-    return f"CASE WHEN count(*) > 0 THEN {count} END" if column.type == data_type else "NULL::BIGINT"
+    if column.type != data_type:
+        return "NULL::BIGINT"
+    return f"CASE WHEN count(*) > 0 THEN {count} END"
 
 
 TABLE_SHAPE = union(

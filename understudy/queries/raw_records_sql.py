@@ -34,7 +34,8 @@ def fits(text: str, data_type: str) -> str:
 FIND_MALFORMED_RECORDS = f"""
 WITH {_CSV_FILES}
 SELECT file_name, record_no,
-       CASE WHEN fields IS NULL THEN 'broken_quoting' WHEN len(fields) > width THEN 'too_many_fields'
+       CASE WHEN fields IS NULL THEN 'broken_quoting'
+            WHEN len(fields) > width THEN 'too_many_fields'
             WHEN len(fields) < width THEN 'too_few_fields' END AS reason,
        width::INT AS expected_fields, len(fields)::INT AS found_fields
 FROM judged WHERE reason IS NOT NULL AND (width IS NOT NULL OR is_header)
@@ -42,7 +43,8 @@ FROM judged WHERE reason IS NOT NULL AND (width IS NOT NULL OR is_header)
 
 INFER_CSV_TYPES = f"""
 WITH {_CSV_FILES},
-cells AS (SELECT file_name, is_header, generate_subscripts(texts, 1) AS ordinal, unnest(texts) AS text
+cells AS (SELECT file_name, is_header, generate_subscripts(texts, 1) AS ordinal,
+                 unnest(texts) AS text
           FROM judged WHERE len(fields) = width)
 SELECT file_name, ordinal::INT AS ordinal,
        coalesce(max(text) FILTER (WHERE is_header), '') AS column_name,
@@ -51,7 +53,8 @@ SELECT file_name, ordinal::INT AS ordinal,
             WHEN bool_and({fits("v", "DOUBLE")}) THEN 'double'
             WHEN bool_and({fits("v", "BOOLEAN")}) THEN 'boolean'
             WHEN bool_and({fits("v", "DATE")}) THEN 'date'
-            WHEN bool_and({fits("v", "TIMESTAMP")}) THEN 'timestamp_ntz' ELSE 'string' END AS data_type,
+            WHEN bool_and({fits("v", "TIMESTAMP")}) THEN 'timestamp_ntz'
+            ELSE 'string' END AS data_type,
        count(*) - 1 - count(v) AS null_count
 FROM (SELECT *, CASE WHEN NOT is_header THEN text END AS v FROM cells) GROUP BY file_name, ordinal
 """

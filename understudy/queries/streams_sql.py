@@ -7,7 +7,8 @@ STREAM_CONVERT_ORDERS = f"""
 WITH {SPLIT_RECORDS}
 SELECT record_no, texts[1] AS order_id, texts[2] AS customer_id, texts[3] AS order_status,
        try_cast(texts[4] AS TIMESTAMP) AS order_purchase_timestamp,
-       try_cast(texts[5] AS TIMESTAMP) AS approved_at, try_cast(texts[6] AS TIMESTAMP) AS delivered_at,
+       try_cast(texts[5] AS TIMESTAMP) AS approved_at,
+       try_cast(texts[6] AS TIMESTAMP) AS delivered_at,
        try_cast(texts[7] AS BOOLEAN) AS is_gift
 FROM split
 WHERE file_name = 'orders.csv' AND len(texts) = 7 AND texts[1] IS DISTINCT FROM 'order_id'

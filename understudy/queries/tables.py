@@ -1,6 +1,7 @@
 """The marketplace tables of a data folder, and a workspace over them."""
 
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from understudy.operators.geolocation import observed_places
 from understudy.operators.joins import lookup_join
 from understudy.operators.regions import Regions
 from understudy.plans.workspace import Workspace
-from understudy.session import map_concurrently
+from understudy.session import compute_each
 from understudy.settings import Catalog
 from understudy.sources.folders import Folder
 from understudy.sources.history import History
@@ -41,11 +42,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """The named tables, in that order; without names, the eight of the history."""
-    names = names or tuple(SHOP.names)
-    return dict(zip(names, map_concurrently(spark, lambda name: load(spark, data_dir, name), names)))
+    return compute_each(spark, lambda name: load(spark, data_dir, name), names or SHOP.names)
 
 
-def load_dated(spark: SparkSession, data_dir: str, date_columns: dict[str, str]) -> dict[str, Dated]:
+def load_dated(
+    spark: SparkSession, data_dir: str, date_columns: dict[str, str]
+) -> dict[str, Dated]:
     tables = load_all(spark, data_dir, *date_columns)
     return {name: Dated(rows, date_columns[name]) for name, rows in tables.items()}
 
@@ -81,13 +83,16 @@ def new_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, scratch_folder(spark, label))
 
 
-def empty_workspace(spark: SparkSession, data_dir: str, **options) -> Workspace:
+def empty_workspace(spark: SparkSession, data_dir: str, **options: Any) -> Workspace:
     """The history, and a new output folder."""
     options.setdefault("catalog", SHOP)
-    return Workspace.open(spark, data_dir, scratch_folder(spark, "output"), **options)
+    output = OutputFolder(spark, scratch_folder(spark, "output"))
+    return Workspace(History(spark, data_dir), output, **options)
 
 
-def continued_workspace(spark: SparkSession, data_dir: str, now: datetime | None = None) -> Workspace:
+def continued_workspace(
+    spark: SparkSession, data_dir: str, now: datetime | None = None
+) -> Workspace:
     """The history, and a new output folder that goes on from the stored batches."""
     archives = {dataset: table_path(data_dir, table) for dataset, table in BATCHES_OF.items()}
     output = OutputFolder(spark, scratch_folder(spark, "output"), archives=archives)

@@ -30,7 +30,12 @@ HISTORY_SCHEMAS = {
 
 # Child table, child column, parent table, parent column.
 LINKS = [
-    ("shop_geolocation", "geolocation_zip_code_prefix", "shop_customers", "customer_zip_code_prefix"),
+    (
+        "shop_geolocation",
+        "geolocation_zip_code_prefix",
+        "shop_customers",
+        "customer_zip_code_prefix",
+    ),
     ("shop_orders", "customer_id", "shop_customers", "customer_id"),
     ("shop_order_items", "order_id", "shop_orders", "order_id"),
     ("shop_order_items", "product_id", "shop_products", "product_id"),

@@ -1,5 +1,6 @@
 """Spark session set-up, and helpers that need nothing but a session."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -14,6 +15,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+MIN_ROWS_PER_TASK = 25_000
+MAX_ROWS_PER_TASK = 2_000_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -49,11 +52,29 @@ def map_concurrently(
         return [future.result() for future in futures]
 
 
+def compute_each(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Like :func:`map_concurrently`, with the results by item."""
+    items = list(items)
+    return dict(zip(items, map_concurrently(spark, action, items)))
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Like :func:`map_concurrently`, for different actions that take no argument."""
     return map_concurrently(spark, lambda action: action(), actions)
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should write so many rows, to keep all cores busy and files well-sized."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
+    return max(1, busy_cores, math.ceil(row_count / MAX_ROWS_PER_TASK))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few report or parameter rows, held in the plan itself."""
     struct = StructType.fromDDL(schema)

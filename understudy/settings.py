@@ -10,6 +10,7 @@ from typing import Any
 import yaml
 
 from understudy.errors import SettingsError
+from understudy.functions.ids import PATTERN_BY_LENGTH
 from understudy.functions.sql import ident
 
 RANDOM, RECENT = "random", "recent"
@@ -57,6 +58,7 @@ class Dataset:
     target_rows_per_day: int
     key_columns: tuple[str, ...] = ()
     id_column: str | None = None
+    id_pattern: str | None = None
     date_column: str | None = None
     lookback_days: int = 5
     apply_lookback: bool = False
@@ -70,6 +72,8 @@ class Dataset:
     def __post_init__(self) -> None:
         if self.time_sequence and self.time_sequence[0] != self.date_column:
             raise SettingsError(f"{self.name}: time_sequence must start with the date_column")
+        if self.id_pattern not in (None, *PATTERN_BY_LENGTH.values()):
+            raise SettingsError(f"{self.name}: unknown id_pattern {self.id_pattern!r}")
 
     @classmethod
     def from_settings(cls, name: str, settings: Mapping[str, Any]) -> "Dataset":

@@ -31,7 +31,7 @@ class Changes:
         return self._folder.path(f"{STAGING}/{self._id}/{name}")
 
     def publish(self, staged: str, target: str | None = None) -> None:
-        """Put something staged in place, by default under its own name, instead of what is there."""
+        """Put something staged in place of what is there, by default under its own name."""
         target = target or staged
         if self._folder.exists(target):
             self.retire(target)

@@ -57,7 +57,10 @@ def read_csv(spark: SparkSession, path: str, *, parse_dates: bool = True) -> Dat
 def read_csv_with_schema(spark: SparkSession, path: str, schema: StructType) -> SortedRecords:
     """A file with a header, read by position with a declared schema. Bad records are set aside."""
     file = _CsvFile(spark, path)
-    records = file.joined_records(len(schema)) if file.has_open_quotes() else file.lines_as_records()
+    if file.has_open_quotes():
+        records = file.joined_records(len(schema))
+    else:
+        records = file.lines_as_records()
     parsed = parse_records(records.where(f"NOT ({_IS_FIRST})"), schema)
     return SortedRecords(
         accepted=parsed.where("reject_reason IS NULL").select("parsed.*"),
@@ -128,8 +131,8 @@ class _CsvFile:
     def _lines_with_spans(self) -> DataFrame:
         """Add ``is_cut``, and as ``span`` the number of cuts up to and including the line."""
         marked = with_columns(self._lines, is_cut=csv_fields.has_open_quote("text"))
-        running = "count_if(is_cut) OVER (PARTITION BY block ORDER BY line ROWS UNBOUNDED PRECEDING)"
-        counted = pin(with_columns(marked, cuts=running))
+        so_far = "PARTITION BY block ORDER BY line ROWS UNBOUNDED PRECEDING"
+        counted = pin(with_columns(marked, cuts=f"count_if(is_cut) OVER ({so_far})"))
         blocks = sorted(aggregate(counted, ["block"], "max(cuts)").collect())
         earlier = accumulate((cuts for _, cuts in blocks), initial=0)
         offsets = small_table(

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -36,11 +37,20 @@ class Folder:
         self._path_class = self._hadoop.fs.Path
         path = self._path_class(str(root))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.root: str = self._fs.makeQualified(path).toString()
+        self.root: str = self._fs.makeQualified(path).toString().removesuffix("/")
 
     def path(self, name: str = "") -> str:
         """The full path of something below the root."""
-        return f"{self.root}/{name}" if name else self.root
+        return f"{self.root}/{name}"
+
+    @property
+    def depth(self) -> int:
+        """How many slash-separated segments of a full path belong to the root."""
+        return self.root.count("/") + 1
+
+    def name_of(self, url: str) -> str:
+        """The part below the root of a percent-encoded URL, such as Spark reports for a file."""
+        return unquote(url.split("/", self.depth)[-1])
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))

@@ -1,40 +1,58 @@
 """The folder of historical tables that generation learns from."""
 
+import hashlib
 from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from understudy import __version__
 from understudy.operators.calendar import Dated, last_days, latest_day
 from understudy.operators.profile import TableProfile, profile_tables, with_quartiles
-from understudy.session import map_concurrently, small_table
+from understudy.session import compute_each, small_table
 from understudy.settings import Dataset
+from understudy.sources import parquet
 from understudy.sources.folders import Folder
-from understudy.sources.parquet import read_matching
+
+_ORIGIN_SCHEMA = """dataset string, column_count int, analyzed_at timestamp_ntz,
+    file_pattern string, date_column string, lookback_days int"""
 
 
 class History:
-    """Reads each dataset by its file pattern. An instance profiles each dataset only once."""
+    """Reads each dataset by its file pattern. An instance profiles each dataset only once.
+
+    With a ``profile_dir``, profiles are also kept there from run to run. A daily job then scans
+    the history again only after its files have changed.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, profile_dir: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._kept_profiles = Folder(spark, profile_dir) if profile_dir else None
         self._tables: dict[str, DataFrame] = {}
-        self._profiles: dict[str, TableProfile] = {}
+        self._profiles: dict[Dataset, TableProfile] = {}
 
     def read(self, dataset: Dataset) -> DataFrame:
-        if dataset.name not in self._tables:
-            self._tables[dataset.name] = read_matching(self.folder, dataset.file_pattern)
-        return self._tables[dataset.name]
+        pattern = dataset.file_pattern
+        if pattern not in self._tables:
+            self._tables[pattern] = parquet.read_matching(self.folder, pattern)
+        return self._tables[pattern]
 
     def read_all(self, datasets: Iterable[Dataset]) -> dict[str, DataFrame]:
-        return dict(map_concurrently(self.spark, lambda d: (d.name, self.read(d)), datasets))
+        tables = compute_each(self.spark, self.read, datasets)
+        return {dataset.name: rows for dataset, rows in tables.items()}
 
     def profile(self, dataset: Dataset) -> TableProfile:
         """What generation needs to know of the whole history, or of its lookback window."""
-        if dataset.name not in self._profiles:
-            self._profiles[dataset.name] = TableProfile.of(self.profiled_rows(dataset))
-        return self._profiles[dataset.name]
+        if dataset not in self._profiles:
+            if self._kept_profiles:
+                profile = self._kept_profile(dataset)
+            else:
+                profile = TableProfile.of(self.profiled_rows(dataset))
+            if dataset.id_pattern:
+                profile = profile.with_id_pattern(dataset.id_column, dataset.id_pattern)
+            self._profiles[dataset] = profile
+        return self._profiles[dataset]
 
     def profiled_rows(self, dataset: Dataset) -> DataFrame:
         rows = self.read(dataset)
@@ -46,7 +64,7 @@ class History:
         """The latest day in the date column, from the profile if that is at hand."""
         if not dataset.date_column:
             return None
-        profile = self._profiles.get(dataset.name)
+        profile = self._profiles.get(dataset)
         column = profile and profile.columns.get(dataset.date_column)
         if column and column.max_ts:
             return column.max_ts.date()
@@ -54,18 +72,21 @@ class History:
 
     def full_profile(self, datasets: Iterable[Dataset], analyzed_at: datetime) -> DataFrame:
         """Every column's profile with exact quartiles, its table's shape and how it was made."""
-        datasets = list(datasets)
-        tables = dict(
-            map_concurrently(self.spark, lambda d: (d.name, self.profiled_rows(d)), datasets)
-        )
-        origins = small_table(
-            self.spark,
-            [
-                (d.name, len(rows.columns), analyzed_at, d.file_pattern, d.date_column, d.lookback_days)
-                for d, rows in zip(datasets, tables.values())
-            ],
-            """dataset string, column_count int, analyzed_at timestamp_ntz, file_pattern string,
-               date_column string, lookback_days int""",
-        )
-        profile = with_quartiles(profile_tables(tables), tables)
-        return profile.drop("column_no").join(origins, "dataset")
+        tables, origins = {}, []
+        for dataset, rows in compute_each(self.spark, self.profiled_rows, datasets).items():
+            tables[dataset.name] = rows
+            settings = (dataset.file_pattern, dataset.date_column, dataset.lookback_days)
+            origins.append((dataset.name, len(rows.columns), analyzed_at, *settings))
+        profile = with_quartiles(profile_tables(tables), tables).drop("column_no")
+        return profile.join(small_table(self.spark, origins, _ORIGIN_SCHEMA), "dataset")
+
+    def _kept_profile(self, dataset: Dataset) -> TableProfile:
+        """The profile stored for exactly these files and settings, made now if there is none."""
+        files = parquet.files_fingerprint(self.folder, dataset.file_pattern)
+        digest = hashlib.sha256(repr((__version__, dataset, files)).encode()).hexdigest()
+        folder, name = self._kept_profiles, f"{dataset.name}-{digest[:16]}"
+        if not folder.exists(name + parquet.SUFFIX):
+            profile = profile_tables({name: self.profiled_rows(dataset)}, count_named_ids=False)
+            parquet.replace_tables(folder, {name: profile})
+        kept = parquet.read_table(self.spark, folder.path(name + parquet.SUFFIX))
+        return TableProfile.from_rows(kept.collect())

@@ -12,7 +12,7 @@ Stored rows start with ``row_id``, ``batch_date`` or ``batch_no``, and ``run_ts`
 
 import json
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from itertools import groupby
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from understudy.functions.sql import literal, with_columns
 from understudy.operators.calendar import Dated
+from understudy.session import compute_each
 from understudy.settings import Dataset
 from understudy.sources import parquet
 from understudy.sources.changes import Changes, finish_pending
@@ -80,13 +81,16 @@ class OutputFolder:
         """All stored rows with the ``file_name`` of their table; None if nothing is stored."""
         parts = [self._read_archive(dataset)] if dataset.name in self._archives else []
         if names := self.table_names(dataset):
-            parts.append(with_columns(self.scan(dataset, names), file_name=parquet.table_of(self.folder)))
+            rows = self.scan(dataset, names)
+            parts.append(with_columns(rows, file_name=parquet.table_of(self.folder)))
         if not parts:
             return None
         return reduce(_union_of_columns, parts).drop(*PROVENANCE_COLUMNS)
 
-    def scan(self, dataset: Dataset, names: Sequence[str], *, every_schema: bool = False) -> DataFrame:
-        """Some tables or part files, with the leading columns filled in where another tool left them out.
+    def scan(
+        self, dataset: Dataset, names: Sequence[str], *, every_schema: bool = False
+    ) -> DataFrame:
+        """Some tables or part files, with any leading columns that they lack filled in.
 
         The columns are those of the first and the last name, unless ``every_schema`` is looked up.
         """
@@ -104,6 +108,10 @@ class OutputFolder:
         stored = self.read(dataset)
         return Progress() if stored is None else Progress.of_rows(dataset, stored)
 
+    def progress_of_all(self, datasets: Iterable[Dataset]) -> dict[str, Progress]:
+        found = compute_each(self.spark, self.progress, datasets)
+        return {dataset.name: progress for dataset, progress in found.items()}
+
     def recorded_progress(self, dataset: Dataset) -> Progress | None:
         record = self.read_record(dataset.name)
         return record and Progress.from_record(record)
@@ -120,7 +128,13 @@ class OutputFolder:
         finish_pending(self.folder)
 
     def store_run(
-        self, dataset: Dataset, name: str, rows: DataFrame, run: Run, before: Progress, after: Progress
+        self,
+        dataset: Dataset,
+        name: str,
+        rows: DataFrame,
+        run: Run,
+        before: Progress,
+        after: Progress,
     ) -> None:
         """Write a run as one table, in place of any stored rows of its days."""
         changes = Changes(self.folder)
@@ -157,8 +171,9 @@ class OutputFolder:
         if not tables:
             return
         holders = self.scan(dataset, tables).where(condition)
-        paths = holders.selectExpr(parquet.path_below(self.folder)).distinct().collect()
-        for table, own in groupby(sorted(path for (path,) in paths), lambda path: path.split("/")[0]):
+        urls = holders.select("_metadata.file_path").distinct().collect()
+        paths = sorted(self.folder.name_of(url) for (url,) in urls)
+        for table, own in groupby(paths, lambda path: path.split("/")[0]):
             parts = list(own)
             kept = self._rows_to_keep(dataset, parts, condition)
             parquet.write_table(kept, changes.staging_path(table))
@@ -194,13 +209,19 @@ def _union_of_columns(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.unionByName(right, allowMissingColumns=True)
 
 
-def _with_leading_columns(dataset: Dataset, rows: DataFrame, complete: Collection[str]) -> DataFrame:
+def _with_leading_columns(
+    dataset: Dataset, rows: DataFrame, complete: Collection[str]
+) -> DataFrame:
     """Fill in the leading columns that are not ``complete``. A row's own day is then its batch."""
     if dataset.date_column in rows.columns:
         batch = Dated(rows, dataset.date_column).day
     else:
         batch = "date(NULL)" if dataset.date_column else "0"
-    defaults = {"row_id": "bigint(NULL)", dataset.batch_column: batch, "run_ts": "NULL::timestamp_ntz"}
+    defaults = {
+        "row_id": "bigint(NULL)",
+        dataset.batch_column: batch,
+        "run_ts": "cast(NULL AS timestamp_ntz)",
+    }
     filled = {
         name: f"coalesce({name}, {default})" if name in rows.columns else default
         for name, default in defaults.items()

@@ -2,13 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from fnmatch import fnmatchcase
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from understudy.errors import MissingInputError, SchemaMismatchError
-from understudy.functions.sql import aggregate, ident, literal
+from understudy.functions.sql import aggregate, ident
 from understudy.session import map_concurrently, small_table
 from understudy.sources.changes import Changes, finish_pending
 from understudy.sources.folders import Folder, without_globbing
@@ -16,9 +15,6 @@ from understudy.sources.folders import Folder, without_globbing
 SUFFIX = ".parquet"
 BYTES_PER_MIB = 1_048_576
 
-# The path of the file that a row was read from. Spark reports it percent-encoded.
-FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write Snappy Parquet to a path that does not exist yet."""
@@ -73,16 +69,10 @@ def scan_tables(
     return reader.options(**options).parquet(*_paths(folder, names))
 
 
-def path_below(folder: Folder, path: str = FILE_PATH) -> str:
-    """Expression: what follows the folder in the path of a file."""
-    location = urlsplit(folder.root)
-    prefix = folder.root.removeprefix(f"{location.scheme}:").removeprefix(f"//{location.netloc}")
-    return f"substr({path}, instr({path}, {literal(prefix + '/')}) + {len(prefix) + 1})"
-
-
-def table_of(folder: Folder, path: str = FILE_PATH) -> str:
-    """Expression: the name of the folder's table to which a file belongs."""
-    return f"substring_index({path_below(folder, path)}, '/', 1)"
+def table_of(folder: Folder, file_url: str = "_metadata.file_path") -> str:
+    """Expression: the name of the folder's table that holds a file, given by its encoded URL."""
+    name = _first_segment_below(folder, file_url)
+    return f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
 
 
 def read_matching(
@@ -99,9 +89,7 @@ def read_matching(
     fill them with nulls. With ``skip_unreadable``, corrupt files are passed over and schemas are
     merged instead. ``source_column`` adds the name of the table that each row came from.
     """
-    names = table_names(folder, pattern)
-    if not names:
-        raise MissingInputError(f"no file matches {pattern} in {folder.root}")
+    names = _required_names(folder, pattern)
     if skip_unreadable:
         rows = scan_tables(folder, names, mergeSchema=True, ignoreCorruptFiles=True)
     else:
@@ -112,10 +100,10 @@ def read_matching(
     return rows.selectExpr(*selected)
 
 
-def stored_bytes(folder: Folder, names: Sequence[str]) -> DataFrame:
-    """``file_name`` and ``bytes`` for each data file of the tables; no content is read."""
-    files = folder.spark.read.format("binaryFile").load(_paths(folder, names))
-    return files.selectExpr(f"{table_of(folder, 'path')} AS file_name", "length AS bytes")
+def files_fingerprint(folder: Folder, pattern: str) -> int:
+    """A hash of the names, sizes and times of the matching tables' files."""
+    files = _listing(folder, _required_names(folder, pattern))
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def inventory(folder: Folder, pattern: str = "*" + SUFFIX) -> DataFrame:
@@ -133,7 +121,10 @@ def inventory(folder: Folder, pattern: str = "*" + SUFFIX) -> DataFrame:
             scan_tables(folder, names, StructType()), ["_metadata"], "count(*) AS row_count"
         )
         counts = per_file.selectExpr(f"{table_of(folder)} AS file_name", "row_count")
-        for measured in (counts, stored_bytes(folder, names)):
+        sizes = _listing(folder, names).selectExpr(
+            f"{_first_segment_below(folder, 'path')} AS file_name", "length AS bytes"
+        )
+        for measured in (counts, sizes):
             parts = parts.unionByName(measured, allowMissingColumns=True)
     # Every part counts for its own table and for the total, whose name is null.
     lines = parts.selectExpr("explode(array_distinct(array(file_name, NULL))) AS line", "*")
@@ -146,6 +137,22 @@ def inventory(folder: Folder, pattern: str = "*" + SUFFIX) -> DataFrame:
     )
 
 
+def _required_names(folder: Folder, pattern: str) -> list[str]:
+    names = table_names(folder, pattern)
+    if not names:
+        raise MissingInputError(f"no file matches {pattern} in {folder.root}")
+    return names
+
+
+def _listing(folder: Folder, names: Sequence[str]) -> DataFrame:
+    """One row per data file of the tables. Their content is not read."""
+    return folder.spark.read.format("binaryFile").load(_paths(folder, names)).drop("content")
+
+
+def _first_segment_below(folder: Folder, path: str) -> str:
+    return f"substring_index(substring_index({path}, '/', {folder.depth + 1}), '/', -1)"
+
+
 def _paths(folder: Folder, names: Sequence[str]) -> list[str]:
     return [without_globbing(folder.path(name)) for name in names]
 

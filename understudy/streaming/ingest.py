@@ -27,7 +27,9 @@ def convert_records(records: DataFrame, schema: StructType, target: StreamTarget
     }
     queries = [
         target.start(
-            rows.writeStream.format("parquet").options(path=f"{target.path}/{name}", compression="snappy"),
+            rows.writeStream.format("parquet").options(
+                path=f"{target.path}/{name}", compression="snappy"
+            ),
             name,
         )
         for name, rows in tables.items()

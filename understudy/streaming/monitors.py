@@ -33,7 +33,9 @@ def keep_batch_ledger(streams: Mapping[str, Dated], target: StreamTarget) -> Str
     return target.feed(ledger, table, table.add)
 
 
-def keep_numeric_profile(stream: DataFrame, columns: Sequence[str], target: StreamTarget) -> StreamJob:
+def keep_numeric_profile(
+    stream: DataFrame, columns: Sequence[str], target: StreamTarget
+) -> StreamJob:
     """Counts, range, mean and deviation of each column, from running moments of constant size."""
     cells = ", ".join(f"{literal(name)}, double({ident(name)})" for name in columns)
     usable = finite("value")
@@ -80,10 +82,14 @@ def keep_daily_counts(stream: Dated, key: str, target: StreamTarget) -> StreamJo
     )
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        days = changed.selectExpr("day", "row_count", "bigint(is_new AND key IS NOT NULL) AS key_count")
+        days = changed.selectExpr(
+            "day", "row_count", "bigint(is_new AND key IS NOT NULL) AS key_count"
+        )
         if table.latest_version() is not None:
             days = days.unionByName(table.read())
-        totals = aggregate(days, ["day"], "max(row_count) AS row_count", "sum(key_count) AS key_count")
+        totals = aggregate(
+            days, ["day"], "max(row_count) AS row_count", "sum(key_count) AS key_count"
+        )
         table.replace(totals, batch_id)
 
     return target.feed(tallies, table, write)

@@ -67,7 +67,9 @@ class StreamTarget:
                 write(changed, batch_id)
 
         with _state_on_disk(stream.sparkSession):
-            query = self.start(stream.writeStream.outputMode("update").foreachBatch(once), "updates")
+            query = self.start(
+                stream.writeStream.outputMode("update").foreachBatch(once), "updates"
+            )
         return StreamJob([query], table.read)
 
 
