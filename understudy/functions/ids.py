@@ -8,9 +8,6 @@ from understudy.functions.sql import literal
 PATTERN_BY_LENGTH = {32: "hash32", 36: "uuid", 64: "hash64"}
 OTHER_PATTERN = "custom"
 
-# Cuts 32 hex digits into the groups of a UUID, skipping its version and variant digits.
-_UUID_GROUPS = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
-
 
 def is_id_name(column_name: str) -> bool:
     """Whether the name alone marks a string column as an identifier."""
@@ -33,16 +30,20 @@ class IdRecipe:
 
     def mint(self, *key: str) -> str:
         """The identifier of the row with this key."""
-        parts = f"{literal(self.salt)}, {', '.join(key)}"
-        message = f"concat_ws('|', {literal(str(self.salt))}, {_as_text(key)})"
+        parts = ", ".join(f"string({part})" for part in key)
+        message = f"concat_ws('|', '{self.salt}', {parts})"
         if self.pattern == "hash64":
             return f"sha2({message}, 256)"
         if self.pattern == "uuid":
-            groups = f"regexp_replace(md5({message}), '{_UUID_GROUPS}', '$1-$2-4$3-8$4-$5')"
-            variant = f"substr('89ab', int(pmod(xxhash64({parts}), 4)) + 1, 1)"
-            return f"overlay({groups} PLACING {variant} FROM 20)"
+            variant_no = f"int(pmod(xxhash64({literal(self.salt)}, {', '.join(key)}), 4))"
+            return _as_uuid(f"md5({message})", variant_no)
         return f"md5({message})"
 
 
-def _as_text(expressions: tuple[str, ...]) -> str:
-    return ", ".join(f"string({expression})" for expression in expressions)
+def _as_uuid(digits: str, variant_no: str) -> str:
+    """Group 32 hex digits, from the right, and set the version and variant digits of version 4."""
+    variant = f"elt({variant_no} + 1, '-8', '-9', '-a', '-b')"
+    edits = [("'-'", 21, 0), (variant, 17, 1), ("'-4'", 13, 1), ("'-'", 9, 0)]
+    for text, position, replaced in edits:
+        digits = f"overlay({digits} PLACING {text} FROM {position} FOR {replaced})"
+    return digits

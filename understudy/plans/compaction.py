@@ -10,9 +10,8 @@ from understudy.session import task_count
 from understudy.settings import Dataset
 from understudy.sources import parquet
 from understudy.sources.changes import Changes
-from understudy.sources.folders import Folder
 from understudy.sources.output import PROVENANCE_COLUMNS, OutputFolder, compacted_name
-from understudy.sources.scratch import pin_and_measure
+from understudy.sources.scratch import pin
 
 _STRETCH_ROWS = 16_384
 
@@ -28,7 +27,9 @@ def compact(output: OutputFolder, dataset: Dataset) -> DataFrame | None:
     folder, names = output.folder, output.table_names(dataset)
     if not names:
         return None
-    merged, row_count = _end_to_end(folder, output.scan(dataset, names, every_schema=True))
+    stored = output.scan(dataset, names, every_schema=True)
+    row_count = stored.count()
+    merged = _end_to_end(stored, parquet.data_files(folder, names), row_count)
     changes, target = Changes(folder), compacted_name(dataset)
     parquet.write_table(merged, changes.staging_path(target))
     written = parquet.read_table(output.spark, changes.staging_path(target), merged.schema).count()
@@ -42,8 +43,8 @@ def compact(output: OutputFolder, dataset: Dataset) -> DataFrame | None:
     return parquet.read_table(output.spark, folder.path(target), merged.schema)
 
 
-def _end_to_end(folder: Folder, stored: DataFrame) -> tuple[DataFrame, int]:
-    """The rows, numbered and laid out in that order, and how many they are.
+def _end_to_end(stored: DataFrame, files: DataFrame, row_count: int) -> DataFrame:
+    """The rows of the files, numbered and laid out in that order.
 
     A scan of the row ids alone tells where each short stretch of a table starts in the result.
     Whole rows are then shuffled once, straight to the task that writes their part file.
@@ -53,25 +54,22 @@ def _end_to_end(folder: Folder, stored: DataFrame) -> tuple[DataFrame, int]:
     place = f"coalesce({', '.join(places)}, _metadata.row_index)"
     own_columns = [ident(name) for name in stored.columns if name not in PROVENANCE_COLUMNS]
     rows = stored.selectExpr(
-        "_metadata.file_path AS _path",
+        parquet.FILE_KEY,
         f"{place} AS _place",
         f"{place} DIV {_STRETCH_ROWS} AS _stretch",
         *own_columns,
     )
-    counted = aggregate(rows, ["_path", "_stretch"], "count(*) AS n")
-    pieces, (row_count,) = pin_and_measure(
-        with_columns(counted, source_file=parquet.table_of(folder, "_path")), "coalesce(sum(n), 0)"
-    )
+    tables = files.selectExpr("_file", "file_name AS source_file")
+    pieces = pin(aggregate(rows, ["_file", "_stretch"], "count(*) AS n").join(tables, "_file"))
     stretch = ["source_file", "_stretch"]
     sizes = aggregate(pieces, stretch, "sum(n) AS n", "0 AS _all")
     starts = pieces.join(running_totals(sizes, ["_all"], stretch, ["n"]), stretch).selectExpr(
-        "_path", *stretch, "n_before AS _start"
+        "_file", *stretch, "n_before AS _start"
     )
-    tasks = task_count(folder.spark, row_count)
+    tasks = task_count(stored.sparkSession, row_count)
     dealt = with_columns(
-        lookup_join(rows, with_true_size(starts), ["_path", "_stretch"]),
+        lookup_join(rows, with_true_size(starts), ["_file", "_stretch"]),
         _task=f"int(_start DIV {row_count // tasks + 1})",
     ).repartitionById(tasks, "_task")
-    in_stretch = "row_number() OVER (PARTITION BY _start, _task ORDER BY _place, _path)"
-    numbered = dealt.selectExpr(f"_start + {in_stretch} AS row_no", "source_file", *own_columns)
-    return numbered, row_count
+    in_stretch = "row_number() OVER (PARTITION BY _start, _task ORDER BY _place, _file)"
+    return dealt.selectExpr(f"_start + {in_stretch} AS row_no", "source_file", *own_columns)

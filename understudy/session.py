@@ -23,7 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile larger methods, which generating a wide table would give.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -15,6 +15,9 @@ from understudy.sources.folders import Folder, without_globbing
 SUFFIX = ".parquet"
 BYTES_PER_MIB = 1_048_576
 
+# Stands for the file that a row came from. Grouping rows by it costs far less than by the path.
+FILE_KEY = "xxhash64(_metadata.file_path) AS _file"
+
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write Snappy Parquet to a path that does not exist yet."""
@@ -69,12 +72,21 @@ def scan_tables(
     return reader.options(**options).parquet(*_paths(folder, names))
 
 
-def table_of(folder: Folder, file_url: str = "_metadata.file_path") -> str:
-    """Expression: the name of the folder's table that holds a file, given by its encoded URL."""
-    name = _first_segment_below(folder, file_url)
+def table_of(folder: Folder) -> str:
+    """Expression: the name of the folder's table that a row came from."""
+    table_url = f"substring_index(_metadata.file_path, '/', {folder.depth + 1})"
+    name = f"substring_index({table_url}, '/', -1)"
     return f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
 
 
+def data_files(folder: Folder, names: Sequence[str]) -> DataFrame:
+    """The key, table name, size and time of each of the tables' files. No content is read."""
+    files = folder.spark.read.format("binaryFile").load(_paths(folder, names))
+    return files.selectExpr(
+        FILE_KEY, f"{table_of(folder)} AS file_name", "length AS bytes", "modificationTime AS time"
+    )
+
+
 def read_matching(
     folder: Folder,
     pattern: str,
@@ -102,8 +114,8 @@ def read_matching(
 
 def files_fingerprint(folder: Folder, pattern: str) -> int:
     """A hash of the names, sizes and times of the matching tables' files."""
-    files = _listing(folder, _required_names(folder, pattern))
-    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    files = data_files(folder, _required_names(folder, pattern))
+    return files.selectExpr("bit_xor(xxhash64(_file, bytes, time))").first()[0]
 
 
 def inventory(folder: Folder, pattern: str = "*" + SUFFIX) -> DataFrame:
@@ -117,15 +129,10 @@ def inventory(folder: Folder, pattern: str = "*" + SUFFIX) -> DataFrame:
     )
     if names:
         # With a schema of no columns, tables of any shape are counted from their footers.
-        per_file = aggregate(
-            scan_tables(folder, names, StructType()), ["_metadata"], "count(*) AS row_count"
-        )
-        counts = per_file.selectExpr(f"{table_of(folder)} AS file_name", "row_count")
-        sizes = _listing(folder, names).selectExpr(
-            f"{_first_segment_below(folder, 'path')} AS file_name", "length AS bytes"
-        )
-        for measured in (counts, sizes):
-            parts = parts.unionByName(measured, allowMissingColumns=True)
+        rows = scan_tables(folder, names, StructType())
+        counts = aggregate(rows, [FILE_KEY], "count(*) AS row_count")
+        files = data_files(folder, names).join(counts, "_file", "left").drop("_file", "time")
+        parts = parts.unionByName(files, allowMissingColumns=True)
     # Every part counts for its own table and for the total, whose name is null.
     lines = parts.selectExpr("explode(array_distinct(array(file_name, NULL))) AS line", "*")
     return aggregate(
@@ -144,15 +151,6 @@ def _required_names(folder: Folder, pattern: str) -> list[str]:
     return names
 
 
-def _listing(folder: Folder, names: Sequence[str]) -> DataFrame:
-    """One row per data file of the tables. Their content is not read."""
-    return folder.spark.read.format("binaryFile").load(_paths(folder, names)).drop("content")
-
-
-def _first_segment_below(folder: Folder, path: str) -> str:
-    return f"substring_index(substring_index({path}, '/', {folder.depth + 1}), '/', -1)"
-
-
 def _paths(folder: Folder, names: Sequence[str]) -> list[str]:
     return [without_globbing(folder.path(name)) for name in names]
 
