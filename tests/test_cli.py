@@ -106,3 +106,31 @@ def test_a_subset_of_orders_brings_children_and_parents(spark, run, tmp_path):
     )
     assert items.count() and items.join(orders, "order_id", "anti").isEmpty()
     assert customers.count() and customers.join(orders, "customer_id", "anti").isEmpty()
+
+
+def test_stored_batches_can_be_compared_watched_repaired_and_merged(run, tmp_path):
+    run("generate", "--dataset", "order_items", "--rows", 30)
+    run("generate", "--dataset", "orders", "--rows", 20)
+    compared = [line[0] for line in run("compare", "--dataset", "order_items")]
+    assert {"price", "freight_value", "seller_id", "batch_date"} <= set(compared)
+    assert [line[2] for line in run("watch", tmp_path / "ledger")[1:]] == ["30", "20"]
+    run("generate", "--dataset", "orders", "--rows", 5, "--force")
+    assert [line[2] for line in run("watch", tmp_path / "ledger")[1:]] == ["30", "20", "5"]
+    # The items were made first, so all of them name orders of the history.
+    run("validate", code=1)
+    repaired = run("repair", tmp_path / "repaired", "--dataset", "order_items")
+    assert repaired[1:] == [["true", "false", "false", "30"]]
+    assert ["inserted", "25"] in run("merge", tmp_path / "merged", "--dataset", "orders")
+    assert [line[1:] for line in run("resume", "--dataset", "order_items")[1:3]] == [
+        ["20", "40", "0"],
+        ["5", "10", "0"],
+    ]
+
+
+def test_ready_made_queries_are_listed_and_run(run, small_dir, tmp_path, capsys):
+    assert main(["query"]) == 0
+    assert "geolocation_summary: The distinct" in capsys.readouterr().out
+    header, _ = run("query", "geolocation_summary", "--history", small_dir, "--save-in", tmp_path)
+    assert header == ["row_count", "postal_codes", "states", "cities"]
+    assert (tmp_path / "geolocation_summary.parquet").exists()
+    run("query", "load", code=2)

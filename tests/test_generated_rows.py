@@ -18,10 +18,14 @@ from tests.support import (
     sql_rows,
     sql_values,
 )
+from understudy.functions.draws import Draws
 from understudy.operators.profile import TableProfile
+from understudy.operators.regions import Regions, with_places
 from understudy.operators.synthesize import generate_table
 from understudy.queries import generation, postal, synthesis
 from understudy.queries import tables as t
+from understudy.session import small_table
+from understudy.settings import PlaceColumns
 
 LATEST_ORDERS = "SELECT order_id FROM order_batches QUALIFY batch_date = max(batch_date) OVER ()"
 PARENT_KEYS = {
@@ -238,3 +242,14 @@ def test_sellers_are_placed_by_their_typed_codes(spark, any_dir):
     assert sorted(row.seller_id for row in rows) == sorted(prefixes)
     assert_placed(any_dir, [(prefixes[seller], *place) for seller, *place in rows])
     assert_same_rows(postal.place_sellers(spark, any_dir).collect(), rows)
+
+
+@pytest.mark.parametrize(
+    ("special", "states"), [(False, "RJ SP SP PR BA DF RS"), (True, "RJ SP SP SC SE GO RS")]
+)
+def test_the_default_regions(spark, special, states):
+    codes = ["20040-020", "2500", "abc", "88 010", "49000", "73000", "99999"]
+    rows = small_table(spark, [(code,) for code in codes], "code string")
+    columns = PlaceColumns("code", "lat", "lng", "city", "state")
+    placed = with_places(rows, columns, Regions.brazil(), Draws.of(1, "code"), special=special)
+    assert columns_of(placed)["state"] == states.split()

@@ -10,8 +10,9 @@ import pytest
 from tests.odd_tables import write_empty_tables
 from tests.support import Stopped, assert_same_rows, column, stop_at_rename
 from understudy.errors import MissingInputError, RunRefusedError, SettingsError
-from understudy.plans import schedule
+from understudy.plans.backfill import backfill
 from understudy.plans.compaction import compact
+from understudy.plans.daily import add_day
 from understudy.plans.generation import generate_all, generate_dataset, reset_dataset, status_report
 from understudy.plans.readiness import find_problems
 from understudy.plans.resume import daily_linkage, resume
@@ -143,7 +144,7 @@ def test_a_stopped_batch_is_neither_lost_nor_doubled(restart, renames_done):
 
 
 def test_a_reset_lasts_and_new_days_replace_compacted_ones(restart):
-    schedule.backfill(restart(), days=3, rows_per_day=10)
+    backfill(restart(), days=3, rows_per_day=10)
     reset_dataset(restart(), "visits")
     assert rows_by_day(restart(), "visits") == {day(1): 10, day(2): 10, day(3): 10}
     generate_dataset(restart(), "visits", 4)
@@ -182,10 +183,10 @@ def test_output_of_another_tool_is_taken_over(restart, history, tmp_path):
 
 
 def test_a_backfill_equals_its_days_made_one_by_one(restart):
-    schedule.backfill(restart(folder="at once"), days=3, rows_per_day=10)
-    schedule.backfill(restart(), days=1, rows_per_day=10)
-    schedule.add_day(restart(), 10)
-    schedule.add_day(restart(today=2), 10)
+    backfill(restart(folder="at once"), days=3, rows_per_day=10)
+    backfill(restart(), days=1, rows_per_day=10)
+    add_day(restart(), 10)
+    add_day(restart(today=2), 10)
     for name in CATALOG.names:
         at_once, one_by_one = (
             stored(workspace, name).drop("run_ts", "file_name").collect()
@@ -199,13 +200,13 @@ def test_keys_that_are_not_minted_stay_within_their_batch(spark, restart):
         CATALOG["clicks"].dependencies[0], foreign_key="ticket", reference_key="ticket"
     )
     catalog = changed("clicks", dependencies=(by_ticket,))
-    result = schedule.backfill(restart(catalog=catalog), days=4, rows_per_day=10)
+    result = backfill(restart(catalog=catalog), days=4, rows_per_day=10)
     clicks = audit_runs(spark, catalog, result.written).where("dataset = 'clicks'")
     assert sorted(clicks.collect()) == [("clicks", n, day(n), 20, 0, 0) for n in range(1, 5)]
 
 
 def test_the_audit_notices_orphans_and_stray_times(spark, restart):
-    runs = schedule.backfill(restart(), days=2, rows_per_day=10).written
+    runs = backfill(restart(), days=2, rows_per_day=10).written
     rows = runs["visits"].rows.where("row_no <= 10")
     late = rows.selectExpr(
         "* EXCEPT (ended)", "ended + make_dt_interval(int(row_no <= 3)) AS ended"
@@ -220,26 +221,26 @@ def test_the_audit_notices_orphans_and_stray_times(spark, restart):
 @pytest.fixture
 def stop_before_clicks(monkeypatch):
     """Makes the next attempt to write clicks stop the job."""
-    make_run = schedule.make_run
+    store_run = OutputFolder.store_run
 
-    def stop_once(workspace, dataset, *arguments, **options):
+    def stop_once(output, dataset, *arguments):
         if dataset.name == "clicks":
             monkeypatch.undo()
             raise Stopped
-        return make_run(workspace, dataset, *arguments, **options)
+        store_run(output, dataset, *arguments)
 
-    return lambda: monkeypatch.setattr(schedule, "make_run", stop_once)
+    return lambda: monkeypatch.setattr(OutputFolder, "store_run", stop_once)
 
 
 def test_a_stopped_backfill_goes_on_where_it_stopped(restart, stop_before_clicks):
     stop_before_clicks()
     with pytest.raises(Stopped):
-        schedule.backfill(restart(), days=2, rows_per_day=10)
+        backfill(restart(), days=2, rows_per_day=10)
     with pytest.raises(RunRefusedError, match="unfinished"):
-        schedule.add_day(restart(today=2))
+        add_day(restart(today=2))
     with pytest.raises(RunRefusedError, match="other sizes"):
-        schedule.backfill(restart(), days=3, rows_per_day=10)
-    result = schedule.backfill(restart(today=2), days=2, rows_per_day=10)
+        backfill(restart(), days=3, rows_per_day=10)
+    result = backfill(restart(today=2), days=2, rows_per_day=10)
     assert list(result.written) == ["clicks"]
     assert dict(result.files().select("file_name", "row_count").collect()) == {
         "users_synthetic_run000001.parquet": 20,
@@ -247,30 +248,30 @@ def test_a_stopped_backfill_goes_on_where_it_stopped(restart, stop_before_clicks
         "clicks_bootstrap.parquet": 40,
         None: 80,
     }
-    assert schedule.backfill(restart(), days=2, rows_per_day=10).written == {}
+    assert backfill(restart(), days=2, rows_per_day=10).written == {}
     assert validate(restart().output, CATALOG).passed
 
 
 def test_a_stopped_daily_run_completes_the_same_day(restart, stop_before_clicks):
-    schedule.backfill(restart(), days=1, rows_per_day=10)
+    backfill(restart(), days=1, rows_per_day=10)
     stop_before_clicks()
     with pytest.raises(Stopped):
-        schedule.add_day(restart(today=2), 5)
-    result = schedule.add_day(restart(today=2), 5)
+        add_day(restart(today=2), 5)
+    result = add_day(restart(today=2), 5)
     assert column(result.progress(), "last_batch_date") == [day(2), day(2)]
     assert sorted(daily_linkage(restart(), "clicks").collect()) == [
         (day(1), 10, 20, 0), (day(2), 5, 10, 0)
     ]
     with pytest.raises(RunRefusedError, match="already"):
-        schedule.add_day(restart(today=2), 5)
+        add_day(restart(today=2), 5)
 
 
 def test_jobs_refuse_an_output_in_the_wrong_state(restart):
     with pytest.raises(RunRefusedError, match="backfill first"):
-        schedule.add_day(restart())
+        add_day(restart())
     generate_dataset(restart(), "users")
     with pytest.raises(RunRefusedError, match="empty output"):
-        schedule.backfill(restart())
+        backfill(restart())
 
 
 def test_missing_child_days_are_made_once(restart, tmp_path):
@@ -292,7 +293,7 @@ def test_missing_child_days_are_made_once(restart, tmp_path):
 
 @pytest.mark.parametrize("renames_done", [0, 2, 4])
 def test_a_stopped_compaction_loses_and_doubles_no_row(restart, renames_done):
-    schedule.backfill(restart(), days=2, rows_per_day=5)
+    backfill(restart(), days=2, rows_per_day=5)
     generate_dataset(restart(today=2), "visits")
     before = stored(restart(), "visits").drop("file_name").collect()
     with stop_at_rename(renames_done):

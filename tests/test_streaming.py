@@ -13,6 +13,7 @@ from understudy.operators.calendar import Dated
 from understudy.operators.profile import TableProfile
 from understudy.queries import streams, streams_sql
 from understudy.queries import tables as t
+from understudy.sources.folders import Folder
 from understudy.sources.versioned import VersionedTable
 from understudy.streaming import monitors
 from understudy.streaming.generation import generate_per_key
@@ -37,7 +38,7 @@ def run_in_pieces(spark, odd_dir, tmp_path, monkeypatch):
 
         def catch_up():
             sources = [
-                read_stream(spark, str(tmp_path / name), files_per_batch=1) for name in names
+                read_stream(Folder(spark, tmp_path), name, files_per_batch=1) for name in names
             ]
             return start(*sources, StreamTarget(str(tmp_path / "job"))).finish()
 
@@ -117,13 +118,12 @@ def test_each_order_gets_the_same_one_payment(spark, run_in_pieces, odd_dir):
 def test_records_are_converted_once_and_bad_ones_kept(spark, tmp_path):
     # The broken records are made up for the test.
     arrivals = [["a,TRUE", "b,maybe"], ['"id",flag', '"",', 'c,"open', "a,TRUE", "identity,false"]]
+    schema = StructType.fromDDL("id string, flag boolean")
     (tmp_path / "raw").mkdir()
     for number, texts in enumerate(arrivals):
         pq.write_table(pa.table({"record_text": texts}), tmp_path / "raw" / f"{number}.parquet")
-        records, target = read_stream(spark, str(tmp_path / "raw")), StreamTarget(str(tmp_path))
-        typed = convert_records(
-            records, StructType.fromDDL("id string, flag boolean"), target
-        ).finish()
+        records = read_stream(Folder(spark, tmp_path / "raw"), "*.parquet")
+        typed = convert_records(records, schema, StreamTarget(str(tmp_path))).finish()
     assert_same_rows(typed.collect(), [("a", True), ("a", True), ("", None), ("identity", False)])
     rejected = spark.read.parquet(str(tmp_path / "rejected")).collect()
     assert_same_rows(rejected, [("b,maybe", "bad_flag"), ('c,"open', "broken_quoting")])

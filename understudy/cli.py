@@ -8,12 +8,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from understudy import queries
 from understudy.errors import SettingsError, UnderstudyError
 from understudy.functions.draws import DEFAULT_SEED
 from understudy.operators import describe
+from understudy.operators.calendar import Dated
 from understudy.operators.regions import Regions
-from understudy.plans import conversion, curation, generation, schedule
+from understudy.plans import conversion, curation, generation
+from understudy.plans.backfill import BACKFILL_DAYS, BACKFILL_ROWS_PER_DAY, backfill
 from understudy.plans.compaction import compact
+from understudy.plans.comparison import compare_with_history
+from understudy.plans.daily import DAILY_ROWS, add_day
 from understudy.plans.first_day import make_first_day
 from understudy.plans.readiness import find_problems
 from understudy.plans.resume import daily_linkage, resume
@@ -23,8 +28,10 @@ from understudy.session import build_session
 from understudy.settings import Catalog, Dataset
 from understudy.sources.folders import Folder
 from understudy.sources.history import History
-from understudy.sources.output import OutputFolder
+from understudy.sources.output import OutputFolder, loose_pattern
 from understudy.sources.parquet import inventory, read_table, replace_tables
+from understudy.streaming.monitors import keep_batch_ledger
+from understudy.streaming.runner import StreamTarget, read_stream
 
 log = logging.getLogger(__name__)
 
@@ -100,13 +107,13 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fill an empty output: base datasets once, daily datasets for many days."""
     sizes = (options.days, options.rows_per_day, dict(options.base_rows))
-    result = schedule.backfill(_workspace(spark, options), *sizes, options.start_day)
+    result = backfill(_workspace(spark, options), *sizes, options.start_day)
     _print(result.files().orderBy("is_total", "file_name"))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add one linked day to the daily datasets."""
-    result = schedule.add_day(_workspace(spark, options), options.rows, force=options.force)
+    result = add_day(_workspace(spark, options), options.rows, force=options.force)
     _print(result.progress())
 
 
@@ -153,6 +160,64 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _print_validation(validate(OutputFolder(spark, options.output), _catalog(options)))
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Measure how closely a dataset's stored batches follow its history."""
+    for report in compare_with_history(_workspace(spark, options), options.dataset).values():
+        _print(report.orderBy(report.columns[:2]))
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a ledger of the dated datasets' loose batches as those land."""
+    folder = Folder(spark, options.output)
+    streams = {
+        dataset.name: Dated(read_stream(folder, loose_pattern(dataset)), dataset.date_column)
+        for dataset in _datasets(options)
+        if dataset.date_column
+    }
+    if not streams:
+        raise SettingsError("there is no dated dataset to watch")
+    ledger = keep_batch_ledger(streams, StreamTarget(options.target, options.every)).finish()
+    _print(ledger.orderBy("dataset", "batch_date"))
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a dataset's stored rows with valid keys in place of null and unknown ones."""
+    workspace = _workspace(spark, options)
+    dataset, parents = workspace.catalog[options.dataset], {}
+    for parent in (workspace.catalog[link.dataset] for link in dataset.dependencies):
+        stored = workspace.output.read(parent)
+        parents[parent.name] = workspace.history.read(parent) if stored is None else stored
+    rows, target = workspace.output.require(dataset), Folder(spark, options.target)
+    repaired = curation.repair_batches(dataset, rows, parents, target, options.seed)
+    _print(repaired.groupBy(repaired.drop(*rows.columns).columns).count())
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert a dataset's stored batches into a copy of its history, by its id column."""
+    workspace = _workspace(spark, options)
+    dataset = workspace.catalog[options.dataset]
+    if not dataset.id_column:
+        raise SettingsError(f"{dataset.name} has no id_column to merge by")
+    sides = (workspace.history.read(dataset), workspace.output.require(dataset))
+    merged = curation.merge_batches(*sides, dataset.id_column, options.prefer, options.target)
+    _print(merged.groupBy("action").count())
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of marketplace tables, or list the queries."""
+    known = queries.by_name()
+    if options.name is None:
+        for name, query in known.items():
+            print(f"{name}: {query.__doc__}")
+        return
+    if options.name not in known:
+        raise SettingsError(f"unknown query {options.name!r}")
+    result = known[options.name](spark, options.history)
+    if options.save_in:
+        (result,) = replace_tables(Folder(spark, options.save_in), {options.name: result}).values()
+    _print(result)
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a copy of the history without orphan rows, and those rows in a quarantine."""
     catalog = _catalog(options)
@@ -207,13 +272,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--force", action="store_true", help="even if it already ran today")
 
     option = add(_backfill)
-    option("--days", type=int, default=schedule.BACKFILL_DAYS, help="number of daily batches")
-    option("--rows-per-day", type=int, default=schedule.BACKFILL_ROWS_PER_DAY, help="at ratio 1")
+    option("--days", type=int, default=BACKFILL_DAYS, help="number of daily batches")
+    option("--rows-per-day", type=int, default=BACKFILL_ROWS_PER_DAY, help="at ratio 1")
     option("--base-rows", type=_named_count, nargs="*", default=[], metavar="DATASET=ROWS")
     option("--start-day", type=date.fromisoformat, help="one first day for all datasets")
 
     option = add(_daily)
-    option("--rows", type=int, default=schedule.DAILY_ROWS, help="rows of a dataset with ratio 1")
+    option("--rows", type=int, default=DAILY_ROWS, help="rows of a dataset with ratio 1")
     option("--force", action="store_true", help="even if it already ran today")
 
     add(_resume)("--dataset", required=True)
@@ -223,12 +288,34 @@ def _parser() -> argparse.ArgumentParser:
     add(_compact)("--dataset", help="only this dataset")
     add(_files)
     add(_validate)
+    add(_compare)("--dataset", required=True)
+
+    option = add(_watch)
+    option("target", help="folder for the ledger and its checkpoints")
+    option("--dataset", help="only this dataset")
+    option("--every", help="keep running and look this often, such as '5 minutes'")
+
+    option = add(_repair)
+    option("target", help="folder for the repaired table")
+    option("--dataset", required=True)
+
+    option = add(_merge)
+    option("target", help="folder for the versions of the merged table")
+    option("--dataset", required=True)
+    option(
+        "--prefer", nargs="*", default=[], help="of repeated history rows, the greatest in these"
+    )
+
     add(_clean)("target", help="folder for the cleaned tables")
 
     option = add(_subset)
     option("target", help="folder for the smaller tables")
     option("--dataset", required=True)
     option("--where", required=True, help="SQL condition on the dataset's rows")
+
+    option = add(_query)
+    option("name", nargs="?", help="the query; its tables lie in the history folder")
+    option("--save-in", help="folder in which to store the whole result")
     return parser
 
 

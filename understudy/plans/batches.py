@@ -152,7 +152,8 @@ def fill_frame(
         )
         frame = source.attach(frame, slots, link.foreign_key)
     if dataset.places:
-        frame = with_places(frame, dataset.places, workspace.regions, draws.within("places"))
+        own, special = draws.within("places"), dataset.special_regions
+        frame = with_places(frame, dataset.places, workspace.regions, own, special=special)
     if dataset.time_sequence:
         lags = synthesize.time_lags(workspace.history.profiled_rows(dataset), dataset.time_sequence)
         frame = synthesize.with_anchored_times(

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from understudy.errors import SettingsError
 from understudy.functions.draws import DEFAULT_SEED, Draws
 from understudy.functions.sql import aggregate, ident, idents, literal, union_all
 from understudy.operators.columns import Tables
@@ -136,6 +137,8 @@ def repair_batches(
     ``<column>_repaired`` marks the changes. A ``recent`` key is drawn from the parent's rows of
     the same ``batch_date`` where possible. Returns the table as read back.
     """
+    if not dataset.dependencies:
+        raise SettingsError(f"{dataset.name} has no foreign keys to repair")
     links = {}
     for link in dataset.dependencies:
         parent = parents[link.dataset]
@@ -157,10 +160,9 @@ def merge_batches(
     The copy is a new version of the table at ``target``, so a stopped merge harms no reader.
     """
     others = [name for name in history.columns if name not in (key, *precedence)]
-    ranked = idents(["batch_date", "row_id", *precedence, *others])
-    stored = batches.selectExpr(
-        *map(ident, history.columns), "batch_date", "row_id", "true AS _new"
-    )
+    batch = next(name for name in ("batch_date", "batch_no") if name in batches.columns)
+    ranked = idents([batch, "row_id", *precedence, *others])
+    stored = batches.selectExpr(*map(ident, history.columns), batch, "row_id", "true AS _new")
     both = history.selectExpr("*", "false AS _new").unionByName(stored, allowMissingColumns=True)
     winners = aggregate(
         both.where(f"{ident(key)} IS NOT NULL"),
@@ -170,7 +172,7 @@ def merge_batches(
     )
     merged = winners.selectExpr(
         *(ident(name) if name == key else f"_winner.{ident(name)}" for name in history.columns),
-        "_winner.batch_date",
+        f"_winner.{batch}",
         "if(_winner._new, if(_only_new, 'inserted', 'updated'), 'kept') AS action",
     )
     table = VersionedTable(history.sparkSession, target)

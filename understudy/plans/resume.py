@@ -74,7 +74,7 @@ def daily_linkage(workspace: Workspace, name: str) -> DataFrame:
     dataset = workspace.catalog[name]
     link = _daily_link(workspace, dataset)
     parents, children = (
-        workspace.output.read(side).selectExpr("batch_date", f"{ident(column)} AS key")
+        workspace.output.require(side).selectExpr("batch_date", f"{ident(column)} AS key")
         for side, column in (
             (workspace.catalog[link.dataset], link.reference_key),
             (dataset, link.foreign_key),

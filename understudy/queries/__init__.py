@@ -4,3 +4,26 @@ The history is in the ``shop_*`` tables, and earlier synthetic output in ``order
 ``item_batches``. Jobs that write do so in a new folder of the shared scratch space. Beside a
 module, ``*_sql`` states the same results in DuckDB SQL, which the tests compare them with.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, for the command line."""
+    names = (module.name for module in pkgutil.iter_modules(__path__))
+    modules = (import_module(f".{name}", __name__) for name in names if _holds_queries(name))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _holds_queries(module_name: str) -> bool:
+    return module_name != "tables" and not module_name.endswith("_sql")

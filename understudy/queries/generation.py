@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from understudy.errors import RunRefusedError
 from understudy.functions.sql import aggregate, constant, literal, union_all
-from understudy.plans import generation, schedule
+from understudy.plans import generation
+from understudy.plans.backfill import BACKFILL_DAYS, backfill
+from understudy.plans.daily import add_day
 from understudy.plans.resume import daily_linkage, resume
 from understudy.plans.validation import audit_runs
 from understudy.plans.workspace import Workspace
@@ -81,8 +83,8 @@ def bootstrap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = _placed_workspace(spark, data_dir)
     sizes = _history_sizes(workspace, t.SHOP.names)
     # A multiple of five orders a day gives a whole number of reviews.
-    orders_per_day = 5 * math.ceil(sizes[t.ORDERS] / (5 * schedule.BACKFILL_DAYS))
-    result = schedule.backfill(workspace, rows_per_day=orders_per_day, base_rows=sizes)
+    orders_per_day = 5 * math.ceil(sizes[t.ORDERS] / (5 * BACKFILL_DAYS))
+    result = backfill(workspace, rows_per_day=orders_per_day, base_rows=sizes)
     return audit_runs(spark, t.SHOP, result.written)
 
 
@@ -92,7 +94,7 @@ def daily_fact_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = t.continued_workspace(spark, data_dir, last_run and last_run + timedelta(days=1))
     report = small_table(spark, [], _DAILY_ROWS_SCHEMA)
     try:
-        result = schedule.add_day(workspace, workspace.history.read(t.SHOP[t.ORDERS]).count())
+        result = add_day(workspace, workspace.history.read(t.SHOP[t.ORDERS]).count())
     except RunRefusedError:
         return report
     for name, stored in result.written.items():

@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 from understudy.operators.calendar import Dated
 from understudy.operators.profile import TableProfile
 from understudy.queries import tables as t
+from understudy.sources.folders import Folder
+from understudy.sources.parquet import SUFFIX
 from understudy.sources.scratch import scratch_folder
 from understudy.streaming import monitors
 from understudy.streaming.generation import generate_per_key
@@ -20,7 +22,7 @@ _ORDER_SCHEMA = """order_id string, customer_id string, order_status string,
 
 def stream_convert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order records as a typed table, with bad records set aside."""
-    records = read_stream(spark, t.table_path(data_dir, t.RAW_RECORDS), _RAW_RECORD_SCHEMA)
+    records = read_stream(Folder(spark, data_dir), t.RAW_RECORDS + SUFFIX, _RAW_RECORD_SCHEMA)
     orders = records.where("file_name = 'orders.csv'").drop("file_name")
     return convert_records(orders, StructType.fromDDL(_ORDER_SCHEMA), _target(spark)).finish()
 
@@ -74,7 +76,7 @@ def stream_generate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_stream(spark, t.table_path(data_dir, name))
+    return read_stream(Folder(spark, data_dir), name + SUFFIX)
 
 
 def _target(spark: SparkSession) -> StreamTarget:

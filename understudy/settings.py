@@ -65,6 +65,7 @@ class Dataset:
     dependencies: tuple[Dependency, ...] = ()
     level: int = 0
     places: PlaceColumns | None = None
+    special_regions: bool = False
     time_sequence: tuple[str, ...] = ()
     backfill_rows: int | None = None
     daily_ratio: float | None = None

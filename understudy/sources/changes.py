@@ -3,7 +3,7 @@
 New tables are written below ``_staging``, where no reader looks. Committing first records the
 renames that will put them in place, and then carries those out. A job that stops before the record
 has changed nothing; after it, the next writer finishes the renames. Replaced tables are kept below
-``_retired``. Each table must have one writer at a time.
+``_retired``. One application at a time may change a folder.
 """
 
 import json

@@ -21,6 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from understudy.errors import MissingInputError
 from understudy.functions.sql import literal, with_columns
 from understudy.operators.calendar import Dated
 from understudy.session import compute_each
@@ -39,13 +40,18 @@ def compacted_name(dataset: Dataset) -> str:
     return f"{dataset.name}_{COMPACTED_SUFFIX}"
 
 
+def loose_pattern(dataset: Dataset) -> str:
+    """The pattern of the dataset's tables that are not compacted."""
+    return f"{dataset.name}_synthetic_*{parquet.SUFFIX}"
+
+
 def batch_name(dataset: Dataset, batch: date | int) -> str:
     label = f"{batch:%Y%m%d}" if isinstance(batch, date) else f"run{batch:06d}"
     return f"{dataset.name}_synthetic_{label}{parquet.SUFFIX}"
 
 
 class OutputFolder:
-    """Stored batches and their progress. Each dataset must have one writer at a time.
+    """Stored batches and their progress. One application at a time may write them.
 
     Output that was made elsewhere can be taken over without copying it. ``archives`` gives, per
     dataset, the path of a read-only table of earlier batches. ``extra_tables`` names tables in the
@@ -87,6 +93,13 @@ class OutputFolder:
             return None
         return reduce(_union_of_columns, parts).drop(*PROVENANCE_COLUMNS)
 
+    def require(self, dataset: Dataset) -> DataFrame:
+        """Like :meth:`read`, for jobs that make no sense without stored rows."""
+        stored = self.read(dataset)
+        if stored is None:
+            raise MissingInputError(f"{self.folder.root} holds no batch of {dataset.name}")
+        return stored
+
     def scan(
         self, dataset: Dataset, names: Sequence[str], *, every_schema: bool = False
     ) -> DataFrame:

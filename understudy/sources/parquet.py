@@ -57,6 +57,14 @@ def table_names(folder: Folder, pattern: str = "*" + SUFFIX) -> list[str]:
     return [name for name in visible if fnmatchcase(name, pattern)]
 
 
+def required_names(folder: Folder, pattern: str) -> list[str]:
+    """Like :func:`table_names`, where finding no table is an error."""
+    names = table_names(folder, pattern)
+    if not names:
+        raise MissingInputError(f"no file matches {pattern} in {folder.root}")
+    return names
+
+
 def table_schemas(folder: Folder, names: Sequence[str]) -> list[StructType]:
     """The schema of each table, from one of its footers."""
     return map_concurrently(
@@ -101,7 +109,7 @@ def read_matching(
     fill them with nulls. With ``skip_unreadable``, corrupt files are passed over and schemas are
     merged instead. ``source_column`` adds the name of the table that each row came from.
     """
-    names = _required_names(folder, pattern)
+    names = required_names(folder, pattern)
     if skip_unreadable:
         rows = scan_tables(folder, names, mergeSchema=True, ignoreCorruptFiles=True)
     else:
@@ -114,7 +122,7 @@ def read_matching(
 
 def files_fingerprint(folder: Folder, pattern: str) -> int:
     """A hash of the names, sizes and times of the matching tables' files."""
-    files = data_files(folder, _required_names(folder, pattern))
+    files = data_files(folder, required_names(folder, pattern))
     return files.selectExpr("bit_xor(xxhash64(_file, bytes, time))").first()[0]
 
 
@@ -144,13 +152,6 @@ def inventory(folder: Folder, pattern: str = "*" + SUFFIX) -> DataFrame:
     )
 
 
-def _required_names(folder: Folder, pattern: str) -> list[str]:
-    names = table_names(folder, pattern)
-    if not names:
-        raise MissingInputError(f"no file matches {pattern} in {folder.root}")
-    return names
-
-
 def _paths(folder: Folder, names: Sequence[str]) -> list[str]:
     return [without_globbing(folder.path(name)) for name in names]
 

@@ -40,6 +40,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
         self._folder = Folder(spark, path)
         self._keys = list(keys)
+        self.name = self._folder.root.rpartition("/")[2]
 
     def latest_version(self) -> int | None:
         return max((version.number for version in self._live_versions()), default=None)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from understudy.sources.folders import without_globbing
-from understudy.sources.parquet import read_table
+from understudy.sources.folders import Folder, without_globbing
+from understudy.sources.parquet import required_names, table_schemas
 from understudy.sources.versioned import VersionedTable
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -22,18 +22,22 @@ IS_NEW = "min(_arrival) = max(_arrival) AS is_new"
 
 
 def read_stream(
-    spark: SparkSession,
-    path: str,
+    folder: Folder,
+    pattern: str,
     schema: StructType | str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A Parquet file, or a folder in which Parquet files land, as a stream."""
-    reader = spark.readStream.schema(schema or read_table(spark, path).schema)
+    """The tables that match a name pattern, and all files that land among them later, as a stream.
+
+    Without a declared schema, that of the last table so far is used.
+    """
+    if schema is None:
+        (schema,) = table_schemas(folder, required_names(folder, pattern)[-1:])
+    reader = folder.spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Spark streams a single file only if it is named by a pattern.
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{without_globbing(parent or '.')}/{{{without_globbing(name)}}}")
+    # The braces make even a plain name a pattern, without which Spark streams no single file.
+    return reader.parquet(f"{without_globbing(folder.root)}/{{{pattern}}}")
 
 
 @dataclass(frozen=True)
@@ -66,10 +70,9 @@ class StreamTarget:
             else:
                 write(changed, batch_id)
 
+        writer = stream.writeStream.outputMode("update").foreachBatch(once)
         with _state_on_disk(stream.sparkSession):
-            query = self.start(
-                stream.writeStream.outputMode("update").foreachBatch(once), "updates"
-            )
+            query = self.start(writer, table.name)
         return StreamJob([query], table.read)
 
 
