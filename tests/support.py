@@ -1,6 +1,7 @@
 """Helpers that the tests share."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -74,6 +75,14 @@ def sql_values(data_dir: str, sql: str) -> list:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(result.collect(), sql_rows(data_dir, sql, result.columns))
+    assert_distributed(result)
+
+
+def assert_distributed(result: DataFrame) -> None:
+    """The plan has no cross join, no row-at-a-time Python and no window over all rows."""
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(result))
+    logical = result._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"windowspecdefinition\(([^,]* (ASC|DESC) |specifiedwindowframe)", logical)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:

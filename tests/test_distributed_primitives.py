@@ -7,7 +7,14 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, assert_shares, column, columns_of, plan_of
+from tests.support import (
+    assert_distributed,
+    assert_same_rows,
+    assert_shares,
+    column,
+    columns_of,
+    plan_of,
+)
 from understudy.functions.draws import Draws
 from understudy.operators.frequencies import Frequencies
 from understudy.operators.joins import lookup_join
@@ -24,6 +31,12 @@ def largest_task_share(rows):
     return max(tasks.values()) / tasks.total()
 
 
+@pytest.mark.parametrize("window", ["ORDER BY id", ""])
+def test_the_plan_check_notices_a_window_over_all_rows(spark, window):
+    with pytest.raises(AssertionError):
+        assert_distributed(spark.range(3).selectExpr(f"sum(id) OVER ({window})"))
+
+
 def test_rows_are_numbered_across_slices(spark):
     numbered = number_rows(spark.range(2000).selectExpr("xxhash64(id) AS v"), ["v"], "n")
     rows = sorted(numbered.rows.collect())

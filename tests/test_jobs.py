@@ -9,7 +9,7 @@ import pytest
 
 from tests.odd_tables import write_empty_tables
 from tests.support import Stopped, assert_same_rows, column, stop_at_rename
-from understudy.errors import MissingInputError, RunRefusedError, SettingsError
+from understudy.errors import MissingInputError, RunRefusedError, SchemaMismatchError, SettingsError
 from understudy.plans.backfill import backfill
 from understudy.plans.compaction import compact
 from understudy.plans.daily import add_day
@@ -182,6 +182,26 @@ def test_output_of_another_tool_is_taken_over(restart, history, tmp_path):
     assert rows_by_day(restart(), "visits") == {day(1): 2, day(2): 10}
 
 
+def test_an_archive_is_continued_but_never_changed(spark, restart, tmp_path):
+    archive = {"visits": generate_dataset(restart(folder="archive"), "visits").batch.path}
+    output = OutputFolder(spark, str(tmp_path / "output"), archives=archive)
+    workspace = replace(restart(today=2), output=output)
+    with pytest.raises(RunRefusedError, match="read-only"):
+        generate_dataset(workspace, "visits", day=day(1))
+    generate_dataset(workspace, "visits", 4)
+    assert rows_by_day(workspace, "visits") == {day(1): 10, day(2): 4}
+
+
+def test_tables_with_conflicting_types_are_not_compacted(restart, tmp_path):
+    (tmp_path / "output").mkdir()
+    for label, ages in (("a", [1]), ("b", ["one"])):
+        pq.write_table(
+            pa.table({"age": ages}), tmp_path / f"output/users_synthetic_{label}.parquet"
+        )
+    with pytest.raises(SchemaMismatchError):
+        compact(restart().output, CATALOG["users"])
+
+
 def test_a_backfill_equals_its_days_made_one_by_one(restart):
     backfill(restart(folder="at once"), days=3, rows_per_day=10)
     backfill(restart(), days=1, rows_per_day=10)

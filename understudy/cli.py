@@ -14,14 +14,17 @@ from understudy.functions.draws import DEFAULT_SEED
 from understudy.operators import describe
 from understudy.operators.calendar import Dated
 from understudy.operators.regions import Regions
-from understudy.plans import conversion, curation, generation
+from understudy.plans import conversion, generation
 from understudy.plans.backfill import BACKFILL_DAYS, BACKFILL_ROWS_PER_DAY, backfill
+from understudy.plans.cleaning import drop_orphans
 from understudy.plans.compaction import compact
 from understudy.plans.comparison import compare_with_history
 from understudy.plans.daily import DAILY_ROWS, add_day
 from understudy.plans.first_day import make_first_day
 from understudy.plans.readiness import find_problems
 from understudy.plans.resume import daily_linkage, resume
+from understudy.plans.rework import merge_batches, repair_batches
+from understudy.plans.subset import extract_subset
 from understudy.plans.validation import ValidationReport, validate
 from understudy.plans.workspace import Workspace
 from understudy.session import build_session
@@ -188,7 +191,7 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
         stored = workspace.output.read(parent)
         parents[parent.name] = workspace.history.read(parent) if stored is None else stored
     rows, target = workspace.output.require(dataset), Folder(spark, options.target)
-    repaired = curation.repair_batches(dataset, rows, parents, target, options.seed)
+    repaired = repair_batches(dataset, rows, parents, target, options.seed)
     _print(repaired.groupBy(repaired.drop(*rows.columns).columns).count())
 
 
@@ -199,7 +202,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     if not dataset.id_column:
         raise SettingsError(f"{dataset.name} has no id_column to merge by")
     sides = (workspace.history.read(dataset), workspace.output.require(dataset))
-    merged = curation.merge_batches(*sides, dataset.id_column, options.prefer, options.target)
+    merged = merge_batches(*sides, dataset.id_column, options.prefer, options.target)
     _print(merged.groupBy("action").count())
 
 
@@ -222,14 +225,14 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a copy of the history without orphan rows, and those rows in a quarantine."""
     catalog = _catalog(options)
     tables = History(spark, options.history).read_all(catalog)
-    _print(curation.drop_orphans(catalog, tables, Folder(spark, options.target)))
+    _print(drop_orphans(catalog, tables, Folder(spark, options.target)))
 
 
 def _subset(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the rows of one dataset that meet a condition, with all rows related to them."""
     catalog, target = _catalog(options), Folder(spark, options.target)
     tables = History(spark, options.history).read_all(catalog)
-    _print(curation.extract_subset(catalog, tables, options.dataset, options.where, target))
+    _print(extract_subset(catalog, tables, options.dataset, options.where, target))
 
 
 def _parser() -> argparse.ArgumentParser:

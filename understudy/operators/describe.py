@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from understudy.functions.numbers import finite
-from understudy.functions.sql import ident, idents
+from understudy.functions.sql import constant, ident, idents
 from understudy.operators import columns as cols
 from understudy.operators.columns import Family, Measure, Tables
 from understudy.operators.quantiles import exact_quantiles
@@ -17,13 +17,14 @@ _DISTINCT_WITH_NULL = "coalesce(n_unique, 0) + int(null_count > 0) AS distinct_c
 
 def shape(tables: Tables) -> DataFrame:
     """Each column's position and type, with the row and column counts of its table."""
+    widths = constant({name: len(rows.columns) for name, rows in tables.items()}, "map<string,int>")
     return cols.measure_columns(tables, [cols.TOTAL_COUNT]).selectExpr(
         "dataset",
         "column_name",
         "ordinal",
         "data_type",
         "total_count AS row_count",
-        "max(ordinal) OVER (PARTITION BY dataset) AS column_count",
+        f"{widths}[dataset] AS column_count",
     )
 
 

@@ -3,16 +3,18 @@
 Candidate points are summarised in grids whose cells grow eightfold from level to level. Each cell
 keeps its bounding box and one of its points. A query starts at the finest level that has a point
 close by, and descends only into cells whose box could still beat its best point by more than the
-allowed error. That takes about four equi-joins, whatever the number or the density of the points.
+allowed error. The descent takes about four equi-joins, however many or dense the points are.
 """
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
+from operator import mul
 
 from pyspark.sql import DataFrame
 
 from understudy.functions.numbers import finite
-from understudy.functions.sql import aggregate, ident, literal, union_all, with_columns
+from understudy.functions.sql import aggregate, constant, ident, literal, union_all, with_columns
 from understudy.operators.joins import lookup_join
 from understudy.session import map_concurrently
 from understudy.sources.scratch import pin, pin_and_measure
@@ -88,7 +90,8 @@ class _Grid:
     """Square cells of side ``finest * 8**level``, for levels from 0 to ``top_level``."""
 
     def __init__(self, finest: float, top_level: int) -> None:
-        self._side = f"({literal(finest)} * pow({_GROWTH}, level))"
+        sides = list(accumulate([_GROWTH] * (top_level + 1), mul, initial=finest))
+        self._side = f"{constant(sides, 'array<double>')}[level]"
         self.top_level = top_level
 
     def summarise(self, points: DataFrame) -> DataFrame:
@@ -139,8 +142,12 @@ def _first_hits(queries: DataFrame, cells: DataFrame, grid: _Grid) -> DataFrame:
 
 def _descend(frontier: DataFrame, children: DataFrame, factor: float, slack: float) -> DataFrame:
     """Visit the children of open cells; keep each query's best point and the cells still open."""
-    gaps = (f"greatest(child.min_{axis} - {axis}, {axis} - child.max_{axis}, 0D)" for axis in "xy")
-    may_improve = f"hypot({', '.join(gaps)}) * {literal(factor)} + {literal(slack)} < bound"
+    gaps = ", ".join(f"greatest(child.min_{a} - {a}, {a} - child.max_{a}, 0D)" for a in "xy")
+    # The larger gap alone rules out most cells, and is far cheaper than their distance.
+    may_improve = " AND ".join(
+        f"{gap}({gaps}) * {literal(factor)} + {literal(slack)} < bound"
+        for gap in ("greatest", "hypot")
+    )
     visited = (
         lookup_join(frontier, children, _CELL)
         .where(may_improve)

@@ -3,12 +3,12 @@
 A row depends only on the seed, its dataset, its batch and its number within the batch. A batch is
 therefore the same whether it is made alone or among hundreds, on one core or on thousands.
 
-Rows start as a narrow frame: ``_row_id``, ``_batch`` (a day or a number), ``_row_no`` within the
-batch and ``_batch_rows``. Foreign keys are fetched onto that frame, and the other columns are
-computed last, so that they are never shuffled.
+Rows start as a narrow frame: ``_row_id``, ``_batch`` (a day or a number), its ``_step`` within the
+run, ``_row_no`` within the batch, and ``_batch_rows``. Foreign keys are fetched onto that frame,
+and the other columns are computed last, so that they are never shuffled.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -21,11 +21,12 @@ from understudy.functions.ids import IdRecipe
 from understudy.functions.sql import ident, literal, with_columns
 from understudy.operators import synthesize
 from understudy.operators.frequencies import Frequencies
-from understudy.operators.keys import GroupedKeyPool, KeyPool, KeySource, MintedKeys, batch_slots
+from understudy.operators.keys import KeySource, batch_slots
 from understudy.operators.regions import with_places
+from understudy.plans.links import key_source, link_draws
 from understudy.plans.workspace import Workspace
 from understudy.session import run_concurrently
-from understudy.settings import RECENT, Dataset, Dependency
+from understudy.settings import Dataset, Dependency
 from understudy.sources.output import PROVENANCE_COLUMNS, batch_name
 from understudy.sources.parquet import read_table
 from understudy.sources.progress import Progress, Run
@@ -66,9 +67,11 @@ def make_run(
     )
     if rows_per_batch:
         require_history(workspace, dataset)
-    if dataset.date_column:
-        first_day = first_day or next_day(workspace, dataset, progress)
-    run = progress.next_run(dataset.date_column and first_day, rows_per_batch, batches)
+    if not dataset.date_column:
+        first_day = None
+    elif first_day is None:
+        first_day = next_day(workspace, dataset, progress)
+    run = progress.next_run(first_day, rows_per_batch, batches)
     run_ts = workspace.clock()
     frame = _frame_of(workspace, run)
     rows = fill_frame(workspace, dataset, frame, dict(zip(dataset.dependencies, sources)), run_ts)
@@ -95,43 +98,6 @@ def require_history(workspace: Workspace, dataset: Dataset) -> None:
         raise MissingInputError(f"{dataset.name}: the history has no rows to learn from")
 
 
-def key_source(
-    workspace: Workspace,
-    dataset: Dataset,
-    link: Dependency,
-    batches: int = 1,
-    use_history_keys: bool = True,
-) -> KeySource:
-    """Where a foreign key comes from: the parent's stored batches, or else its history.
-
-    Under the ``recent`` strategy, the batches being made pair up with the parent's last ones.
-    """
-    parent = workspace.catalog[link.dataset]
-    recorded = workspace.output.recorded_progress(parent)
-    last_run = recorded and recorded.last_run
-    recipe = recorded and recorded.id_recipes.get(link.reference_key)
-    draws = link_draws(workspace, dataset, link)
-    if link.sample_strategy == RECENT and last_run and last_run.batches >= batches:
-        skipped = last_run.batches - batches
-        if recipe:
-            batch = last_run.batch(f"_step + {skipped}")
-            return MintedKeys(recipe, last_run.rows_per_batch, _batch_key(parent, batch))
-        if batches > 1:
-            stored = workspace.output.read(parent).where(f"row_id >= {last_run.first_row_id}")
-            stepped = with_columns(stored, _step=f"{last_run.step_of('row_id')} - {skipped}")
-            return GroupedKeyPool.of(stepped, link.reference_key, draws, "_step")
-    elif recipe and last_run.batches == 1 and last_run.first_row_id == 1:
-        return MintedKeys(recipe, last_run.rows_per_batch, _batch_key(parent, last_run.batch("0")))
-    pool = KeyPool.first_of(_key_holders(workspace, dataset, link, use_history_keys), draws)
-    if pool is None:
-        raise MissingInputError(f"{dataset.name}: {parent.name} offers no {link.reference_key}")
-    return pool
-
-
-def link_draws(workspace: Workspace, dataset: Dataset, link: Dependency) -> Draws:
-    return _draws(workspace, dataset).within("link", link.foreign_key)
-
-
 def fill_frame(
     workspace: Workspace,
     dataset: Dataset,
@@ -147,9 +113,8 @@ def fill_frame(
         raise SettingsError(f"{dataset.name}: the history has no columns {sorted(absent)}")
     draws = _draws(workspace, dataset)
     for link, source in sources.items():
-        slots = batch_slots(
-            link_draws(workspace, dataset, link), _batch_key(dataset), "_row_no", "_batch_rows"
-        )
+        own = link_draws(workspace, dataset, link).keyed_by(*draws.key)
+        slots = batch_slots(own, dataset.batch_key("_batch"), "_row_no", "_batch_rows")
         frame = source.attach(frame, slots, link.foreign_key)
     if dataset.places:
         own, special = draws.within("places"), dataset.special_regions
@@ -162,11 +127,12 @@ def fill_frame(
     overrides = {name: ident(name) for name in frame.columns}
     if dataset.date_column and profile.columns[dataset.date_column].data_type == "string":
         overrides.setdefault(dataset.date_column, draws.second_of("_batch", "date as text"))
+    day = "_batch" if dataset.date_column else None
     return frame.selectExpr(
         "_row_id AS row_id",
         f"_batch AS {dataset.batch_column}",
         f"{literal(run_ts)} AS run_ts",
-        *synthesize.synthetic_columns(profile, draws, dataset.date_column and "_batch", overrides),
+        *synthesize.synthetic_columns(profile, draws, day, overrides),
     )
 
 
@@ -181,27 +147,6 @@ def _frame_of(workspace: Workspace, run: Run) -> DataFrame:
     )
 
 
-def _key_holders(
-    workspace: Workspace, dataset: Dataset, link: Dependency, use_history_keys: bool
-) -> Iterator[tuple[DataFrame, str]]:
-    """The tables that may supply a foreign key, best first; each is opened only if needed."""
-    parent = workspace.catalog[link.dataset]
-    stored = workspace.output.read(parent)
-    if stored is not None and link.sample_strategy == RECENT:
-        column = parent.batch_column
-        if recorded := workspace.output.recorded_progress(parent):
-            latest = recorded.latest_batch
-        else:
-            (latest,) = stored.selectExpr(f"max({column})").first()
-        yield stored.where(f"{column} = {literal(latest)}"), link.reference_key
-    elif stored is not None:
-        yield stored, link.reference_key
-    if use_history_keys:
-        yield workspace.history.read(parent), link.reference_key
-        if dataset.places and dataset.places.code == link.foreign_key:
-            yield workspace.history.read(dataset), link.foreign_key
-
-
 def _id_recipes(workspace: Workspace, dataset: Dataset) -> dict[str, IdRecipe]:
     """The recipes of the columns in which every generated row has a freshly minted id."""
     return {
@@ -212,8 +157,4 @@ def _id_recipes(workspace: Workspace, dataset: Dataset) -> dict[str, IdRecipe]:
 
 
 def _draws(workspace: Workspace, dataset: Dataset) -> Draws:
-    return Draws.of(workspace.seed, _batch_key(dataset), "_row_no").within(dataset.name)
-
-
-def _batch_key(dataset: Dataset, batch: str = "_batch") -> str:
-    return f"unix_date({batch})" if dataset.date_column else batch
+    return Draws.of(workspace.seed, dataset.batch_key("_batch"), "_row_no").within(dataset.name)

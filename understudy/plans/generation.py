@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from understudy.errors import STEP_FAILURES, MissingInputError, one_line
+from understudy.errors import STEP_FAILURES, MissingInputError, SettingsError, one_line
 from understudy.operators.geolocation import observed_places, summarise_places
 from understudy.plans.batches import StoredRun, make_run, require_history
 from understudy.plans.workspace import Workspace
@@ -54,6 +54,8 @@ def generate_dataset(
     instead of the next one, and replaces it if it is already stored.
     """
     dataset = workspace.catalog[name]
+    if day and not dataset.date_column:
+        raise SettingsError(f"{name} has no date_column, so its batches have no day")
     workspace.output.recover()
     progress = workspace.output.progress(dataset)
     if not force and not progress.may_run_on(workspace.clock().date()):

@@ -12,7 +12,8 @@ from understudy.functions.sql import aggregate, ident, literal
 from understudy.operators.integrity import count_on_both_sides
 from understudy.operators.keys import GroupedKeyPool, KeySource
 from understudy.operators.ordering import expand_ranges
-from understudy.plans.batches import fill_frame, key_source, link_draws, require_history
+from understudy.plans.batches import fill_frame, require_history
+from understudy.plans.links import key_source, link_draws
 from understudy.plans.workspace import Workspace
 from understudy.session import run_concurrently, small_table
 from understudy.settings import RECENT, Dataset, Dependency

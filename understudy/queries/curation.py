@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from understudy.functions.draws import DEFAULT_SEED
-from understudy.plans import curation
+from understudy.plans.cleaning import drop_orphans
+from understudy.plans.rework import merge_batches, repair_batches
+from understudy.plans.subset import extract_subset
 from understudy.queries import tables as t
 
 # Among history rows of one order, the one that has come furthest wins.
@@ -19,22 +21,20 @@ _ORDER_PRECEDENCE = (
 
 def drop_orphans_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine rows without a parent, and the rows that depend on those."""
-    return curation.drop_orphans(
-        t.SHOP, t.load_all(spark, data_dir), t.new_folder(spark, "cleaned")
-    )
+    return drop_orphans(t.SHOP, t.load_all(spark, data_dir), t.new_folder(spark, "cleaned"))
 
 
 def extract_related_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customers of state BQ, with their related rows in the other seven tables."""
     tables, target = t.load_all(spark, data_dir), t.new_folder(spark, "subset")
-    return curation.extract_subset(t.SHOP, tables, t.CUSTOMERS, "customer_state = 'BQ'", target)
+    return extract_subset(t.SHOP, tables, t.CUSTOMERS, "customer_state = 'BQ'", target)
 
 
 def repair_foreign_keys(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write the stored items with a valid key in place of each null or unknown one."""
     tables = t.load_all(spark, data_dir, t.ITEM_BATCHES, t.ORDER_BATCHES, t.PRODUCTS, t.SELLERS)
     parents = tables | {t.ORDERS: tables[t.ORDER_BATCHES]}
-    repaired = curation.repair_batches(
+    repaired = repair_batches(
         t.SHOP[t.ITEMS], tables[t.ITEM_BATCHES], parents, t.new_folder(spark, "repaired"), seed
     )
     return repaired.selectExpr(
@@ -50,4 +50,4 @@ def merge_batches_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One continuous table of the historical and the stored orders, with one row per order."""
     history, stored = t.load_all(spark, data_dir, t.ORDERS, t.ORDER_BATCHES).values()
     target = t.new_folder(spark, "merged").root
-    return curation.merge_batches(history, stored, "order_id", _ORDER_PRECEDENCE, target)
+    return merge_batches(history, stored, "order_id", _ORDER_PRECEDENCE, target)

@@ -109,6 +109,10 @@ class Dataset:
         """All columns that the settings mention."""
         return self.steered_columns | {self.id_column, *self.key_columns} - {None}
 
+    def batch_key(self, batch: str) -> str:
+        """Expression: a value of the batch column as a number, for hashing."""
+        return f"unix_date({batch})" if self.date_column else batch
+
     def daily_rows(self, unit: int) -> int:
         """The rows of one day, when a dataset with ratio 1 gets ``unit`` rows."""
         return int(Fraction(str(self.daily_ratio)) * unit)

@@ -11,9 +11,9 @@ Stored rows start with ``row_id``, ``batch_date`` or ``batch_no``, and ``run_ts`
 """
 
 import json
-import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
+from fnmatch import fnmatchcase
 from functools import reduce
 from itertools import groupby
 from typing import Any
@@ -21,7 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from understudy.errors import MissingInputError
+from understudy.errors import MissingInputError, RunRefusedError, SchemaMismatchError
 from understudy.functions.sql import literal, with_columns
 from understudy.operators.calendar import Dated
 from understudy.session import compute_each
@@ -76,12 +76,13 @@ class OutputFolder:
 
     def table_names(self, dataset: Dataset) -> list[str]:
         """The dataset's compacted and loose tables, in code point order."""
-        own_name = re.compile(rf"{re.escape(dataset.name)}_(bootstrap|synthetic_.*)\.parquet")
-        return [
-            name
-            for name in parquet.table_names(self.folder, "*")
-            if self._owners.get(name, own_name.fullmatch(name) and dataset.name) == dataset.name
-        ]
+
+        def is_own(name: str) -> bool:
+            if name in self._owners:
+                return self._owners[name] == dataset.name
+            return name == compacted_name(dataset) or fnmatchcase(name, loose_pattern(dataset))
+
+        return list(filter(is_own, parquet.table_names(self.folder, "*")))
 
     def read(self, dataset: Dataset) -> DataFrame | None:
         """All stored rows with the ``file_name`` of their table; None if nothing is stored."""
@@ -110,6 +111,11 @@ class OutputFolder:
         sampled = names if every_schema else sorted({names[0], names[-1]})
         schemas = parquet.table_schemas(self.folder, sampled)
         fields = {field.name: field for schema in reversed(schemas) for field in schema}
+        for name, schema in zip(sampled, schemas):
+            if retyped := [own.name for own in schema if own.dataType != fields[own.name].dataType]:
+                raise SchemaMismatchError(
+                    f"{name} has other types for {retyped} than earlier tables"
+                )
         rows = parquet.scan_tables(self.folder, names, StructType(list(fields.values())))
         everywhere = set(fields).intersection(*(schema.names for schema in schemas))
         return _with_leading_columns(dataset, rows, everywhere)
@@ -181,6 +187,8 @@ class OutputFolder:
         self, changes: Changes, dataset: Dataset, tables: Sequence[str], condition: str
     ) -> None:
         """Rewrite only the part files that hold such rows, so a large table is not copied."""
+        if dataset.name in self._archives and self._read_archive(dataset).where(condition).take(1):
+            raise RunRefusedError(f"{dataset.name}: cannot replace a day of the read-only archive")
         if not tables:
             return
         holders = self.scan(dataset, tables).where(condition)

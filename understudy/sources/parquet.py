@@ -35,6 +35,8 @@ def replace_tables(folder: Folder, tables: Mapping[str, DataFrame]) -> dict[str,
 
     Older tables of those names stay in place until all new ones are complete.
     """
+    if not tables:
+        return {}
     finish_pending(folder)
     changes = Changes(folder)
     map_concurrently(
