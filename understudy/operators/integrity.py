@@ -95,16 +95,22 @@ def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def check_declared_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`check_unique`, and also counts null keys and keys whose rows disagree."""
-    versions = aggregate(rows, [ident(name) for name in rows.columns], "count(*) AS _copies")
+    """Like :func:`check_unique`, and also counts null keys and keys whose rows disagree.
+
+    Rows are compared by a 64-bit hash, so that only keys are shuffled however wide the table is.
+    """
+    digest = _row_hash(rows)
     per_key = aggregate(
-        versions, [ident(key) for key in keys], "sum(_copies) AS _rows", "count(*) AS _versions"
+        rows.selectExpr(*map(ident, keys), f"{digest} AS _hash"),
+        [ident(key) for key in keys],
+        "count(*) AS _rows",
+        "min(_hash) != max(_hash) AS _disagree",
     )
     has_null = " OR ".join(f"{ident(key)} IS NULL" for key in keys)
     *counts, passed = _UNIQUENESS
     return per_key.selectExpr(
         *counts,
-        "count_if(_versions > 1) AS conflicting_keys",
+        "count_if(_disagree) AS conflicting_keys",
         f"coalesce(sum(if({has_null}, _rows, 0)), 0) AS null_key_rows",
         passed,
     )
@@ -198,3 +204,13 @@ def _count_link(
         parent.selectExpr(f"{ident(parent_key)} AS key"),
         ["key"],
     )
+
+
+def _row_hash(rows: DataFrame) -> str:
+    """Spark's hash passes over nulls, so their places are hashed too; in nested values, as text."""
+    parts = []
+    for field in rows.schema:
+        name = ident(field.name)
+        is_nested = Family.of(field.dataType) == Family.OTHER
+        parts += [f"{name} IS NULL", f"to_json(array({name}))" if is_nested else name]
+    return f"xxhash64({', '.join(parts)})"
