@@ -115,6 +115,14 @@ def test_each_order_gets_the_same_one_payment(spark, run_in_pieces, odd_dir):
     assert_same_rows(run_in_pieces(start, t.ORDER_BATCHES).collect(), at_once.collect())
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, odd_dir, tmp_path):
+    target = StreamTarget(str(tmp_path))
+    target.table(spark, "pool").replace(spark.range(1), 5)
+    orders = read_stream(Folder(spark, odd_dir), "order_batches.parquet")
+    with pytest.raises(StreamingQueryException, match="ahead of"):
+        monitors.keep_key_pool(orders, "order_id", target).finish()
+
+
 def test_records_are_converted_once_and_bad_ones_kept(spark, tmp_path):
     # The broken records are made up for the test.
     arrivals = [["a,TRUE", "b,maybe"], ['"id",flag', '"",', 'c,"open', "a,TRUE", "identity,false"]]

@@ -1,5 +1,7 @@
 """A few centres per group of points on the globe, by k-means for all groups at once."""
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,6 +12,8 @@ from understudy.operators.joins import HotKeys
 from understudy.operators.ordering import running_totals
 from understudy.sources.scratch import pin, pin_and_measure
 
+log = logging.getLogger(__name__)
+
 # The side, in degrees, of the cells in which points are pooled for the warm start. The globe has
 # 6.5 million of them, which bounds what one task sees of a group.
 _CELL_DEGREES = 0.1
@@ -37,6 +41,8 @@ def learn_centres(
         if not remaining:
             break
         unsettled = judged.where("NOT is_settled").selectExpr("owner", "moved AS centres")
+    else:
+        log.warning("the centres of %d groups were still moving after %d steps", remaining, step)
     return (
         union_all(finished)
         .selectExpr("owner", "posexplode(clusters) AS (position, cluster)")

@@ -1,12 +1,12 @@
 """Treating the columns of any tables as data: one row per column, or one row per cell.
 
-However wide a table is, each of these reads it once.
+However wide a table is, each of these reads every column once.
 """
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
-from itertools import groupby
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -16,6 +16,9 @@ from understudy.functions.sql import aggregate, ident, literal, type_name, union
 
 Tables = Mapping[str, DataFrame]
 
+# Wider tables are read in groups of columns, to keep the generated code small and fast.
+_COLUMNS_PER_SCAN = 32
+
 
 class Family(StrEnum):
     """Types that are summarised in the same way."""
@@ -152,6 +155,7 @@ def _inline_per_table(
     tables: Tables, columns: Iterable[TableColumn], struct_of: Callable[[TableColumn], str]
 ) -> DataFrame:
     return union_all(
-        tables[dataset].selectExpr(f"inline(array({', '.join(map(struct_of, own))}))")
+        tables[dataset].selectExpr(f"inline(array({', '.join(map(struct_of, group))}))")
         for dataset, own in groupby(columns, lambda column: column.dataset)
+        for group in batched(own, _COLUMNS_PER_SCAN)
     )

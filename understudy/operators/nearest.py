@@ -20,7 +20,8 @@ from understudy.session import map_concurrently
 from understudy.sources.scratch import pin, pin_and_measure
 
 _GROWTH = 8
-_CELL = ["level", "cell_x", "cell_y"]
+# A join sorts fastest when its first key tells most rows apart.
+_CELL = ["cell_x", "cell_y", "level"]
 _DISTANCE = "hypot(x - near_x, y - near_y)"
 _FOUND = ["x", "y", "distance", "near_x", "near_y"]
 _BEST = (

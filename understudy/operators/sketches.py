@@ -11,6 +11,7 @@ from understudy.operators.calendar import Dated
 from understudy.operators.columns import Family, Measure, Tables
 from understudy.operators.joins import is_small
 from understudy.operators.profile import string_kind
+from understudy.sources.scratch import pin
 
 # 2**14 registers give distinct counts with a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -103,6 +104,7 @@ def distinct_keys_over_time(table: Dated, key: str, window_days: int = 30) -> Da
         "count(*) AS row_count",
         f"hll_sketch_agg(xxhash64(key), {_REGISTER_BITS}) AS sketch",
     )
+    daily = pin(daily)
     sizes = f"sequence(0, {date.max.toordinal().bit_length()})"
     blocks = aggregate(
         daily.selectExpr("*", f"explode({sizes}) AS size"),

@@ -62,6 +62,7 @@ class Dataset:
     date_column: str | None = None
     lookback_days: int = 5
     apply_lookback: bool = False
+    skip_unreadable: bool = False
     dependencies: tuple[Dependency, ...] = ()
     level: int = 0
     places: PlaceColumns | None = None

@@ -29,14 +29,15 @@ class History:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._kept_profiles = Folder(spark, profile_dir) if profile_dir else None
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[Dataset, DataFrame] = {}
         self._profiles: dict[Dataset, TableProfile] = {}
 
     def read(self, dataset: Dataset) -> DataFrame:
-        pattern = dataset.file_pattern
-        if pattern not in self._tables:
-            self._tables[pattern] = parquet.read_matching(self.folder, pattern)
-        return self._tables[pattern]
+        if dataset not in self._tables:
+            self._tables[dataset] = parquet.read_matching(
+                self.folder, dataset.file_pattern, skip_unreadable=dataset.skip_unreadable
+            )
+        return self._tables[dataset]
 
     def read_all(self, datasets: Iterable[Dataset]) -> dict[str, DataFrame]:
         tables = compute_each(self.spark, self.read, datasets)

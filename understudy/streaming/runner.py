@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from understudy.errors import RunRefusedError
 from understudy.sources.folders import Folder, without_globbing
 from understudy.sources.parquet import required_names, table_schemas
 from understudy.sources.versioned import VersionedTable
@@ -64,11 +65,14 @@ class StreamTarget:
         """Have ``write`` make one version of the table from each micro-batch of changed rows."""
 
         def once(changed: DataFrame, batch_id: int) -> None:
-            if table.has_version(batch_id):
+            latest = table.latest_version()
+            if latest is None or latest < batch_id:
+                write(changed, batch_id)
+            elif latest == batch_id:
                 # A replay must still be computed, or the stream's state would not advance.
                 changed.write.format("noop").mode("append").save()
             else:
-                write(changed, batch_id)
+                raise RunRefusedError(f"table {table.name} is ahead of the stream's checkpoint")
 
         writer = stream.writeStream.outputMode("update").foreachBatch(once)
         with _state_on_disk(stream.sparkSession):
