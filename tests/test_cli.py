@@ -78,9 +78,8 @@ def test_a_single_dataset_is_generated_once_a_day(run):
 
 def test_the_first_day_in_one_command(run, project, tmp_path):
     folders = ("--history", tmp_path / "converted", "--raw")
-    for _, source_rows, generated_rows, *_ in run(
-        "first-day", *folders, project / "raw", "--scale", 3
-    )[1:9]:
+    summary = run("first-day", *folders, project / "raw", "--scale", 3)[1:9]
+    for _, source_rows, generated_rows, *_ in summary:
         assert int(generated_rows) == 3 * int(source_rows)
     run("first-day", *folders, tmp_path, code=2)
 
@@ -89,9 +88,8 @@ def test_cleaning_twice_removes_nothing_more(spark, run, tmp_path):
     first = run("clean", tmp_path / "once")[1:]
     for name, direct, cascaded, _ in first:
         if removed := int(direct) + int(cascaded):
-            assert spark.read.parquet(
-                f"{tmp_path}/once/quarantine/{name}.parquet"
-            ).count() == removed
+            quarantined = spark.read.parquet(f"{tmp_path}/once/quarantine/{name}.parquet")
+            assert quarantined.count() == removed
     second = run("clean", tmp_path / "twice", "--history", tmp_path / "once")[1:]
     assert second == [[name, "0", "0", kept] for name, *_, kept in first]
 

@@ -83,9 +83,8 @@ def test_rows_do_not_depend_on_how_the_work_is_split(spark, data_dir, tmp_path):
         t.load(spark, data_dir, name).repartition(7).write.parquet(f"{tmp_path}/{name}.parquet")
     whole = generation.generate_item_batch(spark, data_dir).collect()
     with configured(spark, AS_IF_LARGE):
-        assert sorted(
-            generation.generate_item_batch(spark, str(tmp_path)).collect()
-        ) == sorted(whole)
+        split = generation.generate_item_batch(spark, str(tmp_path)).collect()
+        assert sorted(split) == sorted(whole)
 
 
 def test_a_day_of_facts_is_linked(spark, any_dir):
@@ -168,9 +167,8 @@ def test_ids_stay_fresh_when_generated_rows_join_the_history(spark):
 
 def test_another_seed_gives_other_rows(spark):
     profile = TableProfile.of(spark.range(1000))
-    assert generate_table(spark, profile, 9).collect() != generate_table(
-        spark, profile, 9, seed=1
-    ).collect()
+    first, second = (generate_table(spark, profile, 9, seed=seed).collect() for seed in (1, 2))
+    assert first != second
 
 
 def test_extreme_values_keep_their_types_and_ranges(spark):
@@ -230,9 +228,8 @@ def test_geolocation_rows_fit_customers_codes(spark, any_dir):
 
 def test_geolocation_falls_back_on_its_own_codes(spark, small_dir, tmp_path):
     write_empty_tables(small_dir, tmp_path, t.CUSTOMERS)
-    made, code = generation.generate_geolocation_batch(
-        spark, str(tmp_path)
-    ), "geolocation_zip_code_prefix"
+    made = generation.generate_geolocation_batch(spark, str(tmp_path))
+    code = "geolocation_zip_code_prefix"
     assert_drawn_from(columns_of(made)[code], read_columns(small_dir, t.GEOLOCATION)[code])
 
 

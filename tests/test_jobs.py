@@ -120,9 +120,8 @@ def test_undated_batches_never_replace_each_other(restart):
     generate_dataset(restart(), "users")
     users = column(stored(restart(), "users"), "user_id")
     assert len(set(users)) == 60
-    assert set(
-        column(generate_dataset(restart(), "visits", 60).batch.rows, "user_id")
-    ) == set(users)
+    visits = generate_dataset(restart(), "visits", 60).batch.rows
+    assert set(column(visits, "user_id")) == set(users)
 
 
 def test_a_retry_replaces_only_its_own_batch(restart):
@@ -149,9 +148,8 @@ def test_a_reset_lasts_and_new_days_replace_compacted_ones(restart):
     assert rows_by_day(restart(), "visits") == {day(1): 10, day(2): 10, day(3): 10}
     generate_dataset(restart(), "visits", 4)
     assert rows_by_day(restart(), "visits") == {day(1): 4, day(2): 10, day(3): 10}
-    assert column(
-        status_report(restart(), ["visits", "clicks"]), "next_batch_date"
-    ) == [day(2), day(4)]
+    status = status_report(restart(), ["visits", "clicks"])
+    assert column(status, "next_batch_date") == [day(2), day(4)]
 
 
 def test_a_misnamed_file_loses_no_rows_to_the_batch_of_its_name(restart, tmp_path):

@@ -105,9 +105,8 @@ def test_trimming_stops_after_twenty_passes_and_spares_constants(spark):
 def test_raking_equals_brute_force(spark, any_dir):
     stored, history = (open_duckdb(any_dir).table(name).df() for name in (t.ITEM_BATCHES, t.ITEMS))
     keys = ["product_id", "seller_id"]
-    targets = pd.DataFrame(
-        {key: stored[key].map(history[key].value_counts()) for key in keys}
-    ).dropna()
+    counted = {key: stored[key].map(history[key].value_counts()) for key in keys}
+    targets = pd.DataFrame(counted).dropna()
     weights = pd.Series(1.0, targets.index)
     for key in keys * 10:
         weights *= targets[key] / weights.groupby(stored[key]).transform("sum")
@@ -157,9 +156,8 @@ def test_centres_of_few_or_much_repeated_points(spark):
 
 def assert_good_mixture(found, logs):
     def weighted_densities(weights, means, stds):
-        return weights * np.exp(
-            -(((logs[:, None] - means) / stds) ** 2) / 2
-        ) / stds / math.sqrt(2 * math.pi)
+        z = (logs[:, None] - means) / stds
+        return weights * np.exp(-z * z / 2) / stds / math.sqrt(2 * math.pi)
 
     def likelihood(*mixture):
         return np.log(weighted_densities(*mixture).sum(axis=1)).mean()
@@ -254,9 +252,8 @@ def test_the_detector_cannot_tell_equal_distributions_apart(spark):
 
     scored = score_rows(sample(100), sample(200), ["v0", "v1"]).toPandas()
     assert area_under_curve(scored, scored.score) == pytest.approx(0.5, abs=0.03)
-    assert {
-        row.score for row in score_rows(sample(100), sample(200).limit(0), ["v0"]).collect()
-    } == {0.5}
+    one_sided = score_rows(sample(100), sample(200).limit(0), ["v0"])
+    assert {row.score for row in one_sided.collect()} == {0.5}
 
 
 def test_freight_models_equal_a_least_squares_solver(spark, any_dir):
@@ -316,9 +313,8 @@ def test_the_parts_of_generated_orders_fit_together(spark, any_dir):
         name.removeprefix(t.PREFIX): rows for name, rows in t.load_all(spark, any_dir).items()
     }
     database = open_duckdb(any_dir)
-    for name, rows in MarketplaceModel.learn(tables).generate(
-        spark, 900, 300, date(2025, 1, 1)
-    ).items():
+    made = MarketplaceModel.learn(tables).generate(spark, 900, 300, date(2025, 1, 1))
+    for name, rows in made.items():
         database.register(f"new_{name}", rows.toArrow())
     assert database.sql("SELECT count(DISTINCT order_id) FROM new_orders").fetchall() == [(900,)]
     for misfits in (
@@ -346,9 +342,8 @@ def test_generated_orders_resemble_the_history(spark, data_dir):
     assert np.allclose(made.paid_total, made.price_total + made.freight_total)
     baskets = Counter(sql_values(data_dir, "SELECT order_id FROM shop_order_items")).values()
     assert largest_gap(made.item_count, list(baskets)) < 0.05
-    assert largest_gap(
-        made.review_score.dropna(), finite_values(data_dir, t.REVIEWS, "review_score")
-    ) < 0.05
+    scores = finite_values(data_dir, t.REVIEWS, "review_score")
+    assert largest_gap(made.review_score.dropna(), scores) < 0.05
 
 
 @pytest.mark.parametrize(
