@@ -344,6 +344,17 @@ def test_generated_orders_resemble_the_history(spark, data_dir):
     assert largest_gap(made.item_count, list(baskets)) < 0.05
     scores = finite_values(data_dir, t.REVIEWS, "review_score")
     assert largest_gap(made.review_score.dropna(), scores) < 0.05
+    hours = sql_values(
+        data_dir, f"SELECT hour({t.PURCHASE_TIME}) AS h FROM shop_orders WHERE h >= 0"
+    )
+    assert largest_gap(made[t.PURCHASE_TIME].dt.hour, hours) < 0.05
+    waited = (made.delivered_at - made[t.PURCHASE_TIME]).dt.days
+    (real_effect,) = sql_values(
+        data_dir,
+        f"""SELECT corr(date_sub('day', {t.PURCHASE_TIME}, delivered_at), review_score)
+            FROM shop_orders JOIN shop_reviews USING (order_id)""",
+    )
+    assert waited.corr(made.review_score) == pytest.approx(real_effect, abs=0.1)
 
 
 @pytest.mark.parametrize(

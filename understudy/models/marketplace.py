@@ -3,9 +3,9 @@
 The model is a chain of conditional frequencies, so that each part fits those drawn before it::
 
     postal code -> city, state, point
-    state -> status, gift, lags of approval and delivery, numbers of items and payments
-    state, basket size -> product, seller, price, freight, lag of the shipping limit
-    order total -> payment method, installments
+    state -> status, gift, hour, lags of approval, shipping and delivery, item and payment counts
+    state, basket size -> product, seller, price, freight
+    amount due -> payment method, installments
     status, weeks until delivery -> review score, lag of the review
 """
 
@@ -32,12 +32,16 @@ from understudy.sources.scratch import pin
 ORDER_TIMES = ("order_purchase_timestamp", "approved_at", "delivered_at")
 
 _PURCHASE = ORDER_TIMES[0]
+_SHIPPING = "shipping_limit_date"
+_ALL_TIMES = (*ORDER_TIMES, _SHIPPING)
 _ORDER_DETAILS = ("customer_id", "order_status", *ORDER_TIMES, "is_gift")
 _CODE = "customer_zip_code_prefix"
 _MONEY = "decimal(18,2)"
+# Larger amounts are taken for typing errors.
 _MAX_AMOUNT = 1e9
 _BASKET = "least(item_count, 3) AS basket"
-_DELIVERY_WEEKS = "least(extract(DAY FROM delivered_at_lag) DIV 7, 4) AS delivery_weeks"
+_DELIVERY_WEEKS = """CASE WHEN delivered_at IS NOT NULL
+    THEN least(extract(DAY FROM delivered_at_lag) DIV 7, 4) END AS delivery_weeks"""
 _FULFILLED = f"coalesce(delivered_at, {_PURCHASE})"
 
 
@@ -62,7 +66,7 @@ class MarketplaceModel:
         links = [
             (lookup_join(tables["customers"].select(_CODE), known_codes, [_CODE]), []),
             (addresses, [_CODE]),
-            (orders.drop("order_id", *ORDER_TIMES), ["customer_state"]),
+            (orders.drop("order_id", *_ALL_TIMES), ["customer_state"]),
             (_item_lines(items, orders), ["customer_state", "basket"]),
             (_payment_habits(tables), ["band"]),
             (_review_habits(tables, orders), ["order_status", "delivery_weeks"]),
@@ -105,16 +109,17 @@ class MarketplaceModel:
     def _orders(self, rows: DataFrame, customers: DataFrame, day: date, draws: Draws) -> DataFrame:
         buyers = customers.select("customer_no", "customer_id", "customer_state")
         shaped = self.orders.draw(rows.join(buyers, "customer_no", "left"), draws.within("order"))
-        purchase = draws.second_of(literal(day), "purchase")
+        second = f"3600 * purchase_hour + {draws.below(3600, 'purchase')}"
+        purchase = f"timestampadd(SECOND, {second}, cast({literal(day)} AS timestamp_ntz))"
         return shaped.selectExpr(
             "*",
             _fresh_id("order_id", draws),
             f"{purchase} AS {_PURCHASE}",
-            *(f"{purchase} + {name}_lag AS {name}" for name in ORDER_TIMES[1:]),
+            *(f"{purchase} + {name}_lag AS {name}" for name in _ALL_TIMES[1:]),
         )
 
     def _items_of(self, orders: DataFrame, draws: Draws) -> DataFrame:
-        baskets = orders.selectExpr("order_id", "customer_state", _PURCHASE, "item_count", _BASKET)
+        baskets = orders.selectExpr("order_id", "customer_state", _SHIPPING, "item_count", _BASKET)
         lines = expand_ranges(baskets, "1", "item_count", "order_item_id")
         own = draws.keyed_by("order_id", "order_item_id").within("item")
         return self.items.draw(lines, own).selectExpr(
@@ -122,7 +127,7 @@ class MarketplaceModel:
             "order_item_id",
             "product_id",
             "seller_id",
-            f"{_PURCHASE} + shipping_lag AS shipping_limit_date",
+            _SHIPPING,
             "price",
             "freight_value",
         )
@@ -152,6 +157,32 @@ class MarketplaceModel:
         )
 
 
+def order_summaries(made: Tables) -> DataFrame:
+    """One row per generated order, with its address, its review and the totals of its parts."""
+    items = aggregate(
+        made["order_items"],
+        ["order_id"],
+        "count(*) AS item_count",
+        "min_by(product_id, order_item_id) AS first_product_id",
+        "min_by(seller_id, order_item_id) AS first_seller_id",
+        f"min({_SHIPPING}) AS {_SHIPPING}",
+        f"{to_decimals('sum(price)', 2)} AS price_total",
+        f"{to_decimals('sum(freight_value)', 2)} AS freight_total",
+    )
+    payments = aggregate(
+        made["payments"],
+        ["order_id"],
+        "count(*) AS payment_count",
+        "min_by(payment_method, payment_sequence) AS first_payment_method",
+        "min_by(installments, payment_sequence) AS first_installments",
+        "double(sum(payment_amount)) AS paid_total",
+    )
+    orders = made["orders"].join(made["customers"], "customer_id", "left")
+    for part in (items, payments, made["reviews"].withColumnRenamed("created_at", "reviewed_at")):
+        orders = orders.join(part, "order_id", "left")
+    return orders
+
+
 def _fresh_id(name: str, draws: Draws) -> str:
     return f"{IdRecipe('hash32', draws.salt(name)).mint('row_no')} AS {name}"
 
@@ -182,13 +213,16 @@ def _sound_items(tables: Tables) -> DataFrame:
 
 def _sound_orders(tables: Tables, items: DataFrame) -> DataFrame:
     """One row per order that has items, with its customer's state and what hangs on it."""
-    children = {"item": items, "payment": tables["payments"], "review": tables["reviews"]}
+    children = [
+        items.selectExpr("order_id", "'item' AS kind", _SHIPPING),
+        tables["payments"].selectExpr("order_id", "'payment' AS kind", f"NULL AS {_SHIPPING}"),
+        tables["reviews"].selectExpr("order_id", "'review' AS kind", f"NULL AS {_SHIPPING}"),
+    ]
     counts = aggregate(
-        union_all(
-            rows.selectExpr("order_id", f"'{kind}' AS kind") for kind, rows in children.items()
-        ),
+        union_all(children),
         ["order_id"],
         "count_if(kind = 'item') AS item_count",
+        f"min({_SHIPPING}) AS {_SHIPPING}",
         "greatest(count_if(kind = 'payment'), 1) AS payment_count",
         "bool_or(kind = 'review') AS is_reviewed",
     )
@@ -201,22 +235,14 @@ def _sound_orders(tables: Tables, items: DataFrame) -> DataFrame:
         ["order_id"],
         f"max(struct(customer_state, {idents(_ORDER_DETAILS)})) AS own",
     ).select("order_id", "own.*")
-    return orders.join(counts.where("item_count > 0"), "order_id").selectExpr(
-        "* EXCEPT (customer_id)", *lag_columns(ORDER_TIMES)
-    )
+    shipped = orders.join(counts, "order_id").where(f"{_SHIPPING} >= {_PURCHASE}")
+    return shipped.selectExpr("* EXCEPT (customer_id)", *lag_columns(_ALL_TIMES))
 
 
 def _item_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
-    shipped = lookup_join(items, orders, ["order_id"]).where(f"shipping_limit_date >= {_PURCHASE}")
-    return shipped.selectExpr(
-        "customer_state",
-        _BASKET,
-        "product_id",
-        "seller_id",
-        "price",
-        "freight_value",
-        f"shipping_limit_date - {_PURCHASE} AS shipping_lag",
-    )
+    lines = items.select("order_id", "product_id", "seller_id", "price", "freight_value")
+    baskets = orders.selectExpr("order_id", "customer_state", _BASKET)
+    return lookup_join(lines, baskets, ["order_id"]).drop("order_id")
 
 
 def _payment_habits(tables: Tables) -> DataFrame:
