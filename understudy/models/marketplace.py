@@ -236,7 +236,8 @@ def _sound_orders(tables: Tables, items: DataFrame) -> DataFrame:
         f"max(struct(customer_state, {idents(_ORDER_DETAILS)})) AS own",
     ).select("order_id", "own.*")
     shipped = orders.join(counts, "order_id").where(f"{_SHIPPING} >= {_PURCHASE}")
-    return shipped.selectExpr("* EXCEPT (customer_id)", *lag_columns(_ALL_TIMES))
+    hour = f"hour({_PURCHASE}) AS purchase_hour"
+    return shipped.selectExpr("* EXCEPT (customer_id)", hour, *lag_columns(_ALL_TIMES))
 
 
 def _item_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
