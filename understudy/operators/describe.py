@@ -4,11 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from understudy.functions.numbers import finite
 from understudy.functions.sql import constant, ident, idents
 from understudy.operators import columns as cols
 from understudy.operators.columns import Family, Measure, Tables
-from understudy.operators.quantiles import exact_quantiles
+from understudy.operators.profile import with_quartiles
 
 PREVIEW_ROWS = 20
 
@@ -60,32 +59,27 @@ def explore(tables: Tables) -> DataFrame:
         cols.MIN_TS,
         cols.MAX_TS,
     ]
-    numbers = cols.stack_values(tables, cols.list_columns(tables, Family.NUMERIC), finite)
-    quartiles = exact_quantiles(numbers, ["column_no"], {"q25": 0.25, "q50": 0.5, "q75": 0.75})
-    return (
-        cols.measure_columns(tables, measures)
-        .join(cols.distinct_counts(tables), "column_no", "left")
-        .join(quartiles, "column_no", "left")
-        .selectExpr(
-            "dataset",
-            "column_name",
-            "ordinal",
-            "data_type",
-            "total_count AS row_count",
-            "null_count",
-            _DISTINCT_WITH_NULL,
-            "mean",
-            "std",
-            "min_value AS min_number",
-            "q25",
-            "q50",
-            "q75",
-            "max_value AS max_number",
-            "min_text",
-            "max_text",
-            "min_ts",
-            "max_ts",
-        )
+    measured = cols.measure_columns(tables, measures)
+    counted = measured.join(cols.distinct_counts(tables), "column_no", "left")
+    return with_quartiles(counted, tables).selectExpr(
+        "dataset",
+        "column_name",
+        "ordinal",
+        "data_type",
+        "total_count AS row_count",
+        "null_count",
+        _DISTINCT_WITH_NULL,
+        "mean",
+        "std",
+        "min_value AS min_number",
+        "q25",
+        "q50",
+        "q75",
+        "max_value AS max_number",
+        "min_text",
+        "max_text",
+        "min_ts",
+        "max_ts",
     )
 
 

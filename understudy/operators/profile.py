@@ -17,6 +17,8 @@ from understudy.functions.sql import aggregate, constant, with_columns
 from understudy.operators import columns as cols
 from understudy.operators.columns import Family, Measure, TableColumn, Tables
 from understudy.operators.quantiles import exact_quantiles
+from understudy.session import run_concurrently
+from understudy.sources.scratch import pin
 
 # Strings are ids above this share of distinct values, and categories below this many values.
 ID_DISTINCT_SHARE = 0.95
@@ -155,11 +157,19 @@ def profile_tables(tables: Tables, *, count_named_ids: bool = True) -> DataFrame
     )
 
 
-def with_quartiles(profile: DataFrame, tables: Tables) -> DataFrame:
-    """Add the exact ``median``, ``q25`` and ``q75`` to the profile of the same tables."""
+def with_quartiles(columns: DataFrame, tables: Tables) -> DataFrame:
+    """Add the exact ``median``, ``q25``, ``q50`` and ``q75`` to a report on the tables' columns.
+
+    Ranking takes several short stages, so the report itself is computed meanwhile.
+    """
     numbers = cols.stack_values(tables, cols.list_columns(tables, Family.NUMERIC), finite)
-    quartiles = exact_quantiles(numbers, ["column_no"], {"q25": 0.25, "q75": 0.75})
-    return profile.join(quartiles.drop("value_count"), "column_no", "left")
+    fractions = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+    report, quartiles = run_concurrently(
+        columns.sparkSession,
+        lambda: pin(columns),
+        lambda: pin(exact_quantiles(numbers, ["column_no"], fractions).drop("value_count")),
+    )
+    return report.join(quartiles, "column_no", "left")
 
 
 def string_kind(tables: Tables, distinct: str, non_null: str) -> str:
