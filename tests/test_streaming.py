@@ -123,6 +123,15 @@ def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, odd_dir, tmp_
         monitors.keep_key_pool(orders, "order_id", target).finish()
 
 
+def test_state_is_laid_out_as_asked_and_the_session_left_as_it_was(spark, odd_dir, tmp_path):
+    before = spark.conf.getAll
+    orders = read_stream(Folder(spark, odd_dir), "order_batches.parquet")
+    target = StreamTarget(str(tmp_path), state_partitions=3)
+    monitors.keep_key_pool(orders, "order_id", target).finish()
+    assert len(list(tmp_path.glob("_checkpoints/pool/state/0/[0-9]*"))) == 3
+    assert spark.conf.getAll == before
+
+
 def test_records_are_converted_once_and_bad_ones_kept(spark, tmp_path):
     # The broken records are made up for the test.
     arrivals = [["a,TRUE", "b,maybe"], ['"id",flag', '"",', 'c,"open', "a,TRUE", "identity,false"]]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 
 from understudy.functions.sql import aggregate, constant, ident, idents
 from understudy.operators.joins import with_true_size
-from understudy.session import shuffle_partitions
+from understudy.session import fixed_partitions
 from understudy.sources.scratch import pin, pin_and_measure
 
 # monotonically_increasing_id() holds the position within the partition in its lowest bits.
@@ -103,7 +103,5 @@ def expand_ranges(rows: DataFrame, first: str, last: str, name: str) -> DataFram
     )
     numbers = f"explode(sequence(_chunk, least(_chunk + {_CHUNK_ROWS - 1}, bigint({last}))))"
     # A fixed count keeps Spark from merging partitions that only look small before they expand.
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    dealt = chunks.repartition(tasks, *map(ident, chunks.columns))
+    dealt = chunks.repartition(fixed_partitions(rows.sparkSession), *map(ident, chunks.columns))
     return dealt.selectExpr("* EXCEPT (_chunk)", f"{numbers} AS {ident(name)}")

@@ -76,6 +76,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """Partitions for a shuffle that Spark cannot coalesce at run time: a few per core at most."""
+    return min(shuffle_partitions(spark), 4 * max(spark.sparkContext.defaultParallelism, 8))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few report or parameter rows, held in the plan itself."""
     struct = StructType.fromDDL(schema)

@@ -29,4 +29,4 @@ def generate_per_key(
     def write(changed: DataFrame, batch_id: int) -> None:
         table.add(changed.where("is_new").selectExpr(*columns), batch_id)
 
-    return target.feed(keys, table, write)
+    return target.feed(keys, table, write, target.state_per_key(parents.sparkSession))

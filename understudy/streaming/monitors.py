@@ -9,7 +9,7 @@ from understudy.functions.sql import aggregate, ident, literal, union_all
 from understudy.operators.calendar import Dated
 from understudy.operators.joins import lookup_join
 from understudy.sources.scratch import pin_and_measure
-from understudy.streaming.runner import ARRIVAL, IS_NEW, StreamJob, StreamTarget
+from understudy.streaming.runner import ARRIVAL, IS_NEW, SMALL_STATE, StreamJob, StreamTarget
 
 
 def keep_batch_ledger(streams: Mapping[str, Dated], target: StreamTarget) -> StreamJob:
@@ -30,7 +30,7 @@ def keep_batch_ledger(streams: Mapping[str, Dated], target: StreamTarget) -> Str
         "max(day) AS last_date",
     ).selectExpr("*", "coalesce(first_date = batch_date, false) AS passed")
     table = target.table(rows.sparkSession, "ledger", keys)
-    return target.feed(ledger, table, table.add)
+    return target.feed(ledger, table, table.add, SMALL_STATE)
 
 
 def keep_numeric_profile(
@@ -51,7 +51,7 @@ def keep_numeric_profile(
         f"{deviation(usable)} AS std",
     )
     table = target.table(stream.sparkSession, "profile", ["column_name"])
-    return target.feed(profile, table, table.add)
+    return target.feed(profile, table, table.add, SMALL_STATE)
 
 
 def keep_key_pool(stream: DataFrame, key: str, target: StreamTarget) -> StreamJob:
@@ -64,7 +64,7 @@ def keep_key_pool(stream: DataFrame, key: str, target: StreamTarget) -> StreamJo
         "max(batch_date) AS last_batch_date",
     )
     table = target.table(stream.sparkSession, "pool", [key])
-    return target.feed(pool, table, table.add)
+    return target.feed(pool, table, table.add, target.state_per_key(stream.sparkSession))
 
 
 def keep_daily_counts(stream: Dated, key: str, target: StreamTarget) -> StreamJob:
@@ -92,7 +92,7 @@ def keep_daily_counts(stream: Dated, key: str, target: StreamTarget) -> StreamJo
         )
         table.replace(totals, batch_id)
 
-    return target.feed(tallies, table, write)
+    return target.feed(tallies, table, write, target.state_per_key(rows.sparkSession))
 
 
 def keep_orphan_report(

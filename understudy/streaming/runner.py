@@ -1,6 +1,6 @@
 """Reading tables as streams, and running a stream into a folder that holds its result."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,13 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from understudy.errors import RunRefusedError
+from understudy.session import fixed_partitions
 from understudy.sources.folders import Folder, without_globbing
 from understudy.sources.parquet import required_names, table_schemas
 from understudy.sources.versioned import VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Settings for state that does not grow with the rows. Tasks aggregate before they reach it.
+SMALL_STATE = {_PARTITIONS: "4"}
+
 # Aggregate over ``_arrival``, the time of the micro-batch: whether the key was never seen before.
 # Unlike dropDuplicates, it collapses the rows of a hot key before they are shuffled.
 ARRIVAL = "current_timestamp() AS _arrival"
@@ -46,23 +51,40 @@ class StreamTarget:
     """The folder for a job's tables and checkpoints, and how often the job looks for new files.
 
     Without an ``interval``, such as ``"5 minutes"``, it handles what has landed and then ends.
+    ``state_partitions`` is fixed when a job with state per key first starts, and defaults to a few
+    per core. Set it if the cluster is still small at that moment.
     """
 
     path: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def table(self, spark: SparkSession, name: str, keys: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(spark, f"{self.path}/{name}", keys)
 
+    def state_per_key(self, spark: SparkSession) -> dict[str, str]:
+        """Settings for state that never expires: off the heap, unless the session chose a store."""
+        return {
+            _STATE_PROVIDER: spark.conf.get(_STATE_PROVIDER, None) or _ROCKSDB,
+            _PARTITIONS: str(self.state_partitions or fixed_partitions(spark)),
+        }
+
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.path}/_checkpoints/{name}"
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def feed(
-        self, stream: DataFrame, table: VersionedTable, write: Callable[[DataFrame, int], None]
+        self,
+        stream: DataFrame,
+        table: VersionedTable,
+        write: Callable[[DataFrame, int], None],
+        settings: Mapping[str, str] | None = None,
     ) -> "StreamJob":
-        """Have ``write`` make one version of the table from each micro-batch of changed rows."""
+        """Have ``write`` make one version of the table from each micro-batch of changed rows.
+
+        ``settings`` are Spark settings that hold for this query only.
+        """
 
         def once(changed: DataFrame, batch_id: int) -> None:
             latest = table.latest_version()
@@ -75,7 +97,7 @@ class StreamTarget:
                 raise RunRefusedError(f"table {table.name} is ahead of the stream's checkpoint")
 
         writer = stream.writeStream.outputMode("update").foreachBatch(once)
-        with _state_on_disk(stream.sparkSession):
+        with _configured(stream.sparkSession, settings or {}):
             query = self.start(writer, table.name)
         return StreamJob([query], table.read)
 
@@ -99,13 +121,16 @@ class StreamJob:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keys never expire, so keep state in RocksDB and off the heap, unless told otherwise."""
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A query keeps those that it was started under."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
