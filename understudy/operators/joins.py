@@ -5,11 +5,10 @@ join keys, which is the usual case here.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from understudy.functions.sql import idents, literal
+from understudy.functions.sql import ident, idents, literal, type_name
 from understudy.session import shuffle_partitions
 from understudy.sources.scratch import pin
 
@@ -39,7 +38,7 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._rows = rows
         self._keys = list(keys)
-        self._key_hash = f"xxhash64({idents(keys)})"
+        self._known_shares: dict[str, dict[int, float]] = {}
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join a lookup that has few rows per key.
@@ -47,36 +46,40 @@ class HotKeys:
         A lookup that passes Spark's size check is broadcast, and then skew does not matter.
         Otherwise the rows of each hot key are salted, and its lookup rows repeated for each salt.
         """
-        if is_small(lookup) or not self._hash_alike(rows, lookup) or not self._shares:
+        if is_small(lookup) or not self._shares(key_hash := self._key_hash(rows, lookup)):
             return rows.join(lookup, self._keys, how)
-        salts = self._salts_per_key()
+        salts = self._salts_per_key(key_hash)
         # Salting by partition also spreads identical rows, which a hash of the row would not.
         salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS _salt")
         repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
-    def _hash_alike(self, rows: DataFrame, lookup: DataFrame) -> bool:
-        """Equal keys of different types have different hashes, and could not find their salts."""
-        left, right = dict(rows.dtypes), dict(lookup.dtypes)
-        return all(left[key] == right[key] for key in self._keys)
+    def _key_hash(self, rows: DataFrame, lookup: DataFrame) -> str:
+        """Expression: a hash of the keys in the types that both sides widen to."""
+        left, right = (side.select(*map(ident, self._keys)) for side in (rows, lookup))
+        if left.dtypes == right.dtypes:
+            return f"xxhash64({idents(self._keys)})"
+        widened = left.union(right).schema
+        casts = (f"cast({ident(key.name)} AS {type_name(key.dataType)})" for key in widened)
+        return f"xxhash64({', '.join(casts)})"
 
-    @cached_property
-    def _shares(self) -> dict[int, float]:
+    def _shares(self, key_hash: str) -> dict[int, float]:
         """The share of each hot key, by hash, from a fixed-size sketch of all rows."""
-        top, total = self._rows.selectExpr(
-            f"approx_top_k({self._key_hash}, {int(1 / HOT_SHARE)})", "count(*)"
-        ).first()
-        return {key: rows / total for key, rows in top if rows > max(1, HOT_SHARE * total)}
-
-    def _salts_per_key(self) -> str:
+        if key_hash not in self._known_shares:
+            sketch = f"approx_top_k({key_hash}, {int(1 / HOT_SHARE)})"
+            top, total = self._rows.selectExpr(sketch, "count(*)").first()
+            least = max(1, HOT_SHARE * total)
+            self._known_shares[key_hash] = {key: rows / total for key, rows in top if rows > least}
+        return self._known_shares[key_hash]
+
+    def _salts_per_key(self, key_hash: str) -> str:
         """Expression: enough salts that each piece of a key is well below an average task."""
         tasks = shuffle_partitions(self._rows.sparkSession)
         tiers: dict[int, list[str]] = {}
-        for key, share in self._shares.items():
+        for key, share in self._shares(key_hash).items():
             tiers.setdefault(1 << int(4 * share * tasks).bit_length(), []).append(literal(key))
         branches = " ".join(
-            f"WHEN {self._key_hash} IN ({', '.join(keys)}) THEN {salts}"
-            for salts, keys in tiers.items()
+            f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {salts}" for salts, keys in tiers.items()
         )
         return f"CASE {branches} ELSE 1 END"
 

@@ -77,8 +77,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def fixed_partitions(spark: SparkSession) -> int:
-    """Partitions for a shuffle that Spark cannot coalesce at run time: a few per core at most."""
-    return min(shuffle_partitions(spark), 4 * max(spark.sparkContext.defaultParallelism, 8))
+    """Partitions for a shuffle that Spark cannot coalesce at run time.
+
+    That is the session's number if one was chosen, and otherwise a few per core.
+    """
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or 4 * max(spark.sparkContext.defaultParallelism, 8))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
