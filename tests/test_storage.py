@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import column, plan_of, stop_at_rename
-from understudy.errors import MissingInputError, SchemaMismatchError
+from understudy.errors import MissingInputError, SchemaMismatchError, UnreadableFileError
 from understudy.sources import parquet, versioned
 from understudy.sources.changes import finish_pending
 from understudy.sources.folders import Folder
@@ -102,3 +102,33 @@ def test_upserts_are_folded_and_replays_ignored(spark, root, monkeypatch):
         table.add(spark.range(number, number + 2).selectExpr("id", f"{number} AS seen_in"), number)
     assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
     assert len(list(root.glob("*-whole"))) == 2
+
+
+def test_a_second_part_file_with_other_columns_is_an_error(spark, root):
+    (root / "t.parquet").mkdir()
+    pq.write_table(pa.table({"id": [1]}), root / "t.parquet" / "part-0.parquet")
+    pq.write_table(pa.table({"id": [2], "coupon": ["x"]}), root / "t.parquet" / "part-1.parquet")
+    with pytest.raises(SchemaMismatchError, match="part-1.*coupon"):
+        parquet.read_matching(Folder(spark, root), "t.parquet")
+
+
+def test_a_corrupt_file_is_named_and_has_no_row_count(spark, root):
+    pq.write_table(pa.table({"id": [1]}), root / "a.parquet")
+    (root / "b.parquet").write_text("made up for the test: not Parquet")
+    with pytest.raises(UnreadableFileError, match="b.parquet"):
+        parquet.read_matching(Folder(spark, root), "*.parquet")
+    listed = parquet.inventory(Folder(spark, root)).select("file_name", "row_count")
+    assert dict(listed.collect()) == {"a.parquet": 1, "b.parquet": None, None: None}
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_files(spark, root):
+    def jobs_for(files: int) -> int:
+        for number in range(files):
+            pq.write_table(pa.table({"id": [number]}), root / f"t_{number}.parquet")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{files} files")
+        parquet.read_matching(Folder(spark, root), "t_*.parquet")
+        parquet.inventory(Folder(spark, root)).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{files} files"))
+
+    assert jobs_for(2) == jobs_for(30)

@@ -20,6 +20,14 @@ class SchemaMismatchError(UnderstudyError):
     """Files that should form one table have different columns."""
 
 
+class UnreadableFileError(UnderstudyError):
+    """A file that should be Parquet has no valid footer."""
+
+
+class ConvergenceError(UnderstudyError):
+    """A model was still changing when its steps ran out."""
+
+
 class MalformedCsvError(UnderstudyError):
     """A CSV file has broken quoting or records of the wrong width."""
 

@@ -27,7 +27,7 @@ def compact(output: OutputFolder, dataset: Dataset) -> DataFrame | None:
     folder, names = output.folder, output.table_names(dataset)
     if not names:
         return None
-    stored = output.scan(dataset, names, every_schema=True)
+    stored = output.scan(dataset, names)
     row_count = stored.count()
     merged = _end_to_end(stored, parquet.data_files(folder, names), row_count)
     changes, target = Changes(folder), compacted_name(dataset)

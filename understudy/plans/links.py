@@ -37,10 +37,10 @@ def key_source(
 
     def holders() -> Iterator[tuple[DataFrame, str]]:
         """The tables that may supply keys, best first; each is opened only if it is needed."""
-        stored = workspace.output.read(parent)
-        if stored is not None and link.sample_strategy == RECENT:
-            yield _latest_batch(parent, stored, progress), link.reference_key
-        elif stored is not None:
+        stored = workspace.output.read(parent, skip_unreadable=parent.skip_unreadable)
+        if stored is not None and link.reference_key in stored.columns:
+            if link.sample_strategy == RECENT:
+                stored = _latest_batch(parent, stored, progress)
             yield stored, link.reference_key
         if use_history_keys:
             yield workspace.history.read(parent), link.reference_key

@@ -6,11 +6,16 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import understudy
+
+# Tasks carry the code they run, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(understudy)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 

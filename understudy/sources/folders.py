@@ -2,8 +2,9 @@
 
 import re
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -14,6 +15,11 @@ def without_globbing(path: str) -> str:
     return _GLOB_CHARACTER.sub(lambda hit: "\\" + hit[0], path)
 
 
+def open_store(path: str) -> tuple[FileSystem, str]:
+    """For use in tasks: the file system of a full path, and the path within that system."""
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 @dataclass(frozen=True, order=True)
 class Entry:
     """A file or a subfolder. ``size`` is in bytes and only meaningful for files."""
@@ -64,6 +70,10 @@ class Folder:
             for status in self._fs.listStatus(self._at(subfolder))
         )
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of the visible files in a subfolder."""
+        return sum(entry.size for entry in self.entries(name) if not entry.is_hidden)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken."""
         destination = self._at(target)

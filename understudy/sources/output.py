@@ -19,7 +19,7 @@ from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from understudy.errors import MissingInputError, RunRefusedError, SchemaMismatchError
 from understudy.functions.sql import literal, with_columns
@@ -84,11 +84,11 @@ class OutputFolder:
 
         return list(filter(is_own, parquet.table_names(self.folder, "*")))
 
-    def read(self, dataset: Dataset) -> DataFrame | None:
+    def read(self, dataset: Dataset, *, skip_unreadable: bool = False) -> DataFrame | None:
         """All stored rows with the ``file_name`` of their table; None if nothing is stored."""
         parts = [self._read_archive(dataset)] if dataset.name in self._archives else []
         if names := self.table_names(dataset):
-            rows = self.scan(dataset, names)
+            rows = self.scan(dataset, names, skip_unreadable=skip_unreadable)
             parts.append(with_columns(rows, file_name=parquet.table_of(self.folder)))
         if not parts:
             return None
@@ -102,24 +102,26 @@ class OutputFolder:
         return stored
 
     def scan(
-        self, dataset: Dataset, names: Sequence[str], *, every_schema: bool = False
+        self, dataset: Dataset, names: Sequence[str], *, skip_unreadable: bool = False
     ) -> DataFrame:
-        """Some tables or part files, with any leading columns that they lack filled in.
-
-        The columns are those of the first and the last name, unless ``every_schema`` is looked up.
-        """
-        sampled = names if every_schema else sorted({names[0], names[-1]})
-        schemas = parquet.table_schemas(self.folder, sampled)
-        fields = {field.name: field for schema in reversed(schemas) for field in schema}
-        for name, schema in zip(sampled, schemas):
-            if retyped := [own.name for own in schema if own.dataType != fields[own.name].dataType]:
-                raise SchemaMismatchError(
-                    f"{name} has other types for {retyped} than earlier tables"
-                )
-        rows = parquet.scan_tables(self.folder, names, StructType(list(fields.values())))
-        everywhere = set(fields).intersection(*(schema.names for schema in schemas))
+        """Some tables or part files, with the columns of all, and the leading ones filled in."""
+        schemas = parquet.file_schemas(self.folder, names, skip_unreadable)
+        fields = {field.name: field for schema in reversed(schemas.values()) for field in schema}
+        for name, schema in schemas.items():
+            if retyped := [own.name for own in schema if _type(own) != _type(fields[own.name])]:
+                raise SchemaMismatchError(f"{name} has other types for {retyped} than earlier files")
+        options = {"ignoreCorruptFiles": True} if skip_unreadable else {}
+        rows = parquet.scan_tables(self.folder, names, StructType(list(fields.values())), **options)
+        everywhere = set(fields).intersection(*(schema.names for schema in schemas.values()))
         return _with_leading_columns(dataset, rows, everywhere)
 
+    def holds_day(self, dataset: Dataset, day: date) -> bool:
+        """Whether a batch for the day is stored, be it empty or compacted."""
+        if self.folder.exists(batch_name(dataset, day)):
+            return True
+        stored = self.read(dataset)
+        return stored is not None and not stored.where(f"batch_date = {literal(day)}").isEmpty()
+
     def progress(self, dataset: Dataset) -> Progress:
         """The recorded progress or, without a record, what the stored rows show."""
         if recorded := self.recorded_progress(dataset):
@@ -222,6 +224,10 @@ class OutputFolder:
         changes.commit()
 
 
+def _type(field: StructField) -> str:
+    return field.dataType.simpleString()
+
+
 def _record_path(name: str) -> str:
     return f"_progress/{name}.json"
 

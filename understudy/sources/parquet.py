@@ -6,11 +6,12 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from understudy.errors import MissingInputError, SchemaMismatchError
+from understudy.errors import MissingInputError, SchemaMismatchError, UnreadableFileError
 from understudy.functions.sql import aggregate, ident
 from understudy.session import map_concurrently, small_table
 from understudy.sources.changes import Changes, finish_pending
 from understudy.sources.folders import Folder, without_globbing
+from understudy.sources.footers import with_footers
 
 SUFFIX = ".parquet"
 BYTES_PER_MIB = 1_048_576
@@ -67,11 +68,35 @@ def required_names(folder: Folder, pattern: str) -> list[str]:
     return names
 
 
-def table_schemas(folder: Folder, names: Sequence[str]) -> list[StructType]:
-    """The schema of each table, from one of its footers."""
-    return map_concurrently(
-        folder.spark, lambda name: read_table(folder.spark, folder.path(name)).schema, names
-    )
+def file_schemas(
+    folder: Folder, names: Sequence[str], skip_unreadable: bool = False
+) -> dict[str, StructType]:
+    """Every schema that some file of the tables has, under the name of its first file.
+
+    All footers are read in one distributed pass, so the jobs do not grow with the files.
+    """
+    footers = with_footers(data_files(folder, names).select("path"))
+    kinds = aggregate(footers, ["layout"], "min(path) AS path", "min_by(error, path) AS error")
+    schemas = {}
+    for path, error in sorted(kinds.select("path", "error").collect()):
+        if error and not skip_unreadable:
+            raise UnreadableFileError(f"{path} cannot be read: {error}")
+        if not error:
+            schemas[path.split("/", folder.depth)[-1]] = read_table(folder.spark, path).schema
+    if not schemas and not skip_unreadable:
+        raise MissingInputError(f"{', '.join(names)} in {folder.root} holds no file")
+    return schemas
+
+
+def common_schema(folder: Folder, names: Sequence[str]) -> StructType:
+    """The one schema of all files of the tables; it is an error if they have several."""
+    (first, schema), *others = file_schemas(folder, names).items()
+    for name, own in others:
+        if own.simpleString() != schema.simpleString():
+            raise SchemaMismatchError(
+                f"{name} has {own.simpleString()} but {first} has {schema.simpleString()}"
+            )
+    return schema
 
 
 def scan_tables(
@@ -90,10 +115,14 @@ def table_of(folder: Folder) -> str:
 
 
 def data_files(folder: Folder, names: Sequence[str]) -> DataFrame:
-    """The key, table name, size and time of each of the tables' files. No content is read."""
+    """The key, table, path, size and time of each of the tables' files. No content is read."""
     files = folder.spark.read.format("binaryFile").load(_paths(folder, names))
     return files.selectExpr(
-        FILE_KEY, f"{table_of(folder)} AS file_name", "length AS bytes", "modificationTime AS time"
+        FILE_KEY,
+        f"{table_of(folder)} AS file_name",
+        "path",
+        "length AS bytes",
+        "modificationTime AS time",
     )
 
 
@@ -107,7 +136,7 @@ def read_matching(
 ) -> DataFrame:
     """All tables that match a name pattern, as one table.
 
-    Tables with different schemas are an error, because Spark would silently drop columns or
+    Files with different schemas are an error, because Spark would silently drop columns or
     fill them with nulls. With ``skip_unreadable``, corrupt files are passed over and schemas are
     merged instead. ``source_column`` adds the name of the table that each row came from.
     """
@@ -115,7 +144,7 @@ def read_matching(
     if skip_unreadable:
         rows = scan_tables(folder, names, mergeSchema=True, ignoreCorruptFiles=True)
     else:
-        rows = scan_tables(folder, names, _common_schema(folder, names))
+        rows = scan_tables(folder, names, common_schema(folder, names))
     selected = [ident(name) for name in columns] if columns else ["*"]
     if source_column:
         selected.append(f"{table_of(folder)} AS {ident(source_column)}")
@@ -129,26 +158,25 @@ def files_fingerprint(folder: Folder, pattern: str) -> int:
 
 
 def inventory(folder: Folder, pattern: str = "*" + SUFFIX) -> DataFrame:
-    """Rows, columns and size of every table in the folder, and one row of totals."""
+    """Rows, columns and size of every table in the folder, and one row of totals.
+
+    Only footers are read. Where a file has none that can be, the rows are unknown and null.
+    """
     names = table_names(folder, pattern)
-    widths = [len(schema) for schema in table_schemas(folder, names)]
     parts = small_table(
         folder.spark,
-        [(None, None, 0, 0), *((name, width, 0, 0) for name, width in zip(names, widths))],
-        "file_name string, column_count int, row_count bigint, bytes bigint",
+        [(name, 0, 0, 0, None) for name in (None, *names)],
+        "file_name string, bytes bigint, row_count bigint, column_count int, error string",
     )
     if names:
-        # With a schema of no columns, tables of any shape are counted from their footers.
-        rows = scan_tables(folder, names, StructType())
-        counts = aggregate(rows, [FILE_KEY], "count(*) AS row_count")
-        files = data_files(folder, names).join(counts, "_file", "left").drop("_file", "time")
-        parts = parts.unionByName(files, allowMissingColumns=True)
+        files = with_footers(data_files(folder, names).select("file_name", "path", "bytes"))
+        parts = parts.union(files.select(parts.columns))
     # Every part counts for its own table and for the total, whose name is null.
     lines = parts.selectExpr("explode(array_distinct(array(file_name, NULL))) AS line", "*")
     return aggregate(
         lines,
         ["line IS NULL AS is_total", "line AS file_name"],
-        "sum(row_count) AS row_count",
+        "if(count(error) = 0, sum(row_count), NULL) AS row_count",
         "max(if(line IS NULL, NULL, column_count)) AS column_count",
         f"sum(bytes) / {BYTES_PER_MIB} AS size_mib",
     )
@@ -156,13 +184,3 @@ def inventory(folder: Folder, pattern: str = "*" + SUFFIX) -> DataFrame:
 
 def _paths(folder: Folder, names: Sequence[str]) -> list[str]:
     return [without_globbing(folder.path(name)) for name in names]
-
-
-def _common_schema(folder: Folder, names: Sequence[str]) -> StructType:
-    schemas = table_schemas(folder, names)
-    for name, schema in zip(names, schemas):
-        if schema.simpleString() != schemas[0].simpleString():
-            raise SchemaMismatchError(
-                f"{name} has {schema.simpleString()} but {names[0]} has {schemas[0].simpleString()}"
-            )
-    return schemas[0]

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from understudy.errors import RunRefusedError
 from understudy.session import fixed_partitions
 from understudy.sources.folders import Folder, without_globbing
-from understudy.sources.parquet import required_names, table_schemas
+from understudy.sources.parquet import common_schema, required_names
 from understudy.sources.versioned import VersionedTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -38,7 +38,7 @@ def read_stream(
     Without a declared schema, that of the last table so far is used.
     """
     if schema is None:
-        (schema,) = table_schemas(folder, required_names(folder, pattern)[-1:])
+        schema = common_schema(folder, required_names(folder, pattern)[-1:])
     reader = folder.spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -51,8 +51,8 @@ class StreamTarget:
     """The folder for a job's tables and checkpoints, and how often the job looks for new files.
 
     Without an ``interval``, such as ``"5 minutes"``, it handles what has landed and then ends.
-    ``state_partitions`` is fixed when a job with state per key first starts, and defaults to a few
-    per core. Set it if the cluster is still small at that moment.
+    ``state_partitions`` is fixed when a job with state per key first starts, and defaults to the
+    session's shuffle partitions.
     """
 
     path: str
