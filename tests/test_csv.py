@@ -150,3 +150,13 @@ def test_an_older_table_is_replaced_only_by_a_complete_one(spark, write, tmp_pat
 
 def test_an_empty_folder_gives_an_empty_report(spark, tmp_path):
     assert convert_folder(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+
+
+@pytest.mark.parametrize("padding", [0, 2000], ids=["one block", "several blocks"])
+def test_a_long_record_of_the_wrong_width_is_rejected_whole(spark, write, padding):
+    record = f'1,"pasted: {"x" * padding}\n2,ghost,row\n{"y" * padding}end",z,EXTRA'
+    with configured(spark, TINY_BLOCKS):
+        path = write(f"n,a,b\n{record}\n3,real,row\n")
+        records = read_csv_with_schema(spark, path, StructType.fromDDL(SCHEMA))
+        assert records.accepted.collect() == [(3, "real", "row")]
+        assert records.rejected.collect() == [(record, "too_many_fields")]

@@ -40,11 +40,10 @@ def read_csv(spark: SparkSession, path: str, *, parse_dates: bool = True) -> Dat
     """
     file = _CsvFile(spark, path)
     records, header = file.lines_as_records(), file.first_line_fields
-    types, faults = _inspect(records, header)
-    if "broken_quoting" in faults:
+    if file.has_open_quotes():
         records = file.joined_records(len(header) if header else None)
         header = header or _header_fields(records)
-        types, faults = _inspect(records, header)
+    types, faults = _inspect(records, header)
     if faults:
         counts = ", ".join(f"{count} with {fault}" for fault, count in sorted(faults.items()))
         raise MalformedCsvError(f"{path} has malformed records: {counts}")
@@ -97,8 +96,9 @@ class _CsvFile:
         """Records of one or more lines.
 
         Lines with an open quote cut the file into spans. A span and the line that ends it are one
-        record if together they are well-formed and of the right width. All other lines stand
-        alone, so an unclosed quote spoils its own line and not the rest of the file.
+        record if together they are well quoted. One of the wrong width gives way to a neighbour
+        of the right width. All other lines stand alone, so an unclosed quote spoils its own line
+        and not the rest of the file.
         """
         lines = self._lines_with_spans()
         spans = _without_overlaps(self._well_formed_spans(lines, width))
@@ -118,7 +118,7 @@ class _CsvFile:
             "pieces[0].block AS block", "pieces[0].line AS line", "array_join(pieces.text, '\\n')"
         )
         alone = long_spans.join(lines, members, "anti").select("block", "line", "text")
-        return self._as_records(alone.union(joined))
+        return pin(self._as_records(alone.union(joined)))
 
     def _as_records(self, lines: DataFrame) -> DataFrame:
         return lines.selectExpr("block", "line", f"{self._without_line_end('text')} AS record_text")
@@ -158,9 +158,12 @@ class _CsvFile:
         judged = aggregate(
             commas.where("span > 0"),
             ["span"],
-            f"bool_or(is_last) AND bool_and(commas IS NOT NULL) AND {right_width} AS is_record",
+            "bool_or(is_last) AND bool_and(commas IS NOT NULL) AS is_record",
+            f"{right_width} AS fits",
         )
-        return judged.where("is_record").select("span")
+        around = judged.where("is_record").selectExpr("*", "explode(array(-1, 0, 1)) AS step")
+        stays = "bool_or(step = 0 AND fits) OR bool_or(step = 0) AND NOT bool_or(fits) AS stays"
+        return aggregate(around, ["span + step AS span"], stays).where("stays").select("span")
 
 
 def _without_overlaps(spans: DataFrame) -> DataFrame:
