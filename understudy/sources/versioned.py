@@ -13,7 +13,7 @@ from understudy.sources.changes import STAGING
 from understudy.sources.folders import Folder
 from understudy.sources.parquet import scan_tables, write_table
 
-# After so many upserts the next one writes the whole table, which keeps reads short.
+# After so many additions the next one writes the whole table, which keeps reads short.
 MAX_UPSERTS_IN_A_ROW = 64
 
 _VERSION_NAME = re.compile(r"([0-9]{12})-(whole|added)")
@@ -72,9 +72,10 @@ class VersionedTable:
         if self.has_version(number):
             return
         earlier = self._live_versions()
-        if self._keys and len(earlier) > MAX_UPSERTS_IN_A_ROW:
+        if len(earlier) > MAX_UPSERTS_IN_A_ROW:
             both = self._scan(earlier).unionByName(with_columns(rows, _version=literal(number)))
-            self._write(self._newest_per_key(both), _Version(number, is_whole=True))
+            whole = self._newest_per_key(both) if self._keys else both
+            self._write(whole, _Version(number, is_whole=True))
         else:
             self._write(rows, _Version(number, is_whole=not earlier))
 

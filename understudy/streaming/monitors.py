@@ -1,8 +1,10 @@
 """Tables that summarise or check arriving rows. Their result does not depend on arrival order."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from understudy.functions.numbers import deviation, finite
 from understudy.functions.sql import aggregate, ident, literal, union_all
@@ -11,28 +13,30 @@ from understudy.operators.joins import lookup_join
 from understudy.sources.scratch import pin_and_measure
 from understudy.streaming.runner import ARRIVAL, IS_NEW, SMALL_STATE, StreamJob, StreamTarget
 
+_BATCH = ["dataset", "batch_date"]
+
 
 def keep_batch_ledger(streams: Mapping[str, Dated], target: StreamTarget) -> StreamJob:
     """One row per dataset and ``batch_date``; it has ``passed`` if its first day is that date."""
-    rows = union_all(
-        stream.rows.selectExpr(
-            f"{literal(name)} AS dataset", "batch_date", "run_ts", f"{stream.day} AS day"
-        )
-        for name, stream in streams.items()
-    )
-    keys = ["dataset", "batch_date"]
-    ledger = aggregate(
-        rows,
-        keys,
-        "count(*) AS row_count",
-        "max(run_ts) AS last_run_ts",
-        "min(day) AS first_date",
-        "max(day) AS last_date",
-    ).selectExpr("*", "coalesce(first_date = batch_date, false) AS passed")
-    table = target.table(rows.sparkSession, "ledger", keys)
+    ledger = _ledger(streams, _BATCH)
+    table = target.table(ledger.sparkSession, "ledger", _BATCH)
     return target.feed(ledger, table, table.add, SMALL_STATE)
 
 
+def keep_current_ledger(streams: Mapping[str, Dated], target: StreamTarget) -> StreamJob:
+    """Like :func:`keep_batch_ledger`, where a day that was made again counts its last run only."""
+    runs = _ledger(streams, [*_BATCH, "run_ts"]).drop("run_ts")
+    table = target.table(runs.sparkSession, "ledger")
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        if table.latest_version() is not None:
+            changed = changed.unionByName(table.read())
+        latest = aggregate(changed, _BATCH, "max_by(struct(*), struct(last_run_ts, row_count)) AS own")
+        table.replace(latest.select("own.*"), batch_id)
+
+    return target.feed(runs, table, write, SMALL_STATE)
+
+
 def keep_numeric_profile(
     stream: DataFrame, columns: Sequence[str], target: StreamTarget
 ) -> StreamJob:
@@ -101,7 +105,8 @@ def keep_orphan_report(
     """The child rows that have no parent within the ``days`` ending on their ``batch_date``.
 
     A child may come before its parent: it is then listed until the parent arrives. Parents are
-    kept in a table, of which a micro-batch reads only the days that its children can reach.
+    kept in a table, of which a micro-batch reads only the days that its children can reach. It
+    writes only changes: the new orphans, and the keys and days whose parent has now come.
     """
     spark, name = children.sparkSession, ident(key)
     seen, report = target.table(spark, "parents"), target.table(spark, "orphans")
@@ -110,10 +115,18 @@ def keep_orphan_report(
         allowMissingColumns=True,
     )
 
-    def unmatched(rows: DataFrame, known: DataFrame) -> DataFrame:
-        served = f"explode(sequence(batch_date, date_add(batch_date, {days - 1}))) AS batch_date"
-        left = lookup_join(rows, known.selectExpr(name, served), [key, "batch_date"], "anti")
-        return left.select(*map(ident, children.columns))
+    slot = [key, "batch_date"]
+    serves = F.expr(f"{name} = _parent AND datediff(batch_date, _day) BETWEEN 0 AND {days - 1}")
+
+    def served(rows: DataFrame, known: DataFrame) -> DataFrame:
+        slots = rows.select(name, "batch_date").distinct()
+        return slots.join(known.toDF("_parent", "_day"), serves, "semi")
+
+    def still_listed() -> DataFrame:
+        entries = report.read()
+        cleared = entries.where("_is_cleared").select(name, "batch_date")
+        listed = lookup_join(entries.where("NOT _is_cleared"), cleared, slot, "anti")
+        return listed.select(*map(ident, children.columns))
 
     def write(arrived: DataFrame, batch_id: int) -> None:
         child_day = "if(_is_parent, NULL, batch_date)"
@@ -121,9 +134,28 @@ def keep_orphan_report(
         new_parents = arrived.where("_is_parent").select(name, "batch_date").distinct()
         seen.add(new_parents.sortWithinPartitions("batch_date"), batch_id)
         in_reach = f"batch_date BETWEEN date_sub({literal(first)}, {days - 1}) AND {literal(last)}"
-        orphans = unmatched(arrived.where("NOT _is_parent"), seen.read().where(in_reach))
+        rows = arrived.where("NOT _is_parent").withColumnRenamed("_is_parent", "_is_cleared")
+        changes = lookup_join(rows, served(rows, seen.read().where(in_reach)), slot, "anti")
         if report.latest_version() is not None:
-            orphans = orphans.unionByName(unmatched(report.read(), new_parents))
-        report.replace(orphans, batch_id)
+            cleared = served(still_listed(), new_parents).selectExpr("*", "true AS _is_cleared")
+            changes = changes.unionByName(cleared, allowMissingColumns=True)
+        report.add(changes, batch_id)
+
+    return replace(target.feed(both, report, write), read=still_listed)
+
 
-    return target.feed(both, report, write)
+def _ledger(streams: Mapping[str, Dated], keys: Sequence[str]) -> DataFrame:
+    rows = union_all(
+        stream.rows.selectExpr(
+            f"{literal(name)} AS dataset", "batch_date", "run_ts", f"{stream.day} AS day"
+        )
+        for name, stream in streams.items()
+    )
+    return aggregate(
+        rows,
+        keys,
+        "count(*) AS row_count",
+        "max(run_ts) AS last_run_ts",
+        "min(day) AS first_date",
+        "max(day) AS last_date",
+    ).selectExpr("*", "coalesce(first_date = batch_date, false) AS passed")
