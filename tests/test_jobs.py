@@ -9,7 +9,13 @@ import pytest
 
 from tests.odd_tables import write_empty_tables
 from tests.support import Stopped, assert_same_rows, column, stop_at_rename
-from understudy.errors import MissingInputError, RunRefusedError, SchemaMismatchError, SettingsError
+from understudy.errors import (
+    MissingInputError,
+    RunRefusedError,
+    SchemaMismatchError,
+    SettingsError,
+    UnreadableFileError,
+)
 from understudy.plans.backfill import backfill
 from understudy.plans.compaction import compact
 from understudy.plans.daily import add_day
@@ -260,7 +266,7 @@ def test_a_stopped_backfill_goes_on_where_it_stopped(restart, stop_before_clicks
         backfill(restart(), days=3, rows_per_day=10)
     result = backfill(restart(today=2), days=2, rows_per_day=10)
     assert list(result.written) == ["clicks"]
-    assert dict(result.files().select("file_name", "row_count").collect()) == {
+    assert dict(result.report.select("file_name", "row_count").collect()) == {
         "users_synthetic_run000001.parquet": 20,
         "visits_bootstrap.parquet": 20,
         "clicks_bootstrap.parquet": 40,
@@ -276,7 +282,7 @@ def test_a_stopped_daily_run_completes_the_same_day(restart, stop_before_clicks)
     with pytest.raises(Stopped):
         add_day(restart(today=2), 5)
     result = add_day(restart(today=2), 5)
-    assert column(result.progress(), "last_batch_date") == [day(2), day(2)]
+    assert column(result.report, "last_batch_date") == [day(2), day(2)]
     assert sorted(daily_linkage(restart(), "clicks").collect()) == [
         (day(1), 10, 20, 0), (day(2), 5, 10, 0)
     ]
@@ -293,6 +299,7 @@ def test_jobs_refuse_an_output_in_the_wrong_state(restart):
 
 
 def test_missing_child_days_are_made_once(restart, tmp_path):
+    generate_dataset(restart(), "users")
     for today in (1, 2, 3):
         generate_dataset(restart(today), "visits", 3 * today)
         if today == 2:
@@ -425,3 +432,90 @@ def test_an_unreadable_table_stops_no_other_check(restart, tmp_path):
         ("users", "pass"),
         ("visits", "error"),
     ]
+
+
+def test_columns_of_a_middle_table_or_a_second_part_are_kept(restart, tmp_path):
+    parts = {"1/a": {}, "2/a": {"plan": ["gold"]}, "3/a": {}, "3/b": {"coupon": ["x"]}, "4/a": {}}
+    for name, extra in parts.items():
+        path = tmp_path / "output" / f"users_synthetic_run00000{name.replace('/', '.parquet/')}"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"user_id": [name], **extra}), path)
+    expected = [(name, *own.get("plan", [None]), *own.get("coupon", [None])) for name, own in parts.items()]
+    assert_same_rows(stored(restart(), "users").select("user_id", "plan", "coupon").collect(), expected)
+    compacted = compact(restart().output, CATALOG["users"])
+    assert_same_rows(compacted.select("user_id", "plan", "coupon").collect(), expected)
+
+
+def failed_checks(workspace):
+    report = validate(workspace.output, CATALOG)
+    failed = report.checks.where("verdict IN ('fail', 'error')").collect()
+    assert report.passed == (not failed)
+    return sorted((row.check_name, row.measure) for row in failed)
+
+
+def test_a_missing_folder_and_a_missing_parent_fail_validation(restart):
+    assert failed_checks(restart()) == [("folder", None)]
+    generate_dataset(restart(), "clicks")
+    assert failed_checks(restart()) == [("orphans", 20.0)]
+
+
+def test_an_empty_file_and_a_missing_date_column_fail_validation(restart, tmp_path):
+    users = generate_dataset(restart(), "users").batch.rows
+    undated = users.selectExpr("user_id", "user_id AS visit_id")
+    undated.write.parquet(str(tmp_path / "output" / "visits_synthetic_20240101.parquet"))
+    assert failed_checks(restart()) == [("batch_date", None)]
+    generate_dataset(restart(), "visits", 0, day=day(1))
+    assert failed_checks(restart()) == [("batch_date", None)] * 2
+
+
+def test_jobs_report_their_figures(restart):
+    batch = generate_dataset(restart(), "visits").batch
+    report = validate(restart().output, CATALOG)
+    assert report.files.where("NOT is_total").collect() == [
+        (False, "visits_synthetic_20240111.parquet", 10, 8, batch.size_mib)
+    ]
+    assert (batch.run.row_count, batch.column_count) == (10, 8)
+    assert ("visits", 1, day(1), datetime(2025, 2, 1, 9)) in report.progress.collect()
+    figures = dict(report.checks.select("check_name", "figures").collect())
+    assert figures["batch_date"] == '{"first_date":"2024-01-11","last_date":"2024-01-11"}'
+    assert figures["orphans"] == '{"child_keys":10,"parent_keys":0,"shared_keys":0}'
+
+
+def test_filling_a_gap_counts_as_a_batch_and_a_retry_does_not(restart):
+    for number, count in [(1, 1), (3, 2), (2, 3), (2, 3)]:
+        generate_dataset(restart(), "visits", force=True, day=day(number))
+        assert restart().output.progress(CATALOG["visits"]).batch_count == count
+
+
+def test_resuming_follows_the_pairing_of_a_backfill(spark, history, tmp_path):
+    for dataset in CATALOG:
+        rows = history.read(dataset)
+        if dataset.name == "clicks":
+            rows = rows.selectExpr("visit_id", "ticket", "timestamp_ntz'2024-01-30' AS clicked")
+        rows.write.parquet(str(tmp_path / dataset.file_pattern))
+    output = OutputFolder(spark, str(tmp_path / "output"))
+    workspace = Workspace(History(spark, str(tmp_path)), output, CATALOG)
+    backfill(workspace, days=3, rows_per_day=4)
+    before = files_below(tmp_path)
+    assert resume(workspace, "clicks") == [] and files_below(tmp_path) == before
+    generate_dataset(workspace, "visits", force=True)
+    assert resume(workspace, "clicks") == [day(24)]
+    assert set(column(daily_linkage(workspace, "clicks"), "unlinked_rows")) == {0}
+
+
+def test_a_corrupt_parent_batch_is_skipped_only_on_request(restart, tmp_path):
+    users = generate_dataset(restart(), "users").batch.rows
+    corrupt = tmp_path / "output" / "users_synthetic_run000000.parquet"
+    corrupt.write_text("made up for the test: not Parquet")
+    reset_dataset(restart(), "users")
+    with pytest.raises(UnreadableFileError, match=corrupt.name):
+        generate_dataset(restart(), "visits")
+    visits = generate_dataset(restart(catalog=changed("users", skip_unreadable=True)), "visits")
+    assert set(column(visits.batch.rows, "user_id")) <= set(column(users, "user_id"))
+
+
+def test_a_batch_of_places_reports_what_it_covers(spark, small_dir):
+    outcome = generate_dataset(t.empty_workspace(spark, small_dir), t.GEOLOCATION, 50)
+    names = ("geolocation_zip_code_prefix", "geolocation_state", "geolocation_city")
+    distinct = tuple(len(set(column(outcome.batch.rows, name))) for name in names)
+    assert tuple(outcome.place_summary.first())[-3:] == distinct

@@ -33,7 +33,7 @@ from understudy.sources.folders import Folder
 from understudy.sources.history import History
 from understudy.sources.output import OutputFolder, loose_pattern
 from understudy.sources.parquet import inventory, read_table, replace_tables
-from understudy.streaming.monitors import keep_batch_ledger
+from understudy.streaming.monitors import keep_current_ledger
 from understudy.streaming.runner import StreamTarget, read_stream
 
 log = logging.getLogger(__name__)
@@ -102,8 +102,8 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> bool:
         outcomes = generation.generate_all(workspace, rows, force=options.force)
     _print(generation.outcome_table(workspace, outcomes))
     for outcome in outcomes:
-        if outcome.batch and outcome.dataset.places:
-            _print(outcome.place_summary())
+        if outcome.place_summary is not None:
+            _print(outcome.place_summary)
     return all(outcome.is_up_to_date for outcome in outcomes)
 
 
@@ -111,13 +111,13 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fill an empty output: base datasets once, daily datasets for many days."""
     sizes = (options.days, options.rows_per_day, dict(options.base_rows))
     result = backfill(_workspace(spark, options), *sizes, options.start_day)
-    _print(result.files().orderBy("is_total", "file_name"))
+    _print(result.report.orderBy("is_total", "file_name"))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add one linked day to the daily datasets."""
     result = add_day(_workspace(spark, options), options.rows, force=options.force)
-    _print(result.progress())
+    _print(result.report)
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -179,7 +179,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     }
     if not streams:
         raise SettingsError("there is no dated dataset to watch")
-    ledger = keep_batch_ledger(streams, StreamTarget(options.target, options.every)).finish()
+    ledger = keep_current_ledger(streams, StreamTarget(options.target, options.every)).finish()
     _print(ledger.orderBy("dataset", "batch_date"))
 
 
@@ -347,10 +347,10 @@ def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
 
 def _print_validation(report: ValidationReport) -> bool:
     _print(report.checks)
-    _print(report.progress())
-    _print(report.files().orderBy("is_total", "file_name"))
+    _print(report.progress)
+    _print(report.files.orderBy("is_total", "file_name"))
     return report.passed
 
 
 def _print(report: DataFrame) -> None:
-    report.show(_MAX_PRINTED_ROWS, truncate=100)
+    report.show(_MAX_PRINTED_ROWS, truncate=False)

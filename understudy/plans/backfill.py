@@ -5,10 +5,12 @@ from datetime import date
 
 from understudy.errors import RunRefusedError
 from understudy.plans.batches import StoredRun, make_run
+from understudy.plans.reports import issue
 from understudy.plans.restartable import JobNote, JobResult, Quota, carry_out
 from understudy.plans.workspace import Workspace
 from understudy.settings import Dataset
 from understudy.sources.output import compacted_name
+from understudy.sources.parquet import inventory
 
 BACKFILL_JOB = "backfill"
 
@@ -28,7 +30,8 @@ def backfill(
 
     All days of a dataset are one Spark job, written straight into its compacted table. Each dated
     dataset starts after its own history, unless ``start_day`` gives all of them one calendar.
-    After a stop, the same call writes what is missing.
+    After a stop, the same call writes what is missing. It reports the rows, columns and size of
+    every table, with totals.
     """
     output, catalog = workspace.output, workspace.catalog
     base_sizes = {catalog[name]: rows for name, rows in (base_rows or {}).items()}
@@ -59,4 +62,6 @@ def backfill(
             raise RunRefusedError("a backfill needs an empty output")
         if earlier.quotas != note.quotas:
             raise RunRefusedError("the output holds a backfill of other sizes")
-    return carry_out(workspace, note, progress, write)
+        note = earlier
+    written = carry_out(workspace, note, progress, write)
+    return JobResult(written, issue(BACKFILL_JOB, inventory(output.folder)))

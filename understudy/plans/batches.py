@@ -28,7 +28,7 @@ from understudy.plans.workspace import Workspace
 from understudy.session import run_concurrently
 from understudy.settings import Dataset, Dependency
 from understudy.sources.output import PROVENANCE_COLUMNS, batch_name
-from understudy.sources.parquet import read_table
+from understudy.sources.parquet import BYTES_PER_MIB, read_table
 from understudy.sources.progress import Progress, Run
 
 RESERVED_COLUMNS = {"row_id", "batch_date", "batch_no", "run_ts", "file_name", *PROVENANCE_COLUMNS}
@@ -41,6 +41,12 @@ class StoredRun:
     run: Run
     path: str
     rows: DataFrame
+    column_count: int
+    size_mib: float
+
+    def __str__(self) -> str:
+        shape = f"{self.run.row_count} rows of {self.column_count} columns"
+        return f"{shape}, {self.size_mib:.2f} MiB, in {self.path}"
 
 
 def make_run(
@@ -76,13 +82,19 @@ def make_run(
     frame = _frame_of(workspace, run)
     rows = fill_frame(workspace, dataset, frame, dict(zip(dataset.dependencies, sources)), run_ts)
     name = table_name or batch_name(dataset, run.first_day or run.first_no)
-    after = progress.after(run, run_ts, _id_recipes(workspace, dataset) if rows_per_batch else {})
+    if progress.has_passed(first_day):
+        was_stored = workspace.output.holds_day(dataset, first_day)
+        after = progress.after_earlier_day(run, run_ts, was_stored)
+    else:
+        recipes = _id_recipes(workspace, dataset) if rows_per_batch else {}
+        after = progress.after(run, run_ts, recipes)
     workspace.output.store_run(dataset, name, rows, run, progress, after)
 
     path = workspace.output.folder.path(name)
     own_rows = read_table(workspace.spark, path, rows.schema).where(f"row_id >= {run.first_row_id}")
     numbered = own_rows.selectExpr(f"row_id - {progress.last_row_id} AS row_no", "*")
-    return StoredRun(run, path, numbered)
+    size_mib = workspace.output.folder.size(name) / BYTES_PER_MIB
+    return StoredRun(run, path, numbered, len(rows.columns), size_mib)
 
 
 def next_day(workspace: Workspace, dataset: Dataset, progress: Progress) -> date:

@@ -6,10 +6,11 @@ from collections.abc import Mapping
 from understudy.errors import RunRefusedError, SettingsError
 from understudy.plans.backfill import BACKFILL_JOB
 from understudy.plans.batches import StoredRun, make_run
+from understudy.plans.reports import issue
 from understudy.plans.restartable import JobNote, JobResult, Quota, carry_out
 from understudy.plans.workspace import Workspace
 from understudy.settings import Dataset
-from understudy.sources.progress import Progress
+from understudy.sources.progress import Progress, progress_table
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,8 @@ def add_day(workspace: Workspace, rows: int = DAILY_ROWS, *, force: bool = False
     """Add one batch to each dataset with a ``daily_ratio``, of that ratio times ``rows``.
 
     It refuses to run on an output without batches and, unless forced, twice in a day. If the
-    previous run stopped halfway, it completes that day instead of starting another.
+    previous run stopped halfway, it completes that day instead of starting another. It reports
+    each dataset's last date, batch count and last run.
     """
     datasets = [dataset for dataset in workspace.catalog if dataset.daily_ratio]
     if not datasets:
@@ -44,7 +46,9 @@ def add_day(workspace: Workspace, rows: int = DAILY_ROWS, *, force: bool = False
     else:
         _check_new_day(workspace, datasets[0].name, progress, force)
         note = JobNote(DAILY_JOB, {dataset.name: quota_of(dataset) for dataset in datasets})
-    return carry_out(workspace, note, progress, write)
+    written = carry_out(workspace, note, progress, write)
+    reached = progress_table(workspace.spark, workspace.output.progress_of_all(datasets))
+    return JobResult(written, issue(DAILY_JOB, reached))
 
 
 def _check_new_day(

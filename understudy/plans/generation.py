@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from understudy.errors import STEP_FAILURES, MissingInputError, SettingsError, one_line
 from understudy.operators.geolocation import observed_places, summarise_places
 from understudy.plans.batches import StoredRun, make_run, require_history
+from understudy.plans.reports import issue
 from understudy.plans.workspace import Workspace
 from understudy.session import map_concurrently, run_concurrently, small_table
 from understudy.settings import Dataset
@@ -23,21 +24,21 @@ ALREADY_RAN = "already generated today"
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of one dataset: the stored ``batch``, or the ``reason`` why there is none."""
+    """What became of one dataset: the stored ``batch``, or the ``reason`` why there is none.
+
+    For a batch of places, ``place_summary`` counts its distinct postal codes, states and cities.
+    """
 
     dataset: Dataset
     status: str
     batch: StoredRun | None = None
     reason: str | None = None
+    place_summary: DataFrame | None = None
 
     @property
     def is_up_to_date(self) -> bool:
         return self.status == SUCCESS or self.reason == ALREADY_RAN
 
-    def place_summary(self) -> DataFrame:
-        """For a stored batch of places: its distinct postal codes, states and cities."""
-        return summarise_places(observed_places(self.batch.rows, self.dataset.places))
-
 
 def generate_dataset(
     workspace: Workspace,
@@ -65,8 +66,11 @@ def generate_dataset(
     batch = make_run(
         workspace, dataset, progress, rows, first_day=day, use_history_keys=use_history_keys
     )
-    log.info("%s: wrote %d rows to %s", name, rows, batch.path)
-    return Outcome(dataset, SUCCESS, batch)
+    log.info("%s: wrote %s", name, batch)
+    if not dataset.places:
+        return Outcome(dataset, SUCCESS, batch)
+    places = summarise_places(observed_places(batch.rows, dataset.places))
+    return Outcome(dataset, SUCCESS, batch, place_summary=issue(name, places))
 
 
 def generate_all(
@@ -114,19 +118,18 @@ def generate_all(
 
 def outcome_table(workspace: Workspace, outcomes: Iterable[Outcome]) -> DataFrame:
     """Outcomes as a report."""
+
+    def line(outcome: Outcome) -> tuple:
+        stored = (None,) * 4
+        if batch := outcome.batch:
+            stored = batch.run.row_count, batch.column_count, batch.size_mib, batch.path
+        return outcome.dataset.name, outcome.dataset.level, outcome.status, *stored, outcome.reason
+
     return small_table(
         workspace.spark,
-        [
-            (
-                outcome.dataset.name,
-                outcome.dataset.level,
-                outcome.status,
-                outcome.batch and outcome.batch.path,
-                outcome.reason,
-            )
-            for outcome in outcomes
-        ],
-        "dataset string, level int, status string, path string, reason string",
+        map(line, outcomes),
+        """dataset string, level int, status string, row_count bigint, column_count int,
+           size_mib double, path string, reason string""",
     )
 
 

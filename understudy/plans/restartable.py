@@ -6,7 +6,8 @@ end. A rerun that finds an unfinished note writes only the datasets that are sti
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -15,8 +16,7 @@ from understudy.plans.workspace import Workspace
 from understudy.session import compute_each, map_concurrently
 from understudy.settings import Dataset
 from understudy.sources.output import OutputFolder
-from understudy.sources.parquet import inventory
-from understudy.sources.progress import Progress, progress_table
+from understudy.sources.progress import Progress
 
 log = logging.getLogger(__name__)
 
@@ -32,11 +32,12 @@ class Quota:
 
 @dataclass(frozen=True)
 class JobNote:
-    """What the latest run of a job set out to write, by dataset."""
+    """What the latest run of a job set out to write and, once finished, the days it began with."""
 
     job: str
     quotas: Mapping[str, Quota]
     finished: bool = False
+    first_days: Mapping[str, date] = field(default_factory=dict)
 
     @classmethod
     def read(cls, output: OutputFolder, job: str) -> "JobNote | None":
@@ -44,27 +45,19 @@ class JobNote:
         if record is None:
             return None
         quotas = {name: Quota(**quota) for name, quota in record["quotas"].items()}
-        return cls(job, quotas, record["finished"])
+        days = {name: date.fromisoformat(day) for name, day in record.get("first_days", {}).items()}
+        return cls(job, quotas, record["finished"], days)
 
-    def write(self, output: OutputFolder, *, finished: bool) -> None:
-        output.write_record(f"jobs/{self.job}", asdict(self) | {"finished": finished})
+    def write(self, output: OutputFolder) -> None:
+        output.write_record(f"jobs/{self.job}", asdict(self))
 
 
 @dataclass(frozen=True)
 class JobResult:
-    """The job's datasets, and the runs that this call wrote for them."""
+    """The runs that this call of a job wrote, by dataset, and the report that it ended with."""
 
-    output: OutputFolder
-    datasets: list[Dataset]
     written: dict[str, StoredRun]
-
-    def progress(self) -> DataFrame:
-        """Last date, batch count and last run of the job's datasets."""
-        return progress_table(self.output.spark, self.output.progress_of_all(self.datasets))
-
-    def files(self) -> DataFrame:
-        """Rows, columns and size of every stored table, with totals."""
-        return inventory(self.output.folder)
+    report: DataFrame
 
 
 def carry_out(
@@ -72,7 +65,7 @@ def carry_out(
     note: JobNote,
     progress: Mapping[str, Progress],
     write: Callable[[Dataset, Quota], StoredRun],
-) -> JobResult:
+) -> dict[str, StoredRun]:
     """Have ``write`` store each unmet quota, parents first. No history may lack rows or dates."""
     datasets = [dataset for dataset in workspace.catalog if dataset.name in note.quotas]
     unmet = [
@@ -88,14 +81,17 @@ def carry_out(
 
     def meet_quota(name: str) -> StoredRun:
         stored = write(workspace.catalog[name], note.quotas[name])
-        log.info("%s: wrote %d rows to %s", name, stored.run.row_count, stored.path)
+        log.info("%s: wrote %s", name, stored)
         return stored
 
     map_concurrently(workspace.spark, check_history, unmet)
-    note.write(workspace.output, finished=False)
+    note.write(workspace.output)
     written: dict[str, StoredRun] = {}
     for level in workspace.catalog.levels():
         names = [dataset.name for dataset in level if dataset in unmet]
         written |= compute_each(workspace.spark, meet_quota, names)
-    note.write(workspace.output, finished=True)
-    return JobResult(workspace.output, datasets, written)
+    if not note.finished:
+        runs = {name: own.last_run for name, own in workspace.output.progress_of_all(datasets).items()}
+        days = {name: run.first_day for name, run in runs.items() if run and run.first_day}
+        replace(note, finished=True, first_days=days).write(workspace.output)
+    return written

@@ -7,13 +7,15 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from understudy.errors import SettingsError
-from understudy.functions.sql import aggregate, ident, literal
+from understudy.errors import RunRefusedError, SettingsError
+from understudy.functions.sql import aggregate, ident, literal, with_columns
 from understudy.operators.integrity import count_on_both_sides
 from understudy.operators.keys import GroupedKeyPool, KeySource
 from understudy.operators.ordering import expand_ranges
+from understudy.plans.backfill import BACKFILL_JOB
 from understudy.plans.batches import fill_frame, require_history
 from understudy.plans.links import key_source, link_draws
+from understudy.plans.restartable import JobNote
 from understudy.plans.workspace import Workspace
 from understudy.session import run_concurrently, small_table
 from understudy.settings import RECENT, Dataset, Dependency
@@ -22,8 +24,9 @@ from understudy.settings import RECENT, Dataset, Dependency
 def resume(workspace: Workspace, name: str) -> list[date]:
     """Fill in the days on which the dataset's parent has keys but the dataset has no rows.
 
-    This is for two dated datasets on one calendar. Each new batch keeps their daily ratio and
-    draws from its own day's parent keys. Returns the days that were written.
+    This is for two dated datasets. Their days pair up by date or, if a backfill started them on
+    different days, as far apart as those. Each new batch keeps their daily ratio and draws from
+    its paired day's parent keys. Returns the days that were written.
     """
     dataset, output = workspace.catalog[name], workspace.output
     daily_link = _daily_link(workspace, dataset)
@@ -32,6 +35,7 @@ def resume(workspace: Workspace, name: str) -> list[date]:
     parent_rows, own_rows = output.read(parent), output.read(dataset)
     if parent_rows is None:
         return []
+    parent_rows = _on_calendar_of(workspace, dataset, parent, parent_rows)
     parent_days = aggregate(
         parent_rows, ["batch_date"], "count(*)", f"count({ident(daily_link.reference_key)}) AS keys"
     )
@@ -75,7 +79,9 @@ def daily_linkage(workspace: Workspace, name: str) -> DataFrame:
     dataset = workspace.catalog[name]
     link = _daily_link(workspace, dataset)
     parents, children = (
-        workspace.output.require(side).selectExpr("batch_date", f"{ident(column)} AS key")
+        _on_calendar_of(workspace, dataset, side, workspace.output.require(side)).selectExpr(
+            "batch_date", f"{ident(column)} AS key"
+        )
         for side, column in (
             (workspace.catalog[link.dataset], link.reference_key),
             (dataset, link.foreign_key),
@@ -90,6 +96,20 @@ def daily_linkage(workspace: Workspace, name: str) -> DataFrame:
     )
 
 
+def _on_calendar_of(
+    workspace: Workspace, dataset: Dataset, other: Dataset, rows: DataFrame
+) -> DataFrame:
+    """Rows of the ``other`` dataset, with ``batch_date`` moved to the day that it pairs with."""
+    backfilled = JobNote.read(workspace.output, BACKFILL_JOB)
+    if backfilled is None:
+        return rows
+    days = backfilled.first_days
+    if dataset.name not in days or other.name not in days:
+        raise RunRefusedError(f"the backfill has not paired {dataset.name} yet; finish it first")
+    shift = (days[dataset.name] - days[other.name]).days
+    return with_columns(rows, batch_date=f"date_add(batch_date, {shift})")
+
+
 def _daily_link(workspace: Workspace, dataset: Dataset) -> Dependency:
     for link in dataset.dependencies:
         both_dated = dataset.date_column and workspace.catalog[link.dataset].date_column

@@ -1,9 +1,10 @@
 """Validating an output folder. Nothing here changes any data."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,40 +14,40 @@ from understudy.operators.calendar import Dated
 from understudy.operators.columns import Family
 from understudy.operators.integrity import check_link, check_unique, flag_unknown_keys
 from understudy.plans.batches import StoredRun
+from understudy.plans.reports import issue
 from understudy.session import map_concurrently, small_table
 from understudy.settings import RECENT, Catalog, Dataset, Dependency
 from understudy.sources.output import COMPACTED_SUFFIX, OutputFolder
 from understudy.sources.parquet import SUFFIX, inventory
-from understudy.sources.progress import progress_table
+from understudy.sources.progress import Progress, progress_table
 
 log = logging.getLogger(__name__)
 
 _BAD_VERDICTS = ("fail", "error")
+_VERDICT = "if(passed, 'pass', 'fail')"
+_CHECK_SCHEMA = """dataset string, check_name string, subject string, measure double,
+    verdict string, figures string"""
 _AUDIT_SCHEMA = """dataset string, batch_no int, batch_date date, row_count bigint,
     off_day_rows bigint, orphan_rows bigint"""
 
 
 @dataclass(frozen=True)
 class ValidationReport:
-    """``checks`` has one verdict per check and subject; ``passed`` tells whether none is bad."""
+    """``checks`` has one verdict per check and subject; ``passed`` tells whether none is bad.
+
+    ``files`` has the rows, columns and size of every table, and ``progress`` the last date, batch
+    count and last run of every dataset that could be read.
+    """
 
     checks: DataFrame
     passed: bool
-    output: OutputFolder
-    catalog: Catalog
-
-    def files(self) -> DataFrame:
-        """Rows, columns and size of every stored table, with totals."""
-        return inventory(self.output.folder)
-
-    def progress(self) -> DataFrame:
-        """Last date, batch count and last run of every dataset."""
-        return progress_table(self.output.spark, self.output.progress_of_all(self.catalog))
+    files: DataFrame
+    progress: DataFrame
 
 
 @dataclass(frozen=True)
 class _Check:
-    """Work that gives a few rows of ``check_name``, ``subject``, ``measure`` and ``verdict``."""
+    """Work that gives a few rows of check name, subject, measure, verdict and figures."""
 
     name: str
     dataset: Dataset
@@ -56,34 +57,46 @@ class _Check:
         try:
             return [(self.dataset.name, *row) for row in self.plan().collect()]
         except STEP_FAILURES as error:
-            log.error("%s of %s: %s", self.name, self.dataset.name, one_line(error))
-            return [(self.dataset.name, self.name, self.dataset.name, None, "error")]
+            return [_error(self.dataset, self.name, error)]
 
 
-def validate(output: OutputFolder, catalog: Catalog) -> ValidationReport:
+def validate(output: OutputFolder, catalog: Catalog, expected: Collection[str] = ()) -> ValidationReport:
     """Check files, batch dates, foreign keys, postal coverage and ids of all stored datasets.
 
-    Compacted and loose tables are read alike. A check that cannot run has the verdict ``error``
-    and stops no other.
+    Compacted and loose tables are read alike. A parent without batches counts as empty, and so
+    does an ``expected`` dataset, which is checked all the same. A folder that is missing or holds
+    no batch fails. A check that cannot run has the verdict ``error`` and stops no other.
+    ``figures`` gives the dates and counts behind each verdict.
     """
     findings: list[tuple] = []
+    stored: dict[str, DataFrame] = {}
+    progress: dict[str, Progress] = {}
 
-    def open_dataset(dataset: Dataset) -> DataFrame | None:
+    def is_to_check(dataset: Dataset) -> bool:
         try:
-            return output.read(dataset)
+            rows = output.read(dataset)
+            stored[dataset.name] = _no_rows(output.spark, catalog, dataset) if rows is None else rows
+            progress[dataset.name] = output.recorded_progress(dataset) or (
+                Progress() if rows is None else Progress.of_rows(dataset, rows)
+            )
         except STEP_FAILURES as error:
-            log.error("%s cannot be read: %s", dataset.name, one_line(error))
-            findings.append((dataset.name, "file_rows", dataset.name, None, "error"))
-            return None
-
-    opened = zip(catalog.names, map_concurrently(output.spark, open_dataset, catalog))
-    stored = {name: rows for name, rows in opened if rows is not None}
-    checks = [check for name in stored for check in _checks_of(catalog[name], stored)]
+            findings.append(_error(dataset, "file_rows", error))
+            return False
+        return rows is not None or dataset.name in expected
+
+    datasets = list(compress(catalog, map_concurrently(output.spark, is_to_check, catalog)))
+    if not datasets and not findings:
+        state = "holds no batch" if output.folder.exists() else "does not exist"
+        findings.append((None, "folder", output.folder.root, None, "fail", f"the folder {state}"))
+    checks = [check for dataset in datasets for check in _checks_of(output, dataset, stored)]
     for found in map_concurrently(output.spark, _Check.findings, checks):
         findings.extend(found)
-    schema = "dataset string, check_name string, subject string, measure double, verdict string"
-    passed = not any(verdict in _BAD_VERDICTS for *_, verdict in findings)
-    return ValidationReport(small_table(output.spark, findings, schema), passed, output, catalog)
+    return ValidationReport(
+        checks=small_table(output.spark, findings, _CHECK_SCHEMA),
+        passed=not any(verdict in _BAD_VERDICTS for *_, verdict, _ in findings),
+        files=issue("files", inventory(output.folder)),
+        progress=issue("progress", progress_table(output.spark, dict(sorted(progress.items())))),
+    )
 
 
 def file_dates(stored: Dated) -> DataFrame:
@@ -147,38 +160,69 @@ def audit_runs(spark: SparkSession, catalog: Catalog, runs: Mapping[str, StoredR
     return union_all(audits) if audits else small_table(spark, [], _AUDIT_SCHEMA)
 
 
-def _checks_of(dataset: Dataset, stored: Mapping[str, DataFrame]) -> Iterator[_Check]:
+def _checks_of(
+    output: OutputFolder, dataset: Dataset, stored: Mapping[str, DataFrame]
+) -> Iterator[_Check]:
     rows = stored[dataset.name]
-    yield _Check("file_rows", dataset, partial(_file_rows, rows))
-    if dataset.date_column in rows.columns:
-        yield _Check("batch_date", dataset, partial(_batch_dates, Dated(rows, dataset.date_column)))
+    # Tables without rows are known only from the listing.
+    listed = small_table(output.spark, zip(output.table_names(dataset)), "file_name string")
+    yield _Check("file_rows", dataset, partial(_file_rows, rows, listed))
+    if dataset.date_column:
+        yield _Check("batch_date", dataset, partial(_batch_dates, dataset, rows, listed))
     for link in dataset.dependencies:
         if link.dataset in stored:
             plan = partial(_link, dataset, link, rows, stored[link.dataset])
             yield _Check("orphans", dataset, plan)
-    if dataset.id_column in rows.columns:
+    if dataset.id_column:
         yield _Check("duplicates", dataset, partial(_duplicates, dataset, rows))
 
 
-def _file_rows(rows: DataFrame) -> DataFrame:
-    files = aggregate(rows, ["file_name"], "double(count(*)) AS measure")
-    return files.selectExpr("'file_rows'", "file_name", "measure", "'info'")
+def _no_rows(spark: SparkSession, catalog: Catalog, dataset: Dataset) -> DataFrame:
+    """An empty table with the columns that the checks ask of a dataset."""
+    links = [link for child in catalog for link in child.dependencies]
+    names = {link.reference_key for link in links if link.dataset == dataset.name}
+    names |= {link.foreign_key for link in dataset.dependencies} | {dataset.id_column}
+    columns = (f"NULL AS {ident(name)}" for name in names if name)
+    return small_table(spark, [], "file_name string").selectExpr("*", *columns)
+
+
+def _error(dataset: Dataset, check_name: str, error: Exception) -> tuple:
+    log.error("%s of %s: %s", check_name, dataset.name, one_line(error))
+    return dataset.name, check_name, dataset.name, None, "error", one_line(error)
+
+
+def _figures(*columns: str) -> str:
+    return f"to_json(struct({', '.join(columns)}))"
+
+
+def _file_rows(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    counted = rows.selectExpr("file_name", "1 AS n").union(listed.selectExpr("file_name", "0"))
+    files = aggregate(counted, ["file_name"], "double(sum(n)) AS measure")
+    return files.selectExpr("'file_rows'", "file_name", "measure", "'info'", "string(NULL)")
 
 
-def _batch_dates(stored: Dated) -> DataFrame:
-    return file_dates(stored).selectExpr(
-        "'batch_date'", "file_name", "double(span_days)", "if(passed, 'pass', 'fail')"
+def _batch_dates(dataset: Dataset, rows: DataFrame, listed: DataFrame) -> DataFrame:
+    undated = listed.selectExpr("*", f"NULL AS {ident(dataset.date_column)}")
+    dated = Dated(rows.unionByName(undated, allowMissingColumns=True), dataset.date_column)
+    return file_dates(dated).selectExpr(
+        "'batch_date'",
+        "file_name",
+        "double(span_days)",
+        _VERDICT,
+        _figures("first_date", "last_date"),
     )
 
 
 def _link(dataset: Dataset, link: Dependency, rows: DataFrame, parent: DataFrame) -> DataFrame:
     subject = literal(f"{dataset.name}.{link.foreign_key}")
     checked = check_link(rows, link.foreign_key, parent, link.reference_key)
+    keys = _figures("child_keys", "parent_keys", "child_keys - orphan_keys AS shared_keys")
     if dataset.places and dataset.places.code == link.foreign_key:
-        return checked.selectExpr("'coverage'", subject, "coverage_pct", "coverage")
+        return checked.selectExpr("'coverage'", subject, "coverage_pct", "coverage", keys)
+    sizes = _figures("child_rows", "parent_rows")
     return checked.selectExpr(
-        f"""stack(2, 'orphans', {subject}, double(orphan_keys), if(passed, 'pass', 'fail'),
-                     'fanout', {subject}, fanout, 'info')"""
+        f"""stack(2, 'orphans', {subject}, double(orphan_keys), {_VERDICT}, {keys},
+                     'fanout', {subject}, fanout, 'info', {sizes})"""
     )
 
 
@@ -187,5 +231,6 @@ def _duplicates(dataset: Dataset, rows: DataFrame) -> DataFrame:
         "'duplicates'",
         literal(f"{dataset.name}.{dataset.id_column}"),
         "double(duplicates)",
-        "if(passed, 'pass', 'fail')",
+        _VERDICT,
+        _figures("* EXCEPT (duplicates, passed)"),
     )

@@ -114,11 +114,17 @@ class Progress:
     def next_run(self, first_day: date | None, rows_per_batch: int, batches: int = 1) -> Run:
         return Run(self.last_batch_no + 1, first_day, self.last_row_id + 1, batches, rows_per_batch)
 
+    def has_passed(self, day: date | None) -> bool:
+        return bool(day and self.last_batch_date) and day <= self.last_batch_date
+
+    def after_earlier_day(self, run: Run, run_ts: datetime, was_stored: bool) -> "Progress":
+        """The progress once a day that has passed is made. It counts only if it fills a gap."""
+        filled = self.after_days({run.first_day: run.row_count}, run_ts)
+        count = self.batch_count if was_stored else filled.batch_count
+        return replace(filled, batch_count=count, last_batch_no=self.last_batch_no)
+
     def after(self, run: Run, run_ts: datetime, id_recipes: dict[str, IdRecipe]) -> "Progress":
-        """The progress once a run is stored. Making an earlier day again does not advance it."""
-        if self.last_batch_date and run.first_day <= self.last_batch_date:
-            redone = self.after_days({run.first_day: run.row_count}, run_ts)
-            return replace(redone, batch_count=self.batch_count, last_batch_no=self.last_batch_no)
+        """The progress once a run that follows all earlier ones is stored."""
         return Progress(
             batch_count=self.batch_count + run.batches,
             last_batch_date=run.last_day,
