@@ -33,6 +33,13 @@ def count_nulls(tables: Tables) -> DataFrame:
     return measured.select("dataset", "column_name", "null_count")
 
 
+def null_rates(tables: Tables) -> DataFrame:
+    """Rows, nulls and their ratio per column; the ratio is 1 in a table without rows."""
+    measured = cols.measure_columns(tables, [cols.TOTAL_COUNT, cols.NULL_COUNT])
+    rate = "coalesce(try_divide(null_count, total_count), 1D) AS null_rate"
+    return measured.selectExpr("dataset", "column_name", "total_count", "null_count", rate)
+
+
 def count_distinct(tables: Tables) -> DataFrame:
     """Exact distinct values per column, where null is one of them."""
     return (

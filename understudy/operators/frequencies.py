@@ -2,14 +2,14 @@
 
 Each distinct combination owns as many consecutive tickets as it has rows. A draw computes a ticket
 and finds its owner by an equi-join on blocks of tickets. A frequent combination spans many blocks,
-so the join is balanced however skewed the table is, and even the rarest one can be drawn.
+so the join is balanced however skewed the table is, and even the rarest one can be drawn. Blocks
+that many rows ask for, because their condition is more common than it was, are salted.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from understudy.functions.draws import Draws
 from understudy.functions.sql import aggregate, ident, idents, with_columns
@@ -68,8 +68,8 @@ class Frequencies:
         blocks = expand_ranges(
             self._owners, f"_from DIV {size}", f"(_until - 1) DIV {size}", "_block"
         )
-        owns = F.expr(f"_ticket DIV {size} = _block AND _ticket >= _from AND _ticket < _until")
-        drawn = with_columns(asking, _ticket=ticket).join(blocks, owns, "left")
+        asking = asking.selectExpr("*", f"{ticket} AS _ticket", f"_ticket DIV {size} AS _block")
+        drawn = lookup_join(asking, blocks, ["_block"]).where("_ticket BETWEEN _from AND _until - 1")
         return drawn.select(*map(ident, rows.columns), "_drawn.*")
 
 

@@ -5,11 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from understudy.functions.sql import aggregate, ident, literal, with_columns
+from understudy.functions.sql import aggregate, constant, ident, literal, type_name, with_columns
 from understudy.operators import columns as cols
 from understudy.operators.calendar import Dated
 from understudy.operators.columns import Family, Measure, Tables
-from understudy.operators.joins import is_small
 from understudy.operators.profile import string_kind
 from understudy.sources.scratch import pin
 
@@ -17,9 +16,8 @@ from understudy.sources.scratch import pin
 _REGISTER_BITS = 14
 # Quartiles are off by at most one part in this many of the rows.
 _RANK_ACCURACY = 10_000
-# Six bits per key and three keys per 64-bit word let about 0.2% of unknown keys slip through.
-_BITS_PER_KEY = 6
-_KEYS_PER_WORD = 3
+# The size of the bitmap of unknown hashes, in 64-bit words.
+_BITMAP_WORDS = 1 << 14
 
 
 def estimate_string_kinds(tables: Tables) -> DataFrame:
@@ -131,24 +129,19 @@ def distinct_keys_over_time(table: Dated, key: str, window_days: int = 30) -> Da
 def screen_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Non-null child keys that the parent surely lacks, with their exact ``row_count``.
 
-    The parent's keys are reduced to a blocked Bloom filter, held as a table of 64-bit words at
-    under three bytes per key. A small filter is broadcast, so that only orphans are shuffled; a
-    large one is joined like any table. About 0.2% of the orphans are missed.
+    The tables exchange only 64-bit hashes, so an orphan is missed only if its hash is a parent's.
+    A bitmap of the unknown hashes then keeps nearly all other rows from sending their whole key.
     """
     name = ident(key)
-    words = parent.count() // _KEYS_PER_WORD + 1
-    word = f"pmod(xxhash64({name}), {words}) AS word"
-    bits = " | ".join(
-        f"shiftleft(1L, int(shiftright(xxhash64({name}, 1), {6 * turn}) & 63))"
-        for turn in range(_BITS_PER_KEY)
-    )
-    bloom = aggregate(parent.where(f"{name} IS NOT NULL"), [word], f"bit_or({bits}) AS known_bits")
-
-    def unknown(rows: DataFrame) -> DataFrame:
-        probed = rows.selectExpr("*", word, f"{bits} AS bits").join(bloom, "word", "left")
-        return probed.where("bits & ~coalesce(known_bits, 0) != 0")
-
-    keys = child.select(name).dropna()
-    if is_small(bloom):
-        return aggregate(unknown(keys), [name], "count(*) AS row_count")
-    return unknown(aggregate(keys, [name], "count(*) AS row_count")).select(name, "row_count")
+    key_type = type_name(child.select(name).union(parent.select(name)).schema[0].dataType)
+    hashed = f"xxhash64(cast({name} AS {key_type})) AS _hash"
+    keys = child.select(name).dropna().selectExpr(name, hashed)
+    both = keys.selectExpr("_hash", "false AS known").union(parent.selectExpr(hashed, "true"))
+    unknown = pin(aggregate(both, ["_hash"], "bool_or(known) AS known").where("NOT known"))
+
+    word, bit = f"int(shiftright(_hash, 6) & {_BITMAP_WORDS - 1})", "int(_hash & 63)"
+    words = dict(aggregate(unknown, [word], f"bit_or(shiftleft(1L, {bit}))").collect())
+    bitmap = constant([words.get(place, 0) for place in range(_BITMAP_WORDS)], "array<bigint>")
+    suspects = keys.where(f"getbit({bitmap}[{word}], {bit}) = 1")
+    counted = aggregate(suspects, [name, "_hash"], "count(*) AS row_count")
+    return counted.join(unknown, "_hash", "semi").select(name, "row_count")

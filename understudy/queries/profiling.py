@@ -53,8 +53,7 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each column is null."""
-    columns = profile.profile_tables(t.load_all(spark, data_dir), count_named_ids=False)
-    return columns.select("dataset", "column_name", "total_count", "null_count", "null_rate")
+    return describe.null_rates(t.load_all(spark, data_dir))
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
