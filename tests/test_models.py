@@ -313,33 +313,57 @@ def test_the_parts_of_generated_orders_fit_together(spark, any_dir):
         name.removeprefix(t.PREFIX): rows for name, rows in t.load_all(spark, any_dir).items()
     }
     database = open_duckdb(any_dir)
-    made = MarketplaceModel.learn(tables).generate(spark, 900, 300, date(2025, 1, 1))
+    model = MarketplaceModel.learn(tables)
+    assert model.links["account"].row_count == tables["customers"].count()
+    assert model.links["price"].row_count == tables["order_items"].count()
+    made = model.generate(spark, 900, 300, date(2025, 1, 1))
     for name, rows in made.items():
         database.register(f"new_{name}", rows.toArrow())
     assert database.sql("SELECT count(DISTINCT order_id) FROM new_orders").fetchall() == [(900,)]
     for misfits in (
         "new_orders ANTI JOIN new_customers USING (customer_id)",
-        "new_orders ANTI JOIN new_order_items USING (order_id)",
-        "new_orders ANTI JOIN new_payments USING (order_id)",
+        "new_order_items ANTI JOIN new_orders USING (order_id)",
+        "new_payments ANTI JOIN new_orders USING (order_id)",
         f"new_orders WHERE approved_at < {t.PURCHASE_TIME} OR delivered_at < approved_at",
-        "new_order_items ANTI JOIN shop_order_items USING (product_id, seller_id, price)",
-        "new_order_items ANTI JOIN shop_products USING (product_id)",
+        """new_order_items ANTI JOIN shop_order_items USING (product_id, seller_id)
+           WHERE product_id || seller_id IS NOT NULL""",
+        "new_order_items ANTI JOIN new_products USING (product_id) WHERE product_id IS NOT NULL",
+        "new_order_items ANTI JOIN new_sellers USING (seller_id) WHERE seller_id IS NOT NULL",
         f"new_order_items NATURAL JOIN new_orders WHERE shipping_limit_date < {t.PURCHASE_TIME}",
         "new_reviews JOIN new_orders USING (order_id) WHERE created_at < delivered_at",
-        """new_customers ANTI JOIN shop_geolocation
-           ON customer_zip_code_prefix = geolocation_zip_code_prefix
-              AND customer_state = geolocation_state""",
-        """(SELECT order_id, sum(price + freight_value) AS due FROM new_order_items GROUP BY ALL)
+        """new_customers n ANTI JOIN shop_customers h
+           ON n.customer_zip_code_prefix IS NOT DISTINCT FROM h.customer_zip_code_prefix
+              AND n.customer_state IS NOT DISTINCT FROM h.customer_state""",
+        """(SELECT order_id, sum(ifnull(price, 0) + ifnull(freight_value, 0)) AS due
+            FROM new_order_items GROUP BY ALL)
            JOIN (SELECT order_id, sum(payment_amount) AS paid FROM new_payments GROUP BY ALL)
            USING (order_id) WHERE abs(due - paid) > 0.005""",
     ):
         assert database.sql(f"FROM {misfits}").fetchall() == [], misfits
+    assert {name: rows.columns for name, rows in made.items()} == {
+        name: rows.columns for name, rows in tables.items()
+    }
+    sale = "USING (product_id, seller_id, price, freight_value)"
+    leaks = database.sql(f"FROM new_order_items SEMI JOIN shop_order_items {sale}").fetchall()
+    assert len(leaks) < 0.01 * made["order_items"].count()
+
+    def freight_follows(side: str) -> list[float]:
+        items = database.sql(
+            f"""SELECT freight_value, weight_g, price
+                FROM {side}_order_items JOIN {side}_products USING (product_id)"""
+        ).df()
+        return items.astype(float).corr("spearman").freight_value[1:].tolist()
+
+    assert freight_follows("new") == pytest.approx(freight_follows("shop"), abs=0.12)
+    assert min(freight_follows("new")) > 0.1
 
 
 def test_generated_orders_resemble_the_history(spark, data_dir):
     made = learning.learn_joint_generator(spark, data_dir).toPandas()
     assert made.order_id.is_unique
-    assert np.allclose(made.paid_total, made.price_total + made.freight_total)
+    paid = made[made.payment_count > 0]
+    assert np.allclose(paid.paid_total, paid.price_total + paid.freight_total)
+    assert 0.9 * len(made) < len(paid) < len(made) and made.item_count.min() == 0
     baskets = Counter(sql_values(data_dir, "SELECT order_id FROM shop_order_items")).values()
     assert largest_gap(made.item_count, list(baskets)) < 0.05
     scores = finite_values(data_dir, t.REVIEWS, "review_score")

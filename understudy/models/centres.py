@@ -1,50 +1,42 @@
 """A few centres per group of points on the globe, by k-means for all groups at once."""
 
-import logging
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
+from understudy.errors import ConvergenceError
 from understudy.functions.sql import aggregate, ident, literal, union_all, with_columns
 from understudy.operators.geolocation import ON_THE_GLOBE
 from understudy.operators.joins import HotKeys
 from understudy.operators.ordering import running_totals
 from understudy.sources.scratch import pin, pin_and_measure
 
-log = logging.getLogger(__name__)
-
-# The side, in degrees, of the cells in which points are pooled for the warm start. The globe has
-# 6.5 million of them, which bounds what one task sees of a group.
+# The side, in degrees, of the cells in which points are pooled for the warm start.
 _CELL_DEGREES = 0.1
-_MAX_STEPS = 200
+_AXES = ("lat", "lng")
 
 
 def learn_centres(
-    places: DataFrame, group: str, centres: int = 3, tolerance: float = 0.005
+    places: DataFrame, group: str, centres: int = 3, tolerance: float = 0.005, max_steps: int = 500
 ) -> DataFrame:
     """For each non-null group, its centres with their ``point_count`` and ``squared_error``.
 
     A group starts from its points sorted by ``lat`` and ``lng`` and cut into equal runs, and every
     step lowers the error from there. Most steps run on pooled cells. The last ones use all points,
-    until each centre is within ``tolerance`` degrees of its points' mean.
+    until each centre is within ``tolerance`` degrees of its points' mean. Not getting there in
+    ``max_steps`` is an error.
     """
     usable = places.where(f"{ident(group)} IS NOT NULL AND {ON_THE_GLOBE}")
     counts = aggregate(usable, [f"{ident(group)} AS owner", "lat", "lng"], "count(*) AS n")
     points = pin(running_totals(counts, ["owner"], ["lat", "lng"], ["n"]))
-    large_groups = HotKeys(points, ["owner"])
-    unsettled, finished = pin(_warm_start(points, centres)), []
-    for step in range(1, _MAX_STEPS + 1):
-        judged = _judge(large_groups.join(points, unsettled), centres, tolerance)
-        judged, (remaining,) = pin_and_measure(judged, "count_if(NOT is_settled)")
-        finished.append(judged if step == _MAX_STEPS else judged.where("is_settled"))
-        if not remaining:
-            break
-        unsettled = judged.where("NOT is_settled").selectExpr("owner", "moved AS centres")
-    else:
-        log.warning("the centres of %d groups were still moving after %d steps", remaining, step)
+    cells = aggregate(
+        points,
+        ["owner", *(f"floor({axis} / {_CELL_DEGREES}D)" for axis in _AXES)],
+        "sum(n) AS n",
+        *(f"{_mean(axis, 'n')} AS {axis}" for axis in _AXES),
+    ).select("owner", "n", *_AXES)
+    warm = _settle(pin(cells), _first_centres(points, centres), centres, tolerance, max_steps)
+    start = warm.selectExpr("owner", "moved AS centres")
     return (
-        union_all(finished)
+        _settle(points, start, centres, tolerance, max_steps)
         .selectExpr("owner", "posexplode(clusters) AS (position, cluster)")
         .selectExpr(
             f"owner AS {ident(group)}",
@@ -57,8 +49,23 @@ def learn_centres(
     )
 
 
-def _warm_start(points: DataFrame, centres: int) -> DataFrame:
-    """Each group's sorted ``centres``, after k-means on its pooled cells."""
+def _settle(
+    points: DataFrame, start: DataFrame, centres: int, tolerance: float, max_steps: int
+) -> DataFrame:
+    """Lloyd's steps from each group's ``centres``. A group leaves once it has settled."""
+    large_groups, unsettled, finished = HotKeys(points, ["owner"]), start, []
+    for _ in range(max_steps):
+        judged = _judge(large_groups.join(points, unsettled), centres, tolerance)
+        judged, (remaining,) = pin_and_measure(judged, "count_if(NOT is_settled)")
+        finished.append(judged.where("is_settled"))
+        if not remaining:
+            return union_all(finished)
+        unsettled = judged.where("NOT is_settled").selectExpr("owner", "moved AS centres")
+    raise ConvergenceError(f"some centres were still moving after {max_steps} steps")
+
+
+def _first_centres(points: DataFrame, centres: int) -> DataFrame:
+    """Each group's sorted ``centres``: the means of equal runs of its sorted points."""
 
     def start_of(run: str) -> str:
         return f"({run}) * (n_total DIV {centres}) + least({run}, n_total % {centres})"
@@ -67,29 +74,8 @@ def _warm_start(points: DataFrame, centres: int) -> DataFrame:
     shares = with_columns(
         points.selectExpr("*", f"explode(sequence(0, {centres - 1})) AS run"), weight=overlap
     )
-    cells = aggregate(
-        shares.where("weight > 0"),
-        ["owner", "run", *(f"floor({axis} / {_CELL_DEGREES}D)" for axis in ("lat", "lng"))],
-        "sum(weight) AS weight",
-        *(f"{_mean(axis, 'weight')} AS {axis}" for axis in ("lat", "lng")),
-    ).select("owner", "run", "lat", "lng", "weight")
-    max_steps = _MAX_STEPS
-
-    # Defined here so that it is shipped by value, and executors need not import this package.
-    def settle(own: pd.DataFrame) -> pd.DataFrame:
-        own = own.sort_values(["run", "lat", "lng"])
-        spots, weights = own[["lat", "lng"]].to_numpy(), own["weight"].to_numpy(float)
-        labels = own["run"].to_numpy()
-        for _ in range(max_steps):
-            members = [labels == label for label in np.unique(labels)]
-            means = np.array([np.average(spots[m], axis=0, weights=weights[m]) for m in members])
-            nearest = ((spots[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
-            if np.array_equal(nearest, labels):
-                break
-            labels = nearest
-        return pd.DataFrame({"owner": own["owner"].iloc[0], "lat": means[:, 0], "lng": means[:, 1]})
-
-    found = cells.groupBy("owner").applyInPandas(settle, cells.drop("run", "weight").schema)
+    means = (f"{_mean(axis, 'weight')} AS {axis}" for axis in _AXES)
+    found = aggregate(shares.where("weight > 0"), ["owner", "run"], *means)
     return aggregate(found, ["owner"], "sort_array(collect_set(struct(lat, lng))) AS centres")
 
 

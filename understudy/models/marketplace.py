@@ -2,11 +2,20 @@
 
 The model is a chain of conditional frequencies, so that each part fits those drawn before it::
 
-    postal code -> city, state, point
+    postal code, city, state, age of the account
+    postal code (or state, if the code was never located) -> point
     state -> status, gift, hour, lags of approval, shipping and delivery, item and payment counts
-    state, basket size -> product, seller, price, freight
-    amount due -> payment method, installments
-    status, weeks until delivery -> review score, lag of the review
+    state, basket size -> seller's state, product's category
+    seller's state, category -> product, seller
+    product -> price
+    weight, price, whether seller and customer share a state -> freight
+    amount due -> payment method, installments, paid
+    status, weeks until delivery -> review score, lags of the review and its answer
+    review score -> title, comment
+
+Every row of the history takes part. A value that cannot be real, such as a negative price or a
+delivery before the purchase, is learnt as missing. Prices and freights are blurred once drawn, so
+that an item does not repeat a real sale.
 """
 
 from dataclasses import dataclass
@@ -16,63 +25,95 @@ from pyspark.sql import DataFrame, SparkSession
 
 from understudy.functions.draws import DEFAULT_SEED, Draws
 from understudy.functions.ids import IdRecipe
-from understudy.functions.numbers import to_decimals
+from understudy.functions.numbers import is_finite, to_decimals
 from understudy.functions.sql import aggregate, idents, literal, union_all, with_columns
 from understudy.operators.columns import Tables
 from understudy.operators.frequencies import Frequencies
 from understudy.operators.geolocation import ON_THE_GLOBE, observed_places
-from understudy.operators.integrity import flag_unknown_keys
-from understudy.operators.joins import lookup_join, with_true_size
+from understudy.operators.joins import lookup_join
 from understudy.operators.ordering import expand_ranges
-from understudy.operators.synthesize import in_time_order, lag_columns, row_numbers
+from understudy.operators.synthesize import row_numbers
 from understudy.session import map_concurrently
 from understudy.settings import Catalog
 from understudy.sources.scratch import pin
 
 ORDER_TIMES = ("order_purchase_timestamp", "approved_at", "delivered_at")
 
+# The deviation of the logarithm of the factor by which amounts are blurred.
+BLUR = 0.05
+
 _PURCHASE = ORDER_TIMES[0]
 _SHIPPING = "shipping_limit_date"
-_ALL_TIMES = (*ORDER_TIMES, _SHIPPING)
-_ORDER_DETAILS = ("customer_id", "order_status", *ORDER_TIMES, "is_gift")
+_LATER_TIMES = (*ORDER_TIMES[1:], _SHIPPING)
 _CODE = "customer_zip_code_prefix"
+_ADDRESS = (_CODE, "customer_city", "customer_state")
+_AREAS = "explode(array(string(code), state)) AS area"
+_NOT_DRAWN = ("order_id", "customer_state", _PURCHASE)
+_PAYMENT_HABITS = ["payment_method", "installments", "paid"]
+_REACTION = ["review_score", "review_lag", "answer_lag"]
 _MONEY = "decimal(18,2)"
-# Larger amounts are taken for typing errors.
-_MAX_AMOUNT = 1e9
 _BASKET = "least(item_count, 3) AS basket"
-_DELIVERY_WEEKS = """CASE WHEN delivered_at IS NOT NULL
+_DELIVERY_WEEKS = """CASE WHEN delivered_at_lag IS NOT NULL
     THEN least(extract(DAY FROM delivered_at_lag) DIV 7, 4) END AS delivery_weeks"""
-_FULFILLED = f"coalesce(delivered_at, {_PURCHASE})"
+_FULFILLED = f"coalesce({_PURCHASE} + delivered_at_lag, {_PURCHASE})"
+_FREIGHT_CLASS = {
+    "weight_band": "floor(2 * log2(weight_g))",
+    "price_band": "floor(log2(price))",
+    "is_local": "seller_state = customer_state",
+}
 
 
 @dataclass(frozen=True)
 class MarketplaceModel:
-    """The links of the chain, each a distributed table of counts."""
+    """The catalogue with one row per id, and the links of the chain as tables of counts."""
 
-    postal_codes: Frequencies
-    addresses: Frequencies
-    orders: Frequencies
-    items: Frequencies
-    payments: Frequencies
-    reviews: Frequencies
+    products: DataFrame
+    sellers: DataFrame
+    located_codes: DataFrame
+    persons_per_account: float
+    links: dict[str, Frequencies]
 
     @classmethod
     def learn(cls, tables: Tables) -> "MarketplaceModel":
-        """Learn from the rows that are consistent: known parents, real amounts, times in order."""
-        addresses, items = _addresses(tables), pin(_sound_items(tables))
-        orders = pin(_sound_orders(tables, items))
-        known_codes = with_true_size(addresses.select(_CODE).distinct())
-        # The rows to count for each field, and the columns that its draws are given.
-        links = [
-            (lookup_join(tables["customers"].select(_CODE), known_codes, [_CODE]), []),
-            (addresses, [_CODE]),
-            (orders.drop("order_id", *_ALL_TIMES), ["customer_state"]),
-            (_item_lines(items, orders), ["customer_state", "basket"]),
-            (_payment_habits(tables), ["band"]),
-            (_review_habits(tables, orders), ["order_status", "delivery_weeks"]),
-        ]
-        counted = map_concurrently(items.sparkSession, lambda link: Frequencies.of(*link), links)
-        return cls(*counted)
+        customers, points = tables["customers"], _points(tables)
+        spark = customers.sparkSession
+        products, sellers, located, orders = map_concurrently(
+            spark,
+            pin,
+            [
+                _one_per_id(tables["products"], "product_id"),
+                _one_per_id(tables["sellers"], "seller_id"),
+                points.selectExpr(f"code AS {_CODE}", "string(code) AS area").distinct(),
+                _whole_orders(tables),
+            ],
+        )
+        last_signup, persons_per_account = customers.selectExpr(
+            "max(signup_day)",
+            "try_divide(count(DISTINCT customer_unique_id), count(DISTINCT customer_id))",
+        ).first()
+        age = f"datediff({literal(last_signup)}, signup_day) AS age"
+        lines = pin(_item_lines(tables, orders, products, sellers))
+        offer = ["seller_state", "category"]
+        # For each link: the rows to count, the columns that it is given, and those that it draws.
+        links = {
+            "account": (customers, [], [*_ADDRESS, age]),
+            "point": (points.selectExpr("*", _AREAS), ["area"], ["lat", "lng"]),
+            "order": (orders, ["customer_state"], [f"* EXCEPT ({idents(_NOT_DRAWN)})"]),
+            "taste": (lines, ["customer_state", "basket"], offer),
+            "offer": (lines, offer, ["product_id", "seller_id", "weight_g"]),
+            "price": (lines, ["product_id"], ["price"]),
+            "freight": (lines, list(_FREIGHT_CLASS), ["freight_value"]),
+            "payment": (_banded(tables["payments"]), ["band"], _PAYMENT_HABITS),
+            "review": (_reviews(tables, orders), ["order_status", "delivery_weeks"], _REACTION),
+            "wording": (tables["reviews"], ["review_score"], ["review_title", "review_comment"]),
+        }
+
+        def count(link: tuple[DataFrame, list[str], list[str]]) -> Frequencies:
+            rows, given, drawn = link
+            return Frequencies.of(rows.selectExpr(*given, *drawn), given)
+
+        counted = dict(zip(links, map_concurrently(spark, count, links.values())))
+        return cls(products, sellers, located, min(persons_per_account or 1.0, 1.0), counted)
 
     def generate(
         self,
@@ -82,83 +123,117 @@ class MarketplaceModel:
         day: date,
         seed: int = DEFAULT_SEED,
     ) -> dict[str, DataFrame]:
-        """New customers with one day of their orders, order_items, payments and reviews.
+        """All eight tables, with the history's columns, for new customers and a day of their orders.
 
-        Items name products and sellers of the history. An order's payments add up to its items.
+        The products and sellers are those of the history that the items name. An order's
+        payments, if it has any, add up to the known amounts of its items.
         """
         draws = Draws.of(seed, "row_no").within("marketplace", str(day))
-        customers = pin(self._customers(row_numbers(spark, customer_count), draws))
+        customers = pin(self._customers(row_numbers(spark, customer_count), day, draws))
         buyer = f"{draws.below(max(1, customer_count), 'buyer')} + 1"
         bought = with_columns(row_numbers(spark, order_count), customer_no=buyer)
         orders = pin(self._orders(bought, customers, day, draws))
         items = pin(self._items_of(orders, draws))
+        place = zip((_CODE, "lat", "lng", *_ADDRESS[1:]), "zip_code_prefix lat lng city state".split())
         return {
-            "customers": customers.drop("customer_no"),
-            "orders": orders.select("order_id", *_ORDER_DETAILS),
+            "customers": customers.select("customer_id", "customer_unique_id", *_ADDRESS, "signup_day"),
+            "geolocation": customers.selectExpr(*(f"{own} AS geolocation_{to}" for own, to in place)),
+            "products": self.products.join(items.select("product_id").distinct(), "product_id"),
+            "sellers": self.sellers.join(items.select("seller_id").distinct(), "seller_id"),
+            "orders": orders.select("order_id", "customer_id", "order_status", *ORDER_TIMES, "is_gift"),
             "order_items": items,
             "payments": self._payments_of(orders, items, draws),
             "reviews": self._reviews_of(orders, draws),
         }
 
-    def _customers(self, rows: DataFrame, draws: Draws) -> DataFrame:
-        coded = self.postal_codes.draw(rows, draws.within("code"))
-        return self.addresses.draw(coded, draws.within("address")).selectExpr(
-            "row_no AS customer_no", _fresh_id("customer_id", draws), "* EXCEPT (row_no)"
+    def _draw(self, rows: DataFrame, draws: Draws, *links: str) -> DataFrame:
+        for link in links:
+            rows = self.links[link].draw(rows, draws.within(link))
+        return rows
+
+    def _customers(self, rows: DataFrame, day: date, draws: Draws) -> DataFrame:
+        accounts = lookup_join(self._draw(rows, draws, "account"), self.located_codes, [_CODE], "left")
+        placed = self._draw(with_columns(accounts, area="coalesce(area, customer_state)"), draws, "point")
+        person = f"ceil(row_no * {literal(self.persons_per_account)})"
+        return placed.selectExpr(
+            "row_no AS customer_no",
+            _fresh_id("customer_id", draws),
+            _fresh_id("customer_unique_id", draws, person),
+            f"date_sub({literal(day)}, age) AS signup_day",
+            *_ADDRESS,
+            "lat",
+            "lng",
         )
 
     def _orders(self, rows: DataFrame, customers: DataFrame, day: date, draws: Draws) -> DataFrame:
         buyers = customers.select("customer_no", "customer_id", "customer_state")
-        shaped = self.orders.draw(rows.join(buyers, "customer_no", "left"), draws.within("order"))
-        second = f"3600 * purchase_hour + {draws.below(3600, 'purchase')}"
+        shaped = self._draw(rows.join(buyers, "customer_no", "left"), draws, "order")
+        second = f"3600 * coalesce(purchase_hour, 12) + {draws.below(3600, 'purchase')}"
         purchase = f"timestampadd(SECOND, {second}, cast({literal(day)} AS timestamp_ntz))"
         return shaped.selectExpr(
             "*",
             _fresh_id("order_id", draws),
             f"{purchase} AS {_PURCHASE}",
-            *(f"{purchase} + {name}_lag AS {name}" for name in _ALL_TIMES[1:]),
+            *(f"{purchase} + {name}_lag AS {name}" for name in _LATER_TIMES),
         )
 
     def _items_of(self, orders: DataFrame, draws: Draws) -> DataFrame:
         baskets = orders.selectExpr("order_id", "customer_state", _SHIPPING, "item_count", _BASKET)
         lines = expand_ranges(baskets, "1", "item_count", "order_item_id")
-        own = draws.keyed_by("order_id", "order_item_id").within("item")
-        return self.items.draw(lines, own).selectExpr(
+        own = draws.keyed_by("order_id", "order_item_id")
+        priced = with_columns(self._draw(lines, own, "taste", "offer", "price"), **_FREIGHT_CLASS)
+
+        def blurred(amount: str) -> str:
+            return f"{to_decimals(f'{amount} * exp({BLUR}D * {own.normal(amount)})', 2)} AS {amount}"
+
+        return self._draw(priced, own, "freight").selectExpr(
             "order_id",
             "order_item_id",
             "product_id",
             "seller_id",
             _SHIPPING,
-            "price",
-            "freight_value",
+            blurred("price"),
+            blurred("freight_value"),
         )
 
     def _payments_of(self, orders: DataFrame, items: DataFrame, draws: Draws) -> DataFrame:
-        in_cents = "bigint(rint(price * 100)) + bigint(rint(freight_value * 100))"
-        totals = aggregate(items, ["order_id"], f"sum({in_cents}) AS cents")
-        due = orders.select("order_id", "payment_count").join(totals, "order_id")
+        in_cents = "coalesce(rint(price * 100), 0) + coalesce(rint(freight_value * 100), 0)"
+        totals = aggregate(items, ["order_id"], f"sum({in_cents}) AS total")
+        due = orders.join(totals, "order_id", "left").selectExpr(
+            "order_id", "payment_count", "try_cast(coalesce(total, 0) AS bigint) AS cents"
+        )
         # Equal parts, of which the first ones take the cents that are left over.
         share = "cents DIV payment_count + int(payment_sequence <= cents % payment_count)"
         parts = expand_ranges(due, "1", "payment_count", "payment_sequence").selectExpr(
             "order_id",
             "int(payment_sequence) AS payment_sequence",
-            f"cast(({share}) * 0.01 AS {_MONEY}) AS payment_amount",
+            f"try_cast(({share}) * 0.01 AS {_MONEY}) AS payment_amount",
+        )
+        keys = ("order_id", "payment_sequence")
+        return self._draw(_banded(parts), draws.keyed_by(*keys), "payment").selectExpr(
+            *keys,
+            "payment_method",
+            "installments",
+            "payment_amount",
+            _fresh_id("transaction_id", draws, f"xxhash64({idents(keys)})", "uuid"),
+            "paid",
         )
-        banded = with_columns(parts, band=_band("payment_amount"))
-        own = draws.keyed_by("order_id", "payment_sequence").within("payment")
-        return self.payments.draw(banded, own).drop("band")
 
     def _reviews_of(self, orders: DataFrame, draws: Draws) -> DataFrame:
         reviewed = orders.where("is_reviewed").selectExpr("*", _DELIVERY_WEEKS)
-        return self.reviews.draw(reviewed, draws.within("review")).selectExpr(
+        return self._draw(reviewed, draws, "review", "wording").selectExpr(
             _fresh_id("review_id", draws),
             "order_id",
             "review_score",
+            "review_title",
+            "review_comment",
             f"{_FULFILLED} + review_lag AS created_at",
+            "replace(string(created_at + answer_lag), ' ', 'T') AS answered_at",
         )
 
 
 def order_summaries(made: Tables) -> DataFrame:
-    """One row per generated order, with its address, its review and the totals of its parts."""
+    """One row per generated order, with its customer, its review and the totals of its parts."""
     items = aggregate(
         made["order_items"],
         ["order_id"],
@@ -180,85 +255,89 @@ def order_summaries(made: Tables) -> DataFrame:
     orders = made["orders"].join(made["customers"], "customer_id", "left")
     for part in (items, payments, made["reviews"].withColumnRenamed("created_at", "reviewed_at")):
         orders = orders.join(part, "order_id", "left")
-    return orders
+    return orders.fillna(0, ["item_count", "payment_count", "price_total", "freight_total"])
 
 
-def _fresh_id(name: str, draws: Draws) -> str:
-    return f"{IdRecipe('hash32', draws.salt(name)).mint('row_no')} AS {name}"
+def _fresh_id(name: str, draws: Draws, number: str = "row_no", pattern: str = "hash32") -> str:
+    return f"{IdRecipe(pattern, draws.salt(name)).mint(number)} AS {name}"
 
 
-def _addresses(tables: Tables) -> DataFrame:
-    """Complete observed places, with points blurred to about a kilometre."""
-    places = observed_places(tables["geolocation"], Catalog.marketplace()["geolocation"].places)
-    complete = places.where(ON_THE_GLOBE).dropna()
-    return complete.selectExpr(
-        f"code AS {_CODE}",
-        "lower(trim(city)) AS customer_city",
-        "state AS customer_state",
-        *(f"{to_decimals(axis, 2)} AS {axis}" for axis in ("lat", "lng")),
-    )
+def _one_per_id(rows: DataFrame, id_column: str) -> DataFrame:
+    known = rows.where(f"{id_column} IS NOT NULL")
+    return aggregate(known, [id_column], "max(struct(*)) AS own").select("own.*")
 
 
-def _sound_items(tables: Tables) -> DataFrame:
-    """Items with real amounts whose product and seller exist."""
-    priced = tables["order_items"].where(
-        f"price BETWEEN 0 AND {_MAX_AMOUNT} AND freight_value BETWEEN 0 AND {_MAX_AMOUNT}"
-    )
-    parents = {
-        "no_product": tables["products"].select("product_id"),
-        "no_seller": tables["sellers"].select("seller_id"),
-    }
-    return flag_unknown_keys(priced, parents).where("NOT (no_product OR no_seller)").drop(*parents)
+def _points(tables: Tables) -> DataFrame:
+    """Observed points of postal codes, blurred to about a kilometre."""
+    places = observed_places(tables["geolocation"], Catalog.marketplace()["geolocation"].places)
+    blurred = (f"{to_decimals(axis, 2)} AS {axis}" for axis in ("lat", "lng"))
+    return places.where(ON_THE_GLOBE).selectExpr("code", "state", *blurred)
 
 
-def _sound_orders(tables: Tables, items: DataFrame) -> DataFrame:
-    """One row per order that has items, with its customer's state and what hangs on it."""
+def _whole_orders(tables: Tables) -> DataFrame:
+    """One row per order, with its customer's state, its lags and what hangs on it."""
     children = [
-        items.selectExpr("order_id", "'item' AS kind", _SHIPPING),
+        tables["order_items"].selectExpr("order_id", "'item' AS kind", _SHIPPING),
         tables["payments"].selectExpr("order_id", "'payment' AS kind", f"NULL AS {_SHIPPING}"),
         tables["reviews"].selectExpr("order_id", "'review' AS kind", f"NULL AS {_SHIPPING}"),
     ]
     counts = aggregate(
         union_all(children),
         ["order_id"],
-        "count_if(kind = 'item') AS item_count",
+        "count_if(kind = 'item') AS items",
         f"min({_SHIPPING}) AS {_SHIPPING}",
-        "greatest(count_if(kind = 'payment'), 1) AS payment_count",
-        "bool_or(kind = 'review') AS is_reviewed",
+        "count_if(kind = 'payment') AS payments",
+        "count_if(kind = 'review') AS reviews",
     )
-    timely = tables["orders"].where(in_time_order(ORDER_TIMES))
-    states = aggregate(
-        tables["customers"], ["customer_id"], "min(customer_state) AS customer_state"
+    states = _one_per_id(tables["customers"].select("customer_id", "customer_state"), "customer_id")
+    orders = lookup_join(_one_per_id(tables["orders"], "order_id"), states, ["customer_id"], "left")
+    in_order = "if(delivered_at < approved_at, NULL, delivered_at)"
+    return orders.join(counts, "order_id", "left").selectExpr(
+        *_NOT_DRAWN,
+        "order_status",
+        "is_gift",
+        f"hour({_PURCHASE}) AS purchase_hour",
+        f"{_lag('approved_at', _PURCHASE)} AS approved_at_lag",
+        f"{_lag(in_order, _PURCHASE)} AS delivered_at_lag",
+        f"{_lag(_SHIPPING, _PURCHASE)} AS {_SHIPPING}_lag",
+        "coalesce(items, 0) AS item_count",
+        "coalesce(payments, 0) AS payment_count",
+        "coalesce(reviews, 0) > 0 AS is_reviewed",
     )
-    orders = aggregate(
-        lookup_join(timely, states, ["customer_id"]),
-        ["order_id"],
-        f"max(struct(customer_state, {idents(_ORDER_DETAILS)})) AS own",
-    ).select("order_id", "own.*")
-    shipped = orders.join(counts, "order_id").where(f"{_SHIPPING} >= {_PURCHASE}")
-    hour = f"hour({_PURCHASE}) AS purchase_hour"
-    return shipped.selectExpr("* EXCEPT (customer_id)", hour, *lag_columns(_ALL_TIMES))
 
 
-def _item_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
-    lines = items.select("order_id", "product_id", "seller_id", "price", "freight_value")
-    baskets = orders.selectExpr("order_id", "customer_state", _BASKET)
-    return lookup_join(lines, baskets, ["order_id"]).drop("order_id")
+def _item_lines(
+    tables: Tables, orders: DataFrame, products: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """Items with what is known of their order, product and seller. Unknown ids become null."""
+    lines = items = tables["order_items"]
+    for parent in (
+        orders.selectExpr("order_id", "customer_state", _BASKET),
+        products.selectExpr("product_id", "product_id AS product", "category", "weight_g"),
+        sellers.selectExpr("seller_id", "seller_id AS seller", "seller_state"),
+    ):
+        lines = lookup_join(lines, parent, parent.columns[:1], "left", keys_like=items)
+    amounts = {
+        name: f"if({name} >= 0 AND {is_finite(name)}, {name}, NULL)"
+        for name in ("price", "freight_value")
+    }
+    lines = with_columns(lines, product_id="product", seller_id="seller", **amounts)
+    return with_columns(lines, **_FREIGHT_CLASS).drop("order_id", "product", "seller")
 
 
-def _payment_habits(tables: Tables) -> DataFrame:
-    payments = tables["payments"].where("payment_amount > 0 AND payment_method IS NOT NULL")
-    band = f"{_band('payment_amount')} AS band"
-    return payments.selectExpr(band, "payment_method", "installments")
+def _reviews(tables: Tables, orders: DataFrame) -> DataFrame:
+    return lookup_join(tables["reviews"], orders, ["order_id"], "left").selectExpr(
+        "order_status",
+        _DELIVERY_WEEKS,
+        "review_score",
+        f"{_lag('created_at', _FULFILLED)} AS review_lag",
+        f"{_lag('try_cast(answered_at AS timestamp_ntz)', 'created_at')} AS answer_lag",
+    )
 
 
-def _review_habits(tables: Tables, orders: DataFrame) -> DataFrame:
-    scored = tables["reviews"].where("review_score IS NOT NULL")
-    timely = lookup_join(scored, orders, ["order_id"]).where(f"created_at >= {_FULFILLED}")
-    return timely.selectExpr(
-        "order_status", _DELIVERY_WEEKS, "review_score", f"created_at - {_FULFILLED} AS review_lag"
-    )
+def _lag(later: str, earlier: str) -> str:
+    return f"if({later} >= {earlier}, {later} - {earlier}, NULL)"
 
 
-def _band(amount: str) -> str:
-    return f"floor(log2(1 + {amount}))"
+def _banded(payments: DataFrame) -> DataFrame:
+    return with_columns(payments, band="floor(log2(1 + payment_amount))")

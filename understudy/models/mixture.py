@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from understudy.errors import ConvergenceError
 from understudy.functions.draws import Draws
 from understudy.functions.numbers import is_finite
 from understudy.functions.sql import aggregate, constant, ident, literal, with_columns
@@ -20,7 +21,7 @@ MIN_LOG_STD = 0.05
 # Logarithms of doubles span under 1,500 units, so the histogram has at most 375,000 bins.
 _BINS_PER_UNIT = 256
 _HISTOGRAM_STEPS, _HISTOGRAM_GAIN = 500, 1e-7
-_EXACT_STEPS, _EXACT_GAIN = 50, 1e-4
+_EXACT_STEPS, _EXACT_GAIN = 1_000, 1e-4
 _MIN_WEIGHT = 1e-12
 
 
@@ -74,9 +75,9 @@ def fit_log_mixture(
     for _ in range(_EXACT_STEPS):
         next_likelihood, next_proposal = _exact_step(logs, proposal)
         if next_likelihood - likelihood < _EXACT_GAIN:
-            break
+            return mixture, likelihood
         mixture, likelihood, proposal = proposal, next_likelihood, next_proposal
-    return mixture, likelihood
+    raise ConvergenceError(f"the mixture for {column} still gained after {_EXACT_STEPS} steps")
 
 
 def describe_log_mixture(rows: DataFrame, column: str, components: int = 3) -> DataFrame:
