@@ -3,19 +3,15 @@
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import understudy
 from understudy.llm.arrays import Ragged
 from understudy.llm.documents import TEXT_BYTES
 
@@ -24,9 +20,6 @@ PIECE_BYTES = 1 << 18
 
 Columns = Mapping[str, Any]
 
-# Tasks carry the code they run, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(understudy)
-
 
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -69,8 +62,3 @@ def text_scores(score: Callable[[Ragged], np.ndarray]) -> Column:
         return pa.array(np.concatenate([np.zeros(0), *scores]))
 
     return score_all(F.expr(TEXT_BYTES))
-
-
-def open_store(path: str) -> tuple[FileSystem, str]:
-    """The file system of a full path as Spark writes it, and the path within that system."""
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))

@@ -30,9 +30,9 @@ from tokenizers import Tokenizer
 from understudy.errors import RunRefusedError, SettingsError
 from understudy.llm.arrays import Ragged
 from understudy.llm.stages import store
-from understudy.llm.tasks import arrow_schema, as_batch, open_store, pieces
+from understudy.llm.tasks import arrow_schema, as_batch, pieces
 from understudy.session import shuffle_partitions
-from understudy.sources.folders import Folder, without_globbing
+from understudy.sources.folders import Folder, open_store, without_globbing
 
 MANIFEST = "manifest"
 PIECE_BYTES = 1 << 22
