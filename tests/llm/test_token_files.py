@@ -18,7 +18,7 @@ from understudy.llm import queries
 from understudy.llm.token_files import Encoder, read_tokens, write_tokens
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = st.sampled_from([" ", "\n", "\x1c", " ", "́", "'s", "Σ", "7", "<|endoftext|>"])
+AWKWARD = st.sampled_from([" ", "\n", "\x1c", " ", "́", "'s", "Σ", "7", "^", "<|endoftext|>"])
 
 
 def tokenizer_file(name: str) -> str:

@@ -6,10 +6,7 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as
 import os
 import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from understudy.llm.arrays import Ragged
 from understudy.llm.decontamination import flag_contaminated
@@ -21,7 +18,8 @@ from understudy.llm.mixing import Marginal, fit_mixture, vocabulary_topic
 from understudy.llm.quality import fit_quality_model
 from understudy.llm.repeats import remove_repeats
 from understudy.llm.sharding import assign_shards
-from understudy.llm.token_files import read_tokens, write_tokens
+from understudy.llm.tasks import Columns
+from understudy.llm.token_files import map_tokens, write_tokens
 from understudy.llm.toxicity import fit_toxicity_model
 from understudy.sources.scratch import scratch_folder
 
@@ -87,9 +85,7 @@ def token_file_index(
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     folder = scratch_folder(spark, "tokens")
     write_tokens(load(spark, data_dir), folder, tokenizer, END_ID)
-    checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return read_tokens(spark, folder).select("doc_id", "start", n_tokens, checksum)
+    return map_tokens(spark, folder, _checksums, "n_tokens long, ids_crc32 long")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +138,7 @@ def _predictions(scored: DataFrame, label: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{HELD_OUT[label]} AS held_out", "score", predicted)
 
 
-def _checksums(ids: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
-    lists = Ragged.of(ids)
-    words = Ragged(lists.values.astype("<u4"), lists.offsets)
-    return pa.array(np.array([zlib.crc32(words[row]) for row in range(len(words))], np.int64))
+def _checksums(ids: Ragged) -> Columns:
+    """The length of each list of ids, and its CRC-32 as little-endian unsigned 32-bit integers."""
+    sums = [zlib.crc32(ids[row].astype("<u4")) for row in range(len(ids))]
+    return {"n_tokens": ids.sizes, "ids_crc32": sums}

@@ -12,10 +12,11 @@ files left by a lost executor are never read.
 """
 
 import json
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain, islice
 from pathlib import Path
 from typing import Self
 
@@ -30,28 +31,31 @@ from tokenizers import Tokenizer
 from understudy.errors import RunRefusedError, SettingsError
 from understudy.llm.arrays import Ragged
 from understudy.llm.stages import store
-from understudy.llm.tasks import arrow_schema, as_batch, pieces
+from understudy.llm.tasks import Columns, arrow_schema, as_batch, pieces
 from understudy.session import shuffle_partitions
 from understudy.sources.folders import Folder, open_store, without_globbing
 
 MANIFEST = "manifest"
-PIECE_BYTES = 1 << 22
-MAX_CACHED_WORDS = 600_000
+PIECE_BYTES = 1 << 21
+MAX_CACHED_WORDS = 680_000
 MAX_CACHED_WORD_LENGTH = 64
 
 _DOCUMENT = np.dtype([("id", "<i8"), ("is_null", "?")])
 _OFFSET = np.dtype("<i8")
 _PART_SCHEMA = "part int, name string, token_type string, n_docs long, n_tokens long"
-_ROW_SCHEMA = "doc_id long, start long, ids array<long>"
+_SEPARATOR, _WORDS_PER_CALL = "^", 256
 _TOKENS_PER_BATCH = 1 << 19
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> DataFrame:
+def write_tokens(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, part_bytes: int = 1 << 28
+) -> DataFrame:
     """Encode all texts into a new folder in ascending ``doc_id``, and return its manifest.
 
     No special tokens are added except ``end_id`` after each document, so a null or empty text is
     that id alone. Null ids come first, rows with one id go by their texts, and repeated rows are
-    all written. Other columns are ignored.
+    all written. Other columns are ignored. A part holds at most about ``part_bytes`` of text;
+    large parts let a task meet most words again.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
@@ -64,6 +68,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
+            # A task has one core, so the tokenizer's own threads would only compete.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             encoder = Encoder(definition.value, end_id)
             part = _write_part(chain([first], batches), encoder, root)
             yield pa.RecordBatch.from_pylist([part], schema)
@@ -74,7 +80,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
     # The last key lets even a very often repeated row spread over several ranges.
     ranged = texts.selectExpr("*", "xxhash64(text) AS tie", "spark_partition_id() AS origin")
     order = ["doc_id", "tie", "origin"]
-    ordered = ranged.repartitionByRange(*order).sortWithinPartitions(*order)
+    total_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    count = max(total_bytes // part_bytes + 1, spark.sparkContext.defaultParallelism)
+    ordered = ranged.repartitionByRange(count, *order).sortWithinPartitions(*order)
     parts = store(ordered.select("doc_id", "text").mapInArrow(write_part, _PART_SCHEMA)).rows
     base = "sum(n_tokens) OVER (PARTITION BY token_type ORDER BY part) - n_tokens AS base"
     parts.selectExpr("*", base).write.parquet(folder.path(MANIFEST))
@@ -83,8 +91,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a folder: ``doc_id``, ``start`` (the ids before it in all) and ``ids``."""
-    folder = Folder(spark, path)
-    root, schema = folder.root, arrow_schema(_ROW_SCHEMA)
+    return map_tokens(spark, path, lambda ids: {"ids": ids.as_lists()}, "ids array<long>")
+
+
+def map_tokens(
+    spark: SparkSession, path: str, describe: Callable[[Ragged], Columns], columns: str
+) -> DataFrame:
+    """Like :func:`read_tokens`, with ``columns`` computed straight from the mapped ids."""
+    folder, row_schema = Folder(spark, path), f"doc_id long, start long, {columns}"
+    root, schema = folder.root, arrow_schema(row_schema)
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -93,15 +108,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             firsts = np.flatnonzero(np.diff(stretch, prepend=-1))
             for first, end in zip(firsts, [*firsts[1:], len(stretch)]):
                 docs = part.docs[first:end]
-                columns = {
+                places = {
                     "doc_id": pa.array(docs["id"].copy(), mask=docs["is_null"].copy()),
                     "start": entry["base"] + part.offsets[first:end],
-                    "ids": part.read(first, end).as_lists(),
                 }
-                yield as_batch(columns, schema)
+                yield as_batch(places | describe(part.read(first, end)), schema)
 
     parts = _manifest(folder).repartition(shuffle_partitions(spark), "part")
-    return parts.mapInArrow(read_parts, _ROW_SCHEMA)
+    return parts.mapInArrow(read_parts, row_schema)
 
 
 @dataclass(frozen=True)
@@ -143,7 +157,8 @@ class Encoder:
         largest = max(end_id, *self._tokenizer.get_vocab().values())
         self.token_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self._end_id = end_id
-        self._by_word = self._ignores_spacing(json.loads(definition))
+        self._separator = self._join(self._ids([_SEPARATOR])).values
+        self._by_word = len(self._separator) == 1 and self._ignores_spacing(json.loads(definition))
         self._cache: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -166,10 +181,12 @@ class Encoder:
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
+            # The words met first are the common ones.
+            self._cache = dict(islice(self._cache.items(), MAX_CACHED_WORDS * 3 // 4))
         encoded = list(map(self._cache.get, words))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._ids([words[place] for place in missing])):
+        calls = batched((words[place] for place in missing), _WORDS_PER_CALL)
+        for place, ids in zip(missing, chain.from_iterable(map(self._word_ids, calls))):
             encoded[place] = ids
             if len(words[place]) <= MAX_CACHED_WORD_LENGTH:
                 self._cache[words[place]] = ids
@@ -177,9 +194,19 @@ class Encoder:
         first_words = np.append(0, np.cumsum(split.value_lengths().to_numpy()))
         return Ragged(by_word.values, by_word.offsets[first_words])
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encode, kind = self._tokenizer.encode, self.token_type
-        return [np.array(encode(text, add_special_tokens=False).ids, kind).tobytes() for text in texts]
+    def _word_ids(self, words: Sequence[str]) -> list[bytes]:
+        """Encode many words as one text, and cut its ids where the separators stand."""
+        (data,) = self._ids([f" {_SEPARATOR} ".join(words)])
+        cuts = np.flatnonzero(np.frombuffer(data, self.token_type) == self._separator[0])
+        if len(cuts) != len(words) - 1:
+            return self._ids(words)
+        width = self.token_type.itemsize
+        ends = (cuts * width).tolist()
+        return [data[a + width : b] for a, b in zip([-width, *ends], [*ends, len(data)])]
+
+    def _ids(self, texts: Sequence[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        return [np.array(encoding.ids, self.token_type).tobytes() for encoding in encodings]
 
     def _join(self, encoded: list[bytes]) -> Ragged:
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.token_type.itemsize
