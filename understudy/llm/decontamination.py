@@ -13,22 +13,13 @@ from pyspark.sql import DataFrame
 
 from understudy.errors import SettingsError
 from understudy.functions.sql import aggregate
-from understudy.llm.documents import (
-    INPUT_TEXT,
-    KEY,
-    KEY_COLUMNS,
-    normal_words,
-    once,
-    restore,
-    set_aside,
-)
+from understudy.llm.documents import KEY, KEY_COLUMNS, normal_words, once, restore, set_aside
 from understudy.llm.stages import store
 
 # Each size partition reaches so many times as far as the one before it.
 PARTITION_GROWTH = 1.25
 
 _HASH, _PHRASE = "xxhash64({})", "concat_ws(' ', {})"
-_HOLDS_ANY = "coalesce(size(held) > 0, false)"
 
 
 @dataclass(frozen=True)
@@ -58,9 +49,10 @@ def flag_contaminated(
     get equal results, a repeated item is listed once, and a null item id is listed as null. Input
     columns named like the results are replaced.
     """
+    held = _find_held_items(docs, benchmark, settings)
     return restore(
-        _with_held_items(docs, benchmark, settings),
-        contaminated=_HOLDS_ANY,
+        set_aside(docs, *KEY_COLUMNS).join(store(held).rows, KEY, "left"),
+        contaminated="held IS NOT NULL",
         containment="coalesce(array_max(held.containment), 0D)",
         item_ids="coalesce(array_sort(array_distinct(held.item_id)), array())",
     )
@@ -70,10 +62,12 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, settings: Containment = Containment()
 ) -> DataFrame:
     """The rows, unchanged, that :func:`flag_contaminated` finds clean."""
-    return restore(_with_held_items(docs, benchmark, settings).where(f"NOT {_HOLDS_ANY}"))
+    leaks = store(_find_held_items(docs, benchmark, settings).select(*KEY))
+    return restore(set_aside(docs, *KEY_COLUMNS).join(leaks.lookup, KEY, "left_anti"))
 
 
-def _with_held_items(docs: DataFrame, benchmark: DataFrame, settings: Containment) -> DataFrame:
+def _find_held_items(docs: DataFrame, benchmark: DataFrame, settings: Containment) -> DataFrame:
+    """The key of each contaminated document, and the items ``held`` by it."""
     width = settings.shingle_words
     items = store(
         benchmark.selectExpr("item_id", once(normal_words("text"), "words"))
@@ -86,10 +80,11 @@ def _with_held_items(docs: DataFrame, benchmark: DataFrame, settings: Containmen
             "monotonically_increasing_id() AS item",
         )
     ).rows
-    candidates = _search(docs, items, width, settings.miss_probability).join(items, "item")
-    suspects = aggregate(candidates, KEY, "collect_list(struct(item_id, shingles, needed)) AS items")
-    joined = set_aside(docs, *KEY_COLUMNS).join(store(suspects).rows, KEY, "left")
-    return _verify(joined, width)
+    candidates = store(_search(docs, items, width, settings.miss_probability))
+    texts = docs.selectExpr(*KEY_COLUMNS, "text").join(candidates.lookup, KEY, "left_semi")
+    listed = "collect_list(struct(item_id, shingles, needed)) AS items"
+    suspects = aggregate(candidates.rows.join(items, "item"), KEY, listed)
+    return _verify(texts.dropDuplicates(KEY).join(suspects, KEY), width)
 
 
 def _search(docs: DataFrame, items: DataFrame, width: int, miss_probability: float) -> DataFrame:
@@ -119,9 +114,8 @@ def _search(docs: DataFrame, items: DataFrame, width: int, miss_probability: flo
     return hits.select(*KEY, "item").distinct()
 
 
-def _verify(joined: DataFrame, width: int) -> DataFrame:
-    """Turn each row's candidate ``items`` into ``held``, by exact containment."""
-    suspect_text = f"if(items IS NULL, NULL, {INPUT_TEXT})"
+def _verify(suspects: DataFrame, width: int) -> DataFrame:
+    """Keep of each text's candidate ``items`` those that it holds, by exact containment."""
     shared = "size(array_intersect(item.shingles, found))"
     measured = (
         f"transform(items, item -> struct(item.item_id AS item_id, {shared} >= item.needed AS ok, "
@@ -129,9 +123,10 @@ def _verify(joined: DataFrame, width: int) -> DataFrame:
     )
     found = f"array_intersect({_shingles(width, _PHRASE)}, flatten(items.shingles))"
     return (
-        joined.selectExpr("*", once(normal_words(suspect_text), "words"))
-        .selectExpr("*", once(f"if(items IS NULL, NULL, {found})", "found"))
-        .selectExpr("*", once(f"filter({measured}, item -> item.ok)", "held"))
+        suspects.selectExpr(*KEY, "items", once(normal_words("text"), "words"))
+        .selectExpr(*KEY, "items", once(found, "found"))
+        .selectExpr(*KEY, once(f"filter({measured}, item -> item.ok)", "held"))
+        .where("size(held) > 0")
     )
 
 
