@@ -31,6 +31,10 @@ class Stored:
         allowed = broadcast_limit(self.rows.sparkSession) >= 0
         return F.broadcast(self.rows) if allowed and self.count <= MAX_BROADCAST_ROWS else self.rows
 
+    def keys(self, columns: list[str]) -> DataFrame:
+        """Some fixed-width columns as a lookup, to thin out a wide table before it is shuffled."""
+        return Stored(self.rows.select(columns), self.count).lookup
+
 
 def store(rows: DataFrame) -> Stored:
     """Write rows to the shared scratch space, and have Spark release the shuffles behind them."""
