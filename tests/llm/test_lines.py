@@ -59,7 +59,8 @@ def test_groups_are_those_of_all_pairs(spark, settings):
 
 
 def test_spelling_blank_lines_and_odd_rows(spark):
-    rows = [(2, "HELLO,  world!\n\n---\nOwn line\nown line."), (1, "Hello world\n\n---"), (3, "own line")]
+    rows = [(2, "HELLO,  world!\n\n---\nOwn line\nown line."), (1, "Hello world\n\n---")]
+    rows.append((3, "own line"))
     cleaned = drop_repeated_lines(corpus(spark, rows + odd_rows())).collect()
     expected = [(2, "\n---\nOwn line", 5, 2), (1, "Hello world\n\n---", 3, 0), (3, "", 1, 1)]
     expected += [(i, t, 0 if t is None else t.count("\n") + 1, 0) for i, t in odd_rows()]

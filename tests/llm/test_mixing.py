@@ -36,7 +36,8 @@ def test_three_marginals_are_met_at_once(spark):
     for row in sample:
         drawn[row.source] += len(row.text.split()) / budget
     assert dict(drawn) == pytest.approx(shares[0], abs=0.04)
-    assert {r.doc_id for r in mixture.sample(docs.repartition(5)).collect()} == {r[0] for r in sample}
+    again = mixture.sample(docs.repartition(5)).collect()
+    assert {row.doc_id for row in again} == {row.doc_id for row in sample}
 
 
 def test_scarce_missing_and_unwanted_values(spark):
@@ -48,7 +49,8 @@ def test_scarce_missing_and_unwanted_values(spark):
 
 
 def test_marginals_that_exclude_each_other_leave_a_gap(spark):
-    docs = corpus(spark, [(i, "word", *[("en", "web"), ("de", "books")][i % 2]) for i in range(200)])
+    cells = [("en", "web"), ("de", "books")]
+    docs = corpus(spark, [(i, "word", *cells[i % 2]) for i in range(200)])
     marginals = [Marginal("source", {"web": 3, "books": 1}), Marginal("lang", exponent=0)]
     assert fit_mixture(docs, marginals).gap == pytest.approx(0.25)
 

@@ -10,7 +10,8 @@ from understudy.session import small_table
 def write_tables(spark, folder, rows, labels, items) -> str:
     corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    small_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_table(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -19,9 +20,10 @@ def test_planted_documents_leave_at_their_stage(spark, tmp_path):
     clean = [(i, prose(150, i), "en", f"source {i % 3}") for i in range(100)]
     # Texts that are spoilt on purpose.
     spoilt = [(100 + i, " | ".join(words(60, 200 + i))) for i in range(20)]
-    planted = [(200, clean[0][1]), (201, edited(clean[1][1], 1, 1)), (202, f"{prose(99, 300)} {item}")]
+    planted = [(200, clean[0][1]), (201, edited(clean[1][1], 1, 1))]
+    planted += [(202, f"{prose(99, 300)} {item}"), *odd_rows()]
     labels = [(i, int(i < 100)) for i in range(0, 120, 2)]
-    folder = write_tables(spark, tmp_path, clean + spoilt + planted + odd_rows(), labels, [(1, item)])
+    folder = write_tables(spark, tmp_path, clean + spoilt + planted, labels, [(1, item)])
 
     docs, gone = spark.read.parquet(f"{folder}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES:

@@ -98,4 +98,5 @@ def test_the_query(spark, small_dir):
         (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for size, spans, kept in by_counting(column(docs, "text"), 200)
     ]
-    assert [r[1:] for r in sorted(queries.repeated_passages(spark, small_dir).collect())] == expected
+    found = sorted(queries.repeated_passages(spark, small_dir).collect())
+    assert [row[1:] for row in found] == expected

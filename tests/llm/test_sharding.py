@@ -55,5 +55,6 @@ def test_fewer_rows_than_shards(spark):
 def test_the_query(spark, small_dir):
     rows = queries.shard_placement(spark, small_dir).collect()
     assert_gapless_and_even(rows, 8)
-    sizes = {row.doc_id: len(row.text.encode()) + 1 for row in queries.load(spark, small_dir).collect()}
+    docs = queries.load(spark, small_dir).collect()
+    sizes = {row.doc_id: len(row.text.encode()) + 1 for row in docs}
     assert {row.doc_id: row.size for row in rows} == sizes

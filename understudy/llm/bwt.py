@@ -93,7 +93,8 @@ def _locate(
     for symbols, prefixes in chunks:
         size = len(symbols)
         order = np.argsort(symbols, kind="stable")
-        bounds = np.searchsorted(symbols, np.arange(alphabet + 1, dtype=symbols.dtype), sorter=order)
+        letters = np.arange(alphabet + 1, dtype=symbols.dtype)
+        bounds = np.searchsorted(symbols, letters, sorter=order)
         present = np.flatnonzero(np.diff(bounds))
         is_newest = np.zeros(size, bool)
         low, high = np.searchsorted(newest, [first_row, first_row + size])

@@ -24,9 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not remaining.count:
             return labels.select("node", "component")
         rank = "{}" if step < _STEPS_IN_NODE_ORDER else f"xxhash64({{}}, {step})"
-        earlier = _both_ways(remaining.rows).where(f"{rank.format('other')} < {rank.format('node')}")
-        first = f"min_by(other, {rank.format('other')}) AS target"
-        moves = store(aggregate(earlier, ["node"], first))
+        own, theirs = rank.format("node"), rank.format("other")
+        earlier = _both_ways(remaining.rows).where(f"{theirs} < {own}")
+        moves = store(aggregate(earlier, ["node"], f"min_by(other, {theirs}) AS target"))
         labels = _moved(labels, "component", moves)
         remaining = _without_loops(_moved(_moved(remaining.rows, "node", moves), "other", moves))
 

@@ -81,7 +81,8 @@ class ChainField:
         """
         unary = self._unary(features)
         good = chains.marginals(unary, self.stickiness)
-        by_unary = (chains.marginals(unary + _NUDGE * chains.shares, self.stickiness) - good) / _NUDGE
+        nudged = unary + _NUDGE * chains.shares
+        by_unary = (chains.marginals(nudged, self.stickiness) - good) / _NUDGE
         by_stickiness = (chains.marginals(unary, self.stickiness + _NUDGE) - good) / _NUDGE
         scores = np.clip(chains.mean(good), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
         errors = (scores - labels) / (scores * (1 - scores))

@@ -33,8 +33,10 @@ class Containment:
     miss_probability: float = 1e-6
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not (0 < self.threshold <= 1 and 0 < self.miss_probability < 1):
-            raise SettingsError("shingles need a word, and shares must lie between 0 and 1")
+        if self.shingle_words < 1:
+            raise SettingsError("a shingle needs at least one word")
+        if not (0 < self.threshold <= 1 and 0 < self.miss_probability < 1):
+            raise SettingsError("the threshold and the miss probability must lie between 0 and 1")
 
 
 def flag_contaminated(

@@ -16,7 +16,8 @@ INPUT_TEXT = ident(f"{_ASIDE}text")
 
 def set_aside(docs: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns``, and rename the input's own so that no work column can clash with them."""
-    return docs.selectExpr(*(f"{ident(own)} AS {ident(_ASIDE + own)}" for own in docs.columns), *columns)
+    renamed = (f"{ident(own)} AS {ident(_ASIDE + own)}" for own in docs.columns)
+    return docs.selectExpr(*renamed, *columns)
 
 
 def restore(rows: DataFrame, /, **results: str) -> DataFrame:

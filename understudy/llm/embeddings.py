@@ -89,15 +89,15 @@ def find_near_duplicates(
         links = _link(nodes.rows, index, depth, settings)
 
     named = name_components(store(rows.drop("embedding")).rows, nodes.rows, links, "vec_id")
-    kept = "vec_id <=> component_id AS kept"
-    return NearDuplicates(named.selectExpr("vec_id", "n_links", "component_id", kept), depth, recall)
+    found = named.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
+    return NearDuplicates(found, depth, recall)
 
 
 def _sample(nodes: DataFrame, count: int, settings: SearchSettings) -> np.ndarray:
     """At most ``sample_rows`` unit vectors in a seeded order, at their most common length."""
-    drawn = nodes.selectExpr("embedding", f"pmod(xxhash64(digest, {settings.seed}), {count}L) AS draw")
+    draw = f"pmod(xxhash64(digest, {settings.seed}), {count}L) AS draw"
     # Twice the wanted number pass the filter, which spares sorting all the others.
-    likely = drawn.where(f"draw < {2 * settings.sample_rows + 100}")
+    likely = nodes.selectExpr("embedding", draw).where(f"draw < {2 * settings.sample_rows + 100}")
     table = likely.orderBy("draw", "embedding").limit(settings.sample_rows).toArrow()
     sample = Ragged.of(table["embedding"])
     return unit_vectors(sample, int(np.bincount(sample.sizes).argmax()))

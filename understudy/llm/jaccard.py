@@ -146,7 +146,7 @@ def _outline(batch: pa.RecordBatch, width: int, threshold: Threshold) -> Columns
     sizes, partners = sets.sizes, threshold.least_partner(sets.sizes)
     shown = np.minimum(threshold.prefix(sizes) + sizes // SCREEN_MARGIN, sizes)
     longest = Ragged.from_sizes(sets.values[ranges(sets.offsets[:-1], shown)], shown)
-    digests = [xxhash.xxh3_128_digest(sets[row]) if size else None for row, size in enumerate(sizes)]
+    digests = [xxhash.xxh3_128_digest(sets[row]) if n else None for row, n in enumerate(sizes)]
     return {name: batch[name] for name in ("doc_id", *KEY)} | {
         "n_shingles": sizes,
         "digest": pa.array(digests, pa.binary()),
@@ -160,7 +160,8 @@ def _screen(outlines: DataFrame, nodes: DataFrame) -> DataFrame:
     seen = outlines.selectExpr("node", "xxhash64(digest) AS owner", "longest").selectExpr(
         "node", "owner", "explode(longest) AS token"
     )
-    tokens = aggregate(seen, ["token"], "min(node) AS node", "bit_or(owner) = bit_and(owner) AS own")
+    has_one_owner = "bit_or(owner) = bit_and(owner) AS own"
+    tokens = aggregate(seen, ["token"], "min(node) AS node", has_one_owner)
     missing = aggregate(tokens.where("own"), ["node"], "count(*) AS missing")
     return (
         nodes.select("node", "copies")

@@ -61,7 +61,7 @@ class Marginal:
 class Mixture:
     """``cells`` has ``cell`` (one value per marginal), ``tokens`` and ``probability``.
 
-    ``gap`` is the most by which a value's expected tokens miss its target, as a share of the sample.
+    ``gap`` is the largest miss of a value's target in expected tokens, as a share of the sample.
     """
 
     marginals: Sequence[Marginal]

@@ -12,7 +12,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from understudy.llm.arrays import Ragged, RollingHash, ascii_lower, between, is_space, runs, scramble
+from understudy.llm.arrays import (
+    Ragged,
+    RollingHash,
+    ascii_lower,
+    between,
+    is_space,
+    runs,
+    scramble,
+)
 from understudy.llm.crf import ChainField, Chains
 from understudy.llm.documents import TEXT_BYTES
 from understudy.llm.tasks import Columns, map_texts, text_scores
@@ -115,8 +123,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``label``; 1 is good) on a bounded sample.
 
-    The sample has at most ``max_docs`` whole documents with ``max_lines`` lines in all. See
-    :func:`labelled_sample` for odd labels. Without any, every text with a word scores 0.5.
+    The sample has at most ``max_docs`` whole documents with ``max_lines`` lines in all, and
+    none that would fill over a tenth of them. See :func:`labelled_sample` for odd labels.
+    Without any, every text with a word scores 0.5.
     """
     described = map_texts(
         labelled_sample(docs, labels, max_docs),

@@ -11,7 +11,8 @@ words AS (
     SELECT row_no, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts),
 shingles AS (
-    SELECT DISTINCT row_no, concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own) AS shingle
+    SELECT DISTINCT row_no,
+        concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own) AS shingle
     FROM words WINDOW own AS (PARTITION BY row_no ORDER BY place)
     QUALIFY row_number() OVER own <= greatest(n - 2, 1)),
 sizes AS (SELECT row_no, count(*) AS size FROM shingles GROUP BY ALL),

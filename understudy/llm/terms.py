@@ -36,7 +36,8 @@ class Terms:
         starts, ends = runs(in_word, texts.offsets)
         rolling, firsts, owners = RollingHash(data), starts.values, starts.owners
         words = scramble(rolling.of(firsts, ends))
-        left = np.flatnonzero((np.diff(words, prepend=np.uint64(0)) != 0) | np.diff(owners, prepend=-1))
+        differs = np.diff(words, prepend=np.uint64(0)) != 0
+        left = np.flatnonzero(differs | np.diff(owners, prepend=-1))
         found = [(words[left], owners[left])]
         for stem in stems:
             left = left[ends[left] - firsts[left] >= stem]

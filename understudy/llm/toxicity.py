@@ -129,7 +129,8 @@ def _fit_classifier(evidence: Evidence) -> tuple[np.ndarray, float, float]:
     def gradient(point: np.ndarray) -> np.ndarray:
         logits = found.sums(point[found.values] * values) - point[-2] * lengths + point[-1]
         errors = sigmoid(logits) - evidence.labels
-        slopes = np.append(np.bincount(found.values, errors[owners] * values, size), -errors @ lengths)
+        by_terms = np.bincount(found.values, errors[owners] * values, size)
+        slopes = np.append(by_terms, -errors @ lengths)
         return np.append(slopes + SPARSITY, errors.sum() + SPARSITY * (point[-1] - _FIRST_BIAS))
 
     lowest = np.append(np.zeros(size + 1), -np.inf)

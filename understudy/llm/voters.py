@@ -10,7 +10,7 @@ from understudy.llm.terms import MAX_DENSITY, Evidence, Vocabulary, density
 
 # Abusive English words, by the kind of abuse.
 LEXICONS = {
-    "stupidity": "cretin dimwit dumb dumbass fool halfwit idiot idiots imbecile moron morons stupid",
+    "mockery": "cretin dimwit dumb dumbass fool halfwit idiot idiots imbecile moron morons stupid",
     "contempt": "clown coward freak jerk loser losers pathetic useless worthless",
     "disgust": "disgusting filth filthy garbage repulsive scum scumbag trash vermin vile",
     "profanity": "asshole bastard bitch bullshit fuck fucker fucking shit",
@@ -68,7 +68,8 @@ def _cover(evidence: Evidence, used: np.ndarray) -> np.ndarray:
     eligible = precisions >= MIN_PRECISION
     lacking, chosen = MAX_DENSITY * evidence.labels, []
     while eligible.any():
-        gains = eligible * precisions * np.bincount(terms, np.minimum(weights, lacking[owners]), size)
+        useful = np.minimum(weights, lacking[owners])
+        gains = eligible * precisions * np.bincount(terms, useful, size)
         if gains.max() < MIN_GAIN:
             break
         chosen.append(gains.argmax())
