@@ -440,10 +440,12 @@ def test_columns_of_a_middle_table_or_a_second_part_are_kept(restart, tmp_path):
         path = tmp_path / "output" / f"users_synthetic_run00000{name.replace('/', '.parquet/')}"
         path.parent.mkdir(parents=True, exist_ok=True)
         pq.write_table(pa.table({"user_id": [name], **extra}), path)
-    expected = [(name, *own.get("plan", [None]), *own.get("coupon", [None])) for name, own in parts.items()]
-    assert_same_rows(stored(restart(), "users").select("user_id", "plan", "coupon").collect(), expected)
+    columns = ("user_id", "plan", "coupon")
+    expected = [("2/a", "gold", None), ("3/b", None, "x")]
+    expected += [(name, None, None) for name in ("1/a", "3/a", "4/a")]
+    assert_same_rows(stored(restart(), "users").select(*columns).collect(), expected)
     compacted = compact(restart().output, CATALOG["users"])
-    assert_same_rows(compacted.select("user_id", "plan", "coupon").collect(), expected)
+    assert_same_rows(compacted.select(*columns).collect(), expected)
 
 
 def failed_checks(workspace):

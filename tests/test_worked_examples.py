@@ -20,7 +20,7 @@ from understudy.streaming.monitors import keep_current_ledger
 from understudy.streaming.runner import StreamTarget, read_stream
 
 FIRST, SECOND, THIRD = (date(2024, 7, day) for day in (1, 2, 3))
-PLACE = " ".join(f"geolocation_{name}" for name in ("zip_code_prefix", "state", "city", "lat", "lng"))
+PLACE = " ".join(f"geolocation_{name}" for name in "zip_code_prefix state city lat lng".split())
 
 
 def at(day: int, hour: int = 0) -> datetime:
@@ -161,7 +161,8 @@ def test_ids_repeated_only_in_the_history_are_not_listed(put, expect):
 
 def test_tied_cities_and_states_go_to_the_lower_text(put, expect):
     usable = [(12000, "B", " ZED", 1.0, 4.0), (12999, "B", "zed", 2.0, 2.0)]
-    usable += [(12001, "A", "b", 90.0, 0.0), (12002, "A", "a", 0.0, 0.0), (12003, "C", "c", 0.0, 0.0)]
+    usable += [(12001, "A", "b", 90.0, 0.0), (12002, "A", "a", 0.0, 0.0)]
+    usable += [(12003, "C", "c", 0.0, 0.0)]
     unusable = (12004, "C", " ", 0.0, 0.0), (12005, "C", "c", 91.0, 0.0), (999, "C", "c", 0.0, 0.0)
     put(t.GEOLOCATION, PLACE, *usable, *unusable)
     expect(
@@ -177,7 +178,9 @@ def test_a_code_midway_takes_the_lower_neighbour(put, expect):
     points = (19990, 1.0), (19990000, 3.0), (20010, 5.0), (20000, 91.0)
     put(t.GEOLOCATION, PLACE, *((code, None, None, lat, -lat) for code, lat in points))
     expect(
-        postal.geocode_customer_codes, (20000, 2, 19990, 2, 2.0, -2.0), (20001, 1, 20010, 1, 5.0, -5.0)
+        postal.geocode_customer_codes,
+        (20000, 2, 19990, 2, 2.0, -2.0),
+        (20001, 1, 20010, 1, 5.0, -5.0),
     )
 
 
@@ -218,7 +221,7 @@ def test_the_latest_batch_replaces_a_whole_history_row(put, expect):
 
 
 def test_related_rows_are_counted_per_wanted_key(put, expect):
-    items = ("p", "o", None, 2.0), ("p", "o", None, 2.0), ("q", "o", "s", 1.0), (None, "o", "s", 1.0)
+    items = [("p", "o", None, 2.0)] * 2 + [("q", "o", "s", 1.0), (None, "o", "s", 1.0)]
     put(t.ITEMS, "product_id order_id seller_id price", *items)
     put(t.ITEM_BATCHES, "product_id", ("p",), ("p",), ("P",), (None,))
     expect(keys.related_rows, ("p", "o", None, 2.0, 2))
@@ -230,7 +233,8 @@ def test_the_current_ledger_counts_a_retried_day_once(spark, tmp_path):
         pq.write_table(pa.table(batch).take([0] * rows), tmp_path / f"run_{run}.parquet")
         stream = Dated(read_stream(Folder(spark, tmp_path), "run_*.parquet"), "time")
         ledger = keep_current_ledger({"orders": stream}, StreamTarget(str(tmp_path / "ledger")))
-        assert ledger.finish().collect() == [("orders", FIRST, rows, at(5, run), FIRST, FIRST, True)]
+        (line,) = ledger.finish().collect()
+        assert line == ("orders", FIRST, rows, at(5, run), FIRST, FIRST, True)
 
 
 def test_centres_that_still_move_are_an_error(spark):

@@ -123,7 +123,7 @@ class MarketplaceModel:
         day: date,
         seed: int = DEFAULT_SEED,
     ) -> dict[str, DataFrame]:
-        """All eight tables, with the history's columns, for new customers and a day of their orders.
+        """All eight tables, with the history's columns, for a day of orders by new customers.
 
         The products and sellers are those of the history that the items name. An order's
         payments, if it has any, add up to the known amounts of its items.
@@ -134,13 +134,15 @@ class MarketplaceModel:
         bought = with_columns(row_numbers(spark, order_count), customer_no=buyer)
         orders = pin(self._orders(bought, customers, day, draws))
         items = pin(self._items_of(orders, draws))
-        place = zip((_CODE, "lat", "lng", *_ADDRESS[1:]), "zip_code_prefix lat lng city state".split())
+        place = (_CODE, "lat", "lng", *_ADDRESS[1:])
+        located = (f"{name} AS geolocation_{name.removeprefix('customer_')}" for name in place)
+        details = ("order_id", "customer_id", "order_status", *ORDER_TIMES, "is_gift")
         return {
-            "customers": customers.select("customer_id", "customer_unique_id", *_ADDRESS, "signup_day"),
-            "geolocation": customers.selectExpr(*(f"{own} AS geolocation_{to}" for own, to in place)),
+            "customers": customers.drop("customer_no", "lat", "lng"),
+            "geolocation": customers.selectExpr(*located),
             "products": self.products.join(items.select("product_id").distinct(), "product_id"),
             "sellers": self.sellers.join(items.select("seller_id").distinct(), "seller_id"),
-            "orders": orders.select("order_id", "customer_id", "order_status", *ORDER_TIMES, "is_gift"),
+            "orders": orders.select(*details),
             "order_items": items,
             "payments": self._payments_of(orders, items, draws),
             "reviews": self._reviews_of(orders, draws),
@@ -152,15 +154,16 @@ class MarketplaceModel:
         return rows
 
     def _customers(self, rows: DataFrame, day: date, draws: Draws) -> DataFrame:
-        accounts = lookup_join(self._draw(rows, draws, "account"), self.located_codes, [_CODE], "left")
-        placed = self._draw(with_columns(accounts, area="coalesce(area, customer_state)"), draws, "point")
+        accounts = self._draw(rows, draws, "account")
+        located = lookup_join(accounts, self.located_codes, [_CODE], "left")
+        areas = with_columns(located, area="coalesce(area, customer_state)")
         person = f"ceil(row_no * {literal(self.persons_per_account)})"
-        return placed.selectExpr(
+        return self._draw(areas, draws, "point").selectExpr(
             "row_no AS customer_no",
             _fresh_id("customer_id", draws),
             _fresh_id("customer_unique_id", draws, person),
-            f"date_sub({literal(day)}, age) AS signup_day",
             *_ADDRESS,
+            f"date_sub({literal(day)}, age) AS signup_day",
             "lat",
             "lng",
         )
@@ -184,7 +187,8 @@ class MarketplaceModel:
         priced = with_columns(self._draw(lines, own, "taste", "offer", "price"), **_FREIGHT_CLASS)
 
         def blurred(amount: str) -> str:
-            return f"{to_decimals(f'{amount} * exp({BLUR}D * {own.normal(amount)})', 2)} AS {amount}"
+            scaled = f"{amount} * exp({BLUR}D * {own.normal(amount)})"
+            return f"{to_decimals(scaled, 2)} AS {amount}"
 
         return self._draw(priced, own, "freight").selectExpr(
             "order_id",

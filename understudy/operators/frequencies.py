@@ -69,7 +69,8 @@ class Frequencies:
             self._owners, f"_from DIV {size}", f"(_until - 1) DIV {size}", "_block"
         )
         asking = asking.selectExpr("*", f"{ticket} AS _ticket", f"_ticket DIV {size} AS _block")
-        drawn = lookup_join(asking, blocks, ["_block"]).where("_ticket BETWEEN _from AND _until - 1")
+        near = lookup_join(asking, blocks, ["_block"])
+        drawn = near.where("_ticket BETWEEN _from AND _until - 1")
         return drawn.select(*map(ident, rows.columns), "_drawn.*")
 
 

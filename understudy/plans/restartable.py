@@ -91,7 +91,8 @@ def carry_out(
         names = [dataset.name for dataset in level if dataset in unmet]
         written |= compute_each(workspace.spark, meet_quota, names)
     if not note.finished:
-        runs = {name: own.last_run for name, own in workspace.output.progress_of_all(datasets).items()}
+        reached = workspace.output.progress_of_all(datasets)
+        runs = {name: own.last_run for name, own in reached.items()}
         days = {name: run.first_day for name, run in runs.items() if run and run.first_day}
         replace(note, finished=True, first_days=days).write(workspace.output)
     return written

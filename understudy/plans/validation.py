@@ -60,7 +60,9 @@ class _Check:
             return [_error(self.dataset, self.name, error)]
 
 
-def validate(output: OutputFolder, catalog: Catalog, expected: Collection[str] = ()) -> ValidationReport:
+def validate(
+    output: OutputFolder, catalog: Catalog, expected: Collection[str] = ()
+) -> ValidationReport:
     """Check files, batch dates, foreign keys, postal coverage and ids of all stored datasets.
 
     Compacted and loose tables are read alike. A parent without batches counts as empty, and so
@@ -75,7 +77,9 @@ def validate(output: OutputFolder, catalog: Catalog, expected: Collection[str] =
     def is_to_check(dataset: Dataset) -> bool:
         try:
             rows = output.read(dataset)
-            stored[dataset.name] = _no_rows(output.spark, catalog, dataset) if rows is None else rows
+            stored[dataset.name] = (
+                _no_rows(output.spark, catalog, dataset) if rows is None else rows
+            )
             progress[dataset.name] = output.recorded_progress(dataset) or (
                 Progress() if rows is None else Progress.of_rows(dataset, rows)
             )

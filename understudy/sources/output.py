@@ -109,7 +109,7 @@ class OutputFolder:
         fields = {field.name: field for schema in reversed(schemas.values()) for field in schema}
         for name, schema in schemas.items():
             if retyped := [own.name for own in schema if _type(own) != _type(fields[own.name])]:
-                raise SchemaMismatchError(f"{name} has other types for {retyped} than earlier files")
+                raise SchemaMismatchError(f"{name} has other types for {retyped} than the rest")
         options = {"ignoreCorruptFiles": True} if skip_unreadable else {}
         rows = parquet.scan_tables(self.folder, names, StructType(list(fields.values())), **options)
         everywhere = set(fields).intersection(*(schema.names for schema in schemas.values()))

@@ -31,8 +31,8 @@ def keep_current_ledger(streams: Mapping[str, Dated], target: StreamTarget) -> S
     def write(changed: DataFrame, batch_id: int) -> None:
         if table.latest_version() is not None:
             changed = changed.unionByName(table.read())
-        latest = aggregate(changed, _BATCH, "max_by(struct(*), struct(last_run_ts, row_count)) AS own")
-        table.replace(latest.select("own.*"), batch_id)
+        latest = "max_by(struct(*), struct(last_run_ts, row_count)) AS own"
+        table.replace(aggregate(changed, _BATCH, latest).select("own.*"), batch_id)
 
     return target.feed(runs, table, write, SMALL_STATE)
 
