@@ -28,6 +28,8 @@ from understudy.sources.scratch import scratch_folder
 
 COLLECTION_BYTES = 1 << 21
 
+_NAME_DIGIT_BITS = 4
+
 # Windows that start at ``windows`` successive bytes of a document, the first at ``start``.
 _RUN = [*KEY, "start", "windows"]
 _RUN_SCHEMA = "doc long, text_hash long, start int, windows int"
@@ -52,7 +54,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, max_segments: int = 1_000
     for gram in sorted({length - length // 2, length - length // 10, length}):
         copies, segments = _shared_segments(strings, length, gram)
         crowded = f"variety > {max_segments} AND {gram} < {length}"
-        found += [copies, _sort_suffixes(segments.where(f"NOT ({crowded})"), length)]
+        found += [copies, _sort_suffixes(segments.where(f"NOT ({crowded})"), length, gram)]
         strings = segments.where(crowded).select(*KEY, "base", "text")
         if strings.isEmpty():
             break
@@ -104,7 +106,7 @@ def _shared_segments(strings: DataFrame, length: int, gram: int) -> tuple[DataFr
 def _cut_segments(batch: pa.RecordBatch, length: int, gram: int) -> Columns:
     texts = Ragged.of(batch["text"])
     grams_per_window = length - gram + 1
-    grams = RollingHash(texts.values).of(slice(None, -gram), slice(gram, None))
+    grams = _gram_hashes(texts, gram)
     anchors = _sliding_minima(grams, grams_per_window)
 
     limits = texts.offsets[1:] - length + 1
@@ -139,6 +141,10 @@ def _cut_segments(batch: pa.RecordBatch, length: int, gram: int) -> Columns:
     }
 
 
+def _gram_hashes(texts: Ragged, gram: int) -> np.ndarray:
+    return RollingHash(texts.values).of(slice(None, -gram), slice(gram, None))
+
+
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
@@ -161,24 +167,57 @@ def _copy_segments(batch: pa.RecordBatch, length: int) -> Columns:
     }
 
 
-def _sort_suffixes(segments: DataFrame, length: int) -> DataFrame:
+def _sort_suffixes(segments: DataFrame, length: int, gram: int) -> DataFrame:
     """The runs of windows whose suffix shares ``length`` bytes with a neighbour in sorted order."""
     spark = segments.sparkSession
     folder, schema = scratch_folder(spark, "suffixes"), arrow_schema(_RUN_SCHEMA)
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in _collections(batches):
-            texts = Ragged.of(collection["text"])
-            starts, ends = runs(bwt.repeated_starts(texts, length, folder), texts.offsets)
-            rows = starts.owners
-            shifts = collection["base"].to_numpy() - texts.offsets[:-1]
-            found = {"start": starts.values + shifts[rows], "windows": ends - starts.values}
-            yield as_batch({name: collection[name].take(rows) for name in KEY} | found, schema)
+            texts, anchors = Ragged.of(collection["text"]), collection["anchor"].to_numpy()
+            strings, window, rows, skipped = _abridge(texts, anchors, length, gram)
+            starts, ends = runs(bwt.repeated_starts(strings, window, folder), strings.offsets)
+            shifts = collection["base"].to_numpy()[rows] + skipped - strings.offsets[:-1]
+            owners = starts.owners
+            found = {name: collection[name].take(rows[owners]) for name in KEY}
+            found |= {"start": starts.values + shifts[owners], "windows": ends - starts.values}
+            yield as_batch(found, schema)
 
     dealt = segments.repartition(shuffle_partitions(spark), "anchor")
     return dealt.sortWithinPartitions("anchor").mapInArrow(find_runs, _RUN_SCHEMA)
 
 
+def _abridge(
+    texts: Ragged, anchors: np.ndarray, length: int, gram: int
+) -> tuple[Ragged, int, np.ndarray, np.ndarray]:
+    """Replace the anchor's gram by a short name, as construction is quadratic in string length.
+
+    Every window holds its gram whole, and names are spelt outside the bytes, so windows are equal
+    exactly if they were before. Each place of the gram in a segment gives one string. Returns the
+    strings, the new window length, and for each string its segment and where in that it starts.
+    """
+    grams, owners = _gram_hashes(texts, gram).view(np.int64), texts.owners
+    places = np.flatnonzero(grams == anchors[owners[: len(grams)]])
+    rows = owners[places]
+    # A window belongs to the first place in it.
+    after_previous = np.append(0, places[:-1] + 1)
+    firsts = np.maximum.reduce([places + gram - length, after_previous, texts.offsets[rows]])
+    lasts = np.minimum(places, texts.offsets[rows + 1] - length)
+    places, rows, firsts, lasts = (own[firsts <= lasts] for own in (places, rows, firsts, lasts))
+
+    spelt = np.lib.stride_tricks.sliding_window_view(texts.values, gram)[places]
+    _, numbers = np.unique(spelt.view(f"V{gram}").ravel(), return_inverse=True)
+    digit_shifts = np.arange(0, int(numbers.max()).bit_length() + 1, _NAME_DIGIT_BITS)
+    names = 256 + (numbers[:, None] >> digit_shifts) % (1 << _NAME_DIGIT_BITS)
+
+    width = len(digit_shifts)
+    symbols = np.append(texts.values, names.astype(np.uint16))
+    starts = np.column_stack([firsts, len(owners) + width * np.arange(len(rows)), places + gram])
+    sizes = np.column_stack([places, starts[:, 1] + width, lasts + length]) - starts
+    strings = Ragged.from_sizes(symbols[ranges(starts.ravel(), sizes.ravel())], sizes.sum(1))
+    return strings, length - gram + width, rows, firsts - texts.offsets[rows]
+
+
 def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup segments, sorted by anchor, into collections that hold whole anchors."""
     held = None
