@@ -20,6 +20,7 @@ from understudy.plans.backfill import backfill
 from understudy.plans.compaction import compact
 from understudy.plans.daily import add_day
 from understudy.plans.generation import generate_all, generate_dataset, reset_dataset, status_report
+from understudy.plans.key_supply import key_supply_report
 from understudy.plans.readiness import find_problems
 from understudy.plans.resume import daily_linkage, resume
 from understudy.plans.validation import audit_runs, validate
@@ -478,9 +479,36 @@ def test_jobs_report_their_figures(restart):
     ]
     assert (batch.run.row_count, batch.column_count) == (10, 8)
     assert ("visits", 1, day(1), datetime(2025, 2, 1, 9)) in report.progress.collect()
-    figures = dict(report.checks.select("check_name", "figures").collect())
-    assert figures["batch_date"] == '{"first_date":"2024-01-11","last_date":"2024-01-11"}'
-    assert figures["orphans"] == '{"child_keys":10,"parent_keys":0,"shared_keys":0}'
+    checks = {row.check_name: row for row in report.checks.collect()}
+    dates, link = checks["batch_date"], checks["orphans"]
+    assert (dates.row_count, dates.first_date, dates.last_date) == (10, day(1), day(1))
+    assert (link.row_count, link.parent_rows) == (10, 0)
+    assert (link.key_count, link.parent_keys, link.shared_keys) == (10, 0, 0)
+
+
+def test_validation_judges_each_file_by_its_own_columns(restart, tmp_path):
+    def times(*values):
+        return pa.array(values, pa.timestamp("us"))
+
+    (tmp_path / "output").mkdir()
+    (tmp_path / "output" / "visits_synthetic_20240105.parquet").write_text("made up: not Parquet")
+    for name, columns in {
+        "bootstrap": {"visit_id": ["a", "b"]},
+        "synthetic_20240102": {"visit_id": ["c"], "began": times(None)},
+        "synthetic_20240103": {"began": times()},
+        "synthetic_20240104": {"began": times(datetime(2024, 1, 4), datetime(2024, 1, 6))},
+    }.items():
+        pq.write_table(pa.table(columns), tmp_path / "output" / f"visits_{name}.parquet")
+    checks = validate(restart().output, CATALOG).checks
+    figures = ("subject", "verdict", "row_count", "has_date_column", "first_date", "last_date")
+    assert sorted(checks.where("check_name = 'batch_date'").select(*figures).collect()) == [
+        ("visits_bootstrap.parquet", "fail", 2, False, None, None),
+        ("visits_synthetic_20240102.parquet", "fail", 1, True, None, None),
+        ("visits_synthetic_20240103.parquet", "fail", 0, True, None, None),
+        ("visits_synthetic_20240104.parquet", "pass", 2, True, day(-6), day(-4)),
+    ]
+    unreadable = checks.where("check_name = 'file_rows' AND verdict = 'error'")
+    assert column(unreadable, "subject") == ["visits_synthetic_20240105.parquet"]
 
 
 def test_filling_a_gap_counts_as_a_batch_and_a_retry_does_not(restart):
@@ -516,6 +544,49 @@ def test_a_corrupt_parent_batch_is_skipped_only_on_request(restart, tmp_path):
     assert set(column(visits.batch.rows, "user_id")) <= set(column(users, "user_id"))
 
 
+# The damage is made up for the test.
+DAMAGE = {
+    "no bytes": lambda data: b"",
+    "no footer": lambda data: data[:-20],
+    "zeroed pages": lambda data: data[:4] + bytes(600) + data[604:],
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_a_damaged_latest_batch_gives_no_key(restart, tmp_path, damage):
+    intact = generate_dataset(restart(), "visits").batch.rows
+    generate_dataset(restart(), "visits", force=True)
+    table = tmp_path / "output" / "visits_synthetic_20240112.parquet"
+    for part in table.glob("part-*"):
+        part.write_bytes(DAMAGE[damage](part.read_bytes()))
+    before = files_below(table)
+    with pytest.raises(UnreadableFileError, match=table.name):
+        generate_dataset(restart(), "clicks")
+
+    clicks = generate_dataset(restart(), "clicks", skip_unreadable=True).batch
+    assert set(column(clicks.rows, "visit_id")) <= set(column(intact, "visit_id"))
+    assert files_below(table) == before
+    report = key_supply_report(restart(), clicks, CATALOG["clicks"].dependencies[0])
+    assert sorted(report.collect()) == [
+        ("read", "visits_synthetic_20240111.parquet", 10, 10, None, None, None, None),
+        ("skipped", table.name, None, None, None, None, None, clicks.skipped[table.name]),
+        ("written", None, 20, 10, 0, 6, clicks.size_mib, None),
+    ]
+
+
+def test_keys_come_from_the_history_if_all_parent_batches_are_damaged(restart, tmp_path):
+    (tmp_path / "output").mkdir()
+    (tmp_path / "output" / "users_bootstrap.parquet").write_text("made up: not Parquet")
+    visits = generate_dataset(restart(), "visits", skip_unreadable=True).batch
+    report = key_supply_report(restart(), visits, CATALOG["visits"].dependencies[0])
+    assert sorted(report.select("status", "key_count", "orphan_rows").collect()) == [
+        ("skipped", None, None),
+        ("written", 30, 0),
+    ]
+    with pytest.raises(MissingInputError):
+        generate_dataset(restart(2), "visits", use_history_keys=False, skip_unreadable=True)
+
+
 def test_a_batch_of_places_reports_what_it_covers(spark, small_dir):
     outcome = generate_dataset(t.empty_workspace(spark, small_dir), t.GEOLOCATION, 50)
     names = ("geolocation_zip_code_prefix", "geolocation_state", "geolocation_city")

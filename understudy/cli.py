@@ -21,6 +21,7 @@ from understudy.plans.compaction import compact
 from understudy.plans.comparison import compare_with_history
 from understudy.plans.daily import DAILY_ROWS, add_day
 from understudy.plans.first_day import make_first_day
+from understudy.plans.key_supply import key_supply_report
 from understudy.plans.readiness import find_problems
 from understudy.plans.resume import daily_linkage, resume
 from understudy.plans.rework import merge_batches, repair_batches
@@ -90,20 +91,24 @@ def _ready(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _generate(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Store the next batch of one dataset, or of all with parents first."""
     workspace = _workspace(spark, options)
+    switches = {"force": options.force, "skip_unreadable": options.skip_unreadable}
     if options.dataset:
         outcome = generation.generate_dataset(
-            workspace, options.dataset, options.rows, force=options.force, day=options.day
+            workspace, options.dataset, options.rows, day=options.day, **switches
         )
         outcomes = [outcome]
     elif options.day:
         raise SettingsError("--day needs --dataset")
     else:
         rows = dict.fromkeys(workspace.catalog.names, options.rows)
-        outcomes = generation.generate_all(workspace, rows, force=options.force)
+        outcomes = generation.generate_all(workspace, rows, **switches)
     _print(generation.outcome_table(workspace, outcomes))
     for outcome in outcomes:
         if outcome.place_summary is not None:
             _print(outcome.place_summary)
+        if outcome.batch and outcome.batch.skipped:
+            for link in outcome.dataset.dependencies:
+                _print(key_supply_report(workspace, outcome.batch, link).orderBy("file_name"))
     return all(outcome.is_up_to_date for outcome in outcomes)
 
 
@@ -273,6 +278,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--rows", type=int, help="rows per batch, instead of each dataset's daily target")
     option("--day", type=date.fromisoformat, help="make or replace this day instead of the next")
     option("--force", action="store_true", help="even if it already ran today")
+    option("--skip-unreadable", action="store_true", help="pass over damaged parent batches")
 
     option = add(_backfill)
     option("--days", type=int, default=BACKFILL_DAYS, help="number of daily batches")

@@ -21,7 +21,7 @@ class SchemaMismatchError(UnderstudyError):
 
 
 class UnreadableFileError(UnderstudyError):
-    """A file that should be Parquet has no valid footer."""
+    """A file that should be Parquet has no valid footer, or data that cannot be decoded."""
 
 
 class ConvergenceError(UnderstudyError):

@@ -23,7 +23,7 @@ from understudy.operators import synthesize
 from understudy.operators.frequencies import Frequencies
 from understudy.operators.keys import KeySource, batch_slots
 from understudy.operators.regions import with_places
-from understudy.plans.links import key_source, link_draws
+from understudy.plans.links import key_source, link_draws, tables_to_skip
 from understudy.plans.workspace import Workspace
 from understudy.session import run_concurrently
 from understudy.settings import Dataset, Dependency
@@ -36,13 +36,17 @@ RESERVED_COLUMNS = {"row_id", "batch_date", "batch_no", "run_ts", "file_name", *
 
 @dataclass(frozen=True)
 class StoredRun:
-    """A run, where it was written, and its rows as read back with ``row_no`` counting from 1."""
+    """A run, where it was written, and its rows as read back with ``row_no`` counting from 1.
+
+    ``skipped`` has the parents' tables that could not be read, with the reason for each.
+    """
 
     run: Run
     path: str
     rows: DataFrame
     column_count: int
     size_mib: float
+    skipped: Mapping[str, str]
 
     def __str__(self) -> str:
         shape = f"{self.run.row_count} rows of {self.column_count} columns"
@@ -59,15 +63,17 @@ def make_run(
     first_day: date | None = None,
     table_name: str | None = None,
     use_history_keys: bool = True,
+    skip_unreadable: bool = False,
 ) -> StoredRun:
     """Generate the dataset's next batches in one job, and store them with the new progress."""
     if rows_per_batch < 0 or batches < 1:
         raise SettingsError(f"cannot make {batches} batches of {rows_per_batch} rows")
+    skipped = tables_to_skip(workspace, dataset, skip_unreadable)
     _, *sources = run_concurrently(
         workspace.spark,
         partial(workspace.history.profile, dataset),
         *(
-            partial(key_source, workspace, dataset, link, batches, use_history_keys)
+            partial(key_source, workspace, dataset, link, batches, use_history_keys, skipped)
             for link in dataset.dependencies
         ),
     )
@@ -94,7 +100,7 @@ def make_run(
     own_rows = read_table(workspace.spark, path, rows.schema).where(f"row_id >= {run.first_row_id}")
     numbered = own_rows.selectExpr(f"row_id - {progress.last_row_id} AS row_no", "*")
     size_mib = workspace.output.folder.size(name) / BYTES_PER_MIB
-    return StoredRun(run, path, numbered, len(rows.columns), size_mib)
+    return StoredRun(run, path, numbered, len(rows.columns), size_mib, skipped)
 
 
 def next_day(workspace: Workspace, dataset: Dataset, progress: Progress) -> date:

@@ -48,11 +48,13 @@ def generate_dataset(
     force: bool = False,
     day: date | None = None,
     use_history_keys: bool = True,
+    skip_unreadable: bool = False,
 ) -> Outcome:
     """Store the dataset's next batch, unless it already ran today and is not forced.
 
     ``rows`` defaults to the dataset's daily target. Naming a ``day`` makes that day's batch
-    instead of the next one, and replaces it if it is already stored.
+    instead of the next one, and replaces it if it is already stored. An unreadable stored table
+    of any parent is an error; with ``skip_unreadable`` it only gives no key.
     """
     dataset = workspace.catalog[name]
     if day and not dataset.date_column:
@@ -64,7 +66,13 @@ def generate_dataset(
         return Outcome(dataset, SKIPPED, reason=ALREADY_RAN)
     rows = dataset.target_rows_per_day if rows is None else rows
     batch = make_run(
-        workspace, dataset, progress, rows, first_day=day, use_history_keys=use_history_keys
+        workspace,
+        dataset,
+        progress,
+        rows,
+        first_day=day,
+        use_history_keys=use_history_keys,
+        skip_unreadable=skip_unreadable,
     )
     log.info("%s: wrote %s", name, batch)
     if not dataset.places:
@@ -74,7 +82,11 @@ def generate_dataset(
 
 
 def generate_all(
-    workspace: Workspace, rows: Mapping[str, int] | None = None, *, force: bool = False
+    workspace: Workspace,
+    rows: Mapping[str, int] | None = None,
+    *,
+    force: bool = False,
+    skip_unreadable: bool = False,
 ) -> list[Outcome]:
     """Store a batch of every dataset, parents first, with foreign keys into the stored parents.
 
@@ -100,9 +112,13 @@ def generate_all(
             if not is_due(dataset):
                 return Outcome(dataset, SKIPPED, reason=ALREADY_RAN)
             require_history(workspace, dataset)
-            count = (rows or {}).get(dataset.name)
             return generate_dataset(
-                workspace, dataset.name, count, force=True, use_history_keys=False
+                workspace,
+                dataset.name,
+                (rows or {}).get(dataset.name),
+                force=True,
+                use_history_keys=False,
+                skip_unreadable=skip_unreadable,
             )
         except STEP_FAILURES as error:
             log.error("%s: failed, %s", dataset.name, one_line(error))

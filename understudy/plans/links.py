@@ -1,17 +1,43 @@
 """Choosing where the values of a foreign key come from."""
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame
 
-from understudy.errors import MissingInputError
+from understudy.errors import MissingInputError, UnreadableFileError
 from understudy.functions.draws import Draws
 from understudy.functions.sql import literal, with_columns
 from understudy.operators.keys import GroupedKeyPool, KeyPool, KeySource, MintedKeys
 from understudy.plans.workspace import Workspace
+from understudy.session import map_concurrently
 from understudy.settings import RECENT, Dataset, Dependency
 from understudy.sources.progress import Progress, Run
 
+log = logging.getLogger(__name__)
+
+
+def tables_to_skip(
+    workspace: Workspace, dataset: Dataset, skip_unreadable: bool = False
+) -> dict[str, str]:
+    """The unreadable stored tables of the dataset's parents, and the reason for each.
+
+    Such a table is an error unless skipping is asked for, here or in the parent's settings. The
+    key column is decoded as well as the footers, so that a table gives all its keys or none.
+    """
+
+    def inspect(link: Dependency) -> dict[str, str]:
+        parent, output = workspace.catalog[link.dataset], workspace.output
+        damaged = output.damaged_tables(parent, [link.reference_key])
+        for name, error in damaged.items():
+            if not (skip_unreadable or parent.skip_unreadable):
+                raise UnreadableFileError(f"{output.folder.path(name)} cannot be read: {error}")
+            log.warning("%s: skipped %s, %s", dataset.name, name, error)
+        return damaged
+
+    found = map_concurrently(workspace.spark, inspect, dataset.dependencies)
+    return {name: error for damaged in found for name, error in damaged.items()}
+
 
 def key_source(
     workspace: Workspace,
@@ -19,14 +45,17 @@ def key_source(
     link: Dependency,
     batches: int = 1,
     use_history_keys: bool = True,
+    skipped: Collection[str] = (),
 ) -> KeySource:
     """The keys of the parent's stored batches or, if those have none, of its history.
 
     Under the ``recent`` strategy, the ``batches`` being made pair up with the parent's last ones,
-    by the ``_step`` column of the child rows.
+    by the ``_step`` column of the child rows. The ``skipped`` tables count as never stored.
     """
     parent, draws = workspace.catalog[link.dataset], link_draws(workspace, dataset, link)
-    progress = workspace.output.recorded_progress(parent)
+    # The record describes what was written, which is no guide once some of that is lost.
+    is_damaged = skipped and any(name in skipped for name in workspace.output.table_names(parent))
+    progress = None if is_damaged else workspace.output.recorded_progress(parent)
     if progress and progress.last_run:
         if minted := _minted_keys(parent, progress, link, batches):
             return minted
@@ -37,7 +66,7 @@ def key_source(
 
     def holders() -> Iterator[tuple[DataFrame, str]]:
         """The tables that may supply keys, best first; each is opened only if it is needed."""
-        stored = workspace.output.read(parent, skip_unreadable=parent.skip_unreadable)
+        stored = workspace.output.read(parent, without=skipped)
         if stored is not None and link.reference_key in stored.columns:
             if link.sample_strategy == RECENT:
                 stored = _latest_batch(parent, stored, progress)

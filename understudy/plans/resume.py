@@ -14,7 +14,7 @@ from understudy.operators.keys import GroupedKeyPool, KeySource
 from understudy.operators.ordering import expand_ranges
 from understudy.plans.backfill import BACKFILL_JOB
 from understudy.plans.batches import fill_frame, require_history
-from understudy.plans.links import key_source, link_draws
+from understudy.plans.links import key_source, link_draws, tables_to_skip
 from understudy.plans.restartable import JobNote
 from understudy.plans.workspace import Workspace
 from understudy.session import run_concurrently, small_table
@@ -46,10 +46,11 @@ def resume(workspace: Workspace, name: str) -> list[date]:
     sizes = {day: max(1, int(ratio * rows)) for day, rows in sorted(unfinished.collect())}
     if not sizes:
         return []
+    skipped = tables_to_skip(workspace, dataset)
 
     def source_of(link: Dependency) -> KeySource:
         if link != daily_link:
-            return key_source(workspace, dataset, link)
+            return key_source(workspace, dataset, link, skipped=skipped)
         on_those_days = parent_rows.where(f"batch_date IN ({', '.join(map(literal, sizes))})")
         draws = link_draws(workspace, dataset, link)
         return GroupedKeyPool.of(on_those_days, link.reference_key, draws, "batch_date")

@@ -3,8 +3,10 @@
 import logging
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from itertools import compress
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +28,8 @@ log = logging.getLogger(__name__)
 _BAD_VERDICTS = ("fail", "error")
 _VERDICT = "if(passed, 'pass', 'fail')"
 _CHECK_SCHEMA = """dataset string, check_name string, subject string, measure double,
-    verdict string, figures string"""
+    verdict string, row_count bigint, has_date_column boolean, first_date date, last_date date,
+    parent_rows bigint, key_count bigint, parent_keys bigint, shared_keys bigint, error string"""
 _AUDIT_SCHEMA = """dataset string, batch_no int, batch_date date, row_count bigint,
     off_day_rows bigint, orphan_rows bigint"""
 
@@ -45,17 +48,36 @@ class ValidationReport:
     progress: DataFrame
 
 
+class _Finding(NamedTuple):
+    """A verdict and the figures behind it; those that do not apply to its check stay null."""
+
+    dataset: str | None
+    check_name: str
+    subject: str
+    measure: float | None
+    verdict: str
+    row_count: int | None = None
+    has_date_column: bool | None = None
+    first_date: date | None = None
+    last_date: date | None = None
+    parent_rows: int | None = None
+    key_count: int | None = None
+    parent_keys: int | None = None
+    shared_keys: int | None = None
+    error: str | None = None
+
+
 @dataclass(frozen=True)
 class _Check:
-    """Work that gives a few rows of check name, subject, measure, verdict and figures."""
+    """Work that gives a few rows, with columns named like the fields of a finding."""
 
     name: str
     dataset: Dataset
     plan: Callable[[], DataFrame]
 
-    def findings(self) -> list[tuple]:
+    def findings(self) -> list[_Finding]:
         try:
-            return [(self.dataset.name, *row) for row in self.plan().collect()]
+            return [_Finding(self.dataset.name, **row.asDict()) for row in self.plan().collect()]
         except STEP_FAILURES as error:
             return [_error(self.dataset, self.name, error)]
 
@@ -67,16 +89,23 @@ def validate(
 
     Compacted and loose tables are read alike. A parent without batches counts as empty, and so
     does an ``expected`` dataset, which is checked all the same. A folder that is missing or holds
-    no batch fails. A check that cannot run has the verdict ``error`` and stops no other.
-    ``figures`` gives the dates and counts behind each verdict.
+    no batch fails. An unreadable table, or a check that cannot run, has the verdict ``error`` and
+    stops no other. Beside each verdict stand the dates and counts behind it.
     """
-    findings: list[tuple] = []
+    findings: list[_Finding] = []
+    listed: dict[str, DataFrame] = {}
     stored: dict[str, DataFrame] = {}
     progress: dict[str, Progress] = {}
 
     def is_to_check(dataset: Dataset) -> bool:
         try:
-            rows = output.read(dataset)
+            damaged = output.damaged_tables(dataset)
+            findings.extend([
+                _Finding(dataset.name, "file_rows", name, None, "error", error=reason)
+                for name, reason in damaged.items()
+            ])
+            listed[dataset.name] = output.listing(dataset, without=damaged)
+            rows = output.read(dataset, without=damaged)
             stored[dataset.name] = (
                 _no_rows(output.spark, catalog, dataset) if rows is None else rows
             )
@@ -90,29 +119,35 @@ def validate(
 
     datasets = list(compress(catalog, map_concurrently(output.spark, is_to_check, catalog)))
     if not datasets and not findings:
-        state = "holds no batch" if output.folder.exists() else "does not exist"
-        findings.append((None, "folder", output.folder.root, None, "fail", f"the folder {state}"))
-    checks = [check for dataset in datasets for check in _checks_of(output, dataset, stored)]
+        reason = "it holds no batch" if output.folder.exists() else "it does not exist"
+        findings.append(_Finding(None, "folder", output.folder.root, None, "fail", error=reason))
+    checks = [
+        check
+        for dataset in datasets
+        for check in _checks_of(output, dataset, stored, listed[dataset.name])
+    ]
     for found in map_concurrently(output.spark, _Check.findings, checks):
         findings.extend(found)
     return ValidationReport(
         checks=small_table(output.spark, findings, _CHECK_SCHEMA),
-        passed=not any(verdict in _BAD_VERDICTS for *_, verdict, _ in findings),
+        passed=not any(finding.verdict in _BAD_VERDICTS for finding in findings),
         files=issue("files", inventory(output.folder)),
         progress=issue("progress", progress_table(output.spark, dict(sorted(progress.items())))),
     )
 
 
-def file_dates(stored: Dated) -> DataFrame:
+def file_dates(stored: Dated, *figures: str) -> DataFrame:
     """First and last day of each ``file_name``, and whether the name agrees with the first.
 
-    A compacted table passes whatever its days, as long as it has any.
+    A compacted table passes whatever its days, as long as it has any. ``figures`` are further
+    aggregates to compute per file.
     """
     files = aggregate(
         stored.rows,
         ["file_name"],
         f"min({stored.day}) AS first_date",
         f"max({stored.day}) AS last_date",
+        *figures,
     )
     named_for_first_day = f"endswith(file_name, date_format(first_date, '_yyyyMMdd') || '{SUFFIX}')"
     return files.selectExpr(
@@ -165,14 +200,13 @@ def audit_runs(spark: SparkSession, catalog: Catalog, runs: Mapping[str, StoredR
 
 
 def _checks_of(
-    output: OutputFolder, dataset: Dataset, stored: Mapping[str, DataFrame]
+    output: OutputFolder, dataset: Dataset, stored: Mapping[str, DataFrame], listed: DataFrame
 ) -> Iterator[_Check]:
+    """The dataset's checks. Its tables without rows are known only from ``listed``."""
     rows = stored[dataset.name]
-    # Tables without rows are known only from the listing.
-    listed = small_table(output.spark, zip(output.table_names(dataset)), "file_name string")
     yield _Check("file_rows", dataset, partial(_file_rows, rows, listed))
     if dataset.date_column:
-        yield _Check("batch_date", dataset, partial(_batch_dates, dataset, rows, listed))
+        yield _Check("batch_date", dataset, partial(_batch_dates, output, dataset, rows, listed))
     for link in dataset.dependencies:
         if link.dataset in stored:
             plan = partial(_link, dataset, link, rows, stored[link.dataset])
@@ -190,51 +224,65 @@ def _no_rows(spark: SparkSession, catalog: Catalog, dataset: Dataset) -> DataFra
     return small_table(spark, [], "file_name string").selectExpr("*", *columns)
 
 
-def _error(dataset: Dataset, check_name: str, error: Exception) -> tuple:
+def _error(dataset: Dataset, check_name: str, error: Exception) -> _Finding:
     log.error("%s of %s: %s", check_name, dataset.name, one_line(error))
-    return dataset.name, check_name, dataset.name, None, "error", one_line(error)
-
-
-def _figures(*columns: str) -> str:
-    return f"to_json(struct({', '.join(columns)}))"
+    return _Finding(dataset.name, check_name, dataset.name, None, "error", error=one_line(error))
 
 
 def _file_rows(rows: DataFrame, listed: DataFrame) -> DataFrame:
     counted = rows.selectExpr("file_name", "1 AS n").union(listed.selectExpr("file_name", "0"))
-    files = aggregate(counted, ["file_name"], "double(sum(n)) AS measure")
-    return files.selectExpr("'file_rows'", "file_name", "measure", "'info'", "string(NULL)")
-
-
-def _batch_dates(dataset: Dataset, rows: DataFrame, listed: DataFrame) -> DataFrame:
-    undated = listed.selectExpr("*", f"NULL AS {ident(dataset.date_column)}")
-    dated = Dated(rows.unionByName(undated, allowMissingColumns=True), dataset.date_column)
-    return file_dates(dated).selectExpr(
-        "'batch_date'",
-        "file_name",
-        "double(span_days)",
-        _VERDICT,
-        _figures("first_date", "last_date"),
+    return aggregate(counted, ["file_name AS subject"], "sum(n) AS row_count").selectExpr(
+        "*", "'file_rows' AS check_name", "double(row_count) AS measure", "'info' AS verdict"
+    )
+
+
+def _batch_dates(
+    output: OutputFolder, dataset: Dataset, rows: DataFrame, listed: DataFrame
+) -> DataFrame:
+    column = dataset.date_column
+    holders = output.tables_with_column(dataset, column)
+    entries = (
+        rows.selectExpr("*", "true AS _is_row")
+        .unionByName(listed.selectExpr("*", f"NULL AS {ident(column)}"), allowMissingColumns=True)
+        .unionByName(holders.selectExpr("*", "true AS _has_column"), allowMissingColumns=True)
+    )
+    figures = ("count(_is_row) AS row_count", "count(_has_column) > 0 AS has_date_column")
+    return file_dates(Dated(entries, column), *figures).selectExpr(
+        "'batch_date' AS check_name",
+        "file_name AS subject",
+        "double(span_days) AS measure",
+        f"{_VERDICT} AS verdict",
+        "row_count",
+        "has_date_column",
+        "first_date",
+        "last_date",
     )
 
 
 def _link(dataset: Dataset, link: Dependency, rows: DataFrame, parent: DataFrame) -> DataFrame:
-    subject = literal(f"{dataset.name}.{link.foreign_key}")
-    checked = check_link(rows, link.foreign_key, parent, link.reference_key)
-    keys = _figures("child_keys", "parent_keys", "child_keys - orphan_keys AS shared_keys")
     if dataset.places and dataset.places.code == link.foreign_key:
-        return checked.selectExpr("'coverage'", subject, "coverage_pct", "coverage", keys)
-    sizes = _figures("child_rows", "parent_rows")
-    return checked.selectExpr(
-        f"""stack(2, 'orphans', {subject}, double(orphan_keys), {_VERDICT}, {keys},
-                     'fanout', {subject}, fanout, 'info', {sizes})"""
+        verdicts = "stack(1, 'coverage', coverage_pct, coverage)"
+    else:
+        verdicts = f"stack(2, 'orphans', double(orphan_keys), {_VERDICT}, 'fanout', fanout, 'info')"
+    subject = literal(f"{dataset.name}.{link.foreign_key}")
+    return check_link(rows, link.foreign_key, parent, link.reference_key).selectExpr(
+        f"{verdicts} AS (check_name, measure, verdict)",
+        f"{subject} AS subject",
+        "child_rows AS row_count",
+        "parent_rows",
+        "child_keys AS key_count",
+        "parent_keys",
+        "child_keys - orphan_keys AS shared_keys",
     )
 
 
 def _duplicates(dataset: Dataset, rows: DataFrame) -> DataFrame:
+    subject = literal(f"{dataset.name}.{dataset.id_column}")
     return check_unique(rows, [dataset.id_column]).selectExpr(
-        "'duplicates'",
-        literal(f"{dataset.name}.{dataset.id_column}"),
-        "double(duplicates)",
-        _VERDICT,
-        _figures("* EXCEPT (duplicates, passed)"),
+        "'duplicates' AS check_name",
+        f"{subject} AS subject",
+        "double(duplicates) AS measure",
+        f"{_VERDICT} AS verdict",
+        "row_count",
+        "distinct_keys AS key_count",
     )

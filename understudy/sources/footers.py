@@ -1,6 +1,6 @@
 """What the footers of Parquet files say, read by the executors in one pass."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,34 +10,44 @@ from pyspark.sql.types import StructType
 
 from understudy.sources.folders import open_store
 
-_FOOTER_SCHEMA = "row_count bigint, column_count int, layout string, error string"
+_FOOTER_SCHEMA = """row_count bigint, column_count int, column_names array<string>,
+    layout string, error string"""
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 
 
-def with_footers(files: DataFrame) -> DataFrame:
-    """Add ``row_count``, ``column_count`` and ``layout`` to each ``path``, or else an ``error``.
+def with_footers(files: DataFrame, decode: Sequence[str] = ()) -> DataFrame:
+    """Add the rows, columns and ``layout`` of each ``path``, or else an ``error``.
 
-    Files with equal layouts have equal schemas.
+    Files with equal layouts have equal schemas. The columns in ``decode`` are also read to their
+    end, which finds damage behind an intact footer.
     """
     schema = StructType([*files.schema, *StructType.fromDDL(_FOOTER_SCHEMA)])
     arrow_schema = to_arrow_schema(schema)
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [file | _read_footer(file["path"]) for file in batch.to_pylist()]
+            found = [file | _read_footer(file["path"], decode) for file in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
     return files.mapInArrow(read_all, schema)
 
 
-def _read_footer(path: str) -> dict[str, int | str]:
+def _read_footer(path: str, decode: Sequence[str]) -> dict[str, object]:
     store, inner_path = open_store(path)
     try:
-        footer = pq.read_metadata(inner_path, filesystem=store)
+        with pq.ParquetFile(inner_path, filesystem=store, page_checksum_verification=True) as file:
+            footer = file.metadata
+            if present := [name for name in decode if name in file.schema_arrow.names]:
+                file.scan_contents(present)
     except (OSError, pa.ArrowException) as error:
         return {"error": str(error)}
     fields = footer.schema.to_arrow_schema()
     physical_types = [column.physical_type for column in footer.schema]
     declared = (footer.metadata or {}).get(_SPARK_SCHEMA_KEY)
     layout = repr((fields.names, list(map(str, fields.types)), physical_types, declared))
-    return {"row_count": footer.num_rows, "column_count": len(fields), "layout": layout}
+    return {
+        "row_count": footer.num_rows,
+        "column_count": len(fields),
+        "column_names": fields.names,
+        "layout": layout,
+    }

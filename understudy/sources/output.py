@@ -24,7 +24,7 @@ from pyspark.sql.types import StructField, StructType
 from understudy.errors import MissingInputError, RunRefusedError, SchemaMismatchError
 from understudy.functions.sql import literal, with_columns
 from understudy.operators.calendar import Dated
-from understudy.session import compute_each
+from understudy.session import compute_each, small_table
 from understudy.settings import Dataset
 from understudy.sources import parquet
 from understudy.sources.changes import Changes, finish_pending
@@ -84,11 +84,14 @@ class OutputFolder:
 
         return list(filter(is_own, parquet.table_names(self.folder, "*")))
 
-    def read(self, dataset: Dataset, *, skip_unreadable: bool = False) -> DataFrame | None:
-        """All stored rows with the ``file_name`` of their table; None if nothing is stored."""
+    def read(self, dataset: Dataset, *, without: Collection[str] = ()) -> DataFrame | None:
+        """All stored rows with the ``file_name`` of their table; None if nothing is stored.
+
+        The tables named in ``without`` are not opened.
+        """
         parts = [self._read_archive(dataset)] if dataset.name in self._archives else []
-        if names := self.table_names(dataset):
-            rows = self.scan(dataset, names, skip_unreadable=skip_unreadable)
+        if names := [name for name in self.table_names(dataset) if name not in without]:
+            rows = self.scan(dataset, names)
             parts.append(with_columns(rows, file_name=parquet.table_of(self.folder)))
         if not parts:
             return None
@@ -101,17 +104,32 @@ class OutputFolder:
             raise MissingInputError(f"{self.folder.root} holds no batch of {dataset.name}")
         return stored
 
-    def scan(
-        self, dataset: Dataset, names: Sequence[str], *, skip_unreadable: bool = False
-    ) -> DataFrame:
+    def listing(self, dataset: Dataset, *, without: Collection[str] = ()) -> DataFrame:
+        """The ``file_name`` of the dataset's tables in the folder, also of those without rows."""
+        names = (name for name in self.table_names(dataset) if name not in without)
+        return small_table(self.spark, zip(names), "file_name string")
+
+    def damaged_tables(self, dataset: Dataset, columns: Sequence[str] = ()) -> dict[str, str]:
+        """The dataset's tables with an unreadable footer or column, and the reason for each."""
+        return parquet.damaged_tables(self.folder, self.table_names(dataset), columns)
+
+    def tables_with_column(self, dataset: Dataset, column: str) -> DataFrame:
+        """The ``file_name`` of each of the dataset's tables that has the column, be it all null."""
+        found = small_table(self.spark, [], "file_name string")
+        if names := self.table_names(dataset):
+            found = parquet.tables_with_column(self.folder, names, column)
+        if dataset.name in self._archives and column in self._read_archive(dataset).columns:
+            found = found.union(self._read_archive(dataset).select("file_name").distinct())
+        return found
+
+    def scan(self, dataset: Dataset, names: Sequence[str]) -> DataFrame:
         """Some tables or part files, with the columns of all, and the leading ones filled in."""
-        schemas = parquet.file_schemas(self.folder, names, skip_unreadable)
+        schemas = parquet.file_schemas(self.folder, names)
         fields = {field.name: field for schema in reversed(schemas.values()) for field in schema}
         for name, schema in schemas.items():
             if retyped := [own.name for own in schema if _type(own) != _type(fields[own.name])]:
                 raise SchemaMismatchError(f"{name} has other types for {retyped} than the rest")
-        options = {"ignoreCorruptFiles": True} if skip_unreadable else {}
-        rows = parquet.scan_tables(self.folder, names, StructType(list(fields.values())), **options)
+        rows = parquet.scan_tables(self.folder, names, StructType(list(fields.values())))
         everywhere = set(fields).intersection(*(schema.names for schema in schemas.values()))
         return _with_leading_columns(dataset, rows, everywhere)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from understudy.errors import MissingInputError, SchemaMismatchError, UnreadableFileError
-from understudy.functions.sql import aggregate, ident
+from understudy.functions.sql import aggregate, ident, literal
 from understudy.session import map_concurrently, small_table
 from understudy.sources.changes import Changes, finish_pending
 from understudy.sources.folders import Folder, without_globbing
@@ -68,9 +68,7 @@ def required_names(folder: Folder, pattern: str) -> list[str]:
     return names
 
 
-def file_schemas(
-    folder: Folder, names: Sequence[str], skip_unreadable: bool = False
-) -> dict[str, StructType]:
+def file_schemas(folder: Folder, names: Sequence[str]) -> dict[str, StructType]:
     """Every schema that some file of the tables has, under the name of its first file.
 
     All footers are read in one distributed pass, so the jobs do not grow with the files.
@@ -79,15 +77,34 @@ def file_schemas(
     kinds = aggregate(footers, ["layout"], "min(path) AS path", "min_by(error, path) AS error")
     schemas = {}
     for path, error in sorted(kinds.select("path", "error").collect()):
-        if error and not skip_unreadable:
+        if error:
             raise UnreadableFileError(f"{path} cannot be read: {error}")
-        if not error:
-            schemas[path.split("/", folder.depth)[-1]] = read_table(folder.spark, path).schema
-    if not schemas and not skip_unreadable:
+        schemas[path.split("/", folder.depth)[-1]] = read_table(folder.spark, path).schema
+    if not schemas:
         raise MissingInputError(f"{', '.join(names)} in {folder.root} holds no file")
     return schemas
 
 
+def damaged_tables(
+    folder: Folder, names: Sequence[str], columns: Sequence[str] = ()
+) -> dict[str, str]:
+    """The tables in which a footer or one of the ``columns`` cannot be read, with the reasons."""
+    if not names:
+        return {}
+    files = with_footers(data_files(folder, names).select("file_name", "path"), columns)
+    # Spark does not list files without bytes, so their tables keep the first reason.
+    errors = dict.fromkeys(names, "it has no bytes")
+    errors.update(aggregate(files, ["file_name"], "min(error)").collect())
+    return {name: error for name, error in errors.items() if error}
+
+
+def tables_with_column(folder: Folder, names: Sequence[str], column: str) -> DataFrame:
+    """The ``file_name`` of each table in which some file has the column, by the footers."""
+    files = with_footers(data_files(folder, names).select("file_name", "path"))
+    holders = files.where(f"array_contains(column_names, {literal(column)})")
+    return holders.select("file_name").distinct()
+
+
 def common_schema(folder: Folder, names: Sequence[str]) -> StructType:
     """The one schema of all files of the tables; it is an error if they have several."""
     (first, schema), *others = file_schemas(folder, names).items()
