@@ -517,20 +517,33 @@ def test_filling_a_gap_counts_as_a_batch_and_a_retry_does_not(restart):
         assert restart().output.progress(CATALOG["visits"]).batch_count == count
 
 
-def test_resuming_follows_the_pairing_of_a_backfill(spark, history, tmp_path):
+@pytest.fixture
+def lagging(spark, history, tmp_path):
+    """A workspace whose history of clicks ends twenty days after that of visits."""
     for dataset in CATALOG:
         rows = history.read(dataset)
         if dataset.name == "clicks":
             rows = rows.selectExpr("visit_id", "ticket", "timestamp_ntz'2024-01-30' AS clicked")
         rows.write.parquet(str(tmp_path / dataset.file_pattern))
     output = OutputFolder(spark, str(tmp_path / "output"))
-    workspace = Workspace(History(spark, str(tmp_path)), output, CATALOG)
-    backfill(workspace, days=3, rows_per_day=4)
+    return Workspace(History(spark, str(tmp_path)), output, CATALOG)
+
+
+def test_resuming_follows_the_pairing_of_a_backfill(lagging, tmp_path):
+    backfill(lagging, days=3, rows_per_day=4)
     before = files_below(tmp_path)
-    assert resume(workspace, "clicks") == [] and files_below(tmp_path) == before
-    generate_dataset(workspace, "visits", force=True)
-    assert resume(workspace, "clicks") == [day(24)]
-    assert set(column(daily_linkage(workspace, "clicks"), "unlinked_rows")) == {0}
+    assert resume(lagging, "clicks") == [] and files_below(tmp_path) == before
+    generate_dataset(lagging, "visits", force=True)
+    assert resume(lagging, "clicks") == [day(24)]
+    assert set(column(daily_linkage(lagging, "clicks"), "unlinked_rows")) == {0}
+
+
+def test_resuming_without_a_backfill_keeps_the_gap_between_the_start_days(lagging):
+    for name in ("visits", "clicks", "visits"):
+        generate_dataset(lagging, name, force=True)
+    assert resume(lagging, "clicks") == [day(22)]
+    linkage = sorted(daily_linkage(lagging, "clicks").collect())
+    assert linkage == [(day(1), 10, 20, 0), (day(2), 10, 20, 0)]
 
 
 def test_a_corrupt_parent_batch_is_skipped_only_on_request(restart, tmp_path):

@@ -128,8 +128,8 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Make a dataset's batches for the days on which only its parent has one."""
     workspace = _workspace(spark, options)
-    log.info("wrote %d missing days", len(resume(workspace, options.dataset)))
-    _print(daily_linkage(workspace, options.dataset).orderBy("batch_date"))
+    log.info("wrote %d missing days", len(resume(workspace, options.dataset, options.lag_days)))
+    _print(daily_linkage(workspace, options.dataset, options.lag_days).orderBy("batch_date"))
 
 
 def _first_day(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -290,7 +290,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--rows", type=int, default=DAILY_ROWS, help="rows of a dataset with ratio 1")
     option("--force", action="store_true", help="even if it already ran today")
 
-    add(_resume)("--dataset", required=True)
+    option = add(_resume)
+    option("--dataset", required=True)
+    option("--lag-days", type=int, help="after its parent, instead of the gap between their starts")
+
     add(_first_day)("--scale", type=float, help="rows per raw record, instead of daily targets")
     add(_status)("--dataset", help="only this dataset")
     add(_reset)("--dataset", required=True)

@@ -21,12 +21,12 @@ from understudy.session import run_concurrently, small_table
 from understudy.settings import RECENT, Dataset, Dependency
 
 
-def resume(workspace: Workspace, name: str) -> list[date]:
+def resume(workspace: Workspace, name: str, lag_days: int | None = None) -> list[date]:
     """Fill in the days on which the dataset's parent has keys but the dataset has no rows.
 
-    This is for two dated datasets. Their days pair up by date or, if a backfill started them on
-    different days, as far apart as those. Each new batch keeps their daily ratio and draws from
-    its paired day's parent keys. Returns the days that were written.
+    This is for two dated datasets. A run dates the child ``lag_days`` after the parent; by default
+    that is the gap between their start days. Each new batch keeps their daily ratio and draws from
+    its paired day's parent keys. Returns the child's days that were written.
     """
     dataset, output = workspace.catalog[name], workspace.output
     daily_link = _daily_link(workspace, dataset)
@@ -35,7 +35,9 @@ def resume(workspace: Workspace, name: str) -> list[date]:
     parent_rows, own_rows = output.read(parent), output.read(dataset)
     if parent_rows is None:
         return []
-    parent_rows = _on_calendar_of(workspace, dataset, parent, parent_rows)
+    if lag_days is None:
+        lag_days = _start_gap(workspace, dataset, parent)
+    parent_rows = _moved(parent_rows, lag_days)
     parent_days = aggregate(
         parent_rows, ["batch_date"], "count(*)", f"count({ident(daily_link.reference_key)}) AS keys"
     )
@@ -75,17 +77,21 @@ def resume(workspace: Workspace, name: str) -> list[date]:
     return list(sizes)
 
 
-def daily_linkage(workspace: Workspace, name: str) -> DataFrame:
-    """Per stored day: parent rows, child rows, and child rows without a parent of the same day."""
-    dataset = workspace.catalog[name]
+def daily_linkage(workspace: Workspace, name: str, lag_days: int | None = None) -> DataFrame:
+    """Per day of the parent: its rows, the child rows of that run, and those without a parent.
+
+    ``lag_days`` is as for :func:`resume`.
+    """
+    dataset, output = workspace.catalog[name], workspace.output
     link = _daily_link(workspace, dataset)
+    parent = workspace.catalog[link.dataset]
+    if lag_days is None:
+        lag_days = _start_gap(workspace, dataset, parent)
     parents, children = (
-        _on_calendar_of(workspace, dataset, side, workspace.output.require(side)).selectExpr(
-            "batch_date", f"{ident(column)} AS key"
-        )
-        for side, column in (
-            (workspace.catalog[link.dataset], link.reference_key),
-            (dataset, link.foreign_key),
+        rows.selectExpr("batch_date", f"{ident(column)} AS key")
+        for rows, column in (
+            (output.require(parent), link.reference_key),
+            (_moved(output.require(dataset), -lag_days), link.foreign_key),
         )
     )
     return aggregate(
@@ -97,18 +103,22 @@ def daily_linkage(workspace: Workspace, name: str) -> DataFrame:
     )
 
 
-def _on_calendar_of(
-    workspace: Workspace, dataset: Dataset, other: Dataset, rows: DataFrame
-) -> DataFrame:
-    """Rows of the ``other`` dataset, with ``batch_date`` moved to the day that it pairs with."""
+def _start_gap(workspace: Workspace, dataset: Dataset, parent: Dataset) -> int:
+    """Days from the parent's start to the child's: as a backfill chose, or after each history."""
     backfilled = JobNote.read(workspace.output, BACKFILL_JOB)
     if backfilled is None:
-        return rows
-    days = backfilled.first_days
-    if dataset.name not in days or other.name not in days:
-        raise RunRefusedError(f"the backfill has not paired {dataset.name} yet; finish it first")
-    shift = (days[dataset.name] - days[other.name]).days
-    return with_columns(rows, batch_date=f"date_add(batch_date, {shift})")
+        own, theirs = map(workspace.history.last_day, (dataset, parent))
+        if not (own and theirs):
+            raise MissingInputError(f"{dataset.name}: the history has no dates to give the lag")
+    else:
+        own, theirs = map(backfilled.first_days.get, (dataset.name, parent.name))
+        if not (own and theirs):
+            raise RunRefusedError(f"the backfill has not paired {dataset.name}; finish it first")
+    return (own - theirs).days
+
+
+def _moved(rows: DataFrame, days: int) -> DataFrame:
+    return with_columns(rows, batch_date=f"date_add(batch_date, {days})") if days else rows
 
 
 def _daily_link(workspace: Workspace, dataset: Dataset) -> Dependency:

@@ -132,10 +132,14 @@ def guard_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the items of days that have only orders, and report on every stored day afterwards."""
+    """Make the items of days that have only orders, and report on every stored day afterwards.
+
+    The stored runs gave their orders and their items the same day.
+    """
     workspace = t.continued_workspace(spark, data_dir)
-    resumed = constant([str(day) for day in resume(workspace, t.ITEMS)], "array<date>")
-    return daily_linkage(workspace, t.ITEMS).selectExpr(
+    days = resume(workspace, t.ITEMS, lag_days=0)
+    resumed = constant([str(day) for day in days], "array<date>")
+    return daily_linkage(workspace, t.ITEMS, lag_days=0).selectExpr(
         "batch_date",
         f"array_contains({resumed}, batch_date) AS resumed",
         "parent_rows AS order_rows",
