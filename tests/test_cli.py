@@ -119,10 +119,10 @@ def test_stored_batches_can_be_compared_watched_repaired_and_merged(run, tmp_pat
     repaired = run("repair", tmp_path / "repaired", "--dataset", "order_items")
     assert repaired[1:] == [["true", "false", "false", "30"]]
     assert ["inserted", "25"] in run("merge", tmp_path / "merged", "--dataset", "orders")
-    assert [line[1:] for line in run("resume", "--dataset", "order_items")[1:3]] == [
-        ["20", "40", "0"],
-        ["5", "10", "0"],
-    ]
+    by_start_days = run("resume", "--dataset", "order_items")
+    assert [line[1:] for line in by_start_days[1:]] == [["20", "30", "30"], ["5", "10", "0"]]
+    by_equal_dates = run("resume", "--dataset", "order_items", "--lag-days", 0)
+    assert [line[1:] for line in by_equal_dates[1:3]] == [["20", "40", "0"], ["5", "10", "0"]]
 
 
 def test_ready_made_queries_are_listed_and_run(run, small_dir, tmp_path, capsys):
