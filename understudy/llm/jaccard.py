@@ -194,7 +194,8 @@ def _common_last(sets: DataFrame) -> DataFrame:
 def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Each node's home cell, and the lower cells in which a prefix passes the position filter.
 
-    Lists are summed up by cell before they are probed, so a group of near copies is one entry.
+    Only lists that span several cells can lead away from home, and most lie within one. They are
+    summed up by cell before they are probed, so a group of near copies is one entry.
     """
     above, below = threshold.share.as_integer_ratio()
     prefix = f"slice(tokens, 1, int(size * {below - above}L div {below} + 1))"
@@ -207,6 +208,8 @@ def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
     entries = store(entries.join(shared.lookup, "token")).rows
     homes = store(aggregate(entries, ["node", "size"], "max(struct(n, token)).token AS home"))
     entries = entries.join(homes.lookup, ["node", "size"])
+    spanning = aggregate(entries, ["token"], "min(home) < max(home) AS spans").where("spans")
+    entries = entries.join(store(spanning.select("token")).lookup, "token", "left_semi")
     directory = aggregate(
         entries, ["token", "home AS cell"], "min(size) AS smallest", "max(remaining) AS most"
     )
