@@ -29,6 +29,14 @@ def test_the_fingerprint_is_a_weighted_majority(spark):
     assert found.simhash == sum(bit << place for place, bit in enumerate(bits))
 
 
+def test_a_line_of_very_many_different_words(spark):
+    line = [f"w{number}" for number in range(200_000)]
+    docs = corpus(spark, [(1, " ".join(line)), (2, " ".join(reversed(line)))])
+    forward, backward = fingerprint_lines(docs).collect()
+    assert forward.n_words == backward.n_words == len(line)
+    assert forward.simhash == backward.simhash and forward.line_hash != backward.line_hash
+
+
 def test_few_differing_bits_always_leave_a_key_intact():
     masks = LineSettings().key_masks
     flips = (sum(1 << bit for bit in bits) for bits in combinations(range(63), 3))
