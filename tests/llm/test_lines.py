@@ -2,16 +2,18 @@
 
 import re
 from collections import Counter
+from fractions import Fraction
+from functools import cache
 from itertools import combinations
 
 import pytest
 
 from tests.llm.corpora import corpus, edited, groups_of, odd_rows, prose, words
-from understudy.llm.lines import LineSettings, drop_repeated_lines, fingerprint_lines
-from understudy.session import small_table
+from understudy.llm.lines import LineSettings, drop_repeated_lines
 
 
-def edit_distance(one: list[str], other: list[str]) -> int:
+@cache
+def edit_distance(one: tuple[str, ...], other: tuple[str, ...]) -> int:
     row = list(range(len(other) + 1))
     for i, word in enumerate(one, 1):
         above, row = row, [i]
@@ -20,50 +22,50 @@ def edit_distance(one: list[str], other: list[str]) -> int:
     return row[-1]
 
 
-def test_the_fingerprint_is_a_weighted_majority(spark):
-    line = words(25, 1)
-    table = small_table(spark, [(word,) for word in set(line)], "word string")
-    votes = table.selectExpr("xxhash64(word)", "octet_length(word)").collect()
-    bits = [sum(w if h >> bit & 1 else -w for h, w in votes) > 0 for bit in range(63)]
-    found = fingerprint_lines(corpus(spark, [(1, ", ".join(line + line[:3]).upper())])).first()
-    assert found.simhash == sum(bit << place for place, bit in enumerate(bits))
+def first_of_each_group(lines: list[str], similarity: float) -> list[str]:
+    def link(i: int, j: int) -> bool:
+        one, other = tuple(lines[i].split()), tuple(lines[j].split())
+        changed = Fraction(edit_distance(one, other), max(len(one), len(other)))
+        return 1 - changed >= Fraction(str(similarity))
+
+    links = [pair for pair in combinations(range(len(lines)), 2) if link(*pair)]
+    return [lines[i] for i, own in enumerate(groups_of(len(lines), links)) if i == min(own)]
+
+
+def kept_lines(spark, lines: list[str], similarity: float = 0.8) -> list[str]:
+    docs = corpus(spark, [(i, "\n".join(lines[i : i + 3])) for i in range(0, len(lines), 3)])
+    cleaned = drop_repeated_lines(docs, LineSettings(similarity)).orderBy("doc_id").collect()
+    kept = [line for row in cleaned for line in re.findall(".+", row.text)]
+    assert sum(row.n_removed for row in cleaned) == len(lines) - len(kept)
+    return kept
 
 
 def test_a_line_of_very_many_different_words(spark):
     line = [f"w{number}" for number in range(200_000)]
-    docs = corpus(spark, [(1, " ".join(line)), (2, " ".join(reversed(line)))])
-    forward, backward = fingerprint_lines(docs).collect()
-    assert forward.n_words == backward.n_words == len(line)
-    assert forward.simhash == backward.simhash and forward.line_hash != backward.line_hash
+    lines = [" ".join(line), " ".join(reversed(line)), " ".join(["other", *line[1:]])]
+    assert kept_lines(spark, lines) == lines[:2]
 
 
-def test_few_differing_bits_always_leave_a_key_intact():
-    masks = LineSettings().key_masks
-    flips = (sum(1 << bit for bit in bits) for bits in combinations(range(63), 3))
-    assert all(any(not flipped & mask for mask in masks) for flipped in flips)
+def test_as_many_edits_as_allowed_always_leave_a_link(spark):
+    originals, copies = ["a a a a a a a a a a"], ["b a a a a a a a a c"]
+    for length in range(5, 65):
+        replaced, shortened = words(length, length), words(length, 100 + length)
+        originals += [" ".join(replaced), " ".join(shortened)]
+        spread = slice(2, length // 5 * 5, 5)
+        replaced[spread] = words(length // 5, 200 + length)
+        del shortened[spread]
+        copies += [" ".join(replaced), " ".join(shortened)]
+    assert kept_lines(spark, originals + copies) == originals
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("settings", [LineSettings(), LineSettings(0.9, 9, 20, 10)])
-def test_groups_are_those_of_all_pairs(spark, settings):
+@pytest.mark.parametrize("similarity", [0.8, 0.9, 0.4])
+def test_groups_are_those_of_all_pairs(spark, similarity):
     lines = [edited(prose(20 + 15 * (i % 3), i % 3), i % 5, i) for i in range(150)]
     lines += [" ".join(sorted(words(20, 0))), *(prose(15, 500 + i) for i in range(29))]
-    docs = corpus(spark, [(i, "\n".join(lines[3 * i : 3 * i + 3])) for i in range(60)])
-    prints = [row.simhash for row in fingerprint_lines(docs).orderBy("doc", "line_no").collect()]
-
-    def link(i: int, j: int) -> bool:
-        differing, one, other = prints[i] ^ prints[j], lines[i].split(), lines[j].split()
-        return (
-            any(not differing & mask for mask in settings.key_masks)
-            and differing.bit_count() <= settings.max_bits
-            and 1 - edit_distance(one, other) / max(len(one), len(other)) >= settings.similarity
-        )
-
-    links = [pair for pair in combinations(range(len(lines)), 2) if link(*pair)]
-    expected = [lines[i] for i, own in enumerate(groups_of(len(lines), links)) if i == min(own)]
-    cleaned = drop_repeated_lines(docs, settings).orderBy("doc_id").collect()
-    assert [line for row in cleaned for line in re.findall(".+", row.text)] == expected
-    assert sum(row.n_removed for row in cleaned) == len(lines) - len(expected) > 50
+    expected = first_of_each_group(lines, similarity)
+    assert kept_lines(spark, lines, similarity) == expected
+    assert len(lines) - len(expected) > 50
 
 
 def test_spelling_blank_lines_and_odd_rows(spark):
