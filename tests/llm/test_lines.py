@@ -1,5 +1,6 @@
 """Line groups against comparing all pairs of lines."""
 
+import random
 import re
 from collections import Counter
 from fractions import Fraction
@@ -9,6 +10,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpora import corpus, edited, groups_of, odd_rows, prose, words
+from understudy.llm import lines as lines_module
 from understudy.llm.lines import LineSettings, drop_repeated_lines
 
 
@@ -68,6 +70,28 @@ def test_groups_are_those_of_all_pairs(spark, similarity):
     assert len(lines) - len(expected) > 50
 
 
+def test_templated_lines_are_not_expanded_into_pairs(spark, monkeypatch):
+    verified, counts = lines_module._verified, []
+
+    def counting(pairs, *rest):
+        counts.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(lines_module, "_verified", counting)
+    lines = [f"international catalogue reference {number}" for number in range(400)]
+    lines += [f"international catalogue reference page {n} {n + 1000}" for n in range(400)]
+    assert kept_lines(spark, [*lines, "international catalogue old reference 7"]) == lines
+    assert sum(counts) < 10 * len(lines)
+
+
+def test_tiles_find_every_link_in_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(lines_module, "_SKETCH_TILE", 40)
+    monkeypatch.setattr(lines_module, "_WORDS_TILE", 25)
+    draw, vocabulary = random.Random(1), words(3, 1)
+    lines = [" ".join(draw.choices(vocabulary, k=draw.randint(3, 14))) for _ in range(300)]
+    assert kept_lines(spark, lines) == first_of_each_group(lines, 0.8)
+
+
 def test_spelling_blank_lines_and_odd_rows(spark):
     rows = [(2, "HELLO,  world!\n\n---\nOwn line\nown line."), (1, "Hello world\n\n---")]
     rows.append((3, "own line"))
