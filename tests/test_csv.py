@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tests.support import assert_same_rows, configured
 from understudy.errors import MalformedCsvError
 from understudy.plans.conversion import convert_folder
-from understudy.sources.csv import read_csv, read_csv_with_schema
+from understudy.sources.csv import PARTS_MARKER, read_csv, read_csv_with_schema
 
 # Makes Spark cut even a small file into many blocks.
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700"}
@@ -81,7 +81,7 @@ def test_lines_that_could_open_or_close_a_field_are_paired_in_order(spark, write
 
 
 def test_awkward_headers_give_usable_names(spark, write):
-    table = read_csv(spark, write('﻿"two\nlines",a,A,\n1,2,3,4\n'))
+    table = read_csv(spark, write('\ufeff"two\nlines",a,A,\n1,2,3,4\n'))
     assert table.columns == ["two\nlines", "a", "A_3", "column_4"]
     assert table.collect() == [(1, 2, 3, 4)]
 
@@ -160,3 +160,26 @@ def test_a_long_record_of_the_wrong_width_is_rejected_whole(spark, write, paddin
         records = read_csv_with_schema(spark, path, StructType.fromDDL(SCHEMA))
         assert records.accepted.collect() == [(3, "real", "row")]
         assert records.rejected.collect() == [(record, "too_many_fields")]
+
+
+def test_records_run_on_across_the_parts_of_a_file(spark, write, tmp_path):
+    rows = [*awkward_rows(12), (12, "kept\n\ufeffmark", "x" * 2000)]
+    text = "\n".join(["n,a,b", *(f"{n},{quoted(a)},{quoted(b)}" for n, a, b in rows)])
+    for name in (PARTS_MARKER, "part-0"):
+        write("", f"table [1].csv/{name}")
+    for number, line in enumerate(text.split("\n"), start=1):
+        write(line + "\n", f"table [1].csv/part-{number}")
+    assert_same_rows(read_csv(spark, str(tmp_path / "raw/table [1].csv")).collect(), rows)
+
+
+def test_only_marked_folders_are_converted(spark, write, tmp_path):
+    for name in ("good.csv", "subfolder.csv", "unordered.csv"):
+        write("a\n1\n", f"{name}/part-0")
+        write("2\n", f"{name}/part-1")
+    write("3\n", "unordered.csv/part-1-again")
+    write("", f"good.csv/{PARTS_MARKER}")
+    write("", f"unordered.csv/{PARTS_MARKER}")
+    report = convert_folder(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
+    good, unordered = sorted(report.collect())
+    assert good[:6] == ("good.csv", "converted", 6, "good.parquet", 2, 1)
+    assert unordered[:2] == ("unordered.csv", "failed")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from understudy.errors import STEP_FAILURES, MissingInputError, one_line
 from understudy.session import map_concurrently, small_table
 from understudy.sources import parquet
-from understudy.sources.csv import read_csv
+from understudy.sources.csv import is_in_parts, read_csv
 from understudy.sources.folders import Entry, Folder
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,12 @@ def convert_folder(
 
 
 def csv_files(raw: Folder) -> list[Entry]:
-    return [e for e in raw.entries() if not e.is_folder and e.name.endswith(CSV_SUFFIX)]
+    """The CSV files directly in a folder. One stored in parts has the size of them all."""
+    return [
+        Entry(e.name, is_folder=False, size=raw.size(e.name)) if e.is_folder else e
+        for e in raw.entries()
+        if e.name.endswith(CSV_SUFFIX) and (not e.is_folder or is_in_parts(raw, e.name))
+    ]
 
 
 def convert_file(

@@ -3,8 +3,12 @@
 Spark's ``multiLine`` option gives a whole file to one task. Here the file is read as plain lines,
 which splits at any size. Usually each line is a record. Only if some line leaves a quote open are
 the lines put together into records, by grouping.
+
+So that many tasks can also write it, a file may be stored in parts: a folder of its name holds an
+empty ``_ORDERED_PARTS`` and runs of whole lines named ``part-<number>`` or ``part-<number>-...``.
 """
 
+import re
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -13,14 +17,19 @@ from pyspark.sql.types import StructType
 
 from understudy.errors import MalformedCsvError
 from understudy.functions import csv_fields
-from understudy.functions.sql import aggregate, ident, literal, with_columns
+from understudy.functions.sql import aggregate, ident, literal, union_all, with_columns
 from understudy.operators.csv_records import cast_records, parse_records, tally_fields
 from understudy.operators.joins import HotKeys, lookup_join
 from understudy.operators.ordering import POSITION_MASK, number_rows
 from understudy.session import small_table
-from understudy.sources.folders import without_globbing
+from understudy.sources.folders import Entry, Folder, without_globbing
 from understudy.sources.scratch import pin
 
+PARTS_MARKER = "_ORDERED_PARTS"
+
+_PART_NAME = re.compile(r"part-([0-9]{1,6})(-.*)?")
+_PART_SIZE_BITS = 43
+_BYTE_ORDER_MARK = "\ufeff"
 _IS_FIRST = "block = 0 AND line = 0"
 _FINAL_CARRIAGE_RETURN = literal(r"\r\z")
 
@@ -67,15 +76,58 @@ def read_csv_with_schema(spark: SparkSession, path: str, schema: StructType) ->
     )
 
 
+def is_in_parts(folder: Folder, name: str = "") -> bool:
+    """Whether a folder stands for one file."""
+    return Entry(PARTS_MARKER, is_folder=False, size=0) in folder.entries(name)
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``block``, ``line`` and ``text`` of each line of a file, be it whole or in parts."""
+    folder = Folder(spark, path)
+    if not is_in_parts(folder):
+        return _read_blocks(spark, [path]).drop("part")
+    first, *later = _part_names(folder)
+    # Spark drops a byte order mark at the start of any part, but after the first it is data.
+    marked = {name for name in later if folder.starts_with(name, _BYTE_ORDER_MARK.encode())}
+    restored = f"if({_IS_FIRST}, {literal(_BYTE_ORDER_MARK)} || text, text)"
+    runs = [with_columns(_read_blocks(spark, [folder.path(n)]), text=restored) for n in marked]
+    if plain := [folder.path(name) for name in later if name not in marked]:
+        runs.append(_read_blocks(spark, plain))
+    block = f"shiftleft(bigint(split_part(part, '-', 2)), {_PART_SIZE_BITS}) + block"
+    # The first part shares no task with another, so that its lines are counted from 0.
+    start = _read_blocks(spark, [folder.path(first)])
+    return union_all([start, *(with_columns(run, block=block) for run in runs)]).drop("part")
+
+
+def _read_blocks(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.text(list(map(without_globbing, paths)), lineSep="\n").selectExpr(
+        "_metadata.file_name AS part",
+        "_metadata.file_block_start AS block",
+        f"monotonically_increasing_id() & {POSITION_MASK} AS line",
+        "value AS text",
+    )
+
+
+def _part_names(folder: Folder) -> list[str]:
+    """The parts that hold any bytes, in file order."""
+    parts: dict[int, str] = {}
+    for entry in folder.entries():
+        if entry.is_hidden or not (entry.size or entry.is_folder):
+            continue
+        named = _PART_NAME.fullmatch(entry.name)
+        if not named or entry.is_folder or int(named[1]) in parts:
+            raise MalformedCsvError(f"{folder.path(entry.name)} has no place among the parts")
+        parts[int(named[1])] = entry.name
+    if not parts:
+        raise MalformedCsvError(f"{folder.root} has no header")
+    return [parts[number] for number in sorted(parts)]
+
+
 class _CsvFile:
     """The lines of one file. ``block`` and ``line`` together sort them in file order."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._lines = spark.read.text(without_globbing(path), lineSep="\n").selectExpr(
-            "_metadata.file_block_start AS block",
-            f"monotonically_increasing_id() & {POSITION_MASK} AS line",
-            "value AS text",
-        )
+        self._lines = _read_lines(spark, path)
         bare_text = f"regexp_replace(text, {_FINAL_CARRIAGE_RETURN}, '')"
         first = (
             self._lines.where(_IS_FIRST)

@@ -90,6 +90,13 @@ class Folder:
         finally:
             stream.close()
 
+    def starts_with(self, name: str, prefix: bytes) -> bool:
+        stream = self._fs.open(self._at(name))
+        try:
+            return all(stream.read() == byte for byte in prefix)
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         """Create a file that does not exist yet."""
         stream = self._fs.create(self._at(name), False)
