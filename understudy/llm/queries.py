@@ -15,6 +15,7 @@ from understudy.llm.embeddings import find_near_duplicates
 from understudy.llm.jaccard import similarity_classes
 from understudy.llm.lines import drop_repeated_lines
 from understudy.llm.mixing import Marginal, fit_mixture, vocabulary_topic
+from understudy.llm.neighbours import VantageIndex
 from understudy.llm.quality import fit_quality_model
 from understudy.llm.repeats import remove_repeats
 from understudy.llm.sharding import assign_shards
@@ -25,6 +26,7 @@ from understudy.sources.scratch import scratch_folder
 
 SCORE_THRESHOLD = 0.3
 SHARDS = 8
+NEIGHBOURS, NEIGHBOUR_QUERIES = 20, "vec_id % 20 = 0"
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
 # Large sources and languages are damped, and topics made even.
@@ -133,6 +135,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(model.score(docs), "quality")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector, pruned as far as recall allows."""
+    index = VantageIndex.build(load(spark, data_dir, "embeddings"))
+    asking = index.own_queries(NEIGHBOUR_QUERIES)
+    return index.search(asking, NEIGHBOURS, index.tune(asking, NEIGHBOURS).factor)
+
+
 def _predictions(scored: DataFrame, label: str) -> DataFrame:
     predicted = f"int(score >= {SCORE_THRESHOLD}D) AS predicted"
     return scored.selectExpr("doc_id", f"{HELD_OUT[label]} AS held_out", "score", predicted)
