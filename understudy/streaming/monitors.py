@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions.numbers import deviation, finite
-from understudy.functions.sql import aggregate, ident, literal, union_all
+from understudy.functions.sql import aggregate, ident, literal, union_all, with_columns
 from understudy.operators.calendar import Dated
 from understudy.operators.joins import lookup_join
 from understudy.sources.scratch import pin_and_measure
@@ -105,8 +105,9 @@ def keep_orphan_report(
     """The child rows that have no parent within the ``days`` ending on their ``batch_date``.
 
     A child may come before its parent: it is then listed until the parent arrives. Parents are
-    kept in a table, of which a micro-batch reads only the days that its children can reach. It
-    writes only changes: the new orphans, and the keys and days whose parent has now come.
+    kept in a table, of which a micro-batch reads only the days that its children can reach, and
+    of the report only the days that its parents can serve. It writes only changes: the new
+    orphans, and the keys and days whose parent has now come.
     """
     spark, name = children.sparkSession, ident(key)
     seen, report = target.table(spark, "parents"), target.table(spark, "orphans")
@@ -122,24 +123,27 @@ def keep_orphan_report(
         slots = rows.select(name, "batch_date").distinct()
         return slots.join(known.toDF("_parent", "_day"), serves, "semi")
 
-    def still_listed() -> DataFrame:
-        entries = report.read()
+    def still_listed(on_days: str = "true") -> DataFrame:
+        entries = report.read().where(on_days)
         cleared = entries.where("_is_cleared").select(name, "batch_date")
         listed = lookup_join(entries.where("NOT _is_cleared"), cleared, slot, "anti")
         return listed.select(*map(ident, children.columns))
 
     def write(arrived: DataFrame, batch_id: int) -> None:
-        child_day = "if(_is_parent, NULL, batch_date)"
-        arrived, (first, last) = pin_and_measure(arrived, f"min({child_day})", f"max({child_day})")
+        sides = ("if(_is_parent, NULL, batch_date)", "if(_is_parent, batch_date, NULL)")
+        ends = (f"{end}({day})" for day in sides for end in ("min", "max"))
+        arrived, days_seen = pin_and_measure(arrived, *ends)
+        first_child, last_child, first_parent, last_parent = map(literal, days_seen)
         new_parents = arrived.where("_is_parent").select(name, "batch_date").distinct()
         seen.add(new_parents.sortWithinPartitions("batch_date"), batch_id)
-        in_reach = f"batch_date BETWEEN date_sub({literal(first)}, {days - 1}) AND {literal(last)}"
+        in_reach = f"batch_date BETWEEN date_sub({first_child}, {days - 1}) AND {last_child}"
         rows = arrived.where("NOT _is_parent").withColumnRenamed("_is_parent", "_is_cleared")
         changes = lookup_join(rows, served(rows, seen.read().where(in_reach)), slot, "anti")
         if report.latest_version() is not None:
-            cleared = served(still_listed(), new_parents).selectExpr("*", "true AS _is_cleared")
+            servable = f"batch_date BETWEEN {first_parent} AND date_add({last_parent}, {days - 1})"
+            cleared = with_columns(served(still_listed(servable), new_parents), _is_cleared="true")
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        report.add(changes, batch_id)
+        report.add(changes.sortWithinPartitions("batch_date"), batch_id)
 
     return replace(target.feed(both, report, write), read=still_listed)
 
