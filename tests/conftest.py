@@ -1,14 +1,21 @@
 """A Spark session and folders of tables. TEST_DATA_DIR holds sf0.001, sf0.01 and sf0.1."""
 
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import AS_IF_LARGE, configured
+from tests.website import CATALOG, write_history
+from understudy.plans.workspace import Workspace
 from understudy.session import build_session
+from understudy.sources.history import History
+from understudy.sources.output import OutputFolder
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +68,33 @@ def any_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str
     else:
         with configured(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"}):
             yield request.getfixturevalue("odd_dir")
+
+
+@pytest.fixture
+def mount(spark: SparkSession) -> Callable[[Path | str], str]:
+    """Gives a folder a second path, which only this session's Hadoop settings can open."""
+
+    def mounted(folder: Path | str) -> str:
+        name = f"m{uuid.uuid4().hex}"
+        spark.conf.set(f"fs.viewfs.mounttable.{name}.link./data", Path(folder).as_uri())
+        return f"viewfs://{name}/data"
+
+    return mounted
+
+
+@pytest.fixture(scope="session")
+def history(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> History:
+    folder = tmp_path_factory.mktemp("history")
+    write_history(folder)
+    return History(spark, str(folder))
+
+
+@pytest.fixture
+def restart(spark: SparkSession, history: History, tmp_path: Path) -> Callable[..., Workspace]:
+    """Opens the output anew, as another process would on the given day of February."""
+
+    def open_workspace(today=1, catalog=CATALOG, folder="output"):
+        output = OutputFolder(spark, str(tmp_path / folder))
+        return Workspace(history, output, catalog, clock=lambda: datetime(2025, 2, today, 9))
+
+    return open_workspace

@@ -9,6 +9,16 @@ import pytest
 
 from tests.odd_tables import write_empty_tables
 from tests.support import Stopped, assert_same_rows, column, stop_at_rename
+from tests.website import (
+    CATALOG,
+    DAMAGE,
+    HISTORY_END,
+    changed,
+    day,
+    files_below,
+    rows_by_day,
+    stored,
+)
 from understudy.errors import (
     MissingInputError,
     RunRefusedError,
@@ -31,79 +41,6 @@ from understudy.settings import Catalog
 from understudy.sources.history import History
 from understudy.sources.output import OutputFolder
 
-CATALOG = Catalog.from_yaml(
-    """
-    datasets:
-      users: {target_rows_per_day: 20, id_column: user_id}
-      visits:
-        target_rows_per_day: 10
-        daily_ratio: 1
-        id_column: visit_id
-        date_column: began
-        dependencies: [{dataset: users, foreign_key: user_id}]
-      clicks:
-        target_rows_per_day: 20
-        daily_ratio: 2
-        date_column: clicked
-        dependencies: [{dataset: visits, foreign_key: visit_id, sample_strategy: recent}]
-    """
-)
-HISTORY_END = date(2024, 1, 10)
-
-
-def day(number):
-    return HISTORY_END + timedelta(days=number)
-
-
-def changed(name, **settings):
-    return Catalog(replace(d, **settings) if d.name == name else d for d in CATALOG)
-
-
-@pytest.fixture(scope="module")
-def history(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("history")
-    times = [datetime(2024, 1, 1 + n % 10, n % 24) for n in range(30)]
-    ids = [f"{n:032x}" for n in range(30)]
-    tables = {
-        "users": {"user_id": ids, "age": list(range(30))},
-        "visits": {
-            "visit_id": ids,
-            "ticket": list(range(0, 30_000, 1000)),
-            "user_id": ids,
-            "began": times,
-            "ended": [time + timedelta(minutes=5) for time in times],
-        },
-        "clicks": {
-            "visit_id": ids, "ticket": list(range(30)), "clicked": [str(at) for at in times]
-        },
-    }
-    for name, columns in tables.items():
-        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
-    return History(spark, str(folder))
-
-
-@pytest.fixture
-def restart(spark, history, tmp_path):
-    """Opens the output anew, as another process would on the given day of February."""
-
-    def open_workspace(today=1, catalog=CATALOG, folder="output"):
-        output = OutputFolder(spark, str(tmp_path / folder))
-        return Workspace(history, output, catalog, clock=lambda: datetime(2025, 2, today, 9))
-
-    return open_workspace
-
-
-def stored(workspace, name):
-    return workspace.output.read(workspace.catalog[name])
-
-
-def rows_by_day(workspace, name):
-    return dict(stored(workspace, name).groupBy("batch_date").count().collect())
-
-
-def files_below(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
-
 
 def test_a_dataset_runs_once_a_day_unless_forced(restart, tmp_path):
     assert generate_dataset(restart(), "visits").status == "success"
@@ -557,14 +494,6 @@ def test_a_corrupt_parent_batch_is_skipped_only_on_request(restart, tmp_path):
     assert set(column(visits.batch.rows, "user_id")) <= set(column(users, "user_id"))
 
 
-# The damage is made up for the test.
-DAMAGE = {
-    "no bytes": lambda data: b"",
-    "no footer": lambda data: data[:-20],
-    "zeroed pages": lambda data: data[:4] + bytes(600) + data[604:],
-}
-
-
 @pytest.mark.parametrize("damage", DAMAGE)
 def test_a_damaged_latest_batch_gives_no_key(restart, tmp_path, damage):
     intact = generate_dataset(restart(), "visits").batch.rows

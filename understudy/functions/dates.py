@@ -1,6 +1,6 @@
-"""Reading calendar days from dates, timestamps and ISO text."""
+"""Reading calendar days and times from dates, timestamps and ISO text."""
 
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
 
 from understudy.functions.sql import literal
 
@@ -8,13 +8,27 @@ DAY_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _ZONE_PATTERN = r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])"
 _ISO_TEXT = rf"\A({DAY_PATTERN})(?:[T ]{TIME_PATTERN}(?:\.[0-9]+)?{_ZONE_PATTERN}?)?\z"
+_TIME_TYPES = DateType | TimestampType | TimestampNTZType
 
 
 def day_of(value: str, data_type: DataType) -> str:
-    """The calendar day of a value; null for text that is not an ISO date or time.
+    """The calendar day of a value; null for text that is not ISO, and for types without days.
 
     Text keeps the day as written, so a zone offset never moves it to another day.
     """
     if isinstance(data_type, StringType):
         return f"try_cast(regexp_extract({value}, {literal(_ISO_TEXT)}, 1) AS date)"
-    return f"cast({value} AS date)"
+    return f"cast({value if isinstance(data_type, _TIME_TYPES) else 'NULL'} AS date)"
+
+
+def time_of(value: str, data_type: DataType) -> str:
+    """Like :func:`day_of`, as a timestamp without zone. Text keeps the time as written."""
+    if isinstance(data_type, StringType):
+        return f"try_cast(regexp_extract({value}, {literal(_ISO_TEXT)}, 0) AS timestamp_ntz)"
+    return f"cast({value if isinstance(data_type, _TIME_TYPES) else 'NULL'} AS timestamp_ntz)"
+
+
+def is_zoneless_time(text: str) -> str:
+    """Whether text is an ISO date and time that a timestamp without zone holds without loss."""
+    pattern = rf"\A{DAY_PATTERN}[T ]{TIME_PATTERN}(?:\.[0-9]{{1,6}})?\z"
+    return f"({text} RLIKE {literal(pattern)} AND try_cast({text} AS timestamp_ntz) IS NOT NULL)"

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NullType, NumericType, StructType
 
 _PLAIN_NAME = re.compile("[A-Za-z_][A-Za-z0-9_]*")
 # The dollar sign is escaped as well, because Spark substitutes ${name} before it parses.
@@ -82,5 +82,29 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return union_all(parts[:middle]).unionByName(union_all(parts[middle:]))
 
 
+def comparable(parts: Iterable[DataFrame]) -> list[DataFrame]:
+    """DataFrames with the same columns, where any whose types clash between them becomes text.
+
+    Numbers are left for Spark to widen. It would also turn text into a number, or fail on it.
+    """
+    parts, as_text = list(parts), {}
+    for name in parts[0].columns:
+        types = {part.schema[name].dataType for part in parts} - {NullType()}
+        if len(types) > 1 and not all(isinstance(own, NumericType) for own in types):
+            as_text[name] = f"string({ident(name)})"
+    return [with_columns(part, **as_text) for part in parts] if as_text else parts
+
+
+def union_comparable(parts: Iterable[DataFrame]) -> DataFrame:
+    """Like :func:`union_all`, with null for a missing column and text where types clash."""
+    parts = list(parts)
+    names = dict.fromkeys(name for part in parts for name in part.columns)
+    filled = (
+        with_columns(part, **{name: "NULL" for name in names if name not in part.columns})
+        for part in parts
+    )
+    return union_all(comparable(filled))
+
+
 def _field_name(name: str) -> str:
     return name if _PLAIN_NAME.fullmatch(name) else ident(name)

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from understudy.functions.sql import aggregate, constant, ident, literal, with_columns
+from understudy.functions.sql import aggregate, comparable, constant, ident, literal, with_columns
 from understudy.operators import columns as cols
 from understudy.operators.columns import Family, Tables
 from understudy.operators.joins import lookup_join, with_true_size
@@ -88,6 +88,19 @@ def count_unlinked(child: DataFrame, foreign_key: str, parent: DataFrame, parent
     return keys.where("key IS NULL OR right_rows = 0").selectExpr("sum(left_rows)").first()[0] or 0
 
 
+def count_orphans_by(
+    child: DataFrame, foreign_key: str, parent: DataFrame, parent_key: str, group: str
+) -> DataFrame:
+    """The ``orphan_keys`` of each group of child rows that has any. Null matches null."""
+    asked, known = comparable([
+        child.selectExpr(f"{ident(foreign_key)} AS key", f"{ident(group)} AS owner"),
+        parent.selectExpr(f"{ident(parent_key)} AS key", "NULL AS owner"),
+    ])
+    known = known.selectExpr("key AS known").distinct()
+    unknown = asked.distinct().join(known, asked.key.eqNullSafe(known.known), "anti")
+    return aggregate(unknown, [f"owner AS {ident(group)}"], "count(*) AS orphan_keys")
+
+
 def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: how many rows repeat an earlier key. Only the key columns are read."""
     per_key = aggregate(rows, [ident(key) for key in keys], "count(*) AS _rows")
@@ -199,11 +212,9 @@ def discover_links(tables: Tables, suffix: str = "_id") -> DataFrame:
 def _count_link(
     child: DataFrame, foreign_key: str, parent: DataFrame, parent_key: str
 ) -> DataFrame:
-    return count_on_both_sides(
-        child.selectExpr(f"{ident(foreign_key)} AS key"),
-        parent.selectExpr(f"{ident(parent_key)} AS key"),
-        ["key"],
-    )
+    sides = ((child, foreign_key), (parent, parent_key))
+    keys = comparable(rows.selectExpr(f"{ident(column)} AS key") for rows, column in sides)
+    return count_on_both_sides(*keys, ["key"])
 
 
 def _row_hash(rows: DataFrame) -> str:

@@ -20,14 +20,14 @@ from understudy.functions.draws import Draws
 from understudy.functions.ids import IdRecipe
 from understudy.functions.sql import aggregate, constant, ident, idents, literal, with_columns
 from understudy.operators.integrity import flag_unknown_keys
-from understudy.operators.joins import broadcast_limit, lookup_join, with_true_size
+from understudy.operators.joins import broadcast_limit, is_small, lookup_join, with_true_size
 from understudy.operators.ordering import Numbered, number_rows
 from understudy.session import run_concurrently
 from understudy.sources.scratch import pin_and_measure
 
 # A pool is broadcast if it was measured to be no larger than this, and joined by shuffle if not.
 MAX_BROADCAST_POOL_BYTES = 64 * 1024 * 1024
-_POOL_BYTES = "coalesce(sum(octet_length(string(key)) + 32), 0)"
+POOL_BYTES = "coalesce(sum(octet_length(string(key)) + 32), 0)"
 
 # Turns the expression for a pool's size into the expression for a row's slot.
 SlotRule = Callable[[str], str]
@@ -54,7 +54,7 @@ class KeyPool:
         groups = [ident(group)] if group else []
         keys = rows.selectExpr(*groups, f"{ident(column)} AS key").where("key IS NOT NULL")
         shuffled = [*groups, F.expr(draws.keyed_by("key").bits("pool order")), "key"]
-        numbered = number_rows(keys.distinct(), shuffled, "place", [_POOL_BYTES])
+        numbered = number_rows(keys.distinct(), shuffled, "place", [POOL_BYTES])
         return cls(numbered.rows, numbered.count, *numbered.measures)
 
     @classmethod
@@ -74,6 +74,9 @@ class KeyPool:
         may_broadcast = broadcast_limit(rows.sparkSession) >= 0
         if may_broadcast and self.size_in_bytes <= MAX_BROADCAST_POOL_BYTES:
             keys = F.broadcast(keys)
+        elif is_small(wanted := rows.selectExpr(f"{place} AS _place")):
+            # A few rows pick their keys out of a scan, so that a large pool is not shuffled.
+            keys = keys.join(F.broadcast(wanted), "_place", "semi")
         return with_columns(rows, _place=place).join(keys, "_place", "left").drop("_place")
 
 

@@ -5,6 +5,7 @@ from datetime import date
 
 from understudy.errors import RunRefusedError
 from understudy.plans.batches import StoredRun, make_run
+from understudy.plans.links import Parents
 from understudy.plans.reports import issue
 from understudy.plans.restartable import JobNote, JobResult, Quota, carry_out
 from understudy.plans.workspace import Workspace
@@ -35,6 +36,7 @@ def backfill(
     """
     output, catalog = workspace.output, workspace.catalog
     base_sizes = {catalog[name]: rows for name, rows in (base_rows or {}).items()}
+    parents = Parents(workspace, use_history_keys=False)
 
     def quota_of(dataset: Dataset) -> Quota:
         if dataset.daily_ratio:
@@ -48,10 +50,10 @@ def backfill(
             dataset,
             progress[dataset.name],
             quota.rows_per_batch,
+            parents,
             batches=quota.batches,
             first_day=start_day,
             table_name=compacted_name(dataset) if dataset.daily_ratio else None,
-            use_history_keys=False,
         )
 
     output.recover()

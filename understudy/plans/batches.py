@@ -23,10 +23,11 @@ from understudy.operators import synthesize
 from understudy.operators.frequencies import Frequencies
 from understudy.operators.keys import KeySource, batch_slots
 from understudy.operators.regions import with_places
-from understudy.plans.links import key_source, link_draws, tables_to_skip
+from understudy.plans.links import Parents, link_draws
 from understudy.plans.workspace import Workspace
 from understudy.session import run_concurrently
 from understudy.settings import Dataset, Dependency
+from understudy.sources.ledger import batch_number, vouch_for
 from understudy.sources.output import PROVENANCE_COLUMNS, batch_name
 from understudy.sources.parquet import BYTES_PER_MIB, read_table
 from understudy.sources.progress import Progress, Run
@@ -58,24 +59,19 @@ def make_run(
     dataset: Dataset,
     progress: Progress,
     rows_per_batch: int,
+    parents: Parents,
     *,
     batches: int = 1,
     first_day: date | None = None,
     table_name: str | None = None,
-    use_history_keys: bool = True,
-    skip_unreadable: bool = False,
 ) -> StoredRun:
     """Generate the dataset's next batches in one job, and store them with the new progress."""
     if rows_per_batch < 0 or batches < 1:
         raise SettingsError(f"cannot make {batches} batches of {rows_per_batch} rows")
-    skipped = tables_to_skip(workspace, dataset, skip_unreadable)
     _, *sources = run_concurrently(
         workspace.spark,
         partial(workspace.history.profile, dataset),
-        *(
-            partial(key_source, workspace, dataset, link, batches, use_history_keys, skipped)
-            for link in dataset.dependencies
-        ),
+        *(partial(parents.key_source, dataset, link, batches) for link in dataset.dependencies),
     )
     if rows_per_batch:
         require_history(workspace, dataset)
@@ -94,13 +90,19 @@ def make_run(
     else:
         recipes = _id_recipes(workspace, dataset) if rows_per_batch else {}
         after = progress.after(run, run_ts, recipes)
+    # A table of that name may hold rows of other batches, which stay in it.
+    is_new_table = not workspace.output.folder.exists(name)
     workspace.output.store_run(dataset, name, rows, run, progress, after)
+    if is_new_table and (keys := workspace.catalog.referenced_columns(dataset.name)):
+        first = batch_number(run.first_day or run.first_no)
+        filled = range(first, first + batches) if rows_per_batch else range(0)
+        vouch_for(workspace.output, dataset, name, keys, filled)
 
     path = workspace.output.folder.path(name)
     own_rows = read_table(workspace.spark, path, rows.schema).where(f"row_id >= {run.first_row_id}")
     numbered = own_rows.selectExpr(f"row_id - {progress.last_row_id} AS row_no", "*")
     size_mib = workspace.output.folder.size(name) / BYTES_PER_MIB
-    return StoredRun(run, path, numbered, len(rows.columns), size_mib, skipped)
+    return StoredRun(run, path, numbered, len(rows.columns), size_mib, parents.skipped(dataset))
 
 
 def next_day(workspace: Workspace, dataset: Dataset, progress: Progress) -> date:

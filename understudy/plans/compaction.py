@@ -6,11 +6,14 @@ from understudy.errors import RunRefusedError
 from understudy.functions.sql import aggregate, ident, with_columns
 from understudy.operators.joins import lookup_join, with_true_size
 from understudy.operators.ordering import running_totals
-from understudy.session import task_count
+from understudy.session import small_table, task_count
 from understudy.settings import Dataset
 from understudy.sources import parquet
 from understudy.sources.changes import Changes
+from understudy.sources.folders import Folder
+from understudy.sources.inspection import Inspection
 from understudy.sources.output import PROVENANCE_COLUMNS, OutputFolder, compacted_name
+from understudy.sources.parts import FILE_KEY, list_parts
 from understudy.sources.scratch import pin
 
 _STRETCH_ROWS = 16_384
@@ -20,21 +23,29 @@ def compact(output: OutputFolder, dataset: Dataset) -> DataFrame | None:
     """Put all the dataset's tables end to end, in name order, and return the result as read back.
 
     No row is dropped or changed. ``row_no`` gives its place and ``source_file`` its former table.
-    The former tables are retired in the commit that publishes the new one, after its rows were
-    counted. Returns None for a dataset without tables.
+    Returns None for a dataset without tables.
+
+    A dataset with an empty or unreadable part is refused. The former tables are retired in the
+    commit that publishes the new one, and only if that is whole, has as many rows as their footers
+    promised, and none of their parts has changed meanwhile.
     """
     output.recover()
     folder, names = output.folder, output.table_names(dataset)
     if not names:
         return None
-    stored = output.scan(dataset, names)
-    row_count = stored.count()
-    merged = _end_to_end(stored, parquet.data_files(folder, names), row_count)
+    listing = list_parts(folder, names)
+    tables = Inspection.of_listing(folder, listing)
+    row_count = sum(tables.row_counts().values())
+    files = [(part.key, name) for name, parts in listing.items() for part in parts]
+    sources = small_table(output.spark, files, "_file bigint, source_file string")
+    merged = _end_to_end(output.scan(dataset, tables), sources, row_count)
     changes, target = Changes(folder), compacted_name(dataset)
     parquet.write_table(merged, changes.staging_path(target))
-    written = parquet.read_table(output.spark, changes.staging_path(target), merged.schema).count()
-    if written != row_count:
+    staged = Inspection.of(Folder(output.spark, changes.staging_path("")), [target])
+    if (written := staged.require_whole().row_counts()[target]) != row_count:
         raise RunRefusedError(f"{target} would hold {written} of {row_count} rows")
+    if list_parts(folder, names) != listing:
+        raise RunRefusedError(f"the tables of {dataset.name} changed while they were compacted")
     for name in names:
         if name != target:
             changes.retire(name)
@@ -43,7 +54,7 @@ def compact(output: OutputFolder, dataset: Dataset) -> DataFrame | None:
     return parquet.read_table(output.spark, folder.path(target), merged.schema)
 
 
-def _end_to_end(stored: DataFrame, files: DataFrame, row_count: int) -> DataFrame:
+def _end_to_end(stored: DataFrame, tables: DataFrame, row_count: int) -> DataFrame:
     """The rows of the files, numbered and laid out in that order.
 
     A scan of the row ids alone tells where each short stretch of a table starts in the result.
@@ -54,12 +65,11 @@ def _end_to_end(stored: DataFrame, files: DataFrame, row_count: int) -> DataFram
     place = f"coalesce({', '.join(places)}, _metadata.row_index)"
     own_columns = [ident(name) for name in stored.columns if name not in PROVENANCE_COLUMNS]
     rows = stored.selectExpr(
-        parquet.FILE_KEY,
+        FILE_KEY,
         f"{place} AS _place",
         f"{place} DIV {_STRETCH_ROWS} AS _stretch",
         *own_columns,
     )
-    tables = files.selectExpr("_file", "file_name AS source_file")
     pieces = pin(aggregate(rows, ["_file", "_stretch"], "count(*) AS n").join(tables, "_file"))
     stretch = ["source_file", "_stretch"]
     sizes = aggregate(pieces, stretch, "sum(n) AS n", "0 AS _all")

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from understudy.errors import RunRefusedError, SettingsError
 from understudy.plans.backfill import BACKFILL_JOB
 from understudy.plans.batches import StoredRun, make_run
+from understudy.plans.links import Parents
 from understudy.plans.reports import issue
 from understudy.plans.restartable import JobNote, JobResult, Quota, carry_out
 from understudy.plans.workspace import Workspace
@@ -20,25 +21,35 @@ DAILY_JOB = "daily"
 DAILY_ROWS = 250_000
 
 
-def add_day(workspace: Workspace, rows: int = DAILY_ROWS, *, force: bool = False) -> JobResult:
+def add_day(
+    workspace: Workspace,
+    rows: int = DAILY_ROWS,
+    *,
+    force: bool = False,
+    skip_unreadable: bool = False,
+) -> JobResult:
     """Add one batch to each dataset with a ``daily_ratio``, of that ratio times ``rows``.
 
     It refuses to run on an output without batches and, unless forced, twice in a day. If the
     previous run stopped halfway, it completes that day instead of starting another. It reports
     each dataset's last date, batch count and last run.
+
+    Earlier batches are listed but not opened, unless their files have changed. One that is then
+    found damaged is an error; with ``skip_unreadable`` it only gives no key.
     """
     datasets = [dataset for dataset in workspace.catalog if dataset.daily_ratio]
     if not datasets:
         raise SettingsError("no dataset has a daily_ratio")
     workspace.output.recover()
     progress = workspace.output.progress_of_all(datasets)
+    parents = Parents(workspace, skip_unreadable=skip_unreadable)
 
     def quota_of(dataset: Dataset) -> Quota:
         next_no = progress[dataset.name].last_batch_no + 1
         return Quota(dataset.daily_rows(rows), batches=1, last_batch_no=next_no)
 
     def write(dataset: Dataset, quota: Quota) -> StoredRun:
-        return make_run(workspace, dataset, progress[dataset.name], quota.rows_per_batch)
+        return make_run(workspace, dataset, progress[dataset.name], quota.rows_per_batch, parents)
 
     note = JobNote.read(workspace.output, DAILY_JOB)
     if note and not note.finished:

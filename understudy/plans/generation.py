@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from understudy.errors import STEP_FAILURES, MissingInputError, SettingsError, one_line
 from understudy.operators.geolocation import observed_places, summarise_places
 from understudy.plans.batches import StoredRun, make_run, require_history
+from understudy.plans.links import Parents
 from understudy.plans.reports import issue
 from understudy.plans.workspace import Workspace
 from understudy.session import map_concurrently, run_concurrently, small_table
@@ -60,20 +61,24 @@ def generate_dataset(
     if day and not dataset.date_column:
         raise SettingsError(f"{name} has no date_column, so its batches have no day")
     workspace.output.recover()
-    progress = workspace.output.progress(dataset)
+    parents = Parents(workspace, use_history_keys=use_history_keys, skip_unreadable=skip_unreadable)
+    return _generate(workspace, dataset, parents, rows, force, day)
+
+
+def _generate(
+    workspace: Workspace,
+    dataset: Dataset,
+    parents: Parents,
+    rows: int | None,
+    force: bool,
+    day: date | None = None,
+) -> Outcome:
+    name, progress = dataset.name, workspace.output.progress(dataset)
     if not force and not progress.may_run_on(workspace.clock().date()):
         log.info("%s: skipped, %s", name, ALREADY_RAN)
         return Outcome(dataset, SKIPPED, reason=ALREADY_RAN)
     rows = dataset.target_rows_per_day if rows is None else rows
-    batch = make_run(
-        workspace,
-        dataset,
-        progress,
-        rows,
-        first_day=day,
-        use_history_keys=use_history_keys,
-        skip_unreadable=skip_unreadable,
-    )
+    batch = make_run(workspace, dataset, progress, rows, parents, first_day=day)
     log.info("%s: wrote %s", name, batch)
     if not dataset.places:
         return Outcome(dataset, SUCCESS, batch)
@@ -93,7 +98,8 @@ def generate_all(
     Datasets of one level run side by side. A failure skips the dataset's descendants only.
     """
     outcomes: dict[str, Outcome] = {}
-    today = workspace.clock().date()
+    today, sizes = workspace.clock().date(), rows or {}
+    parents = Parents(workspace, use_history_keys=False, skip_unreadable=skip_unreadable)
 
     def is_due(dataset: Dataset) -> bool:
         return force or workspace.output.progress(dataset).may_run_on(today)
@@ -112,14 +118,7 @@ def generate_all(
             if not is_due(dataset):
                 return Outcome(dataset, SKIPPED, reason=ALREADY_RAN)
             require_history(workspace, dataset)
-            return generate_dataset(
-                workspace,
-                dataset.name,
-                (rows or {}).get(dataset.name),
-                force=True,
-                use_history_keys=False,
-                skip_unreadable=skip_unreadable,
-            )
+            return _generate(workspace, dataset, parents, sizes.get(dataset.name), force=True)
         except STEP_FAILURES as error:
             log.error("%s: failed, %s", dataset.name, one_line(error))
             return Outcome(dataset, FAILED, reason=one_line(error))

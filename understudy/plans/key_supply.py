@@ -1,5 +1,7 @@
 """Accounting for the parent tables from which a new batch took its foreign keys."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from understudy.functions.sql import aggregate, ident
@@ -23,14 +25,12 @@ def key_supply_report(workspace: Workspace, batch: StoredRun, link: Dependency)
     """
     parent, output = workspace.catalog[link.dataset], workspace.output
     key = ident(link.reference_key)
-    stored = output.read(parent, without=batch.skipped)
-
-    entries = output.listing(parent, without=batch.skipped).selectExpr(
-        "file_name", f"NULL AS {key}", "false AS _is_row"
-    )
-    if stored is not None:
-        rows = stored.selectExpr("*", "true AS _is_row")
-        entries = entries.unionByName(rows, allowMissingColumns=True)
+    stored = output.inspect(parent)
+    names = [name for name in stored.tables.tables if name not in batch.skipped]
+    readable = replace(stored, tables=stored.tables.only(names)).require_whole()
+    rows = readable.select("file_name", link.reference_key).selectExpr("*", "true AS _is_row")
+    listed = small_table(workspace.spark, zip(names), "file_name string")
+    entries = rows.unionByName(listed, allowMissingColumns=True)
     read = aggregate(
         entries,
         ["'read' AS status", "file_name"],

@@ -1,85 +1,113 @@
 """Choosing where the values of a foreign key come from."""
 
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
-from understudy.errors import MissingInputError, UnreadableFileError
+from understudy.errors import MissingInputError
 from understudy.functions.draws import Draws
-from understudy.functions.sql import literal, with_columns
+from understudy.functions.sql import ident
 from understudy.operators.keys import GroupedKeyPool, KeyPool, KeySource, MintedKeys
 from understudy.plans.workspace import Workspace
-from understudy.session import map_concurrently
+from understudy.session import once_each
 from understudy.settings import RECENT, Dataset, Dependency
-from understudy.sources.progress import Progress, Run
+from understudy.sources.inspection import require_undamaged
+from understudy.sources.key_index import KeyIndex
+from understudy.sources.ledger import Receipt, VerifiedBatches, batch_number
+from understudy.sources.progress import Progress
 
 log = logging.getLogger(__name__)
 
 
-def tables_to_skip(
-    workspace: Workspace, dataset: Dataset, skip_unreadable: bool = False
-) -> dict[str, str]:
-    """The unreadable stored tables of the dataset's parents, and the reason for each.
+class Parents:
+    """The parents that the children of one job draw their keys from.
 
-    Such a table is an error unless skipping is asked for, here or in the parent's settings. The
-    key column is decoded as well as the footers, so that a table gives all its keys or none.
+    Each parent is inspected once and each pool is built once, however many children ask, so a job
+    must have written a parent before it asks for it. A damaged table of a parent is an error,
+    unless ``skip_unreadable`` or the parent's own setting lets it count as never stored.
     """
 
-    def inspect(link: Dependency) -> dict[str, str]:
-        parent, output = workspace.catalog[link.dataset], workspace.output
-        damaged = output.damaged_tables(parent, [link.reference_key])
-        for name, error in damaged.items():
-            if not (skip_unreadable or parent.skip_unreadable):
-                raise UnreadableFileError(f"{output.folder.path(name)} cannot be read: {error}")
-            log.warning("%s: skipped %s, %s", dataset.name, name, error)
-        return damaged
-
-    found = map_concurrently(workspace.spark, inspect, dataset.dependencies)
-    return {name: error for damaged in found for name, error in damaged.items()}
-
-
-def key_source(
-    workspace: Workspace,
-    dataset: Dataset,
-    link: Dependency,
-    batches: int = 1,
-    use_history_keys: bool = True,
-    skipped: Collection[str] = (),
-) -> KeySource:
-    """The keys of the parent's stored batches or, if those have none, of its history.
-
-    Under the ``recent`` strategy, the ``batches`` being made pair up with the parent's last ones,
-    by the ``_step`` column of the child rows. The ``skipped`` tables count as never stored.
-    """
-    parent, draws = workspace.catalog[link.dataset], link_draws(workspace, dataset, link)
-    # The record describes what was written, which is no guide once some of that is lost.
-    is_damaged = skipped and any(name in skipped for name in workspace.output.table_names(parent))
-    progress = None if is_damaged else workspace.output.recorded_progress(parent)
-    if progress and progress.last_run:
-        if minted := _minted_keys(parent, progress, link, batches):
-            return minted
-        if link.sample_strategy == RECENT and 1 < batches <= progress.last_run.batches:
-            stored = workspace.output.require(parent)
-            paired = _with_paired_steps(stored, progress.last_run, batches)
-            return GroupedKeyPool.of(paired, link.reference_key, draws, "_step")
-
-    def holders() -> Iterator[tuple[DataFrame, str]]:
-        """The tables that may supply keys, best first; each is opened only if it is needed."""
-        stored = workspace.output.read(parent, without=skipped)
-        if stored is not None and link.reference_key in stored.columns:
-            if link.sample_strategy == RECENT:
-                stored = _latest_batch(parent, stored, progress)
-            yield stored, link.reference_key
-        if use_history_keys:
-            yield workspace.history.read(parent), link.reference_key
-            if dataset.places and dataset.places.code == link.foreign_key:
-                yield workspace.history.read(dataset), link.foreign_key
-
-    pool = KeyPool.first_of(holders(), draws)
-    if pool is None:
-        raise MissingInputError(f"{dataset.name}: {parent.name} offers no {link.reference_key}")
-    return pool
+    def __init__(
+        self, workspace: Workspace, *, use_history_keys: bool = True, skip_unreadable: bool = False
+    ) -> None:
+        self._workspace = workspace
+        self._use_history_keys = use_history_keys
+        self._skip_unreadable = skip_unreadable
+        self._verified = once_each(self._verify)
+        self._stored_pool = once_each(self._pool_stored_keys)
+        self._history_pool = once_each(self._pool_history_keys)
+
+    def skipped(self, dataset: Dataset) -> dict[str, str]:
+        """The damaged tables of the dataset's parents, and the reason for each."""
+        parents = (self._verified(link.dataset) for link in dataset.dependencies)
+        return {name: reason for parent in parents for name, reason in parent.damaged.items()}
+
+    def key_source(self, dataset: Dataset, link: Dependency, batches: int = 1) -> KeySource:
+        """The keys of the parent's stored batches or, if those have none, of its history.
+
+        Under the ``recent`` strategy, the ``batches`` being made pair up with the parent's last
+        ones, by the ``_step`` column of the child rows.
+        """
+        stored, key = self._verified(link.dataset), link.reference_key
+        progress = _trusted_progress(stored)
+        if progress and progress.last_run:
+            if minted := _minted_keys(stored.dataset, progress, link, batches):
+                return minted
+            if link.sample_strategy == RECENT and 1 < batches <= progress.last_run.batches:
+                first = batch_number(progress.latest_batch) - batches + 1
+                rows = stored.read_batches(first, first + batches - 1, key)
+                paired = rows.selectExpr(ident(key), f"_number - {first} AS _step")
+                return GroupedKeyPool.of(paired, key, self._pool_draws(link.dataset, key), "_step")
+
+        def pools() -> Iterator[KeyPool | None]:
+            """The pools that may supply keys, best first; each is built only if it is needed."""
+            yield self._stored_pool(link.dataset, key, link.sample_strategy)
+            if self._use_history_keys:
+                yield self._history_pool(link.dataset, key)
+                if dataset.places and dataset.places.code == link.foreign_key:
+                    yield self._history_pool(dataset.name, link.foreign_key)
+
+        if pool := next(filter(None, pools()), None):
+            return pool
+        raise MissingInputError(f"{dataset.name}: {link.dataset} offers no {key}")
+
+    def _verify(self, name: str) -> VerifiedBatches:
+        catalog, output = self._workspace.catalog, self._workspace.output
+        stored = VerifiedBatches.of(output, catalog[name], catalog.referenced_columns(name))
+        if not (self._skip_unreadable or catalog[name].skip_unreadable):
+            require_undamaged(output.folder, stored.damaged)
+        for table, reason in stored.damaged.items():
+            log.warning("%s: skipped %s, %s", name, table, reason)
+        return stored
+
+    def _pool_stored_keys(self, name: str, key: str, strategy: str) -> KeyPool | None:
+        stored = self._verified(name)
+        if not stored.receipts:
+            return None
+        if strategy == RECENT:
+            progress = _trusted_progress(stored)
+            latest = batch_number(progress.latest_batch) if progress else stored.latest_batch
+            rows = stored.read_batches(latest, latest, key)
+            return KeyPool.first_of([(rows, key)], self._pool_draws(name, key))
+
+        def read(tables: Sequence[str]) -> DataFrame:
+            return stored.read(tables, key).selectExpr(f"{ident(key)} AS key", "_number")
+
+        return KeyIndex(stored.output.folder, "stored", name, key).pool(stored.receipts, read)
+
+    def _pool_history_keys(self, name: str, key: str) -> KeyPool | None:
+        history, dataset = self._workspace.history, self._workspace.catalog[name]
+
+        def read(_: Sequence[str]) -> DataFrame:
+            return history.read(dataset).selectExpr(f"{ident(key)} AS key", "0L AS _number")
+
+        as_one_batch = {name: Receipt(history.fingerprint(dataset), range(1))}
+        index = KeyIndex(self._workspace.output.folder, "history", name, key)
+        return index.pool(as_one_batch, read)
+
+    def _pool_draws(self, name: str, key: str) -> Draws:
+        return Draws.of(self._workspace.seed).within(name, "pool", key)
 
 
 def link_draws(workspace: Workspace, dataset: Dataset, link: Dependency) -> Draws:
@@ -87,6 +115,11 @@ def link_draws(workspace: Workspace, dataset: Dataset, link: Dependency) -> Draw
     return Draws.of(workspace.seed).within(dataset.name, "link", link.foreign_key)
 
 
+def _trusted_progress(stored: VerifiedBatches) -> Progress | None:
+    """The record describes what was written, which is no guide once some of that is lost."""
+    return None if stored.damaged else stored.output.recorded_progress(stored.dataset)
+
+
 def _minted_keys(
     parent: Dataset, progress: Progress, link: Dependency, batches: int
 ) -> MintedKeys | None:
@@ -101,16 +134,3 @@ def _minted_keys(
     else:
         return None
     return MintedKeys(recipe, run.rows_per_batch, parent.batch_key(batch))
-
-
-def _with_paired_steps(stored: DataFrame, run: Run, batches: int) -> DataFrame:
-    """The rows of the run's last batches, with ``_step`` counting those from 0."""
-    skipped = run.batches - batches
-    rows = stored.where(f"row_id >= {run.first_row_id + skipped * run.rows_per_batch}")
-    return with_columns(rows, _step=f"{run.step_of('row_id')} - {skipped}")
-
-
-def _latest_batch(parent: Dataset, stored: DataFrame, progress: Progress | None) -> DataFrame:
-    column = parent.batch_column
-    latest = progress.latest_batch if progress else stored.selectExpr(f"max({column})").first()[0]
-    return stored.where(f"{column} = {literal(latest)}")

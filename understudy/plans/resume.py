@@ -7,14 +7,14 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from understudy.errors import RunRefusedError, SettingsError
+from understudy.errors import MissingInputError, RunRefusedError, SettingsError
 from understudy.functions.sql import aggregate, ident, literal, with_columns
 from understudy.operators.integrity import count_on_both_sides
 from understudy.operators.keys import GroupedKeyPool, KeySource
 from understudy.operators.ordering import expand_ranges
 from understudy.plans.backfill import BACKFILL_JOB
 from understudy.plans.batches import fill_frame, require_history
-from understudy.plans.links import key_source, link_draws, tables_to_skip
+from understudy.plans.links import Parents, link_draws
 from understudy.plans.restartable import JobNote
 from understudy.plans.workspace import Workspace
 from understudy.session import run_concurrently, small_table
@@ -32,27 +32,26 @@ def resume(workspace: Workspace, name: str, lag_days: int | None = None) -> list
     daily_link = _daily_link(workspace, dataset)
     parent = workspace.catalog[daily_link.dataset]
     output.recover()
-    parent_rows, own_rows = output.read(parent), output.read(dataset)
-    if parent_rows is None:
+    theirs, own = output.inspect(parent).require_whole(), output.inspect(dataset).require_whole()
+    if not theirs:
         return []
     if lag_days is None:
         lag_days = _start_gap(workspace, dataset, parent)
-    parent_rows = _moved(parent_rows, lag_days)
+    parent_rows = _moved(theirs.select("batch_date", daily_link.reference_key), lag_days)
     parent_days = aggregate(
         parent_rows, ["batch_date"], "count(*)", f"count({ident(daily_link.reference_key)}) AS keys"
     )
     unfinished = parent_days.where("keys > 0 AND batch_date IS NOT NULL").drop("keys")
-    if own_rows is not None:
-        unfinished = unfinished.join(own_rows.select("batch_date").distinct(), "batch_date", "anti")
+    unfinished = unfinished.join(own.select("batch_date").distinct(), "batch_date", "anti")
     ratio = Fraction(str(dataset.daily_ratio or 1)) / Fraction(str(parent.daily_ratio or 1))
     sizes = {day: max(1, int(ratio * rows)) for day, rows in sorted(unfinished.collect())}
     if not sizes:
         return []
-    skipped = tables_to_skip(workspace, dataset)
+    parents = Parents(workspace)
 
     def source_of(link: Dependency) -> KeySource:
         if link != daily_link:
-            return key_source(workspace, dataset, link, skipped=skipped)
+            return parents.key_source(dataset, link)
         on_those_days = parent_rows.where(f"batch_date IN ({', '.join(map(literal, sizes))})")
         draws = link_draws(workspace, dataset, link)
         return GroupedKeyPool.of(on_those_days, link.reference_key, draws, "batch_date")

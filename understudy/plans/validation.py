@@ -5,28 +5,35 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from understudy.errors import STEP_FAILURES, one_line
+from understudy.errors import STEP_FAILURES, MissingInputError, one_line
 from understudy.functions.sql import aggregate, ident, literal, union_all, with_columns
 from understudy.operators.calendar import Dated
 from understudy.operators.columns import Family
 from understudy.operators.integrity import check_link, check_unique, flag_unknown_keys
 from understudy.plans.batches import StoredRun
 from understudy.plans.reports import issue
-from understudy.session import map_concurrently, small_table
+from understudy.session import compute_each, map_concurrently, run_concurrently, small_table
 from understudy.settings import RECENT, Catalog, Dataset, Dependency
+from understudy.sources.inspection import Inspection
 from understudy.sources.output import COMPACTED_SUFFIX, OutputFolder
-from understudy.sources.parquet import SUFFIX, inventory
-from understudy.sources.progress import Progress, progress_table
+from understudy.sources.parquet import SUFFIX, inventory_of, table_names
+from understudy.sources.progress import progress_table
+from understudy.sources.stored import StoredBatches
 
 log = logging.getLogger(__name__)
 
 _BAD_VERDICTS = ("fail", "error")
 _VERDICT = "if(passed, 'pass', 'fail')"
+# The measure and verdict of each check of a link.
+_LINK_VERDICTS = {
+    "orphans": f"double(orphan_keys), {_VERDICT}",
+    "fanout": "fanout, 'info'",
+    "coverage": "coverage_pct, coverage",
+}
 _CHECK_SCHEMA = """dataset string, check_name string, subject string, measure double,
     verdict string, row_count bigint, has_date_column boolean, first_date date, last_date date,
     parent_rows bigint, key_count bigint, parent_keys bigint, shared_keys bigint, error string"""
@@ -69,17 +76,22 @@ class _Finding(NamedTuple):
 
 @dataclass(frozen=True)
 class _Check:
-    """Work that gives a few rows, with columns named like the fields of a finding."""
+    """Work that gives a few rows, with columns named like the fields of a finding.
+
+    If it fails, each of its ``names`` still gets a row for its ``subject``.
+    """
 
-    name: str
     dataset: Dataset
+    names: tuple[str, ...]
+    subject: str
     plan: Callable[[], DataFrame]
 
     def findings(self) -> list[_Finding]:
         try:
             return [_Finding(self.dataset.name, **row.asDict()) for row in self.plan().collect()]
         except STEP_FAILURES as error:
-            return [_error(self.dataset, self.name, error)]
+            reason = one_line(error)
+            return [_error(self.dataset, name, self.subject, reason) for name in self.names]
 
 
 def validate(
@@ -87,52 +99,52 @@ def validate(
 ) -> ValidationReport:
     """Check files, batch dates, foreign keys, postal coverage and ids of all stored datasets.
 
-    Compacted and loose tables are read alike. A parent without batches counts as empty, and so
-    does an ``expected`` dataset, which is checked all the same. A folder that is missing or holds
-    no batch fails. An unreadable table, or a check that cannot run, has the verdict ``error`` and
-    stops no other. Beside each verdict stand the dates and counts behind it.
+    Compacted and loose tables are read alike. Each check reads only its own columns, by the types
+    that each file has, so dates may be text in one file and timestamps in the next. A parent
+    without batches counts as empty, and so does an ``expected`` dataset, which is checked all the
+    same. A folder that is missing or holds no batch fails. A table with an empty or unreadable
+    part, or a check that cannot run, has the verdict ``error`` and stops no other. Beside each
+    verdict stand the dates and counts behind it.
     """
-    findings: list[_Finding] = []
-    listed: dict[str, DataFrame] = {}
-    stored: dict[str, DataFrame] = {}
-    progress: dict[str, Progress] = {}
+    spark, folder = output.spark, output.folder
+    owned = {dataset.name: output.table_names(dataset) for dataset in catalog}
+    everything = Inspection.of(folder, sorted(set(table_names(folder)).union(*owned.values())))
+    tables, findings, progress = dict(everything.tables), [], {}
+
+    def readable(name: str) -> StoredBatches:
+        dataset, archive = catalog[name], None
+        own = everything.only(owned[name])
+        try:
+            own = own.decoded(_checked_columns(catalog, dataset))
+            archive = output.read_archive(dataset)
+        except STEP_FAILURES as error:
+            findings.append(_error(dataset, "file_rows", name, one_line(error)))
+        tables.update(own.tables)
+        findings.extend([_error(dataset, "file_rows", *table) for table in own.damaged().items()])
+        return StoredBatches(dataset, own.whole(), archive)
 
-    def is_to_check(dataset: Dataset) -> bool:
+    def note_progress(batches: StoredBatches) -> list[_Finding]:
+        dataset = batches.dataset
         try:
-            damaged = output.damaged_tables(dataset)
-            findings.extend([
-                _Finding(dataset.name, "file_rows", name, None, "error", error=reason)
-                for name, reason in damaged.items()
-            ])
-            listed[dataset.name] = output.listing(dataset, without=damaged)
-            rows = output.read(dataset, without=damaged)
-            stored[dataset.name] = (
-                _no_rows(output.spark, catalog, dataset) if rows is None else rows
-            )
-            progress[dataset.name] = output.recorded_progress(dataset) or (
-                Progress() if rows is None else Progress.of_rows(dataset, rows)
-            )
+            progress[dataset.name] = output.recorded_progress(dataset) or batches.progress()
         except STEP_FAILURES as error:
-            findings.append(_error(dataset, "file_rows", error))
-            return False
-        return rows is not None or dataset.name in expected
+            return [_error(dataset, "progress", dataset.name, one_line(error))]
+        return []
 
-    datasets = list(compress(catalog, map_concurrently(output.spark, is_to_check, catalog)))
+    stored = compute_each(spark, readable, catalog.names)
+    datasets = [dataset for dataset in catalog if stored[dataset.name] or dataset.name in expected]
     if not datasets and not findings:
-        reason = "it holds no batch" if output.folder.exists() else "it does not exist"
-        findings.append(_Finding(None, "folder", output.folder.root, None, "fail", error=reason))
-    checks = [
-        check
-        for dataset in datasets
-        for check in _checks_of(output, dataset, stored, listed[dataset.name])
-    ]
-    for found in map_concurrently(output.spark, _Check.findings, checks):
+        reason = "it holds no batch" if folder.exists() else "it does not exist"
+        findings.append(_Finding(None, "folder", folder.root, None, "fail", error=reason))
+    steps = [check.findings for dataset in datasets for check in _checks_of(dataset, stored)]
+    steps += [partial(note_progress, batches) for batches in stored.values()]
+    for found in run_concurrently(spark, *steps):
         findings.extend(found)
     return ValidationReport(
-        checks=small_table(output.spark, findings, _CHECK_SCHEMA),
+        checks=small_table(spark, findings, _CHECK_SCHEMA),
         passed=not any(finding.verdict in _BAD_VERDICTS for finding in findings),
-        files=issue("files", inventory(output.folder)),
-        progress=issue("progress", progress_table(output.spark, dict(sorted(progress.items())))),
+        files=issue("files", inventory_of(Inspection(folder, tables))),
+        progress=issue("progress", progress_table(spark, dict(sorted(progress.items())))),
     )
 
 
@@ -199,55 +211,67 @@ def audit_runs(spark: SparkSession, catalog: Catalog, runs: Mapping[str, StoredR
     return union_all(audits) if audits else small_table(spark, [], _AUDIT_SCHEMA)
 
 
-def _checks_of(
-    output: OutputFolder, dataset: Dataset, stored: Mapping[str, DataFrame], listed: DataFrame
-) -> Iterator[_Check]:
-    """The dataset's checks. Its tables without rows are known only from ``listed``."""
-    rows = stored[dataset.name]
-    yield _Check("file_rows", dataset, partial(_file_rows, rows, listed))
+def _checked_columns(catalog: Catalog, dataset: Dataset) -> set[str]:
+    foreign_keys = {link.foreign_key for link in dataset.dependencies}
+    own = {dataset.date_column, dataset.id_column} - {None}
+    return own | foreign_keys | catalog.referenced_columns(dataset.name)
+
+
+def _checks_of(dataset: Dataset, stored: Mapping[str, StoredBatches]) -> Iterator[_Check]:
+    own = stored[dataset.name]
+    yield _Check(dataset, ("file_rows",), dataset.name, partial(_file_rows, own))
     if dataset.date_column:
-        yield _Check("batch_date", dataset, partial(_batch_dates, output, dataset, rows, listed))
+        yield _Check(dataset, ("batch_date",), dataset.name, partial(_batch_dates, own))
     for link in dataset.dependencies:
-        if link.dataset in stored:
-            plan = partial(_link, dataset, link, rows, stored[link.dataset])
-            yield _Check("orphans", dataset, plan)
+        is_postal = dataset.places and dataset.places.code == link.foreign_key
+        names = ("coverage",) if is_postal else ("orphans", "fanout")
+        subject = f"{dataset.name}.{link.foreign_key}"
+        plan = partial(_link, own, link, stored[link.dataset], names, subject)
+        yield _Check(dataset, names, subject, plan)
     if dataset.id_column:
-        yield _Check("duplicates", dataset, partial(_duplicates, dataset, rows))
+        subject = f"{dataset.name}.{dataset.id_column}"
+        yield _Check(dataset, ("duplicates",), subject, partial(_duplicates, own, subject))
 
 
-def _no_rows(spark: SparkSession, catalog: Catalog, dataset: Dataset) -> DataFrame:
-    """An empty table with the columns that the checks ask of a dataset."""
-    links = [link for child in catalog for link in child.dependencies]
-    names = {link.reference_key for link in links if link.dataset == dataset.name}
-    names |= {link.foreign_key for link in dataset.dependencies} | {dataset.id_column}
-    columns = (f"NULL AS {ident(name)}" for name in names if name)
-    return small_table(spark, [], "file_name string").selectExpr("*", *columns)
+def _error(dataset: Dataset, check_name: str, subject: str, reason: str) -> _Finding:
+    log.error("%s of %s: %s", check_name, subject, reason)
+    return _Finding(dataset.name, check_name, subject, None, "error", error=reason)
 
 
-def _error(dataset: Dataset, check_name: str, error: Exception) -> _Finding:
-    log.error("%s of %s: %s", check_name, dataset.name, one_line(error))
-    return _Finding(dataset.name, check_name, dataset.name, None, "error", error=one_line(error))
+def _holding(stored: StoredBatches, column: str) -> StoredBatches:
+    """The batches that have a column; it is an error if there are some and none has it."""
+    holders = stored.with_column(column)
+    if stored and not holders:
+        raise MissingInputError(f"no table of {stored.dataset.name} has a column {column}")
+    return holders
 
 
-def _file_rows(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    counted = rows.selectExpr("file_name", "1 AS n").union(listed.selectExpr("file_name", "0"))
-    return aggregate(counted, ["file_name AS subject"], "sum(n) AS row_count").selectExpr(
+def _file_rows(stored: StoredBatches) -> DataFrame:
+    """Tables are counted by their footers, and the files within an archive by its rows."""
+    counts = stored.tables.row_counts().items()
+    counted = small_table(stored.tables.folder.spark, counts, "subject string, row_count bigint")
+    if stored.archive is not None:
+        counted = counted.union(aggregate(stored.archive, ["file_name"], "count(*)"))
+    return counted.selectExpr(
         "*", "'file_rows' AS check_name", "double(row_count) AS measure", "'info' AS verdict"
     )
 
 
-def _batch_dates(
-    output: OutputFolder, dataset: Dataset, rows: DataFrame, listed: DataFrame
-) -> DataFrame:
-    column = dataset.date_column
-    holders = output.tables_with_column(dataset, column)
-    entries = (
-        rows.selectExpr("*", "true AS _is_row")
-        .unionByName(listed.selectExpr("*", f"NULL AS {ident(column)}"), allowMissingColumns=True)
-        .unionByName(holders.selectExpr("*", "true AS _has_column"), allowMissingColumns=True)
+def _batch_dates(stored: StoredBatches) -> DataFrame:
+    """A file with a value that is no date fails. Tables without rows are known by their footers."""
+    holders = stored.with_column(stored.dataset.date_column)
+    listed = small_table(
+        stored.tables.folder.spark,
+        [(name, name in holders.tables.tables) for name in stored.tables.tables],
+        "file_name string, has_column boolean",
+    )
+    files = file_dates(
+        Dated(stored.days().unionByName(listed, allowMissingColumns=True), "day"),
+        "count(is_unreadable) AS row_count",
+        "count_if(is_unreadable) AS unreadable",
+        f"coalesce(bool_or(has_column), {literal(holders.archive is not None)}) AS has_date_column",
     )
-    figures = ("count(_is_row) AS row_count", "count(_has_column) > 0 AS has_date_column")
-    return file_dates(Dated(entries, column), *figures).selectExpr(
+    return with_columns(files, passed="passed AND unreadable = 0").selectExpr(
         "'batch_date' AS check_name",
         "file_name AS subject",
         "double(span_days) AS measure",
@@ -256,18 +280,24 @@ def _batch_dates(
         "has_date_column",
         "first_date",
         "last_date",
+        "nullif(unreadable, 0) || ' of its values are no date' AS error",
     )
 
 
-def _link(dataset: Dataset, link: Dependency, rows: DataFrame, parent: DataFrame) -> DataFrame:
-    if dataset.places and dataset.places.code == link.foreign_key:
-        verdicts = "stack(1, 'coverage', coverage_pct, coverage)"
-    else:
-        verdicts = f"stack(2, 'orphans', double(orphan_keys), {_VERDICT}, 'fanout', fanout, 'info')"
-    subject = literal(f"{dataset.name}.{link.foreign_key}")
-    return check_link(rows, link.foreign_key, parent, link.reference_key).selectExpr(
-        f"{verdicts} AS (check_name, measure, verdict)",
-        f"{subject} AS subject",
+def _link(
+    child: StoredBatches,
+    link: Dependency,
+    parent: StoredBatches,
+    names: tuple[str, ...],
+    subject: str,
+) -> DataFrame:
+    """The rows of a child file that lacks the foreign key count as null."""
+    _holding(child, link.foreign_key)
+    rows, parent_rows = child.select(link.foreign_key), parent.select(link.reference_key)
+    verdicts = ", ".join(f"'{name}', {_LINK_VERDICTS[name]}" for name in names)
+    return check_link(rows, link.foreign_key, parent_rows, link.reference_key).selectExpr(
+        f"stack({len(names)}, {verdicts}) AS (check_name, measure, verdict)",
+        f"{literal(subject)} AS subject",
         "child_rows AS row_count",
         "parent_rows",
         "child_keys AS key_count",
@@ -276,11 +306,12 @@ def _link(dataset: Dataset, link: Dependency, rows: DataFrame, parent: DataFrame
     )
 
 
-def _duplicates(dataset: Dataset, rows: DataFrame) -> DataFrame:
-    subject = literal(f"{dataset.name}.{dataset.id_column}")
-    return check_unique(rows, [dataset.id_column]).selectExpr(
+def _duplicates(stored: StoredBatches, subject: str) -> DataFrame:
+    """Tables that lack the id column have no ids to repeat."""
+    column = stored.dataset.id_column
+    return check_unique(_holding(stored, column).select(column), [column]).selectExpr(
         "'duplicates' AS check_name",
-        f"{subject} AS subject",
+        f"{literal(subject)} AS subject",
         "double(duplicates) AS measure",
         f"{_VERDICT} AS verdict",
         "row_count",

@@ -15,7 +15,8 @@ from understudy.settings import Catalog
 from understudy.sources.folders import Folder
 from understudy.sources.history import History
 from understudy.sources.output import OutputFolder
-from understudy.sources.parquet import SUFFIX, read_table, scan_tables
+from understudy.sources.parquet import SUFFIX, read_table
+from understudy.sources.parts import scan_tables
 from understudy.sources.scratch import scratch_folder
 
 PREFIX = "shop_"

@@ -1,6 +1,7 @@
 """Spark session set-up, and helpers that need nothing but a session."""
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -71,6 +72,20 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[A
     return map_concurrently(spark, lambda action: action(), actions)
 
 
+def once_each(action: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember an action's result for each set of arguments. Threads that ask meanwhile wait."""
+    results: dict[tuple, Result] = {}
+    locks: dict[tuple, threading.Lock] = {}
+
+    def remembered(*arguments: Any) -> Result:
+        with locks.setdefault(arguments, threading.Lock()):
+            if arguments not in results:
+                results[arguments] = action(*arguments)
+            return results[arguments]
+
+    return remembered
+
+
 def task_count(spark: SparkSession, row_count: int) -> int:
     """How many tasks should write so many rows, to keep all cores busy and files well-sized."""
     busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)

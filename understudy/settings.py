@@ -161,6 +161,11 @@ class Catalog:
     def names(self) -> list[str]:
         return list(self._datasets)
 
+    def referenced_columns(self, name: str) -> set[str]:
+        """The columns of a dataset from which other datasets take their foreign keys."""
+        links = (link for dataset in self for link in dataset.dependencies)
+        return {link.reference_key for link in links if link.dataset == name}
+
     def levels(self) -> list[list[Dataset]]:
         """Groups of datasets that depend only on earlier groups."""
         numbers = sorted({dataset.level for dataset in self})

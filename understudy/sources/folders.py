@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
+from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,11 @@ def without_globbing(path: str) -> str:
     return _GLOB_CHARACTER.sub(lambda hit: "\\" + hit[0], path)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 def open_store(path: str) -> tuple[FileSystem, str]:
     """For use in tasks: the file system of a full path, and the path within that system."""
     return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
@@ -30,8 +36,7 @@ class Entry:
 
     @property
     def is_hidden(self) -> bool:
-        """Whether Spark's readers pass over it."""
-        return self.name.startswith(("_", "."))
+        return is_hidden(self.name)
 
 
 class Folder:
@@ -42,7 +47,8 @@ class Folder:
         self._hadoop = spark._jvm.org.apache.hadoop
         self._path_class = self._hadoop.fs.Path
         path = self._path_class(str(root))
-        self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = path.getFileSystem(self.hadoop_settings)
         self.root: str = self._fs.makeQualified(path).toString().removesuffix("/")
 
     def path(self, name: str = "") -> str:
@@ -56,10 +62,10 @@ class Folder:
 
     def name_of(self, url: str) -> str:
         """The part below the root of a percent-encoded URL, such as Spark reports for a file."""
-        return unquote(url.split("/", self.depth)[-1])
+        return unquote(url.replace(":///", ":/", 1).split("/", self.depth)[-1])
 
     def exists(self, name: str = "") -> bool:
-        return self._fs.exists(self._at(name))
+        return self._fs.exists(self.hadoop_path(name))
 
     def entries(self, subfolder: str = "") -> list[Entry]:
         """What lies directly in the folder, by name; nothing if the folder does not exist."""
@@ -67,7 +73,7 @@ class Folder:
             return []
         return sorted(
             Entry(status.getPath().getName(), status.isDirectory(), status.getLen())
-            for status in self._fs.listStatus(self._at(subfolder))
+            for status in self._fs.listStatus(self.hadoop_path(subfolder))
         )
 
     def size(self, name: str) -> int:
@@ -76,22 +82,22 @@ class Folder:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken."""
-        destination = self._at(target)
+        destination = self.hadoop_path(target)
         if self._fs.exists(destination):
             raise FileExistsError(self.path(target))
         self._fs.mkdirs(destination.getParent())
-        if not self._fs.rename(self._at(source), destination):
+        if not self._fs.rename(self.hadoop_path(source), destination):
             raise OSError(f"could not rename {self.path(source)} to {self.path(target)}")
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._at(name))
+        stream = self._fs.open(self.hadoop_path(name))
         try:
             return bytes(self._hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
         finally:
             stream.close()
 
     def starts_with(self, name: str, prefix: bytes) -> bool:
-        stream = self._fs.open(self._at(name))
+        stream = self._fs.open(self.hadoop_path(name))
         try:
             return all(stream.read() == byte for byte in prefix)
         finally:
@@ -99,11 +105,15 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a file that does not exist yet."""
-        stream = self._fs.create(self._at(name), False)
+        stream = self._fs.create(self.hadoop_path(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
-    def _at(self, name: str):
+    def touch(self, name: str) -> None:
+        """Create an empty file, unless it exists."""
+        self._fs.createNewFile(self.hadoop_path(name))
+
+    def hadoop_path(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))

@@ -1,53 +1,102 @@
-"""What the footers of Parquet files say, read by the executors in one pass."""
+"""What the footers of Parquet files say, on any file system that the session can open.
 
+Footers are read by the Parquet reader that comes with Spark, with the session's Hadoop settings.
+That takes no job and a few kilobytes per file. A long list of files is first dealt out to the
+executors, as Spark does with a long listing, and only what they could not read is left over.
+"""
+
+import hashlib
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, suppress
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from understudy.sources.folders import open_store
+from understudy.errors import STEP_FAILURES, one_line
+from understudy.session import small_table
+from understudy.sources.folders import Folder, open_store
+from understudy.sources.parts import Part
+
+FOOTERS_PER_TASK = 512
+
+_THREADS = 16
+_SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
+
+
+class Footer(NamedTuple):
+    """A file's rows and ``layout``, or else an ``error``. Equal layouts mean equal schemas."""
+
+    row_count: int = 0
+    layout: str | None = None
+    error: str | None = None
 
-_FOOTER_SCHEMA = """row_count bigint, column_count int, column_names array<string>,
-    layout string, error string"""
-_SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 
+def read_footers(folder: Folder, parts: Sequence[Part]) -> dict[str, Footer]:
+    """The footer of every part, by the part's name."""
+    footers = {part.name: Footer(error="it has no bytes") for part in parts if not part.size}
+    if len(parts) > FOOTERS_PER_TASK:
+        footers |= _read_on_executors(folder, parts)
+    return footers | _read_with_hadoop(folder, [p.name for p in parts if p.name not in footers])
 
-def with_footers(files: DataFrame, decode: Sequence[str] = ()) -> DataFrame:
-    """Add the rows, columns and ``layout`` of each ``path``, or else an ``error``.
 
-    Files with equal layouts have equal schemas. The columns in ``decode`` are also read to their
-    end, which finds damage behind an intact footer.
-    """
-    schema = StructType([*files.schema, *StructType.fromDDL(_FOOTER_SCHEMA)])
-    arrow_schema = to_arrow_schema(schema)
+def _read_with_hadoop(folder: Folder, names: Sequence[str]) -> dict[str, Footer]:
+    if not names:
+        return {}
+    parquet = folder.spark._jvm.org.apache.parquet
+    options = parquet.HadoopReadOptions.builder(folder.hadoop_settings).build()
+    locate = parquet.hadoop.util.HadoopInputFile.fromPath
+    open_reader = parquet.hadoop.ParquetFileReader.open
+
+    def read(name: str) -> Footer:
+        try:
+            file = locate(folder.hadoop_path(name), folder.hadoop_settings)
+            with closing(open_reader(file, options)) as reader:
+                about = reader.getFileMetaData()
+                declared = about.getKeyValueMetaData().get(_SPARK_SCHEMA_KEY)
+                layout = _digest(about.getSchema().toString(), declared)
+                return Footer(reader.getRecordCount(), layout)
+        except STEP_FAILURES as error:
+            return Footer(error=one_line(error))
+
+    with ThreadPoolExecutor(_THREADS) as threads:
+        return dict(zip(names, threads.map(read, names)))
+
+
+def _read_on_executors(folder: Folder, parts: Sequence[Part]) -> dict[str, Footer]:
+    """The footers that PyArrow can reach. It lacks the session's settings, so it blames no file."""
+    root = folder.root
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [file | _read_footer(file["path"], decode) for file in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(found, arrow_schema)
+            if found := list(_read_with_arrow(root, batch)):
+                yield pa.RecordBatch.from_pylist(found)
 
-    return files.mapInArrow(read_all, schema)
+    files = small_table(folder.spark, (part[:2] for part in parts), "name string, size bigint")
+    dealt = files.repartition(len(parts) // FOOTERS_PER_TASK + 1)
+    found = dealt.mapInArrow(read_all, "name string, row_count bigint, layout string")
+    return {name: Footer(row_count, layout) for name, row_count, layout in found.collect()}
 
 
-def _read_footer(path: str, decode: Sequence[str]) -> dict[str, object]:
-    store, inner_path = open_store(path)
+def _read_with_arrow(root: str, files: pa.RecordBatch) -> Iterator[dict[str, object]]:
     try:
-        with pq.ParquetFile(inner_path, filesystem=store, page_checksum_verification=True) as file:
-            footer = file.metadata
-            if present := [name for name in decode if name in file.schema_arrow.names]:
-                file.scan_contents(present)
-    except (OSError, pa.ArrowException) as error:
-        return {"error": str(error)}
-    fields = footer.schema.to_arrow_schema()
-    physical_types = [column.physical_type for column in footer.schema]
-    declared = (footer.metadata or {}).get(_SPARK_SCHEMA_KEY)
-    layout = repr((fields.names, list(map(str, fields.types)), physical_types, declared))
-    return {
-        "row_count": footer.num_rows,
-        "column_count": len(fields),
-        "column_names": fields.names,
-        "layout": layout,
-    }
+        store, inner_root = open_store(root)
+    except (OSError, pa.ArrowException):
+        return
+    for name, size in zip(*files.to_pydict().values()):
+        with (
+            suppress(OSError, pa.ArrowException),
+            store.open_input_file(f"{inner_root}/{name}") as file,
+        ):
+            footer = pq.read_metadata(file)
+            fields = [(field.name, str(field.type)) for field in footer.schema.to_arrow_schema()]
+            stored = [(column.physical_type, str(column.logical_type)) for column in footer.schema]
+            declared = (footer.metadata or {}).get(_SPARK_SCHEMA_KEY.encode())
+            layout = _digest(fields, stored, declared)
+            if file.size() == size:
+                yield {"name": name, "row_count": footer.num_rows, "layout": layout}
+
+
+def _digest(*facts: object) -> str:
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:32]

@@ -1,6 +1,5 @@
 """The folder of historical tables that generation learns from."""
 
-import hashlib
 from collections.abc import Iterable
 from datetime import date, datetime
 
@@ -9,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from understudy import __version__
 from understudy.operators.calendar import Dated, last_days, latest_day
 from understudy.operators.profile import TableProfile, profile_tables, with_quartiles
-from understudy.session import compute_each, small_table
+from understudy.session import compute_each, once_each, small_table
 from understudy.settings import Dataset
 from understudy.sources import parquet
 from understudy.sources.folders import Folder
+from understudy.sources.parts import Listing, fingerprint, list_parts
 
 _ORIGIN_SCHEMA = """dataset string, column_count int, analyzed_at timestamp_ntz,
     file_pattern string, date_column string, lookback_days int"""
@@ -29,15 +29,17 @@ class History:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._kept_profiles = Folder(spark, profile_dir) if profile_dir else None
-        self._tables: dict[Dataset, DataFrame] = {}
+        self._listing = once_each(self._list)
+        self._table = once_each(self._open)
         self._profiles: dict[Dataset, TableProfile] = {}
 
     def read(self, dataset: Dataset) -> DataFrame:
-        if dataset not in self._tables:
-            self._tables[dataset] = parquet.read_matching(
-                self.folder, dataset.file_pattern, skip_unreadable=dataset.skip_unreadable
-            )
-        return self._tables[dataset]
+        return self._table(dataset.file_pattern, dataset.skip_unreadable)
+
+    def fingerprint(self, dataset: Dataset, *settings: object) -> str:
+        """A digest of the names, sizes and times of the dataset's files. None is opened."""
+        tables = self._listing(dataset.file_pattern).values()
+        return fingerprint((part for parts in tables for part in parts), *settings)
 
     def read_all(self, datasets: Iterable[Dataset]) -> dict[str, DataFrame]:
         tables = compute_each(self.spark, self.read, datasets)
@@ -81,10 +83,15 @@ class History:
         profile = with_quartiles(profile_tables(tables), tables).drop("column_no")
         return profile.join(small_table(self.spark, origins, _ORIGIN_SCHEMA), "dataset")
 
+    def _list(self, pattern: str) -> Listing:
+        return list_parts(self.folder, parquet.required_names(self.folder, pattern))
+
+    def _open(self, pattern: str, skip_unreadable: bool) -> DataFrame:
+        return parquet.read_listed(self.folder, self._listing(pattern), skip_unreadable)
+
     def _kept_profile(self, dataset: Dataset) -> TableProfile:
         """The profile stored for exactly these files and settings, made now if there is none."""
-        files = parquet.files_fingerprint(self.folder, dataset.file_pattern)
-        digest = hashlib.sha256(repr((__version__, dataset, files)).encode()).hexdigest()
+        digest = self.fingerprint(dataset, __version__, dataset)
         folder, name = self._kept_profiles, f"{dataset.name}-{digest[:16]}"
         if not folder.exists(name + parquet.SUFFIX):
             profile = profile_tables({name: self.profiled_rows(dataset)}, count_named_ids=False)

@@ -6,6 +6,7 @@
     payments_synthetic_run000410.parquet    one run of an undated dataset
     orders_bootstrap.parquet                many batches, backfilled or compacted
     _progress/orders.json                   changed in the same commit as the tables
+    _verified/, _keys/                      which parent tables are whole, and their pooled keys
 
 Stored rows start with ``row_id``, ``batch_date`` or ``batch_no``, and ``run_ts``.
 """
@@ -19,17 +20,18 @@ from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
 
-from understudy.errors import MissingInputError, RunRefusedError, SchemaMismatchError
+from understudy.errors import MissingInputError, RunRefusedError
 from understudy.functions.sql import literal, with_columns
-from understudy.operators.calendar import Dated
-from understudy.session import compute_each, small_table
+from understudy.session import compute_each
 from understudy.settings import Dataset
 from understudy.sources import parquet
 from understudy.sources.changes import Changes, finish_pending
 from understudy.sources.folders import Folder
+from understudy.sources.inspection import Inspection
+from understudy.sources.parts import Listing, list_parts, scan_tables, table_of
 from understudy.sources.progress import Progress, Run
+from understudy.sources.stored import ARCHIVE, StoredBatches, with_leading_columns
 
 COMPACTED_SUFFIX = "bootstrap.parquet"
 # Compaction adds these columns, to say where each row came from.
@@ -45,11 +47,20 @@ def loose_pattern(dataset: Dataset) -> str:
     return f"{dataset.name}_synthetic_*{parquet.SUFFIX}"
 
 
+def is_named_for(dataset: Dataset, name: str) -> bool:
+    return name == compacted_name(dataset) or fnmatchcase(name, loose_pattern(dataset))
+
+
 def batch_name(dataset: Dataset, batch: date | int) -> str:
     label = f"{batch:%Y%m%d}" if isinstance(batch, date) else f"run{batch:06d}"
     return f"{dataset.name}_synthetic_{label}{parquet.SUFFIX}"
 
 
+def stage_record(changes: Changes, name: str, record: Mapping[str, Any]) -> None:
+    """Add a dataset's progress, or a job's note, to a commit."""
+    changes.publish_text(_record_path(name), json.dumps(record, indent=2, default=str))
+
+
 class OutputFolder:
     """Stored batches and their progress. One application at a time may write them.
 
@@ -80,19 +91,22 @@ class OutputFolder:
         def is_own(name: str) -> bool:
             if name in self._owners:
                 return self._owners[name] == dataset.name
-            return name == compacted_name(dataset) or fnmatchcase(name, loose_pattern(dataset))
+            return is_named_for(dataset, name)
 
         return list(filter(is_own, parquet.table_names(self.folder, "*")))
 
-    def read(self, dataset: Dataset, *, without: Collection[str] = ()) -> DataFrame | None:
-        """All stored rows with the ``file_name`` of their table; None if nothing is stored.
-
-        The tables named in ``without`` are not opened.
-        """
-        parts = [self._read_archive(dataset)] if dataset.name in self._archives else []
-        if names := [name for name in self.table_names(dataset) if name not in without]:
-            rows = self.scan(dataset, names)
-            parts.append(with_columns(rows, file_name=parquet.table_of(self.folder)))
+    def inspect(self, dataset: Dataset) -> StoredBatches:
+        """Everything that is stored of a dataset, damaged or not, to be read column by column."""
+        tables = Inspection.of(self.folder, self.table_names(dataset))
+        return StoredBatches(dataset, tables, self.read_archive(dataset))
+
+    def read(self, dataset: Dataset) -> DataFrame | None:
+        """All stored rows with the ``file_name`` of their table; None if nothing is stored."""
+        stored = self.inspect(dataset)
+        parts = [] if stored.archive is None else [stored.archive]
+        if stored.tables.tables:
+            rows = self.scan(dataset, stored.tables)
+            parts.append(with_columns(rows, file_name=table_of(self.folder)))
         if not parts:
             return None
         return reduce(_union_of_columns, parts).drop(*PROVENANCE_COLUMNS)
@@ -104,48 +118,42 @@ class OutputFolder:
             raise MissingInputError(f"{self.folder.root} holds no batch of {dataset.name}")
         return stored
 
-    def listing(self, dataset: Dataset, *, without: Collection[str] = ()) -> DataFrame:
-        """The ``file_name`` of the dataset's tables in the folder, also of those without rows."""
-        names = (name for name in self.table_names(dataset) if name not in without)
-        return small_table(self.spark, zip(names), "file_name string")
-
-    def damaged_tables(self, dataset: Dataset, columns: Sequence[str] = ()) -> dict[str, str]:
-        """The dataset's tables with an unreadable footer or column, and the reason for each."""
-        return parquet.damaged_tables(self.folder, self.table_names(dataset), columns)
-
-    def tables_with_column(self, dataset: Dataset, column: str) -> DataFrame:
-        """The ``file_name`` of each of the dataset's tables that has the column, be it all null."""
-        found = small_table(self.spark, [], "file_name string")
-        if names := self.table_names(dataset):
-            found = parquet.tables_with_column(self.folder, names, column)
-        if dataset.name in self._archives and column in self._read_archive(dataset).columns:
-            found = found.union(self._read_archive(dataset).select("file_name").distinct())
-        return found
-
-    def scan(self, dataset: Dataset, names: Sequence[str]) -> DataFrame:
-        """Some tables or part files, with the columns of all, and the leading ones filled in."""
-        schemas = parquet.file_schemas(self.folder, names)
-        fields = {field.name: field for schema in reversed(schemas.values()) for field in schema}
-        for name, schema in schemas.items():
-            if retyped := [own.name for own in schema if _type(own) != _type(fields[own.name])]:
-                raise SchemaMismatchError(f"{name} has other types for {retyped} than the rest")
-        rows = parquet.scan_tables(self.folder, names, StructType(list(fields.values())))
-        everywhere = set(fields).intersection(*(schema.names for schema in schemas.values()))
-        return _with_leading_columns(dataset, rows, everywhere)
+    def scan(
+        self, dataset: Dataset, tables: Inspection, parts: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Tables, or some ``parts`` of them, with the columns of all and the leading ones."""
+        schema = tables.require_whole().merged_schema()
+        rows = scan_tables(self.folder, parts or list(tables.tables), schema)
+        everywhere = set(schema.names).intersection(*(s.names for s in tables.schemas().values()))
+        return with_leading_columns(dataset, rows, everywhere)
+
+    def read_archive(self, dataset: Dataset) -> DataFrame | None:
+        """The rows of the dataset's archive, with a ``file_name``; None if it has no archive."""
+        if dataset.name in self._archives and dataset.name not in self._archive_rows:
+            path = self._archives[dataset.name]
+            rows = parquet.read_table(self.spark, path)
+            if "file_name" not in rows.columns:
+                rows = with_columns(rows, file_name=literal(path.rstrip("/").split("/")[-1]))
+            self._archive_rows[dataset.name] = with_leading_columns(dataset, rows, rows.columns)
+        return self._archive_rows.get(dataset.name)
+
+    def archive_listing(self, dataset: Dataset) -> Listing:
+        """The files of the dataset's archive, if it has one, under the name ``ARCHIVE``."""
+        if dataset.name not in self._archives:
+            return {}
+        parent, _, name = Folder(self.spark, self._archives[dataset.name]).root.rpartition("/")
+        return {ARCHIVE: list_parts(Folder(self.spark, f"{parent}/"), [name])[name]}
 
     def holds_day(self, dataset: Dataset, day: date) -> bool:
         """Whether a batch for the day is stored, be it empty or compacted."""
         if self.folder.exists(batch_name(dataset, day)):
             return True
-        stored = self.read(dataset)
-        return stored is not None and not stored.where(f"batch_date = {literal(day)}").isEmpty()
+        days = self.inspect(dataset).require_whole().select("batch_date")
+        return not days.where(f"batch_date = {literal(day)}").isEmpty()
 
     def progress(self, dataset: Dataset) -> Progress:
         """The recorded progress or, without a record, what the stored rows show."""
-        if recorded := self.recorded_progress(dataset):
-            return recorded
-        stored = self.read(dataset)
-        return Progress() if stored is None else Progress.of_rows(dataset, stored)
+        return self.recorded_progress(dataset) or self.inspect(dataset).require_whole().progress()
 
     def progress_of_all(self, datasets: Iterable[Dataset]) -> dict[str, Progress]:
         found = compute_each(self.spark, self.progress, datasets)
@@ -183,7 +191,8 @@ class OutputFolder:
             others = [table for table in self.table_names(dataset) if table != name]
             self._withdraw_rows(changes, dataset, others, is_replaced)
         if self.folder.exists(name):
-            rows = _union_of_columns(rows, self._rows_to_keep(dataset, [name], is_replaced))
+            present = self.scan(dataset, Inspection.of(self.folder, [name]))
+            rows = _union_of_columns(rows, present.where(f"({is_replaced}) IS NOT TRUE"))
         parquet.write_table(rows, changes.staging_path(name))
         changes.publish(name)
         self._commit(changes, dataset.name, after.to_record())
@@ -195,8 +204,8 @@ class OutputFolder:
         changes = Changes(self.folder)
         rows = with_columns(rows, named_for="batch_date")
         for day in days:
-            if self.folder.exists(batch_name(dataset, day)):
-                misnamed = self.scan(dataset, [batch_name(dataset, day)])
+            if self.folder.exists(name := batch_name(dataset, day)):
+                misnamed = self.scan(dataset, Inspection.of(self.folder, [name]))
                 rows = _union_of_columns(rows, with_columns(misnamed, named_for=literal(day)))
         parquet.write_table(rows, changes.staging_path("days"), partition_by="named_for")
         for day in days:
@@ -207,16 +216,18 @@ class OutputFolder:
         self, changes: Changes, dataset: Dataset, tables: Sequence[str], condition: str
     ) -> None:
         """Rewrite only the part files that hold such rows, so a large table is not copied."""
-        if dataset.name in self._archives and self._read_archive(dataset).where(condition).take(1):
+        if dataset.name in self._archives and self.read_archive(dataset).where(condition).take(1):
             raise RunRefusedError(f"{dataset.name}: cannot replace a day of the read-only archive")
         if not tables:
             return
-        holders = self.scan(dataset, tables).where(condition)
+        inspection = Inspection.of(self.folder, tables)
+        holders = self.scan(dataset, inspection).where(condition)
         urls = holders.select("_metadata.file_path").distinct().collect()
         paths = sorted(self.folder.name_of(url) for (url,) in urls)
         for table, own in groupby(paths, lambda path: path.split("/")[0]):
             parts = list(own)
-            kept = self._rows_to_keep(dataset, parts, condition)
+            rows = self.scan(dataset, inspection.only([table]), parts)
+            kept = rows.where(f"({condition}) IS NOT TRUE")
             parquet.write_table(kept, changes.staging_path(table))
             if parts == [table]:
                 changes.publish(table)
@@ -225,51 +236,14 @@ class OutputFolder:
                 changes.retire(part)
             changes.publish_parts(table, table)
 
-    def _rows_to_keep(self, dataset: Dataset, names: Sequence[str], is_replaced: str) -> DataFrame:
-        return self.scan(dataset, names).where(f"({is_replaced}) IS NOT TRUE")
-
-    def _read_archive(self, dataset: Dataset) -> DataFrame:
-        if dataset.name not in self._archive_rows:
-            path = self._archives[dataset.name]
-            rows = parquet.read_table(self.spark, path)
-            if "file_name" not in rows.columns:
-                rows = with_columns(rows, file_name=literal(path.rstrip("/").split("/")[-1]))
-            self._archive_rows[dataset.name] = _with_leading_columns(dataset, rows, rows.columns)
-        return self._archive_rows[dataset.name]
-
     def _commit(self, changes: Changes, name: str, record: Mapping[str, Any]) -> None:
-        changes.publish_text(_record_path(name), json.dumps(record, indent=2, default=str))
+        stage_record(changes, name, record)
         changes.commit()
 
 
-def _type(field: StructField) -> str:
-    return field.dataType.simpleString()
-
-
 def _record_path(name: str) -> str:
     return f"_progress/{name}.json"
 
 
 def _union_of_columns(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.unionByName(right, allowMissingColumns=True)
-
-
-def _with_leading_columns(
-    dataset: Dataset, rows: DataFrame, complete: Collection[str]
-) -> DataFrame:
-    """Fill in the leading columns that are not ``complete``. A row's own day is then its batch."""
-    if dataset.date_column in rows.columns:
-        batch = Dated(rows, dataset.date_column).day
-    else:
-        batch = "date(NULL)" if dataset.date_column else "0"
-    defaults = {
-        "row_id": "bigint(NULL)",
-        dataset.batch_column: batch,
-        "run_ts": "cast(NULL AS timestamp_ntz)",
-    }
-    filled = {
-        name: f"coalesce({name}, {default})" if name in rows.columns else default
-        for name, default in defaults.items()
-        if name not in complete
-    }
-    return with_columns(rows, **filled)

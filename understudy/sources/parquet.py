@@ -6,18 +6,19 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from understudy.errors import MissingInputError, SchemaMismatchError, UnreadableFileError
-from understudy.functions.sql import aggregate, ident, literal
+from understudy.errors import MissingInputError
+from understudy.functions.sql import ident
 from understudy.session import map_concurrently, small_table
 from understudy.sources.changes import Changes, finish_pending
 from understudy.sources.folders import Folder, without_globbing
-from understudy.sources.footers import with_footers
+from understudy.sources.inspection import Inspection
+from understudy.sources.parts import Listing, list_parts, scan_tables, table_of
 
 SUFFIX = ".parquet"
 BYTES_PER_MIB = 1_048_576
 
-# Stands for the file that a row came from. Grouping rows by it costs far less than by the path.
-FILE_KEY = "xxhash64(_metadata.file_path) AS _file"
+_INVENTORY_SCHEMA = """is_total boolean, file_name string, row_count bigint, column_count int,
+    size_mib double"""
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -68,81 +69,6 @@ def required_names(folder: Folder, pattern: str) -> list[str]:
     return names
 
 
-def file_schemas(folder: Folder, names: Sequence[str]) -> dict[str, StructType]:
-    """Every schema that some file of the tables has, under the name of its first file.
-
-    All footers are read in one distributed pass, so the jobs do not grow with the files.
-    """
-    footers = with_footers(data_files(folder, names).select("path"))
-    kinds = aggregate(footers, ["layout"], "min(path) AS path", "min_by(error, path) AS error")
-    schemas = {}
-    for path, error in sorted(kinds.select("path", "error").collect()):
-        if error:
-            raise UnreadableFileError(f"{path} cannot be read: {error}")
-        schemas[path.split("/", folder.depth)[-1]] = read_table(folder.spark, path).schema
-    if not schemas:
-        raise MissingInputError(f"{', '.join(names)} in {folder.root} holds no file")
-    return schemas
-
-
-def damaged_tables(
-    folder: Folder, names: Sequence[str], columns: Sequence[str] = ()
-) -> dict[str, str]:
-    """The tables in which a footer or one of the ``columns`` cannot be read, with the reasons."""
-    if not names:
-        return {}
-    files = with_footers(data_files(folder, names).select("file_name", "path"), columns)
-    # Spark does not list files without bytes, so their tables keep the first reason.
-    errors = dict.fromkeys(names, "it has no bytes")
-    errors.update(aggregate(files, ["file_name"], "min(error)").collect())
-    return {name: error for name, error in errors.items() if error}
-
-
-def tables_with_column(folder: Folder, names: Sequence[str], column: str) -> DataFrame:
-    """The ``file_name`` of each table in which some file has the column, by the footers."""
-    files = with_footers(data_files(folder, names).select("file_name", "path"))
-    holders = files.where(f"array_contains(column_names, {literal(column)})")
-    return holders.select("file_name").distinct()
-
-
-def common_schema(folder: Folder, names: Sequence[str]) -> StructType:
-    """The one schema of all files of the tables; it is an error if they have several."""
-    (first, schema), *others = file_schemas(folder, names).items()
-    for name, own in others:
-        if own.simpleString() != schema.simpleString():
-            raise SchemaMismatchError(
-                f"{name} has {own.simpleString()} but {first} has {schema.simpleString()}"
-            )
-    return schema
-
-
-def scan_tables(
-    folder: Folder, names: Sequence[str], schema: StructType | str | None = None, **options: bool
-) -> DataFrame:
-    """One scan over several tables of the folder."""
-    reader = folder.spark.read if schema is None else folder.spark.read.schema(schema)
-    return reader.options(**options).parquet(*_paths(folder, names))
-
-
-def table_of(folder: Folder) -> str:
-    """Expression: the name of the folder's table that a row came from."""
-    table_url = f"substring_index(_metadata.file_path, '/', {folder.depth + 1})"
-    name = f"substring_index({table_url}, '/', -1)"
-    return f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
-
-
-def data_files(folder: Folder, names: Sequence[str]) -> DataFrame:
-    """The key, table, path, size and time of each of the tables' files. No content is read."""
-    files = folder.spark.read.format("binaryFile").load(_paths(folder, names))
-    return files.selectExpr(
-        FILE_KEY,
-        f"{table_of(folder)} AS file_name",
-        "path",
-        "length AS bytes",
-        "modificationTime AS time",
-    )
-
-
 def read_matching(
     folder: Folder,
     pattern: str,
@@ -154,50 +80,47 @@ def read_matching(
     """All tables that match a name pattern, as one table.
 
     Files with different schemas are an error, because Spark would silently drop columns or
-    fill them with nulls. With ``skip_unreadable``, corrupt files are passed over and schemas are
-    merged instead. ``source_column`` adds the name of the table that each row came from.
+    fill them with nulls, and so are files without bytes, which it would pass over. With
+    ``skip_unreadable``, corrupt files are passed over and schemas are merged instead.
+    ``source_column`` adds the name of the table that each row came from.
     """
-    names = required_names(folder, pattern)
-    if skip_unreadable:
-        rows = scan_tables(folder, names, mergeSchema=True, ignoreCorruptFiles=True)
-    else:
-        rows = scan_tables(folder, names, common_schema(folder, names))
+    listing = list_parts(folder, required_names(folder, pattern))
     selected = [ident(name) for name in columns] if columns else ["*"]
     if source_column:
         selected.append(f"{table_of(folder)} AS {ident(source_column)}")
-    return rows.selectExpr(*selected)
+    return read_listed(folder, listing, skip_unreadable).selectExpr(*selected)
 
 
-def files_fingerprint(folder: Folder, pattern: str) -> int:
-    """A hash of the names, sizes and times of the matching tables' files."""
-    files = data_files(folder, required_names(folder, pattern))
-    return files.selectExpr("bit_xor(xxhash64(_file, bytes, time))").first()[0]
+def read_listed(folder: Folder, listing: Listing, skip_unreadable: bool = False) -> DataFrame:
+    """Like :func:`read_matching`, for tables whose parts are already listed."""
+    if skip_unreadable:
+        return scan_tables(folder, list(listing), mergeSchema=True, ignoreCorruptFiles=True)
+    schema = Inspection.of_listing(folder, listing).require_whole().common_schema()
+    return scan_tables(folder, list(listing), schema)
 
 
 def inventory(folder: Folder, pattern: str = "*" + SUFFIX) -> DataFrame:
     """Rows, columns and size of every table in the folder, and one row of totals.
 
-    Only footers are read. Where a file has none that can be, the rows are unknown and null.
+    Only footers are read. The rows of a table with an empty or unreadable part are unknown and
+    null, and so is their total.
     """
-    names = table_names(folder, pattern)
-    parts = small_table(
-        folder.spark,
-        [(name, 0, 0, 0, None) for name in (None, *names)],
-        "file_name string, bytes bigint, row_count bigint, column_count int, error string",
-    )
-    if names:
-        files = with_footers(data_files(folder, names).select("file_name", "path", "bytes"))
-        parts = parts.union(files.select(parts.columns))
-    # Every part counts for its own table and for the total, whose name is null.
-    lines = parts.selectExpr("explode(array_distinct(array(file_name, NULL))) AS line", "*")
-    return aggregate(
-        lines,
-        ["line IS NULL AS is_total", "line AS file_name"],
-        "if(count(error) = 0, sum(row_count), NULL) AS row_count",
-        "max(if(line IS NULL, NULL, column_count)) AS column_count",
-        f"sum(bytes) / {BYTES_PER_MIB} AS size_mib",
-    )
-
-
-def _paths(folder: Folder, names: Sequence[str]) -> list[str]:
-    return [without_globbing(folder.path(name)) for name in names]
+    return inventory_of(Inspection.of(folder, table_names(folder, pattern)))
+
+
+def inventory_of(inspection: Inspection) -> DataFrame:
+    """Like :func:`inventory`, for tables that are already inspected."""
+    rows, damaged = inspection.row_counts(), inspection.damaged()
+    lines = [
+        (
+            False,
+            name,
+            None if name in damaged else rows[name],
+            len({field.name for part in parts for field in part.fields}),
+            sum(part.file.size for part in parts) / BYTES_PER_MIB,
+        )
+        for name, parts in inspection.tables.items()
+    ]
+    size_mib = sum(part.file.size for part in inspection.parts()) / BYTES_PER_MIB
+    total = True, None, None if damaged else sum(rows.values()), None, size_mib
+    return small_table(inspection.folder.spark, [*lines, total], _INVENTORY_SCHEMA)

@@ -11,7 +11,8 @@ from understudy.errors import MissingInputError
 from understudy.functions.sql import aggregate, ident, idents, literal, with_columns
 from understudy.sources.changes import STAGING
 from understudy.sources.folders import Folder
-from understudy.sources.parquet import scan_tables, write_table
+from understudy.sources.parquet import write_table
+from understudy.sources.parts import scan_tables
 
 # After so many additions the next one writes the whole table, which keeps reads short.
 MAX_UPSERTS_IN_A_ROW = 64

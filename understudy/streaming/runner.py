@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from understudy.errors import RunRefusedError
 from understudy.session import fixed_partitions
 from understudy.sources.folders import Folder, without_globbing
-from understudy.sources.parquet import common_schema, required_names
+from understudy.sources.inspection import Inspection
+from understudy.sources.parquet import required_names
 from understudy.sources.versioned import VersionedTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -38,7 +39,8 @@ def read_stream(
     Without a declared schema, that of the last table so far is used.
     """
     if schema is None:
-        schema = common_schema(folder, required_names(folder, pattern)[-1:])
+        last = Inspection.of(folder, required_names(folder, pattern)[-1:])
+        schema = last.require_whole().common_schema()
     reader = folder.spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
