@@ -132,3 +132,14 @@ def test_ready_made_queries_are_listed_and_run(run, small_dir, tmp_path, capsys)
     assert header == ["row_count", "postal_codes", "states", "cities"]
     assert (tmp_path / "geolocation_summary.parquet").exists()
     run("query", "load", code=2)
+
+
+def test_an_older_folder_is_taken_over_and_audited(run, tmp_path):
+    older = ("--output", tmp_path / "older")
+    run("generate", "--dataset", "orders", "--rows", 5, *older)
+    assert run("take-over", older[1])[1][2:4] == ["timestamp", "5"]
+    run("take-over", older[1], code=2)
+    assert run("audit")[1][1:7] == ["whole", "1", "0", "0", "5", "5"]
+    (table,) = (tmp_path / "output").glob("orders_*")
+    (table / "part-lost.parquet").touch()
+    assert run("audit", "--footers-only", code=1)[1][1:7] == ["damaged", "2", "1", "0", "5", "NULL"]

@@ -15,6 +15,7 @@ from understudy.operators import describe
 from understudy.operators.calendar import Dated
 from understudy.operators.regions import Regions
 from understudy.plans import conversion, generation
+from understudy.plans.audit import DAMAGED, audit_parts
 from understudy.plans.backfill import BACKFILL_DAYS, BACKFILL_ROWS_PER_DAY, backfill
 from understudy.plans.cleaning import drop_orphans
 from understudy.plans.compaction import compact
@@ -26,6 +27,7 @@ from understudy.plans.readiness import find_problems
 from understudy.plans.resume import daily_linkage, resume
 from understudy.plans.rework import merge_batches, repair_batches
 from understudy.plans.subset import extract_subset
+from understudy.plans.takeover import take_over
 from understudy.plans.validation import ValidationReport, validate
 from understudy.plans.workspace import Workspace
 from understudy.session import build_session
@@ -121,8 +123,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add one linked day to the daily datasets."""
-    result = add_day(_workspace(spark, options), options.rows, force=options.force)
-    _print(result.report)
+    switches = {"force": options.force, "skip_unreadable": options.skip_unreadable}
+    _print(add_day(_workspace(spark, options), options.rows, **switches).report)
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -163,6 +165,21 @@ def _files(spark: SparkSession, options: argparse.Namespace) -> None:
     _print(inventory(Folder(spark, options.output)).orderBy("is_total", "file_name"))
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Find the stored tables that have an empty, cut-off or corrupt part file."""
+    report = audit_parts(Folder(spark, options.output), decode=not options.footers_only)
+    _print(report)
+    return report.where(report.status == DAMAGED).isEmpty()
+
+
+def _take_over(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Copy an older folder of batches into an empty output, from which generation then goes on."""
+    folders = (OutputFolder(spark, path) for path in (options.older, options.output))
+    report = take_over(*folders, _catalog(options))
+    _print(report)
+    return report.where("error IS NOT NULL").isEmpty()
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Check dates, foreign keys, postal coverage and ids of the stored output."""
     return _print_validation(validate(OutputFolder(spark, options.output), _catalog(options)))
@@ -289,6 +306,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(_daily)
     option("--rows", type=int, default=DAILY_ROWS, help="rows of a dataset with ratio 1")
     option("--force", action="store_true", help="even if it already ran today")
+    option("--skip-unreadable", action="store_true", help="pass over damaged parent batches")
 
     option = add(_resume)
     option("--dataset", required=True)
@@ -299,7 +317,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_reset)("--dataset", required=True)
     add(_compact)("--dataset", help="only this dataset")
     add(_files)
+    add(_audit)("--footers-only", action="store_true", help="do not decode the columns")
     add(_validate)
+    add(_take_over)("older", help="folder of batches from another tool; it is only read")
     add(_compare)("--dataset", required=True)
 
     option = add(_watch)
