@@ -6,23 +6,28 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import corpus, edited, odd_rows, prose, words
-from understudy.llm import queries
+from understudy.llm import decontamination, queries
 from understudy.llm.decontamination import decontaminate, flag_contaminated
 from understudy.session import small_table
 
 ITEM_SCHEMA = "item_id long, text string"
 
 
-def shingles(text: str | None) -> set[tuple]:
-    parts = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(*(parts[i:] for i in range(5))))
+def words_of(text: str | None) -> list[str]:
+    spaced = re.sub("[\u4e00-\u9fff]", r" \g<0> ", text or "")
+    return re.findall(r"[^\W_]+", spaced.lower())
+
+
+def shingles(parts: list[str], width: int) -> set[tuple]:
+    return set(zip(*(parts[i:] for i in range(width))))
 
 
 def by_all_pairs(rows, items) -> Counter:
-    items = [(item_id, own) for item_id, text in items if (own := shingles(text))]
+    items = [(i, shingles(own, min(len(own), 5))) for i, text in items if (own := words_of(text))]
     results = Counter()
     for doc_id, text in rows:
-        own = shingles(text)
+        parts = words_of(text)
+        own = set().union(*(shingles(parts, width) for width in range(1, 6)))
         held = [(i, len(item & own) / len(item)) for i, item in items]
         held = [(i, share) for i, share in held if share >= 0.8]
         best = max((share for _, share in held), default=0.0)
@@ -57,6 +62,43 @@ def test_short_items_in_documents_of_all_sizes(spark):
     assert found[2, True, 0.8, frozenset({2})] and found[3, False, 0.0, frozenset()]
 
 
+def test_items_of_few_words_and_in_scripts_without_spaces(spark):
+    items = [(1, "Who wrote Moby Dick?"), (2, "中国最长的河流是哪一条？"), (3, "Ouagadougou")]
+    rows = [
+        (1, "who wrote moby dick"),
+        (2, f"{prose(500, 1)} WHO wrote Moby-Dick {prose(500, 2)}"),
+        (3, "Who wrote about Moby Dick?"),
+        (4, "请问中国最长的河流是哪一条呢"),
+        (5, "中国最高的山是哪一座"),
+        (6, "to Ouagadougou!"),
+    ]
+    found = outcomes(flag_contaminated(corpus(spark, rows), small_table(spark, items, ITEM_SCHEMA)))
+    assert found == by_all_pairs(rows, items)
+    assert {doc_id for doc_id, is_flagged, *_ in found if is_flagged} == {1, 2, 4, 6}
+
+
+def test_a_stem_that_all_items_share_makes_no_candidates(spark, monkeypatch):
+    stem, verify, counts = prose(9, 0), decontamination._verify, []
+
+    def counting(suspects, candidates, *rest):
+        counts.append(candidates.count())
+        return verify(suspects, candidates, *rest)
+
+    monkeypatch.setattr(decontamination, "_verify", counting)
+    items = [(i, f"{stem} {prose(2 + i % 20, 1000 + i)}") for i in range(300)]
+    rows = [(i, f"{prose(30, 2000 + i)} {stem} {prose(30, 3000 + i)}") for i in range(500)]
+    rows += [(500 + i, f"{prose(30, 4000 + i)} {items[i][1]}") for i in range(20)]
+    found = outcomes(flag_contaminated(corpus(spark, rows), small_table(spark, items, ITEM_SCHEMA)))
+    assert found == by_all_pairs(rows, items)
+    hits = sum(len(item_ids) for *_, item_ids in found)
+    assert 20 <= hits <= sum(counts) <= 25
+
+
+def test_no_documents(spark):
+    items = small_table(spark, [(1, prose(9, 1))], ITEM_SCHEMA)
+    assert not flag_contaminated(corpus(spark, []), items).collect()
+
+
 def test_without_items_every_row_stays_unchanged(spark):
     docs = corpus(spark, odd_rows())
     kept = decontaminate(docs, small_table(spark, [], ITEM_SCHEMA))

@@ -1,25 +1,32 @@
 """Finding the documents that hold items of a benchmark, with DataFrame operations only.
 
 Jaccard similarity cannot see a short item in a long document, so the search is by containment: the
-share of the item's shingles that the document has. As in LSH Ensemble (Zhu, Nargesian, Pu and
-Miller, 2016), documents are partitioned by size, and the upper bound of each partition turns the
-containment threshold into the number of MinHash values that an item must probe there. Signatures
-are bottom-k MinHashes, whose first values are again a signature, so one serves every item.
+share of the item's shingles that the document has. An item's signature is a bottom-k MinHash of its
+rarest shingles, and the threshold says how many of those values a document that holds it must
+have. A stem that many items share is thus in no signature that can do without it.
+
+As in LSH Ensemble (Zhu, Nargesian, Pu and Miller, 2016), both sides are partitioned by size. A
+document meets only the partitions of items that it is large enough to hold, and its own signature
+reaches as far as the largest MinHash value in those.
 """
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from understudy.errors import SettingsError
-from understudy.functions.sql import aggregate
+from understudy.functions.sql import aggregate, literal
 from understudy.llm.documents import KEY, KEY_COLUMNS, normal_words, once, restore, set_aside
-from understudy.llm.stages import store
+from understudy.llm.stages import Stored, store
 
 # Each size partition reaches so many times as far as the one before it.
 PARTITION_GROWTH = 1.25
 
 _HASH, _PHRASE = "xxhash64({})", "concat_ws(' ', {})"
+_PARTITION = f"int(log({PARTITION_GROWTH}D, {{}}))"
 
 
 @dataclass(frozen=True)
@@ -47,9 +54,11 @@ def flag_contaminated(
     ``benchmark`` has ``item_id`` and ``text``. Candidates are verified on the words themselves,
     so no flag is wrong. ``containment`` is the highest among the items held, or 0.
 
-    Null texts and texts with fewer words than a shingle neither hold nor are held. Repeated rows
-    get equal results, a repeated item is listed once, and a null item id is listed as null. Input
-    columns named like the results are replaced.
+    An item with fewer words than a shingle is one shingle of its own length, and in scripts without
+    spaces each character is a word. Null texts and texts without words neither hold nor are held,
+    and texts of any length are searched whole. Repeated rows get equal results, a repeated item is
+    listed once, and a null item id is listed as null. Input columns named like the results are
+    replaced.
     """
     held = _find_held_items(docs, benchmark, settings)
     return restore(
@@ -71,68 +80,98 @@ def decontaminate(
 def _find_held_items(docs: DataFrame, benchmark: DataFrame, settings: Containment) -> DataFrame:
     """The key of each contaminated document, and the items ``held`` by it."""
     width = settings.shingle_words
+    shingle = f"struct({_HASH.format('{0}')} AS hash, {_PHRASE.format('{0}')} AS phrase)"
+    # Both functions pass over nulls, so a short item gives the shingle of its own length.
+    padded = f"words || array_repeat(string(NULL), greatest({width} - size(words), 0)) AS words"
+    shingles = f"array_distinct({_shingles([width], shingle)}) AS shingles"
     items = store(
         benchmark.selectExpr("item_id", once(normal_words("text"), "words"))
-        .where(f"size(words) >= {width}")
+        .where("size(words) > 0")
         .distinct()
-        .selectExpr("item_id", f"{_shingles(width, _PHRASE)} AS shingles")
+        .selectExpr("item_id", f"least(size(words), {width}) AS width", padded)
+        .selectExpr("item_id", "width", shingles)
         .selectExpr(
             "*",
-            f"bigint(ceil(size(shingles) * {settings.threshold}BD)) AS needed",
+            "size(shingles) AS size",
+            f"int(ceil(size(shingles) * {settings.threshold}BD)) AS needed",
             "monotonically_increasing_id() AS item",
         )
     ).rows
-    candidates = store(_search(docs, items, width, settings.miss_probability))
-    texts = docs.selectExpr(*KEY_COLUMNS, "text").join(candidates.lookup, KEY, "left_semi")
-    listed = "collect_list(struct(item_id, shingles, needed)) AS items"
-    suspects = aggregate(candidates.rows.join(items, "item"), KEY, listed)
-    return _verify(texts.dropDuplicates(KEY).join(suspects, KEY), width)
-
-
-def _search(docs: DataFrame, items: DataFrame, width: int, miss_probability: float) -> DataFrame:
-    """The pairs of a document and an item that has one of the MinHash values it probes."""
-
-    def depth(needed: str) -> str:
-        # All of n shared shingles escape the least k of u hashes with at most (1 - k/u) ** n.
-        return f"int(ceil(upper_bound * (1 - pow({miss_probability}D, 1D / {needed}))))"
-
-    words = ", ".join(f"split(shingle, ' ')[{place}]" for place in range(width))
-    postings = items.selectExpr("item", "needed", "explode(shingles) AS shingle")
-    index = store(postings.selectExpr("item", "needed", f"{_HASH.format(words)} AS hash"))
-    least_needed = items.selectExpr("coalesce(min(needed), 1)").first()[0]
-
-    partition = f"ceil(log({PARTITION_GROWTH}D, size(hashes)))"
-    signature = f"slice(sort_array(hashes), 1, {depth(str(least_needed))})"
-    signatures = (
-        docs.selectExpr(*KEY_COLUMNS, "text")
-        .selectExpr(*KEY, once(normal_words("text"), "words"))
-        .where(f"size(words) >= {least_needed + width - 1}")
-        .selectExpr(*KEY, once(_shingles(width, _HASH), "hashes"))
-        .selectExpr("*", f"ceil(pow({PARTITION_GROWTH}D, {partition})) AS upper_bound")
-        .selectExpr(*KEY, "upper_bound", f"posexplode({signature}) AS (rank, hash)")
-    )
-    probed = signatures.join(index.lookup, "hash")
-    hits = probed.where(f"needed <= upper_bound AND rank < {depth('needed')}")
-    return hits.select(*KEY, "item").distinct()
+    widths = [own for (own,) in items.select("width").distinct().collect()] or [width]
+    postings = items.selectExpr("item", "item_id", "size", "needed", "inline(shingles)")
+    texts = docs.selectExpr(*KEY_COLUMNS, "text")
+    candidates = store(_search(texts, store(_signatures(postings, settings)), widths))
+    suspects = texts.join(candidates.keys(KEY), KEY, "left_semi").dropDuplicates(KEY)
+    return _verify(suspects, candidates.rows, postings, widths)
 
 
-def _verify(suspects: DataFrame, width: int) -> DataFrame:
-    """Keep of each text's candidate ``items`` those that it holds, by exact containment."""
-    shared = "size(array_intersect(item.shingles, found))"
-    measured = (
-        f"transform(items, item -> struct(item.item_id AS item_id, {shared} >= item.needed AS ok, "
-        f"{shared} / size(item.shingles) AS containment))"
+def _signatures(postings: DataFrame, settings: Containment) -> DataFrame:
+    """Each item's MinHash values as rows of ``hash``, and how many of them are ``required``.
+
+    A document that holds the item lacks at most ``spare`` of its shingles, so the rare ones need
+    only outnumber those. The least hashes are a random sample of them, and Hoeffding's inequality
+    bounds how many of the sample can be lacking.
+    """
+    shared = store(aggregate(postings, ["hash"], "count(*) AS holders").where("holders > 1"))
+    ranked = aggregate(
+        postings.join(shared.lookup, "hash", "left"),
+        ["item", "needed", "size - needed AS spare"],
+        "sort_array(collect_list(struct(coalesce(holders, 1) AS holders, hash))) AS ranked",
     )
-    found = f"array_intersect({_shingles(width, _PHRASE)}, flatten(items.shingles))"
+    rare = "sort_array(filter(ranked, own -> own.holders <= ranked[spare].holders).hash)"
+    surety = literal(-math.log(settings.miss_probability))
+    enough = f"ceil(2 * {surety} / pow(1 - spare / size(rare), 2))"
+    lacking = f"least(spare, floor(depth * spare / size(rare) + sqrt(depth * {surety} / 2)))"
     return (
-        suspects.selectExpr(*KEY, "items", once(normal_words("text"), "words"))
-        .selectExpr(*KEY, "items", once(found, "found"))
-        .selectExpr(*KEY, once(f"filter({measured}, item -> item.ok)", "held"))
-        .where("size(held) > 0")
+        ranked.selectExpr("item", "needed", "spare", once(rare, "rare"))
+        .selectExpr("*", f"int(least(size(rare), 2 * spare + 2, {enough})) AS depth")
+        .selectExpr("*", f"depth - {lacking} AS required")
+        .selectExpr("item", "needed", "required", "explode(slice(rare, 1, depth)) AS hash")
+    )
+
+
+def _search(texts: DataFrame, signatures: Stored, widths: Sequence[int]) -> DataFrame:
+    """The pairs of a document and an item of which it has the required MinHash values."""
+    largest = aggregate(signatures.rows, [_PARTITION.format("needed")], "max(hash)")
+    tops = dict(sorted(largest.collect()))
+    partition, ceiling = _PARTITION.format("size(words)"), "bigint(NULL)"
+    branches = [
+        f"WHEN {partition} >= {first} THEN {literal(top)}"
+        for first, top in zip(tops, accumulate(tops.values(), max))
+    ]
+    if branches:
+        ceiling = f"CASE {' '.join(reversed(branches))} END"
+    hashes = (
+        texts.selectExpr(*KEY, once(normal_words("text"), "words"))
+        .selectExpr(*KEY, f"{ceiling} AS ceiling", "words")
+        .selectExpr(*KEY, "ceiling", f"explode_outer({_shingles(widths, _HASH)}) AS hash")
     )
+    met = hashes.where("hash <= ceiling").join(signatures.lookup, "hash")
+    counted = aggregate(met, [*KEY, "item", "required"], "count(DISTINCT hash) AS found")
+    return counted.where("found >= required").select(*KEY, "item")
+
+
+def _verify(
+    suspects: DataFrame, candidates: DataFrame, postings: DataFrame, widths: Sequence[int]
+) -> DataFrame:
+    """Count the phrases of each candidate item that its document has, and keep those ``held``."""
+    phrases = (
+        suspects.selectExpr(*KEY, once(normal_words("text"), "words"))
+        .selectExpr(*KEY, f"explode_outer({_shingles(widths, _PHRASE)}) AS phrase")
+        .join(postings.select("phrase"), "phrase", "left_semi")
+    )
+    shared = candidates.join(postings, "item").join(phrases, [*KEY, "phrase"], "left_semi")
+    counted = aggregate(shared, [*KEY, "item", "item_id", "size", "needed"], "count(*) AS shared")
+    listed = "collect_list(struct(item_id, shared / size AS containment)) AS held"
+    return aggregate(counted.where("shared >= needed"), KEY, listed)
+
+
+def _shingles(widths: Sequence[int], form: str) -> str:
+    """Expression: the shingles of ``words`` in each of some widths, repeats included."""
 
+    def of_width(width: int) -> str:
+        shingle = form.format(", ".join(f"words[i + {place}]" for place in range(width)))
+        shingles = f"transform(sequence(0, size(words) - {width}), i -> {shingle})"
+        return f"if(size(words) >= {width}, {shingles}, array())"
 
-def _shingles(width: int, form: str) -> str:
-    """Expression: the distinct shingles of ``words``, which has at least ``width`` of them."""
-    shingle = form.format(", ".join(f"words[i + {place}]" for place in range(width)))
-    return f"array_distinct(transform(sequence(0, size(words) - {width}), i -> {shingle}))"
+    return " || ".join(map(of_width, widths))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from understudy.functions.sql import ident
+from understudy.functions.sql import ident, literal
 
 # Results find their document by id and text, so null and repeated ids cannot mix texts up.
 KEY = ["doc", "text_hash"]
@@ -10,6 +10,14 @@ KEY_COLUMNS = ["coalesce(bigint(doc_id), -1L) AS doc", "xxhash64(text) AS text_h
 
 TEXT_BYTES = "coalesce(binary(text), X'')"
 
+# The Unicode blocks of Thai and Lao, Myanmar, Khmer, kana, and Chinese characters.
+_UNSPACED = (
+    r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff"
+    r"\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{323af}"
+)
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = f"[a-z[{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]"
+
 _ASIDE = "input:"
 INPUT_TEXT = ident(f"{_ASIDE}text")
 
@@ -29,8 +37,11 @@ def restore(rows: DataFrame, /, **results: str) -> DataFrame:
 
 
 def normal_words(text: str) -> str:
-    """Expression: the lower-cased runs of letters and digits of a text, in any script."""
-    return rf"array_remove(split(lower({text}), '[^a-z\\p{{L}}\\p{{M}}\\p{{N}}]+'), '')"
+    """Expression: the lower-cased runs of letters and digits of a text, in any script.
+
+    In scripts that are written without spaces, each character counts as a word.
+    """
+    return f"regexp_extract_all(lower({text}), {literal(_WORD)}, 0)"
 
 
 def once(expression: str, name: str) -> str:
