@@ -81,6 +81,12 @@ def test_one_row_of_each_class_stays_unchanged(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter({copies[1], *odd_rows()})
 
 
+def test_words_on_which_polynomial_hashes_collide_stay_apart(spark):
+    word = "".join("ab"[place.bit_count() % 2] for place in range(1024))
+    rows = [(1, word), (2, word.translate(str.maketrans("ab", "ba")))]
+    assert sorted(similarity_classes(corpus(spark, rows)).collect()) == [(1, 1, 1, 0), (2, 1, 2, 0)]
+
+
 def test_the_query(spark, small_dir):
     found = queries.similar_documents(spark, small_dir)
     assert_matches_sql(found, queries_sql.SIMILAR_DOCUMENTS, small_dir)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from understudy.errors import SettingsError
 from understudy.functions.sql import aggregate
-from understudy.llm.arrays import Ragged, RollingHash, ascii_lower, is_space, ranges, runs, scramble
+from understudy.llm.arrays import Ragged, ascii_lower, is_space, ranges, runs, scramble
 from understudy.llm.documents import KEY, KEY_COLUMNS, TEXT_BYTES, restore, set_aside
 from understudy.llm.skip_join import Threshold, skip_join
 from understudy.llm.stages import store
@@ -49,7 +49,8 @@ def similarity_classes(
 
     Null texts and texts without words link with nothing. Repeated rows link with each other, and
     rows that share an id are still separate. Null ids name no component, unless it has no other.
-    Other columns are ignored. ``tile_weight`` bounds a task's memory and not the result.
+    Other columns are ignored. ``tile_weight`` bounds a task's memory and not the result. A text of
+    any length is compared whole, and a task then holds a few numbers for each of its words.
     """
     return _classify(docs, shingle_words, threshold, tile_weight).drop(*KEY, "component")
 
@@ -79,9 +80,10 @@ def shingle_sets(texts: Ragged, width: int) -> Ragged:
     Long shingles tend to be rare, which makes this a fair order before anything is counted.
     """
     data = ascii_lower(texts.values)
-    starts, ends = runs(~is_space(data), texts.offsets)
-    words = np.append(scramble(RollingHash(data).of(starts.values, ends)), np.uint64(0))
-    letters = np.append(0, np.cumsum(ends - starts.values))
+    in_word = ~is_space(data)
+    starts, ends = runs(in_word, texts.offsets)
+    spelt = Ragged.from_sizes(data[in_word], ends - starts.values)
+    words, letters = np.append(_word_hashes(spelt), np.uint64(0)), spelt.offsets
 
     counts = np.maximum(starts.sizes - width + 1, np.minimum(starts.sizes, 1))
     firsts = ranges(starts.offsets[:-1], counts)
@@ -102,6 +104,13 @@ def shingle_sets(texts: Ragged, width: int) -> Ragged:
     return Ragged.from_sizes(tokens[distinct[:-1]].view(np.int64), shingles.sums(distinct[:-1]))
 
 
+def _word_hashes(words: Ragged) -> np.ndarray:
+    """Each distinct word is hashed once. A polynomial hash would collide on certain long ones."""
+    coded = words.as_binary().dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[coded.indices.to_numpy()]
+
+
 def _classify(docs: DataFrame, width: int, share: float, tile_weight: int) -> DataFrame:
     if width < 1 or not 0 < share <= 1:
         raise SettingsError("shingles need a word, and the threshold must lie in (0, 1]")
