@@ -60,6 +60,16 @@ def test_a_round_trip_of_odd_rows_in_several_parts(spark, tmp_path, end_id, toke
     assert len(parts) > 1 and np.hstack(mapped).tolist() == [i for r in found for i in r.ids]
 
 
+def test_parts_are_cut_by_bytes_also_within_a_repeated_row(spark, tmp_path):
+    rows = [(i, prose(1500 if i < 10 else 3, i)) for i in range(300)] + [(300, prose(99, 0))] * 150
+    arguments = corpus(spark, rows), str(tmp_path / "tokens"), tokenizer_file(WORDS), 2
+    sizes = [len(text.encode()) for _, text in rows]
+    for part in sorted(write_tokens(*arguments, part_bytes=15_000).collect()):
+        assert sum(sizes[: part.n_docs - 1]) <= 15_000
+        del sizes[: part.n_docs]
+    assert not sizes
+
+
 def test_an_empty_corpus_and_a_second_write(spark, tmp_path):
     arguments = corpus(spark, []), str(tmp_path / "tokens"), tokenizer_file(WORDS), 2
     assert not write_tokens(*arguments).collect() and not read_tokens(spark, arguments[1]).collect()

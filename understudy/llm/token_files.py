@@ -26,12 +26,15 @@ import pyarrow.compute as pc
 from pyarrow.fs import LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from understudy.errors import RunRefusedError, SettingsError
+from understudy.functions.sql import aggregate
 from understudy.llm.arrays import Ragged
 from understudy.llm.stages import store
 from understudy.llm.tasks import Columns, arrow_schema, as_batch, pieces
+from understudy.operators.ordering import running_totals
 from understudy.session import shuffle_partitions
 from understudy.sources.folders import Folder, open_store, without_globbing
 
@@ -41,6 +44,8 @@ MAX_CACHED_WORDS = 680_000
 MAX_CACHED_WORD_LENGTH = 64
 
 _DOCUMENT = np.dtype([("id", "<i8"), ("is_null", "?")])
+# The last field lets even a very often repeated row spread over several parts.
+_ORDER = np.dtype([("has_id", "?"), ("id", "i8"), ("tie", "i8"), ("origin", "i8")])
 _OFFSET = np.dtype("<i8")
 _PART_SCHEMA = "part int, name string, token_type string, n_docs long, n_tokens long"
 _SEPARATOR, _WORDS_PER_CALL = "^", 256
@@ -54,8 +59,9 @@ def write_tokens(
 
     No special tokens are added except ``end_id`` after each document, so a null or empty text is
     that id alone. Null ids come first, rows with one id go by their texts, and repeated rows are
-    all written. Other columns are ignored. A part holds at most about ``part_bytes`` of text;
-    large parts let a task meet most words again.
+    all written. Other columns are ignored. Texts of any length are encoded whole, so a part holds
+    at most ``part_bytes`` of text and one more document; large parts let a task meet most words
+    again.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
@@ -77,12 +83,7 @@ def write_tokens(
     texts = docs.selectExpr(
         "bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text"
     )
-    # The last key lets even a very often repeated row spread over several ranges.
-    ranged = texts.selectExpr("*", "xxhash64(text) AS tie", "spark_partition_id() AS origin")
-    order = ["doc_id", "tie", "origin"]
-    total_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    count = max(total_bytes // part_bytes + 1, spark.sparkContext.defaultParallelism)
-    ordered = ranged.repartitionByRange(count, *order).sortWithinPartitions(*order)
+    ordered = _cut_by_bytes(texts, part_bytes).sortWithinPartitions(*_ORDER.names)
     parts = store(ordered.select("doc_id", "text").mapInArrow(write_part, _PART_SCHEMA)).rows
     base = "sum(n_tokens) OVER (PARTITION BY token_type ORDER BY part) - n_tokens AS base"
     parts.selectExpr("*", base).write.parquet(folder.path(MANIFEST))
@@ -213,6 +214,35 @@ class Encoder:
         return Ragged.from_sizes(np.frombuffer(b"".join(encoded), self.token_type), sizes)
 
 
+def _cut_by_bytes(texts: DataFrame, part_bytes: int) -> DataFrame:
+    """Deal texts to one partition per part, by the running total of their bytes.
+
+    Only sizes are sorted to find the first document of each part, and those are the bounds by
+    which the texts are then shuffled. A small corpus is still cut into a part for each core.
+    """
+    keyed = texts.selectExpr(
+        "*",
+        "doc_id IS NOT NULL AS has_id",
+        "coalesce(doc_id, 0L) AS id",
+        "xxhash64(text) AS tie",
+        "monotonically_increasing_id() AS origin",
+    )
+    sizes = keyed.selectExpr(*_ORDER.names, "octet_length(text) + 1L AS bytes", "0 AS corpus")
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    part = f"bytes_before DIV least({part_bytes}L, bytes_total DIV {cores} + 1)"
+    totals = running_totals(store(sizes).rows, ["corpus"], _ORDER.names, ["bytes"])
+    firsts = aggregate(totals, [part], f"min(struct({', '.join(_ORDER.names)})) AS first")
+    bounds = np.array(sorted(map(tuple, firsts.select("first.*").collect()))[1:], _ORDER)
+
+    @F.arrow_udf("int")
+    def part_of(*key: pa.Array) -> pa.Array:
+        keys = np.rec.fromarrays([own.to_numpy(zero_copy_only=False) for own in key], dtype=_ORDER)
+        return pa.array(np.searchsorted(bounds, keys, "right"), pa.int32())
+
+    dealt = keyed.withColumn("part", part_of(*_ORDER.names))
+    return dealt.repartitionById(len(bounds) + 1, "part")
+
+
 def _write_part(batches: Iterator[pa.RecordBatch], encoder: Encoder, root: str) -> dict:
     """Write the three files of this task's part, and return its row of the manifest."""
     files, folder = open_store(root)
