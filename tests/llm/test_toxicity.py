@@ -1,13 +1,21 @@
 """The label model on simulated voters, and the classifier on held-out documents."""
 
+import math
 import os
+import re
+from collections import Counter
+from itertools import groupby, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import corpus, odd_rows, prose
-from understudy.llm import queries
+from understudy.errors import ConvergenceError
+from understudy.llm import label_model, queries
+from understudy.llm.arrays import Ragged
 from understudy.llm.label_model import LabelModel
+from understudy.llm.terms import Terms
 from understudy.llm.toxicity import fit_toxicity_model
 from understudy.session import small_table
 
@@ -30,16 +38,52 @@ def test_accuracies_and_an_echo_are_found_without_labels():
     assert ((model.posterior(votes) > 0.5) == truth).mean() > 0.95
 
 
+def test_posteriors_are_those_of_the_whole_joint_distribution():
+    patterns = np.array(list(product([False, True], repeat=4)))
+    counts = np.random.default_rng(1).integers(1, 500, len(patterns))
+    model = LabelModel.fit(patterns, counts, patterns.mean(1), np.full(len(counts), 0.3))
+
+    def joint(label: int, votes: np.ndarray) -> float:
+        chance = model.prior if label else 1 - model.prior
+        for voter, parent in enumerate(model.parents):
+            firing = model.firing[label, voter, int(parent >= 0 and votes[parent])]
+            chance *= firing if votes[voter] else 1 - firing
+        return chance
+
+    table = np.array([[joint(label, votes) for votes in patterns] for label in (0, 1)])
+    assert table.sum() == pytest.approx(1)
+    assert model.posterior(patterns) == pytest.approx(table[1] / table.sum(0))
+
+
+def test_a_label_model_that_does_not_settle_is_an_error(monkeypatch):
+    monkeypatch.setattr(label_model, "MAX_STEPS", 1)
+    patterns = np.eye(3, dtype=bool)
+    with pytest.raises(ConvergenceError):
+        LabelModel.fit(patterns, np.array([5, 7, 9]), np.array([1.0, 0, 0]), np.zeros(3))
+
+
+def word_by_word(model, text: str | None) -> float:
+    """The score of one text, from the terms of each of its words."""
+    data, counts = (text or "").encode(), Counter()
+    for word, _ in groupby(re.findall(rb"[a-z0-9\x80-\xff]+", data.lower())):
+        counts.update(Terms.of(Ragged.of(pa.array([word]))).hashes.tolist())
+    weights = zip(model.vocabulary.hashes.tolist(), model.weights)
+    logit = model.bias + sum(weight * math.log2(1 + counts[term]) for term, weight in weights)
+    return 1 / (1 + math.exp(model.length_weight * math.log2(1 + len(data) / 1024) - logit))
+
+
 def test_labels_teach_words_that_no_lexicon_has(spark):
     # "Zorblax" and its endings are abuse made up for the test.
     rows = [(i, f"{prose(40, i)} {f'Zorblax{i}!' * (i % 5 == 0)}") for i in range(150)] + odd_rows()
     labels = [(i, int(i % 5 == 0)) for i in range(100)]
     labels += [(None, 1), (1, None), (0, 1), (777, 1), (9004, 0), (9005, 0), (9001, 0)]
     docs = corpus(spark, rows)
-    scored = fit_toxicity_model(docs, small_table(spark, labels, LABEL_SCHEMA)).score(docs)
+    model = fit_toxicity_model(docs, small_table(spark, labels, LABEL_SCHEMA))
+    scored = model.score(docs)
     found = scored.collect()
     assert scored.columns == docs.columns and len(found) == len(rows)
     assert all(0 <= row.score <= 1 for row in found)
+    assert all(row.score == pytest.approx(word_by_word(model, row.text)) for row in found)
     assert {row.doc_id for row in found if row.score >= 0.3} == set(range(0, 150, 5))
 
 

@@ -11,9 +11,12 @@ from typing import Self
 
 import numpy as np
 
+from understudy.errors import ConvergenceError
 from understudy.llm.training import sigmoid
 
-MAX_STEPS = 200
+MAX_STEPS = 50_000
+# The tree is then kept, so that two equally likely ones cannot take turns for ever.
+TREE_STEPS = 200
 TOLERANCE = 1e-6
 # Imagined documents per pair of votes keep every probability away from 0 and 1. This share of them
 # has label 1, since a voter about which little is known is still taken to beat chance.
@@ -43,13 +46,14 @@ class LabelModel:
         ``guesses`` are first probabilities of label 1. They keep the weight ``trust`` against the
         model's own: 1 for a known label, 0 for a mere start.
         """
-        beliefs = guesses
-        for _ in range(MAX_STEPS):
-            model = cls._maximise(votes, np.stack([counts * (1 - beliefs), counts * beliefs]))
+        beliefs, model = guesses, None
+        for step in range(MAX_STEPS):
+            masses = np.stack([counts * (1 - beliefs), counts * beliefs])
+            model = cls._maximise(votes, masses, model.parents if step >= TREE_STEPS else None)
             before, beliefs = beliefs, trust * guesses + (1 - trust) * model.posterior(votes)
             if np.abs(beliefs - before).max(initial=0) < TOLERANCE:
-                break
-        return model
+                return model
+        raise ConvergenceError(f"the label model was still changing after {MAX_STEPS} steps")
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of votes."""
@@ -59,7 +63,7 @@ class LabelModel:
         return sigmoid(np.log(self.prior / (1 - self.prior)) + in_favour - against)
 
     @classmethod
-    def _maximise(cls, votes: np.ndarray, masses: np.ndarray) -> Self:
+    def _maximise(cls, votes: np.ndarray, masses: np.ndarray, parents: np.ndarray | None) -> Self:
         """The likeliest model if ``masses[label]`` documents had each pattern and label."""
         voters = np.arange(votes.shape[1])
         # An extra voter that never fires is the parent of the root.
@@ -72,7 +76,8 @@ class LabelModel:
         own, other = joint.sum(4, keepdims=True), joint.sum(3, keepdims=True)
         independent = own * other / joint.sum((3, 4), keepdims=True)
         information = (joint * np.log(joint / independent)).sum((0, 3, 4))
-        parents = _spanning_tree(information[:-1, :-1])
+        if parents is None:
+            parents = _spanning_tree(information[:-1, :-1])
         tables = joint[:, voters, parents]
 
         fired = own[:, voters, -1, 1, 0]

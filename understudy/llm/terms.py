@@ -6,7 +6,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from understudy.functions.sql import aggregate
 from understudy.llm.arrays import Ragged, RollingHash, ascii_lower, between, runs, scramble
@@ -16,6 +15,8 @@ from understudy.llm.tasks import Columns, map_texts
 STEM_BYTES = range(4, 11)
 # Hits are counted per so many bytes of a longer text, and up to a limit.
 DENSITY_BYTES, MAX_DENSITY = 2_048, 3
+# A term is chosen if most of its hits are in texts of label 1, and those are more than a lone one.
+MIN_MASS = 1.5
 
 _FILTER_BITS = 18
 _COUNTED_AT_ONCE = 1 << 21
@@ -81,17 +82,14 @@ class Evidence:
     labels: np.ndarray
 
     @classmethod
-    def gather(cls, sample: DataFrame, max_terms: int) -> Self:
-        """Choose the terms that most surely go with a high ``label``, counting them in Spark."""
+    def gather(cls, sample: DataFrame) -> Self:
+        """Choose every term that goes with a high ``label``, counting them in Spark."""
         weighed = map_texts(
             sample, _weigh_terms, "term long, weight double, mass double", _COUNTED_AT_ONCE
         )
         totals = aggregate(weighed, ["term"], "sum(weight) AS weight", "sum(mass) AS mass")
-        # Two imagined texts, dense with the term but of label 0, hold rare terms back.
-        ranked = totals.where("mass > 0.5 * weight").orderBy(
-            F.expr(f"-round(mass / (weight + {2 * MAX_DENSITY**2}), 6)"), "term"
-        )
-        vocabulary = Vocabulary(ranked.select("term").limit(max_terms).toArrow()["term"].to_numpy())
+        chosen = totals.where(f"mass > 0.5 * weight AND mass >= {MIN_MASS}").select("term")
+        vocabulary = Vocabulary(chosen.toArrow()["term"].to_numpy())
 
         def find(batch: pa.RecordBatch) -> Columns:
             texts = Ragged.of(batch["text"])

@@ -51,8 +51,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with ``score``, from 0 to 1, which replaces any column of that name.
 
-        It depends on the whole text alone. Null and empty texts score like any short text without
-        a telling term.
+        It depends on the whole text alone, whatever its length, so repeated rows score alike. Null
+        and empty texts score like any short text without a telling term.
         """
         return docs.withColumn("score", text_scores(self._probabilities))
 
@@ -68,18 +68,18 @@ def fit_toxicity_model(
     lexicons: Mapping[str, str] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     max_docs: int = 20_000,
-    max_terms: int = 8_192,
 ) -> ToxicityModel:
     """Learn from the votes on all ``docs`` and from any ``labels`` (``doc_id``, ``label``).
 
     Labels serve to induce more lexicons and to anchor the label model; the table may be
     empty. See :func:`labelled_sample` for odd ones. At most ``max_docs`` labelled texts are
     used. Their posterior is their label, and the classifier is trained on them and on at most as
-    many others, with ``max_terms`` features.
+    many others, with every term that goes with toxicity there as a feature. A label model that
+    does not settle is an error.
     """
     labelled = labelled_sample(docs, labels, max_docs)
     written = {name: word_hashes(words) for name, words in lexicons.items()}
-    voters = Voters(written | induce_lexicons(Evidence.gather(labelled, max_terms)), patterns)
+    voters = Voters(written | induce_lexicons(Evidence.gather(labelled)), patterns)
     if len(voters.names) > MAX_VOTERS:
         raise SettingsError(f"there may be {MAX_VOTERS} voters, the induced ones included")
     label_model = _fit_label_model(docs, labelled, voters)
@@ -88,8 +88,10 @@ def fit_toxicity_model(
     known_texts = labelled.selectExpr("xxhash64(text) AS draw")
     others = text_sample(docs, max_docs).join(F.broadcast(known_texts), "draw", "left_anti")
     sample = store(others.withColumn("label", posterior)).rows.unionByName(labelled)
-    evidence = Evidence.gather(sample, max_terms)
-    return ToxicityModel(voters, label_model, evidence.vocabulary, *_fit_classifier(evidence))
+    evidence = Evidence.gather(sample)
+    weights, *others = _fit_classifier(evidence)
+    telling = Vocabulary(evidence.vocabulary.hashes[weights > 0])
+    return ToxicityModel(voters, label_model, telling, weights[weights > 0], *others)
 
 
 def _fit_label_model(docs: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:
