@@ -4,6 +4,7 @@ import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import corpus, odd_rows, prose, words
@@ -11,7 +12,7 @@ from tests.support import column
 from understudy.llm import queries
 from understudy.llm.arrays import Ragged
 from understudy.llm.crf import ChainField, Chains
-from understudy.llm.quality import fit_quality_model
+from understudy.llm.quality import Lines, fit_quality_model
 from understudy.session import small_table
 
 LABEL_SCHEMA = "doc_id long, label int"
@@ -50,6 +51,18 @@ def test_the_gradient_is_that_of_the_loss():
     assert found == pytest.approx(expected, abs=1e-3)
 
 
+def by_all_labellings(model, text: str) -> float:
+    """The expected share of a short text's bytes that lie in good lines."""
+    lines = Lines.of(Ragged.of(pa.array([text.encode()])))
+    own, field = (lines.features - model.centre) / model.deviation, model.field
+    padded = np.pad(own, ((1, 1), (0, 0)))
+    unary = np.hstack([own, abs(own), padded[:-2] / 2, padded[2:] / 2]) @ field.weights + field.bias
+    labellings = np.array(list(product([0, 1], repeat=len(own))))
+    weights = np.exp(labellings @ unary + field.stickiness * (np.diff(labellings) == 0).sum(1))
+    sizes = [len(line.encode()) + 1 for line in text.split("\n")]
+    return np.average(labellings @ sizes / sum(sizes), weights=weights)
+
+
 def test_lines_and_odd_rows_are_scored(spark):
     rows = [
         (i, "\n".join((sentence if i % 3 else junk)(9 * i + n) for n in range(1 + i % 5)))
@@ -64,6 +77,8 @@ def test_lines_and_odd_rows_are_scored(spark):
     scores = {row.doc_id: row.score for row in scored}
     assert all((scores[i] >= 0.3) == (i % 3 > 0) for i in range(100, 150))
     assert scores[9001] == scores[9002] == scores[9003] == 0
+    expected = [by_all_labellings(model, text) for _, text in rows]
+    assert [scores[i] for i, _ in rows] == pytest.approx(expected, abs=1e-5)
 
     lines = [*map(sentence, range(4)), "", *map(junk, range(4))]
     mixed = corpus(spark, [(1, "\n".join(lines))])
@@ -81,6 +96,12 @@ def test_without_labels_every_text_is_undecided(spark):
     assert column(model.score(docs), "score") == [0.5, 0.5]
 
 
+def test_no_documents(spark):
+    docs = corpus(spark, [])
+    model = fit_quality_model(docs, small_table(spark, [(1, 1)], LABEL_SCHEMA))
+    assert not model.score(docs).collect()
+
+
 @pytest.mark.parametrize("label, folds, held", [("quality", 5, 0), ("toxic", 4, 2)])
 def test_held_out_labels_are_not_learnt_from(spark, data_dir, label, folds, held):
     ids = column(queries.training_labels(spark, data_dir, label), "doc_id")

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from understudy.functions.sql import literal
 from understudy.llm.arrays import (
     Ragged,
     RollingHash,
@@ -23,6 +24,7 @@ from understudy.llm.arrays import (
 )
 from understudy.llm.crf import ChainField, Chains
 from understudy.llm.documents import TEXT_BYTES
+from understudy.llm.stages import store
 from understudy.llm.tasks import Columns, map_texts, text_scores
 from understudy.llm.training import labelled_sample
 
@@ -87,7 +89,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with ``score``, from 0 to 1, which replaces any column of that name.
 
-        It depends on the text alone, whatever its length. Null and blank texts score 0.
+        It depends on the text alone, whatever its length, so repeated rows score alike. Null and
+        blank texts score 0.
         """
         return docs.withColumn("score", text_scores(self._document_scores))
 
@@ -132,9 +135,12 @@ def fit_quality_model(
         _describe,
         "draw long, label double, lengths array<long>, features array<float>",
     )
-    so_far = "sum(size(lengths)) OVER (PARTITION BY isnull(draw) ORDER BY draw) AS so_far"
-    fitting = described.where(f"size(lengths) BETWEEN 1 AND {max_lines // 10}")
-    sample = fitting.selectExpr("*", so_far).where(f"so_far <= {max_lines}").toArrow()
+    counted = described.selectExpr("*", "size(lengths) AS n_lines")
+    fitting = store(counted.where(f"n_lines BETWEEN 1 AND {max_lines // 10}")).rows
+    sizes = fitting.select("draw", "n_lines").toArrow().sort_by("draw")
+    drawn = sizes["draw"].to_numpy()[np.cumsum(sizes["n_lines"].to_numpy()) <= max_lines]
+    last_draw = literal(max(drawn.tolist(), default=None))
+    sample = fitting.where(f"draw <= {last_draw}").toArrow().sort_by("draw")
 
     lengths = Ragged.of(sample["lengths"])
     width = Lines.of(Ragged.of(pa.array([b"line"]))).features.shape[1]
