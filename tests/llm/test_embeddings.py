@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import groups_of
+from understudy.llm import queries
 from understudy.llm.embeddings import SearchSettings, find_near_duplicates
 from understudy.llm.multi_index import MultiIndex
 from understudy.session import small_table
@@ -70,3 +71,10 @@ def test_odd_vectors(spark):
 def test_no_vectors(spark):
     found = find_near_duplicates(table(spark, [])).rows
     assert found.columns == ["vec_id", "n_links", "component_id", "kept"] and not found.collect()
+
+
+def test_the_query_links_at_a_cosine_of_exactly_the_threshold(spark, tmp_path):
+    vectors = [[1, 0, 0, 0], [9, 3, 3, 1], [9, -3, -3, -1.001], [0, 0, 0, 1]]
+    table(spark, enumerate(vectors)).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = sorted(queries.similar_embeddings(spark, str(tmp_path)).collect())
+    assert found == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)]

@@ -1,5 +1,6 @@
 """Shards must be equal in size and mixture, and lose or change no row."""
 
+import zlib
 from collections import Counter
 
 import pytest
@@ -48,6 +49,21 @@ def test_odd_and_often_repeated_rows_each_get_a_slot(spark):
     assert before == after
 
 
+def test_the_sequence_is_one_sorted_by_fractional_rank(spark):
+    rows = assign_shards(corpus(spark, ROWS), 8).orderBy("shard", "slot").collect()
+    sizes, seen, reached = Counter(SOURCES), Counter(), 0.0
+    for row in rows:
+        # Whatever its source's phase, the k-th of n rows has a rank from k / n up to (k + 1) / n.
+        reached = max(reached, seen[row.source] / sizes[row.source])
+        seen[row.source] += 1
+        assert reached < seen[row.source] / sizes[row.source]
+    assert [row.shard for row in rows] == [place * 8 // len(ROWS) for place in range(len(ROWS))]
+
+
+def test_no_documents(spark):
+    assert not assign_shards(corpus(spark, []), 8).collect()
+
+
 def test_fewer_rows_than_shards(spark):
     assert_gapless_and_even(assign_shards(corpus(spark, ROWS[:3]), 8).collect(), 8)
 
@@ -58,3 +74,6 @@ def test_the_query(spark, small_dir):
     docs = queries.load(spark, small_dir).collect()
     sizes = {row.doc_id: len(row.text.encode()) + 1 for row in docs}
     assert {row.doc_id: row.size for row in rows} == sizes
+    checksums = {row.doc_id: zlib.crc32(row.text.encode()) for row in docs}
+    assert {row.doc_id: row.text_crc32 for row in rows} == checksums
+    assert {(row.law, row.grown_shard) for row in rows} == {("rows", None)}
