@@ -1,13 +1,19 @@
 """Raked probabilities against their marginals, and samples against the probabilities."""
 
 import random
+import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.llm.corpora import corpus, odd_rows
+from tests.llm.corpora import corpus, odd_rows, words
+from tests.support import plan_of
+from understudy.errors import ConvergenceError
+from understudy.llm import queries
 from understudy.llm.mixing import Marginal, fit_mixture
-from understudy.llm.queries import MIXTURE
+from understudy.llm.topics import find_topics
 
 
 def expected_tokens(mixture, axis: int) -> dict:
@@ -52,11 +58,82 @@ def test_marginals_that_exclude_each_other_leave_a_gap(spark):
     cells = [("en", "web"), ("de", "books")]
     docs = corpus(spark, [(i, "word", *cells[i % 2]) for i in range(200)])
     marginals = [Marginal("source", {"web": 3, "books": 1}), Marginal("lang", exponent=0)]
-    assert fit_mixture(docs, marginals).gap == pytest.approx(0.25)
+    mixture = fit_mixture(docs, marginals)
+    assert mixture.gap == pytest.approx(0.25)
+    with pytest.raises(ConvergenceError, match="0.25"):
+        mixture.sample(docs)
+    assert mixture.sample(docs, max_gap=0.3).count()
+
+
+def test_the_probabilities_are_those_of_plain_raking(spark):
+    tokens = np.random.default_rng(0).integers(20, 200, size=(3, 2, 4))
+    rows = [(k, "word " * n, str(j), str(i)) for (i, j, k), n in np.ndenumerate(tokens)]
+    marginals = [
+        Marginal("source", exponent=0.5),
+        Marginal("lang", {"0": 2, "1": 1}),
+        Marginal("doc_id", exponent=0, within="lang"),
+    ]
+    budget, damped = 0.2 * tokens.sum(), np.sqrt(tokens.sum((1, 2), keepdims=True))
+    by_lang = budget * np.reshape([2 / 3, 1 / 3], (1, 2, 1))
+    targets = {(1, 2): budget * damped / damped.sum(), (0, 2): by_lang, (0,): by_lang / 4}
+    expected = np.full(tokens.shape, 0.2)
+    for axes, target in [*targets.items()] * 100:
+        expected *= target / (expected * tokens).sum(axes, keepdims=True)
+    mixture = fit_mixture(corpus(spark, rows), marginals, 0.2, tolerance=1e-9)
+    found = {tuple(map(int, row.cell)): row.probability for row in mixture.cells.collect()}
+    assert found == pytest.approx(dict(np.ndenumerate(expected)))
+
+
+def test_null_can_keep_its_natural_share(spark):
+    sources = ["a"] * 70 + ["b"] * 25 + [None] * 5
+    docs = corpus(spark, [(i, "word", "en", source) for i, source in enumerate(sources)])
+    mixture = fit_mixture(docs, [Marginal("source", exponent=0, null_as_is=True)], token_share=0.4)
+    assert expected_tokens(mixture, 0) == pytest.approx({"a": 19, "b": 19, None: 2})
+
+
+def test_planted_topics_are_recovered_without_python_workers(spark, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def noted(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    draw, common = random.Random(0), words(60, 0)
+    planted = draw.choices(range(5), [8, 4, 3, 3, 2], k=900)
+    vocabularies = [words(150, 1 + topic) for topic in range(5)]
+    texts = [draw.choices(common, k=40) + draw.choices(vocabularies[own], k=25) for own in planted]
+    docs = corpus(spark, [*enumerate(map(" ".join, texts)), (900, None), (901, "?!")])
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    with_topics = find_topics(docs, 5, max_docs=400).attach(docs)
+    found = dict(with_topics.select("doc_id", "topic").collect())
+
+    pairs = {(topic, found[doc_id]) for doc_id, topic in enumerate(planted)}
+    assert len(pairs) == 5 and {own for _, own in pairs} == set(range(5))
+    assert found[900] is found[901] is None
+    assert plans and not re.search("Python|Arrow|Pandas", "".join(plans))
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_the_whole_corpus_keeps_every_odd_row(spark):
     docs = corpus(spark, odd_rows())
-    sample = fit_mixture(docs, MIXTURE, token_share=1.0).sample(docs)
+    sample = queries.draw_mixture(docs, token_share=1.0)[0].drop(queries.TOPIC_COLUMN)
     assert Counter(map(repr, sample.collect())) == Counter(map(repr, docs.collect()))
+
+
+def test_no_documents(spark):
+    drawn, gap = queries.draw_mixture(corpus(spark, []))
+    assert not drawn.collect() and gap == 0
+
+
+def test_the_query(spark, data_dir):
+    docs, drawn = queries.load(spark, data_dir), queries.mixed_sample(spark, data_dir).collect()
+    rows, tokens, sampled = docs.collect(), Counter(), Counter()
+    assert {row[: len(docs.columns)] for row in drawn} < set(map(tuple, rows))
+    assert len({row.topic for row in drawn}) >= queries.TOPICS and drawn[0].mixture_gap < 0.01
+    for totals, own in ((tokens, rows), (sampled, drawn)):
+        for row in own:
+            totals[row.lang] += len(row.text.split())
+    damped = {lang: count**0.7 for lang, count in tokens.items()}
+    for lang, count in sampled.items():
+        wanted = 0.5 * damped[lang] / sum(damped.values())
+        assert count / tokens.total() == pytest.approx(wanted, abs=0.05)

@@ -1,8 +1,11 @@
 """Each stage of the pipeline takes out what it should, and only that."""
 
+from collections import Counter
+
 import corpus_pipeline
 from tests.llm.corpora import corpus, edited, odd_rows, prose, words
 from tests.support import column
+from understudy.llm.queries import load
 from understudy.llm.stages import store
 from understudy.session import small_table
 
@@ -33,9 +36,25 @@ def test_planted_documents_leave_at_their_stage(spark, tmp_path):
         docs = kept
     assert gone["quality"] & set(range(9004)) == {*range(100, 120), 9001, 9002, 9003}
     assert gone["near_duplicates"] == {200, 201} and gone["decontamination"] == {202}
+    # One very long text puts most words in the null source, so the others keep about 70%.
+    assert 15 < len(gone["mixing"] & set(range(100))) < 45
     assert not gone["sharding"] and set(column(docs, "shard")) == set(range(8))
 
 
+def test_mixing_takes_its_half_from_the_large_source(spark):
+    rows = [(i, prose(20, i % 50), "en", "small" if i < 100 else "large") for i in range(1000)]
+    kept = Counter(column(corpus_pipeline.mix_sources(spark, corpus(spark, rows), ""), "source"))
+    assert kept["small"] >= 97 and abs(kept["large"] - 400) < 50
+
+
+def test_a_whole_run_gives_even_shards_of_unchanged_documents(spark, small_dir):
+    docs, result = load(spark, small_dir), corpus_pipeline.run(spark, small_dir)
+    assert result.select(docs.columns).exceptAll(docs).isEmpty()
+    sizes = Counter(column(result, "shard"))
+    assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) <= 1
+    assert 0.2 < sizes.total() / docs.count() < 0.6
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))
     assert {"doc_id", "text", "shard", "slot"} <= set(result.columns) and not result.collect()

@@ -6,14 +6,13 @@ turn, never above 1, and each document is drawn with the probability of its cell
 DataFrame operations.
 """
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from understudy.errors import SettingsError
+from understudy.errors import ConvergenceError, SettingsError
 from understudy.functions.sql import aggregate, literal, with_columns
 from understudy.llm.documents import once, restore, set_aside
 from understudy.llm.stages import store
@@ -26,8 +25,6 @@ SWEEPS_PER_JOB = 6
 # So many cells are raked in one partition, where a sweep needs no shuffle.
 FEW_CELLS = 100_000
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Marginal:
@@ -35,12 +32,17 @@ class Marginal:
 
     ``shares`` gives them outright, in any scale; values it leaves out are not sampled. Without it
     they follow each value's tokens to the power of ``exponent``: 1 keeps the mixture as it is and
-    0 makes it even. Null is a value like any other.
+    0 makes it even. Null is a value like any other, unless ``null_as_is`` leaves it its share.
+
+    ``within`` names the category of an earlier marginal. The shares then divide each of its values,
+    as topics divide languages, and the two marginals cannot exclude each other.
     """
 
     category: str
     shares: Mapping[str | None, float] | None = None
     exponent: float = 1.0
+    within: str | None = None
+    null_as_is: bool = False
 
     def __post_init__(self) -> None:
         if not all(0 <= share < math.inf for share in (self.shares or {}).values()):
@@ -62,18 +64,23 @@ class Mixture:
     """``cells`` has ``cell`` (one value per marginal), ``tokens`` and ``probability``.
 
     ``gap`` is the largest miss of a value's target in expected tokens, as a share of the sample.
+    ``noise`` is the standard deviation of the sample's tokens, on the same scale.
     """
 
     marginals: Sequence[Marginal]
     cells: DataFrame
     gap: float
+    noise: float
 
-    def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """The drawn rows, unchanged and each at most once.
+    def sample(self, docs: DataFrame, seed: int = 0, max_gap: float = 0.01) -> DataFrame:
+        """The drawn rows, unchanged and each at most once, whatever their columns are called.
 
         Draws are hashes of seed, id and text, so repeated rows are drawn together and the result
-        does not depend on partitioning.
+        does not depend on partitioning. It is an error if the gap exceeds ``max_gap`` by more than
+        twice the noise, which any sample would show.
         """
+        if self.gap > max_gap + 2 * self.noise:
+            raise ConvergenceError(f"raking misses a marginal by {self.gap:.3g} of the sample")
         draw = f"pmod(xxhash64({seed}L, doc_id, text), {1 << 53}L) / {1 << 53}D AS draw"
         rows = set_aside(docs, draw, once(_cell(self.marginals), "cell"))
         joined = lookup_join(rows, self.cells.select("cell", "probability"), ["cell"])
@@ -91,13 +98,15 @@ def fit_mixture(
     """Probabilities at which a sample of ``token_share`` of all tokens meets every marginal.
 
     A value with too few tokens for its share is taken whole, and the others divide the rest. If
-    the marginals still exclude each other, raking ends when it stops gaining, and the remaining
-    gap is logged and returned. Null and empty texts have no tokens, but are drawn like the other
-    documents of their cell. Repeated rows count each time.
+    the marginals still exclude each other, raking ends when it stops gaining. The remaining gap is
+    returned, and sampling refuses a large one. Null and empty texts have no tokens, but are drawn
+    like the other documents of their cell. Long texts count whole, and repeated rows each time.
     """
     if not marginals or not 0 < token_share <= 1:
         raise SettingsError("mixing needs a marginal, and a token share in (0, 1]")
-    counted = aggregate(docs, [f"{_cell(marginals)} AS cell"], f"sum({tokens}) AS tokens")
+    values = [_value(marginals, axis) for axis in range(len(marginals))]
+    sized = docs.selectExpr(f"{_cell(marginals)} AS cell", once(tokens, "n"))
+    counted = aggregate(sized, ["cell"], "sum(n) AS tokens", "sum(pow(n, 2)) AS squares")
     wanted = " AND ".join(
         f"{marginal.share(f'cell[{axis}]', '1')} > 0" for axis, marginal in enumerate(marginals)
     )
@@ -106,67 +115,77 @@ def fit_mixture(
         counted, "count(*)", "sum(tokens)", "sum(if(weight > 0, tokens, 0))"
     )
     budget = float(min(token_share * (total or 0), usable or 0))
-    cells = store(_with_targets(cells, marginals, budget)).rows
+    for axis, value in enumerate(values):
+        parent = _parent(marginals, axis)
+        to_divide = literal(budget) if parent is None else f"target_{parent}"
+        cells = _with_target(cells, marginals[axis], value, to_divide, f"target_{axis}")
+    cells = store(cells).rows
 
-    gap = math.inf
+    gap = variance = math.inf
     for _ in range(math.ceil(max_sweeps / SWEEPS_PER_JOB)):
-        raked = _rake(cells.coalesce(1) if count <= FEW_CELLS else cells, len(marginals))
-        cells, (missed,) = pin_and_measure(raked, "coalesce(max(missed), 0D)")
+        raked = _rake(cells.coalesce(1) if count <= FEW_CELLS else cells, values)
+        cells, (missed, variance) = pin_and_measure(
+            with_columns(raked, probability="least(weight, 1D)"),
+            "coalesce(max(missed), 0D)",
+            "coalesce(sum(squares * probability * (1 - probability)), 0D)",
+        )
         before, gap = gap, missed / max(budget, 1.0)
-        if gap <= tolerance or gap > 0.98 * before:
+        if gap <= tolerance or abs(before - gap) < tolerance / 2:
             break
-    if gap > tolerance:
-        _log.warning("the marginals were not all met: one is missed by %.3g of the sample", gap)
-    probabilities = cells.selectExpr("cell", "tokens", "least(weight, 1D) AS probability")
-    return Mixture(marginals, probabilities, gap)
-
-
-def vocabulary_topic(topics: int, min_word_bytes: int = 8) -> str:
-    """Expression: a stand-in topic from 0 for a corpus without topic labels, or null.
-
-    It is a MinHash of the text's long words, so the more such words two texts share, the likelier
-    they are to have one topic.
-    """
-    word_hash = f"if(octet_length(word) >= {min_word_bytes}, xxhash64(word), NULL)"
-    return f"pmod(array_min(transform(split(text, ' '), word -> {word_hash})), {topics})"
+    noise = math.sqrt(variance) / max(budget, 1.0)
+    return Mixture(marginals, cells.select("cell", "tokens", "probability"), gap, noise)
 
 
 def _cell(marginals: Sequence[Marginal]) -> str:
     return f"array({', '.join(f'string({marginal.category})' for marginal in marginals)})"
 
 
-def _with_targets(cells: DataFrame, marginals: Sequence[Marginal], budget: float) -> DataFrame:
-    """Add ``target_<axis>``: the tokens that the cell's value on each axis should get."""
-    usable = cells.where("weight > 0 AND tokens > 0")
-    values = usable.selectExpr("posexplode(cell) AS (axis, value)", "tokens")
-    shares = " ".join(
-        f"WHEN {axis} THEN {marginal.share('value', 'tokens')}"
-        for axis, marginal in enumerate(marginals)
-    )
+def _parent(marginals: Sequence[Marginal], axis: int) -> int | None:
+    """The axis whose values a marginal divides, if it has one."""
+    within, earlier = marginals[axis].within, [own.category for own in marginals[:axis]]
+    if within is None:
+        return None
+    if within not in earlier or marginals[earlier.index(within)].within:
+        raise SettingsError(f"{within} must be an earlier marginal that is not within another")
+    return earlier.index(within)
+
+
+def _value(marginals: Sequence[Marginal], axis: int) -> str:
+    """Expression: a cell's value on an axis and the value that it lies within, as an array."""
+    axes = (own for own in (axis, _parent(marginals, axis)) if own is not None)
+    return f"array({', '.join(f'cell[{own}]' for own in axes)})"
+
+
+def _with_target(
+    cells: DataFrame, marginal: Marginal, value: str, budget: str, name: str
+) -> DataFrame:
+    """Add the tokens that each cell's ``value`` should get, of the ``budget`` that it shares."""
+    cells = cells.selectExpr("*", f"{value} AS value")
+    values = aggregate(
+        cells.where("weight > 0 AND tokens > 0"),
+        ["value"],
+        "sum(tokens) AS tokens",
+        f"max({budget}) AS budget",
+    ).selectExpr("*", f"{marginal.share('value[0]', 'tokens')} AS share")
+    siblings = "PARTITION BY slice(value, 2, 1)"
+    if marginal.null_as_is:
+        known = f"sum(if(value[0] IS NULL, NULL, {{}})) OVER ({siblings})"
+        per_token = f"coalesce({known.format('share')} / {known.format('tokens')}, 1D)"
+        values = with_columns(values, share=f"if(value[0] IS NULL, tokens * {per_token}, share)")
     # Taking the scarcest values whole raises the tokens per share of the rest, up to a maximum.
-    taken = "sum(tokens) OVER (PARTITION BY axis ORDER BY tokens / share, value) - tokens"
-    rest = "sum(share) OVER (PARTITION BY axis ORDER BY tokens / share DESC, value DESC)"
-    targets = store(
-        aggregate(values, ["axis", "value"], "sum(tokens) AS tokens")
-        .selectExpr("*", f"CASE axis {shares} END AS share")
-        .selectExpr("*", f"({literal(budget)} - ({taken})) / {rest} AS level")
-        .selectExpr("*", "least(tokens, share * max(level) OVER (PARTITION BY axis)) AS target")
-    ).rows
-    for axis in range(len(marginals)):
-        own = targets.where(f"axis = {axis}")
-        own = own.selectExpr("array(value) AS value", f"target AS target_{axis}")
-        keyed = cells.selectExpr("*", f"array(cell[{axis}]) AS value")
-        cells = keyed.join(own, "value", "left").drop("value")
-    return cells
-
-
-def _rake(cells: DataFrame, axes: int) -> DataFrame:
+    taken = f"sum(tokens) OVER ({siblings} ORDER BY tokens / share, value) - tokens"
+    rest = f"sum(share) OVER ({siblings} ORDER BY tokens / share DESC, value DESC)"
+    targets = values.selectExpr("*", f"(budget - ({taken})) / {rest} AS level").selectExpr(
+        "value", f"least(tokens, share * max(level) OVER ({siblings})) AS {name}"
+    )
+    return cells.join(store(targets).rows, "value", "left").drop("value")
+
+
+def _rake(cells: DataFrame, values: Sequence[str]) -> DataFrame:
     """Scale the weights to each marginal in turn, and add by how many tokens one is ``missed``."""
-    expected = [
-        f"sum(tokens * least(weight, 1D)) OVER (PARTITION BY cell[{axis}])" for axis in range(axes)
-    ]
-    for axis in [*range(axes)] * SWEEPS_PER_JOB:
+    expected = [f"sum(tokens * least(weight, 1D)) OVER (PARTITION BY {value})" for value in values]
+    for axis in [*range(len(values))] * SWEEPS_PER_JOB:
         factor = f"coalesce(try_divide(target_{axis}, {expected[axis]}), 1D)"
         cells = with_columns(cells, weight=f"least(weight * {factor}, 1e12D)")
-    misses = ", ".join(f"abs(target_{axis} - {expected[axis]})" for axis in range(axes))
+    misses = ", ".join(f"abs(target_{axis} - {own})" for axis, own in enumerate(expected))
     return with_columns(cells, missed=f"greatest(0D, {misses})")

@@ -8,19 +8,21 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from understudy.functions.sql import literal, with_columns
 from understudy.llm.arrays import Ragged
 from understudy.llm.decontamination import flag_contaminated
 from understudy.llm.documents import TEXT_BYTES
 from understudy.llm.embeddings import find_near_duplicates
 from understudy.llm.jaccard import similarity_classes
 from understudy.llm.lines import drop_repeated_lines
-from understudy.llm.mixing import Marginal, fit_mixture, vocabulary_topic
+from understudy.llm.mixing import Marginal, fit_mixture
 from understudy.llm.neighbours import VantageIndex
 from understudy.llm.quality import fit_quality_model
 from understudy.llm.repeats import remove_repeats
 from understudy.llm.sharding import assign_shards
 from understudy.llm.tasks import Columns
 from understudy.llm.token_files import map_tokens, write_tokens
+from understudy.llm.topics import find_topics
 from understudy.llm.toxicity import fit_toxicity_model
 from understudy.sources.scratch import scratch_folder
 
@@ -29,11 +31,14 @@ SHARDS = 8
 NEIGHBOURS, NEIGHBOUR_QUERIES = 20, "vec_id % 20 = 0"
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
-# Large sources and languages are damped, and topics made even.
+TOPICS, TOPIC_COLUMN = 8, "_mixture_topic"
+MAX_MIXTURE_GAP = 0.05
+
+# Large sources, languages and topics are damped. Topics go by words, so each language has its own.
 MIXTURE = (
     Marginal("source", exponent=0.5),
     Marginal("lang", exponent=0.7),
-    Marginal(vocabulary_topic(8), exponent=0.0),
+    Marginal(TOPIC_COLUMN, exponent=0.5, within="lang", null_as_is=True),
 )
 
 # The documents whose label is kept back, so that accuracy can be measured on them.
@@ -53,6 +58,13 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
     return labels.selectExpr("doc_id", f"{column} AS label")
 
 
+def draw_mixture(docs: DataFrame, token_share: float = 0.5) -> tuple[DataFrame, float]:
+    """The rows drawn to ``MIXTURE``, each with its ``TOPIC_COLUMN``, and the gap that remains."""
+    with_topics = find_topics(docs, TOPICS).attach(docs, TOPIC_COLUMN)
+    mixture = fit_mixture(with_topics, MIXTURE, token_share)
+    return mixture.sample(with_topics, max_gap=MAX_MIXTURE_GAP), mixture.gap
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every string of 200 bytes that occurs twice is removed."""
     return remove_repeats(load(spark, data_dir), length=200).selectExpr(
@@ -124,8 +136,8 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half of the corpus's words, drawn to meet source, language and topic targets at once."""
-    docs = load(spark, data_dir)
-    return fit_mixture(docs, MIXTURE).sample(docs)
+    drawn, gap = draw_mixture(load(spark, data_dir))
+    return with_columns(drawn, topic=TOPIC_COLUMN, mixture_gap=literal(gap)).drop(TOPIC_COLUMN)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     known = labels.where("label IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
     means = aggregate(known, ["doc_id"], "avg(double(label)) AS label")
     drawn = means.selectExpr("*", "xxhash64(bigint(doc_id)) AS draw")
-    chosen = F.broadcast(_first_draws(drawn, max_rows))
+    chosen = F.broadcast(first_draws(drawn, max_rows))
     return _texts(docs.select("doc_id", "text").join(chosen, "doc_id"), "label")
 
 
 def text_sample(docs: DataFrame, max_rows: int) -> DataFrame:
     """``draw`` and binary ``text`` of at most ``max_rows`` different texts."""
     drawn = docs.selectExpr("text", "xxhash64(text) AS draw")
-    chosen = F.broadcast(_first_draws(drawn.select("draw").distinct(), max_rows))
+    chosen = F.broadcast(first_draws(drawn.select("draw").distinct(), max_rows))
     return _texts(drawn.join(chosen, "draw"))
 
 
@@ -53,7 +53,7 @@ def minimise(
     return point
 
 
-def _first_draws(rows: DataFrame, count: int) -> DataFrame:
+def first_draws(rows: DataFrame, count: int) -> DataFrame:
     """The rows with the least hashes ``draw``. Most others are filtered out before the sort."""
     stored = store(rows)
     share = min(1.0, (2 * count + 100) / max(stored.count, 1))
