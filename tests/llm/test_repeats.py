@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import corpus, edited, odd_rows, prose
-from tests.support import column
-from understudy.llm import bwt, queries
+from tests.support import column, configured
+from understudy.llm import bwt, queries, repeats
 from understudy.llm.arrays import Ragged
 from understudy.llm.repeats import remove_repeats
 
@@ -88,6 +88,20 @@ def test_crowded_anchors_are_split_without_loss(spark):
     assert_exact(spark, rows, 20, max_segments=2)
 
 
+def test_many_small_collections_and_batches(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COLLECTION_SYMBOLS", 3000)
+    rows = [(i, edited(prose(400, i % 4), 12, i)) for i in range(16)]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_exact(spark, rows, 200)
+
+
+def test_texts_whose_anchors_collide_lose_nothing(spark):
+    # A polynomial hash modulo 2**64 cannot tell this word from its complement.
+    word = "".join("ab"[place.bit_count() % 2] for place in range(1024))
+    rows = [(1, word), (2, word.translate(str.maketrans("ab", "ba")))]
+    assert_exact(spark, rows, 1024, max_segments=1)
+
+
 def test_no_documents(spark):
     assert_exact(spark, [], 200)
 

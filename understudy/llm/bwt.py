@@ -3,8 +3,11 @@
 This is the construction of Bauer, Cox and Rosone (2013), with the common-prefix update of Cox,
 Garofalo, Rosone and Sciortino (2016). There is one row for each suffix, in sorted order. It holds
 the symbol before the suffix, and the length of the prefix that the suffix shares with the row
-above. Step ``j`` inserts every string's suffix of length ``j``. The rows lie in a file that is
-only ever read and written from front to back, a chunk at a time.
+above. Each step inserts the suffixes that start in one column, from the last column to the first,
+so a short string joins late and costs little.
+
+The rows lie in a file that is only ever read and written from front to back, a chunk at a time. A
+step is one such pass: while it writes the new rows, it ranks their symbols for the next step.
 """
 
 import uuid
@@ -12,7 +15,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
 from understudy.llm.arrays import Ragged
 from understudy.sources.folders import open_store
@@ -20,8 +22,9 @@ from understudy.sources.folders import open_store
 CHUNK_ROWS = 1 << 17
 
 _END_MARKER = 0
-
-Chunk = tuple[np.ndarray, np.ndarray]
+# A symbol and its place in a chunk are sorted as one 32-bit key, which allows 1,024 symbols.
+_PLACE_BITS = 22
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -33,9 +36,10 @@ class Transform:
 
     def suffix_rows(self, strings: Ragged) -> np.ndarray:
         """The inverse suffix array: for each byte of the strings, the row of its suffix."""
-        one_longer = np.empty(len(self.symbols), np.int64)
-        one_longer[np.argsort(self.symbols, kind="stable")] = np.arange(len(self.symbols))
-        found = np.empty(len(strings.values), np.int64)
+        one_longer = np.empty(len(self.symbols), np.int32)
+        by_symbol = np.argsort(self.symbols, kind="stable")
+        one_longer[by_symbol] = np.arange(len(self.symbols), dtype=np.int32)
+        found = np.empty(len(strings.values), np.int32)
         rows, places = np.arange(len(strings)), strings.offsets[1:]
         while len(rows):
             going_on = self.symbols[rows] != _END_MARKER
@@ -53,104 +57,154 @@ def repeated_starts(strings: Ragged, length: int, folder: str) -> np.ndarray:
 
 def build(strings: Ragged, longest: int, folder: str, chunk_rows: int = CHUNK_ROWS) -> Transform:
     """The transform of one or more strings, with common prefixes counted up to ``longest``."""
-    codes = np.cumsum(np.bincount(strings.values, minlength=256) > 0)
-    alphabet = int(codes[-1]) + 1
-    codes = codes.astype(np.min_scalar_type(alphabet))
-    ends, sizes = strings.offsets[1:], strings.sizes
-
-    def column(owners: np.ndarray, step: int) -> np.ndarray:
-        """The symbol before each owner's suffix of length ``step``."""
-        symbols = np.full(len(owners), _END_MARKER, codes.dtype)
-        inside = sizes[owners] > step
-        symbols[inside] = codes[strings.values[ends[owners[inside]] - step - 1]]
-        return symbols
-
-    # The rows of the suffixes inserted last, in ascending order, and whose they are.
-    rows = owners = np.arange(len(strings))
-    with _RowFile(folder, chunk_rows) as file:
-        file.replace([(column(owners, 0), np.zeros(len(rows), np.min_scalar_type(longest)))])
-        for step in range(1, sizes.max() + 1):
-            going_on = sizes[owners] >= step
-            rows, owners = rows[going_on], owners[going_on]
-            owners = owners[np.argsort(column(owners, step - 1), kind="stable")]
-            places, prefixes, is_new = _locate(file.read(), rows, len(strings), alphabet, longest)
-            rows = places[is_new]
-            file.replace(_insert(file.read(), rows, column(owners, step), places, prefixes))
-        return Transform(*map(np.concatenate, zip(*file.read())))
-
-
-def _locate(
-    chunks: Iterable[Chunk], newest: np.ndarray, n_strings: int, alphabet: int, longest: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of the next step that are new or may change: place, common prefix, and which.
+    is_used = np.zeros(int(strings.values.max(initial=0)) + 1, bool)
+    is_used[strings.values] = True
+    layout, sizes = _Layout(int(is_used.sum()) + 1, longest), strings.sizes
+    codes = np.cumsum(is_used, dtype=layout.row_type)
+
+    def before(owners: np.ndarray, column: int) -> np.ndarray:
+        """The symbol before each owner's suffix that starts in a column."""
+        if column == 0:
+            return np.full(len(owners), _END_MARKER, codes.dtype)
+        return codes[strings.values[strings.offsets[owners] + column - 1]]
+
+    owners, update = np.zeros(0, np.int64), _Ranks(layout).update(len(strings))
+    with _RowFile(folder, layout.row_type) as file:
+        # The empty suffixes. Each gets its symbol when its string joins.
+        file.replace([np.zeros(len(strings), layout.row_type)])
+        for column in range(sizes.max(), -1, -1):
+            joining = np.flatnonzero(sizes == column)
+            newest, owners = np.append(joining, update.new_rows), np.append(joining, owners)
+            symbols, ranks = before(owners, column), _Ranks(layout)
+            chunks = _insert(file.read(), layout, update, newest, symbols)
+            file.replace(ranks.watch(_rechunk(chunks, chunk_rows), newest))
+            owners, update = owners[np.argsort(symbols, kind="stable")], ranks.update(len(strings))
+        rows = np.concatenate(list(file.read()))
+    symbols = (rows >> layout.prefix_bits).astype(np.min_scalar_type(layout.alphabet))
+    return Transform(symbols, rows & layout.prefix_mask)
+
+
+class _Layout:
+    """A row is one small integer: its symbol, above the bits of its common prefix."""
+
+    def __init__(self, alphabet: int, longest: int) -> None:
+        self.alphabet, self.longest = alphabet, longest
+        self.prefix_bits = longest.bit_length()
+        self.prefix_mask = (1 << self.prefix_bits) - 1
+        self.row_type = np.min_scalar_type((alphabet << self.prefix_bits) - 1)
+
+
+@dataclass(frozen=True)
+class _Update:
+    """The places of a step's ``new_rows``, and the ``prefixes`` that it sets at ``places``."""
+
+    new_rows: np.ndarray
+    places: np.ndarray
+    prefixes: np.ndarray
+
+
+class _Ranks:
+    """Works out the next step from the rows of this one, as they pass.
 
     The k-th row with symbol ``c`` leads to the k-th suffix that starts with ``c``. That shares
     with the suffix above it one symbol more than the least common prefix since the last ``c``.
     """
-    seen = np.zeros(alphabet, np.int64)
-    least_since = np.full(alphabet, -1)
-    found, first_row = [], 0
-    for symbols, prefixes in chunks:
-        size = len(symbols)
-        order = np.argsort(symbols, kind="stable")
-        letters = np.arange(alphabet + 1, dtype=symbols.dtype)
-        bounds = np.searchsorted(symbols, letters, sorter=order)
-        present = np.flatnonzero(np.diff(bounds))
-        is_newest = np.zeros(size, bool)
-        low, high = np.searchsorted(newest, [first_row, first_row + size])
-        is_newest[newest[low:high] - first_row] = True
+
+    def __init__(self, layout: _Layout) -> None:
+        self._layout = layout
+        self._letters = np.arange(layout.alphabet + 1, dtype=np.uint32) << _PLACE_BITS
+        self._seen = np.zeros(layout.alphabet, np.int64)
+        self._least_since = np.full(layout.alphabet, -1)
+        self._found = [tuple(np.zeros(0, kind) for kind in (np.uint16, np.int64, np.int64, bool))]
+
+    def watch(self, chunks: Iterable[np.ndarray], newest: np.ndarray) -> Iterator[np.ndarray]:
+        """Pass the rows on, and rank the symbols of the ``newest``."""
+        first = 0
+        for rows in chunks:
+            low, high = np.searchsorted(newest, [first, first + len(rows)])
+            self._count(rows, newest[low:high] - first)
+            first += len(rows)
+            yield rows
+
+    def update(self, n_strings: int) -> _Update:
+        symbol, rank, least, is_new = map(np.concatenate, zip(*self._found))
+        run_sizes = np.append(n_strings, self._seen[1:])
+        ascending = np.argsort(symbol, kind="stable")
+        places = ((np.cumsum(run_sizes) - run_sizes)[symbol] + rank)[ascending]
+        prefixes = np.minimum(least + 1, self._layout.longest)[ascending]
+        return _Update(places[is_new[ascending]], places, prefixes)
+
+    def _count(self, rows: np.ndarray, newest: np.ndarray) -> None:
+        layout, size = self._layout, len(rows)
+        keys = np.left_shift(rows >> layout.prefix_bits, _PLACE_BITS, dtype=np.uint32)
+        keys |= np.arange(size, dtype=np.uint32)
+        newest_keys = np.sort(keys[newest])
+        keys.sort()
+        bounds, ranked = np.searchsorted(keys, self._letters), np.searchsorted(keys, newest_keys)
+        counts = bounds[1:] - bounds[:-1]
+        present = np.flatnonzero(counts)
 
         # Besides each newest row, the next row with its symbol, which may open a later chunk.
-        wanted = is_newest[order]
-        wanted[1:] = wanted[1:] | wanted[:-1]
-        wanted[bounds[present]] = True
-        at = np.flatnonzero(wanted[bounds[1] :]) + bounds[1]
-        row = order[at]
-        symbol = symbols[row]
-        opens = at == bounds[symbol]
-        prefixes = np.append(prefixes, np.full(2, longest, prefixes.dtype))
-        least = _range_minima(prefixes, np.where(opens, 0, order[at - 1] + 1), row + 1)
-        least[opens] = np.minimum(least[opens], least_since[symbol[opens]])
-        found.append((symbol, seen[symbol] + at - bounds[symbol], least, is_newest[row]))
-
-        after_last = order[bounds[present + 1] - 1] + 1
-        least_since = np.minimum(least_since, prefixes.min())
-        least_since[present] = _range_minima(prefixes, after_last, np.full(len(present), size + 1))
-        seen += np.diff(bounds)
-        first_row += size
-
-    symbol, rank, least, is_new = map(np.concatenate, zip(*found))
-    seen[_END_MARKER] = n_strings
-    places = (np.cumsum(seen) - seen)[symbol] + rank
-    ascending = np.argsort(symbol, kind="stable")
-    return places[ascending], np.minimum(least + 1, longest)[ascending], is_new[ascending]
+        # The lowest bit sorts a row that is both as the newest.
+        following = np.append(ranked + 1, bounds[present])
+        wanted = np.sort(np.concatenate([2 * ranked, 2 * following + 1], dtype=np.int32))
+        at, is_older = wanted >> 1, wanted & 1
+        once = np.append(True, at[1:] != at[:-1]) & (at >= bounds[1]) & (at < size)
+        at, is_newest = at[once].astype(np.int64), is_older[once] == 0
+        symbol = (keys[at] >> _PLACE_BITS).astype(np.uint16)
+        rank = at - bounds[symbol]
+        opens = rank == 0
+
+        prefixes = np.full(size + 2, layout.longest, rows.dtype)
+        np.bitwise_and(rows, layout.prefix_mask, out=prefixes[:size])
+        after_previous = np.where(opens, 0, (keys[at - 1] & _PLACE_MASK) + 1)
+        after_last = (keys[bounds[present + 1] - 1] & _PLACE_MASK) + 1
+        ends = np.append((keys[at] & _PLACE_MASK) + 1, np.full(len(present), size + 1))
+        minima = _range_minima(prefixes, np.append(after_previous, after_last), ends)
+        least = minima[: len(at)]
+        least[opens] = np.minimum(least[opens], self._least_since[symbol[opens]])
+        self._found.append((symbol, self._seen[symbol] + rank, least, is_newest))
+
+        self._least_since = np.minimum(self._least_since, prefixes.min())
+        self._least_since[present] = minima[len(at) :]
+        self._seen += counts
 
 
 def _insert(
-    chunks: Iterable[Chunk],
-    rows: np.ndarray,
-    new_symbols: np.ndarray,
-    places: np.ndarray,
-    new_prefixes: np.ndarray,
-) -> Iterator[Chunk]:
-    """Copy the rows, with new ones at ``rows`` and new common prefixes at ``places``."""
-    old_rows_above = rows - np.arange(len(rows))
+    chunks: Iterable[np.ndarray],
+    layout: _Layout,
+    update: _Update,
+    newest: np.ndarray,
+    symbols: np.ndarray,
+) -> Iterator[np.ndarray]:
+    """Copy the rows with an update's new rows and prefixes, and ``symbols`` at the ``newest``."""
+    old_rows_above = update.new_rows - np.arange(len(update.new_rows))
     read = written = 0
-    for symbols, prefixes in chunks:
-        low, high = np.searchsorted(old_rows_above, [read, read + len(symbols)], "right")
-        gaps = old_rows_above[low:high] - read
-        read += len(symbols)
-        symbols = np.insert(symbols, gaps, new_symbols[low:high])
-        prefixes = np.insert(prefixes, gaps, 0)
-        low, high = np.searchsorted(places, [written, written + len(symbols)])
-        prefixes[places[low:high] - written] = new_prefixes[low:high]
-        written += len(symbols)
-        yield symbols, prefixes
+    for old in chunks:
+        low, high = np.searchsorted(old_rows_above, [read, read + len(old)], "right")
+        is_old = np.ones(len(old) + high - low, bool)
+        is_old[update.new_rows[low:high] - written] = False
+        rows = np.zeros(len(is_old), old.dtype)
+        rows[is_old] = old
+
+        span = [written, written + len(rows)]
+        low, high = np.searchsorted(update.places, span)
+        at = update.places[low:high] - written
+        rows[at] = rows[at] - (rows[at] & layout.prefix_mask) + update.prefixes[low:high]
+        low, high = np.searchsorted(newest, span)
+        rows[newest[low:high] - written] |= symbols[low:high] << layout.prefix_bits
+        read, written = read + len(old), written + len(rows)
+        yield rows
+
+
+def _rechunk(chunks: Iterable[np.ndarray], chunk_rows: int) -> Iterator[np.ndarray]:
+    for rows in chunks:
+        yield from np.array_split(rows, -(-len(rows) // chunk_rows))
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     # reduceat also scans from each end to the next start, unless that lies further back.
-    order = np.argsort(-starts)
+    order = np.argsort(starts)[::-1]
     bounds = np.column_stack([starts[order], ends[order]]).ravel()
     minima = np.empty(len(starts), np.int64)
     minima[order] = np.minimum.reduceat(values, bounds)[::2]
@@ -160,11 +214,12 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 class _RowFile:
     """The rows of the current step, in a folder that only this attempt of a task knows."""
 
-    def __init__(self, parent: str, chunk_rows: int) -> None:
+    def __init__(self, parent: str, row_type: np.dtype) -> None:
         self._store, path = open_store(parent)
         self._folder = f"{path}/{uuid.uuid4().hex}"
-        self._chunk_rows = chunk_rows
+        self._row_type = row_type
         self._step = 0
+        self._chunk_bytes: list[int] = []
 
     def __enter__(self) -> "_RowFile":
         self._store.create_dir(self._folder)
@@ -173,29 +228,18 @@ class _RowFile:
     def __exit__(self, *error: object) -> None:
         self._store.delete_dir(self._folder)
 
-    def read(self) -> Iterator[Chunk]:
+    def read(self) -> Iterator[np.ndarray]:
         with self._store.open_input_stream(self._path(self._step)) as source:
-            for size in self._sizes:
-                yield tuple(_read_array(source, kind, size) for kind in self._types)
+            for size in self._chunk_bytes:
+                yield np.frombuffer(source.read(size), self._row_type)
 
-    def replace(self, chunks: Iterable[Chunk]) -> None:
+    def replace(self, chunks: Iterable[np.ndarray]) -> None:
         """Write the next step's file, from chunks that may still be coming from the current one."""
-        sizes = []
         with self._store.open_output_stream(self._path(self._step + 1)) as sink:
-            for chunk in chunks:
-                parts = -(-len(chunk[0]) // self._chunk_rows)
-                for symbols, prefixes in zip(*(np.array_split(array, parts) for array in chunk)):
-                    sink.write(symbols)
-                    sink.write(prefixes)
-                    sizes.append(len(symbols))
+            written = [sink.write(rows) for rows in chunks]
         if self._step:
             self._store.delete_file(self._path(self._step))
-        self._step += 1
-        self._sizes, self._types = sizes, [array.dtype for array in chunk]
+        self._step, self._chunk_bytes = self._step + 1, written
 
     def _path(self, step: int) -> str:
         return f"{self._folder}/step-{step}"
-
-
-def _read_array(source: pa.NativeFile, kind: np.dtype, size: int) -> np.ndarray:
-    return np.frombuffer(source.read(size * kind.itemsize), kind)

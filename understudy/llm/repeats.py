@@ -4,20 +4,20 @@ The column-wise construction in :mod:`understudy.llm.bwt` suits many short strin
 first cut into *segments*. Every window of the wanted length has an *anchor*, the least hash among
 the shorter grams inside it, and a segment is a run of windows with one anchor. Equal windows have
 equal anchors, so the segments of an anchor can be sorted apart from all others and no repeat is
-lost. An anchor that occurs once has nothing to be sorted against, and equal segments are sorted
-once.
+lost. An anchor that occurs once has nothing to be sorted against, and segments with equal bytes
+are repeats outright and sorted once. Hashes only decide what meets; no byte is removed by one.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 
 from understudy.errors import SettingsError
-from understudy.functions.sql import aggregate, union_all
+from understudy.functions.sql import aggregate, union_all, with_columns
 from understudy.llm import bwt
 from understudy.llm.arrays import Ragged, RollingHash, ranges, runs
 from understudy.llm.documents import KEY, KEY_COLUMNS, TEXT_BYTES
@@ -26,13 +26,24 @@ from understudy.llm.tasks import Columns, arrow_schema, as_batch, map_texts
 from understudy.session import shuffle_partitions
 from understudy.sources.scratch import scratch_folder
 
-COLLECTION_BYTES = 1 << 21
+# A step of the construction reads and writes one file of up to two bytes for each of these.
+COLLECTION_SYMBOLS = 1 << 24
+# Segments overlap several times, so their bytes are shuffled in so many turns, to spare disk.
+COLLAPSE_TURNS = 3
 
-_NAME_DIGIT_BITS = 4
+_NAME_DIGITS, _NAME_DIGIT_BITS = 5, 5
 
 # Windows that start at ``windows`` successive bytes of a document, the first at ``start``.
 _RUN = [*KEY, "start", "windows"]
 _RUN_SCHEMA = "doc long, text_hash long, start int, windows int"
+_SEGMENT_SCHEMA = "anchor long, weight int, doc long, text_hash long, base int, text binary"
+
+
+class _Abridged(NamedTuple):
+    """Strings to be sorted, and the key of each one's document and its ``start`` there."""
+
+    strings: Ragged
+    origins: pa.RecordBatch
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, max_segments: int = 1_000) -> DataFrame:
@@ -44,7 +55,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, max_segments: int = 1_000
 
     Null texts count as empty, repeated rows repeat each other, null ids are carried along, and
     other columns are ignored. An anchor with over ``max_segments`` different segments is split by
-    cutting them again with longer grams; this changes the work of a task, never the result.
+    cutting them again with longer grams; this changes the work of a task, never the result. A text
+    of any length is searched whole, and a task then holds a few numbers for each of its bytes.
     """
     if length < 1 or max_segments < 1:
         raise SettingsError("length and max_segments must be positive")
@@ -71,36 +83,37 @@ def remove_repeats(docs: DataFrame, length: int = 200, max_segments: int = 1_000
 def _shared_segments(strings: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFrame]:
     """The runs of all segments that have an equal, and the segments that are left to be sorted.
 
-    Only hashes are shuffled until it is known which segments these are. ``base`` is where a
-    string begins in its document, and ``variety`` counts the different segments of an anchor.
-    A segment that holds its anchor more than once may repeat itself, so it counts as two.
+    Only anchors are shuffled until it is known which occur twice. ``base`` is where a string
+    begins in its document, and ``variety`` counts the different segments of an anchor. A segment
+    that holds its anchor more than once may repeat itself, so it counts as two.
     """
     cuts = map_texts(
         strings,
         partial(_cut_segments, length=length, gram=gram),
-        f"anchor long, digest long, weight int, base int, {_RUN_SCHEMA}",
+        f"anchor long, weight int, base int, {_RUN_SCHEMA}",
     )
     shared = store(aggregate(cuts, ["anchor"], "sum(weight) AS n").where("n > 1").select("anchor"))
-    matched = store(cuts.join(shared.lookup, "anchor", "left_semi")).rows
-
-    identity = ["anchor", "digest", "weight"]
-    first = f"min(struct({', '.join(_RUN)}, base)) AS first"
-    distinct = store(aggregate(matched, identity, "count(*) AS copies", first)).rows
-    copies = matched.join(distinct.where("copies > 1"), identity, "left_semi").select(*_RUN)
-
+    matched = cuts.join(shared.lookup, "anchor", "left_semi")
+    string = [*KEY, "base"]
+    listed = "collect_set(struct(anchor, weight, start, windows)) AS runs"
+    wanted = store(aggregate(matched, string, listed))
+    holders = strings.join(wanted.keys(string), string, "left_semi").join(wanted.rows, string)
+    holders = store(holders).rows
+
+    def collapsed(turn: int) -> DataFrame:
+        due = f"filter(runs, run -> pmod(run.anchor, {COLLAPSE_TURNS}) = {turn})"
+        copy = partial(_copy_segments, length=length)
+        segments = map_texts(with_columns(holders, runs=due), copy, _SEGMENT_SCHEMA)
+        # Any one of equal segments can stand for them, as all are removed whole.
+        place = (f"first({name}) AS {name}" for name in string)
+        identity = ["anchor", "weight", "text"]
+        return store(aggregate(segments, identity, "count(*) AS copies", *place)).rows
+
+    distinct = union_all(map(collapsed, range(COLLAPSE_TURNS)))
+    single = distinct.where("copies = 1").selectExpr(*KEY, "base AS start")
+    copies = wanted.rows.selectExpr(*KEY, "inline(runs)").join(single, [*KEY, "start"], "left_anti")
     varied = store(aggregate(distinct, ["anchor"], "sum(weight) AS variety").where("variety > 1"))
-    wanted = aggregate(
-        distinct.join(varied.lookup, "anchor").select("anchor", "variety", "first.*"),
-        [*KEY, "base"],
-        "collect_list(struct(anchor, variety, start, windows)) AS runs",
-    )
-    segments = map_texts(
-        strings.join(store(wanted).rows, [*KEY, "base"]),
-        partial(_copy_segments, length=length),
-        "anchor long, variety long, doc long, text_hash long, base int, text binary",
-    )
-    # A repeated row would otherwise supply its segments once per repeat.
-    return copies, store(segments.distinct()).rows
+    return copies.select(*_RUN), distinct.join(varied.lookup, "anchor")
 
 
 def _cut_segments(batch: pa.RecordBatch, length: int, gram: int) -> Columns:
@@ -127,13 +140,9 @@ def _cut_segments(batch: pa.RecordBatch, length: int, gram: int) -> Columns:
     leaving = np.flatnonzero(grams[: len(anchors)] == anchors)
     holds_twice = np.searchsorted(leaving, starts + windows - 1) > np.searchsorted(leaving, starts)
 
-    data = texts.values.tobytes()
-    spans = zip(starts.tolist(), (starts + windows + length - 1).tolist())
-    digests = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in spans], np.uint64)
     bases = batch["base"].to_numpy()[rows]
     return {name: batch[name].take(rows) for name in KEY} | {
         "anchor": anchors[starts].view(np.int64),
-        "digest": digests.view(np.int64),
         "weight": 1 + holds_twice,
         "base": bases,
         "start": starts - texts.offsets[rows] + bases,
@@ -161,7 +170,7 @@ def _copy_segments(batch: pa.RecordBatch, length: int) -> Columns:
     sizes = wanted["windows"] + length - 1
     return {name: batch[name].take(rows) for name in KEY} | {
         "anchor": wanted["anchor"],
-        "variety": wanted["variety"],
+        "weight": wanted["weight"],
         "base": wanted["start"],
         "text": Ragged.from_sizes(texts.values[ranges(starts, sizes)], sizes).as_binary(),
     }
@@ -173,13 +182,11 @@ def _sort_suffixes(segments: DataFrame, length: int, gram: int) -> DataFrame:
     folder, schema = scratch_folder(spark, "suffixes"), arrow_schema(_RUN_SCHEMA)
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for collection in _collections(batches):
-            texts, anchors = Ragged.of(collection["text"]), collection["anchor"].to_numpy()
-            strings, window, rows, skipped = _abridge(texts, anchors, length, gram)
-            starts, ends = runs(bwt.repeated_starts(strings, window, folder), strings.offsets)
-            shifts = collection["base"].to_numpy()[rows] + skipped - strings.offsets[:-1]
-            owners = starts.owners
-            found = {name: collection[name].take(rows[owners]) for name in KEY}
+        for strings, origins in _collections(batches, length, gram):
+            repeated = bwt.repeated_starts(strings, length - gram + _NAME_DIGITS, folder)
+            starts, ends = runs(repeated, strings.offsets)
+            owners, shifts = starts.owners, origins["start"].to_numpy() - strings.offsets[:-1]
+            found = {name: origins[name].take(owners) for name in KEY}
             found |= {"start": starts.values + shifts[owners], "windows": ends - starts.values}
             yield as_batch(found, schema)
 
@@ -187,15 +194,33 @@ def _sort_suffixes(segments: DataFrame, length: int, gram: int) -> DataFrame:
     return dealt.sortWithinPartitions("anchor").mapInArrow(find_runs, _RUN_SCHEMA)
 
 
-def _abridge(
-    texts: Ragged, anchors: np.ndarray, length: int, gram: int
-) -> tuple[Ragged, int, np.ndarray, np.ndarray]:
+def _collections(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[_Abridged]:
+    """Abridge segments, sorted by anchor, and gather them into collections of whole anchors."""
+    held: list[_Abridged] = []
+
+    def gathered() -> _Abridged:
+        symbols = np.concatenate([own.strings.values for own in held])
+        sizes = np.concatenate([own.strings.sizes for own in held])
+        origins = pa.concat_batches([own.origins for own in held])
+        held.clear()
+        return _Abridged(Ragged.from_sizes(symbols, sizes), origins)
+
+    for segments in _whole_anchors(batches):
+        first_name = sum(len(own.strings) for own in held)
+        held.append(_abridge(segments, length, gram, first_name))
+        if sum(len(own.strings.values) for own in held) >= COLLECTION_SYMBOLS:
+            yield gathered()
+    if held:
+        yield gathered()
+
+
+def _abridge(segments: pa.RecordBatch, length: int, gram: int, first_name: int) -> _Abridged:
     """Replace the anchor's gram by a short name, as construction is quadratic in string length.
 
     Every window holds its gram whole, and names are spelt outside the bytes, so windows are equal
-    exactly if they were before. Each place of the gram in a segment gives one string. Returns the
-    strings, the new window length, and for each string its segment and where in that it starts.
+    exactly if they were before. Each place of the gram in a segment gives one string.
     """
+    texts, anchors = Ragged.of(segments["text"]), segments["anchor"].to_numpy()
     grams, owners = _gram_hashes(texts, gram).view(np.int64), texts.owners
     places = np.flatnonzero(grams == anchors[owners[: len(grams)]])
     rows = owners[places]
@@ -207,24 +232,24 @@ def _abridge(
 
     spelt = np.lib.stride_tricks.sliding_window_view(texts.values, gram)[places]
     _, numbers = np.unique(spelt.view(f"V{gram}").ravel(), return_inverse=True)
-    digit_shifts = np.arange(0, int(numbers.max()).bit_length() + 1, _NAME_DIGIT_BITS)
-    names = 256 + (numbers[:, None] >> digit_shifts) % (1 << _NAME_DIGIT_BITS)
+    digits = (first_name + numbers[:, None]) >> _NAME_DIGIT_BITS * np.arange(_NAME_DIGITS)
+    symbols = np.append(texts.values, (256 + digits % (1 << _NAME_DIGIT_BITS)).astype(np.uint16))
 
-    width = len(digit_shifts)
-    symbols = np.append(texts.values, names.astype(np.uint16))
-    starts = np.column_stack([firsts, len(owners) + width * np.arange(len(rows)), places + gram])
-    sizes = np.column_stack([places, starts[:, 1] + width, lasts + length]) - starts
+    names = len(owners) + _NAME_DIGITS * np.arange(len(rows))
+    starts = np.column_stack([firsts, names, places + gram])
+    sizes = np.column_stack([places, names + _NAME_DIGITS, lasts + length]) - starts
     strings = Ragged.from_sizes(symbols[ranges(starts.ravel(), sizes.ravel())], sizes.sum(1))
-    return strings, length - gram + width, rows, firsts - texts.offsets[rows]
+    start = pa.array(segments["base"].to_numpy()[rows] + firsts - texts.offsets[rows])
+    return _Abridged(strings, segments.select(KEY).take(rows).append_column("start", start))
 
 
-def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup segments, sorted by anchor, into collections that hold whole anchors."""
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup segments, sorted by anchor, so that no anchor lies in two batches."""
     held = None
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
         anchors = held["anchor"].to_numpy()
-        if held.nbytes >= COLLECTION_BYTES and (done := int(np.searchsorted(anchors, anchors[-1]))):
+        if done := int(np.searchsorted(anchors, anchors[-1])):
             yield held[:done]
             held = held[done:]
     if held:
