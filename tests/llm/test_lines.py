@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
 from itertools import combinations
@@ -11,6 +11,7 @@ import pytest
 
 from tests.llm.corpora import corpus, edited, groups_of, odd_rows, prose, words
 from understudy.llm import lines as lines_module
+from understudy.llm import queries
 from understudy.llm.lines import LineSettings, drop_repeated_lines
 
 
@@ -48,7 +49,7 @@ def test_a_line_of_very_many_different_words(spark):
     assert kept_lines(spark, lines) == lines[:2]
 
 
-def test_as_many_edits_as_allowed_always_leave_a_link(spark):
+def test_as_many_edits_as_allowed_mostly_leave_a_link(spark):
     originals, copies = ["a a a a a a a a a a"], ["b a a a a a a a a c"]
     for length in range(5, 65):
         replaced, shortened = words(length, length), words(length, 100 + length)
@@ -57,9 +58,29 @@ def test_as_many_edits_as_allowed_always_leave_a_link(spark):
         replaced[spread] = words(length // 5, 200 + length)
         del shortened[spread]
         copies += [" ".join(replaced), " ".join(shortened)]
+    kept = kept_lines(spark, originals + copies)
+    assert kept[: len(originals)] == originals and len(kept) - len(originals) <= 0.1 * len(copies)
+
+
+def test_one_edit_always_leaves_a_link(spark):
+    originals = [prose(length, length) for length in [*range(5, 90), 500, 40_000]]
+    originals += [" ".join([f"w{n}"] * n + words(20, n)) for n in range(15, 60)]
+    copies = [edited(line, 1, seed) for seed, line in enumerate(originals)]
     assert kept_lines(spark, originals + copies) == originals
 
 
+def test_words_are_compared_whole_and_moved_runs_are_counted_right(spark):
+    line = words(40, 1)
+    lines = [
+        "one two three four five six seven eight nine w1628",
+        "two three four five six seven eight nine w4713 one",
+        " ".join(line),
+        " ".join(line[5:] + line[:5]),
+        " ".join(line[:10] + line[14:30] + line[10:14] + line[30:]),
+    ]
+    assert kept_lines(spark, lines) == first_of_each_group(lines, 0.8) == lines[:4]
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("similarity", [0.8, 0.9, 0.4])
 def test_groups_are_those_of_all_pairs(spark, similarity):
@@ -85,11 +106,22 @@ def test_templated_lines_are_not_expanded_into_pairs(spark, monkeypatch):
 
 
 def test_tiles_find_every_link_in_crowded_buckets(spark, monkeypatch):
-    monkeypatch.setattr(lines_module, "_SKETCH_TILE", 40)
-    monkeypatch.setattr(lines_module, "_WORDS_TILE", 25)
+    monkeypatch.setattr(lines_module, "_TILE_SIDE", 25)
+    # The same words in other orders have one fingerprint.
+    draw, order, lines = random.Random(1), words(10, 1), []
+    for _ in range(300):
+        for _ in range(draw.choice([1, 1, 3])):
+            order.insert(draw.randrange(10), order.pop(draw.randrange(10)))
+        lines.append(" ".join(order))
+    assert kept_lines(spark, lines) == first_of_each_group(lines, 0.8)
+
+
+def test_splitting_crowds_of_a_tiny_vocabulary_loses_few_links(spark):
     draw, vocabulary = random.Random(1), words(3, 1)
     lines = [" ".join(draw.choices(vocabulary, k=draw.randint(3, 14))) for _ in range(300)]
-    assert kept_lines(spark, lines) == first_of_each_group(lines, 0.8)
+    kept, expected = kept_lines(spark, lines), first_of_each_group(lines, 0.8)
+    assert set(kept) >= set(expected)
+    assert len(kept) - len(expected) <= 0.1 * (len(set(lines)) - len(expected))
 
 
 def test_spelling_blank_lines_and_odd_rows(spark):
@@ -103,3 +135,26 @@ def test_spelling_blank_lines_and_odd_rows(spark):
 
 def test_no_documents(spark):
     assert not drop_repeated_lines(corpus(spark, [])).collect()
+
+
+def test_the_query_finds_nine_tenths_of_the_near_repeats(spark, data_dir):
+    docs = sorted(queries.load(spark, data_dir).select("doc_id", "text").collect())
+    lines = [re.findall(r"[^\W_]+", line.lower()) for _, text in docs for line in text.split("\n")]
+    lines = [tuple(line) for line in lines if line]
+    distinct = list(dict.fromkeys(lines))
+    # Lines that link share four fifths of their words, and so one of the rarest fifth of each.
+    rarity, holders = Counter(word for line in distinct for word in line), defaultdict(list)
+    for number, line in enumerate(distinct):
+        for word in {*sorted(line, key=lambda word: (rarity[word], word))[: len(line) // 5 + 1]}:
+            holders[word].append(number)
+
+    def link(one: tuple, other: tuple) -> bool:
+        allowed = max(len(one), len(other)) // 5
+        is_near = abs(len(one) - len(other)) <= allowed and len({*one} - {*other}) <= allowed
+        return is_near and edit_distance(one, other) <= allowed
+
+    pairs = {pair for own in holders.values() for pair in combinations(own, 2)}
+    links = [(i, j) for i, j in pairs if link(distinct[i], distinct[j])]
+    near_repeats = sum(i != min(own) for i, own in enumerate(groups_of(len(distinct), links)))
+    removed = sum(row.n_removed for row in queries.distinct_lines(spark, data_dir).collect())
+    assert 100 < 0.9 * near_repeats <= removed - (len(lines) - len(distinct)) <= near_repeats

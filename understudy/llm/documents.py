@@ -1,5 +1,7 @@
 """SQL expressions for documents, and a way to add results to rows whatever their columns."""
 
+from string import ascii_lowercase
+
 from pyspark.sql import DataFrame
 
 from understudy.functions.sql import ident, literal
@@ -16,7 +18,10 @@ _UNSPACED = (
     r"\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{323af}"
 )
 _LETTER = r"\p{L}\p{M}\p{N}"
-_WORD = f"[a-z[{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]"
+_SPACED = f"[{_LETTER}&&[^{_UNSPACED}]]"
+_WORD = f"[a-z{_SPACED}]+|[{_LETTER}]"
+# Listed characters are looked up in a table, which is far faster than a range or a category.
+_CLAUSE = f" *+([ {ascii_lowercase}{_SPACED}]++|[{_LETTER}])"
 
 _ASIDE = "input:"
 INPUT_TEXT = ident(f"{_ASIDE}text")
@@ -44,6 +49,14 @@ def normal_words(text: str) -> str:
     return f"regexp_extract_all(lower({text}), {literal(_WORD)}, 0)"
 
 
+def clauses(text: str) -> str:
+    """Expression: the :func:`normal_words` of a text between spaces, at times more than one.
+
+    It matches whole stretches between punctuation, which costs much less than a match per word.
+    """
+    return f"concat_ws(' ', regexp_extract_all(lower({text}), {literal(_CLAUSE)}, 1))"
+
+
 def once(expression: str, name: str) -> str:
     """A column that is computed once per row; a ``select`` may hold one of these.
 

@@ -36,13 +36,20 @@ class Stored:
         return Stored(self.rows.select(columns), self.count).lookup
 
 
-def store(rows: DataFrame) -> Stored:
-    """Write rows to the shared scratch space, and have Spark release the shuffles behind them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
+def store(rows: DataFrame, dense: bool = False) -> Stored:
+    """Write rows to the shared scratch space, and have Spark release the shuffles behind them.
+
+    A ``dense`` table takes longer to write, and text in it about half the space.
+    """
+    conf, settings = rows.sparkSession.conf, {_RELEASE_SHUFFLES: "true"}
+    if dense:
+        settings["spark.sql.parquet.compression.codec"] = "zstd"
+    before = {name: conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            conf.set(name, value)
         pinned, (count,) = pin_and_measure(rows, "count(*)")
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            conf.set(name, value)
     return Stored(pinned, count)
