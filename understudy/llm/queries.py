@@ -31,7 +31,7 @@ SHARDS = 8
 NEIGHBOURS, NEIGHBOUR_QUERIES = 20, "vec_id % 20 = 0"
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
-TOPICS, TOPIC_COLUMN = 8, "_mixture_topic"
+TOPICS, TOPIC_COLUMN, _WORDS_COLUMN = 8, "_mixture_topic", "_mixture_words"
 MAX_MIXTURE_GAP = 0.05
 
 # Large sources, languages and topics are damped. Topics go by words, so each language has its own.
@@ -60,9 +60,9 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
 
 def draw_mixture(docs: DataFrame, token_share: float = 0.5) -> tuple[DataFrame, float]:
     """The rows drawn to ``MIXTURE``, each with its ``TOPIC_COLUMN``, and the gap that remains."""
-    with_topics = find_topics(docs, TOPICS).attach(docs, TOPIC_COLUMN)
-    mixture = fit_mixture(with_topics, MIXTURE, token_share)
-    return mixture.sample(with_topics, max_gap=MAX_MIXTURE_GAP), mixture.gap
+    with_topics = find_topics(docs, TOPICS).attach(docs, TOPIC_COLUMN, _WORDS_COLUMN)
+    mixture = fit_mixture(with_topics, MIXTURE, token_share, tokens=_WORDS_COLUMN)
+    return mixture.sample(with_topics, max_gap=MAX_MIXTURE_GAP).drop(_WORDS_COLUMN), mixture.gap
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

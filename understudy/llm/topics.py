@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from understudy.errors import SettingsError
 from understudy.functions.sql import aggregate, constant, literal
-from understudy.llm.documents import KEY, KEY_COLUMNS, normal_words, restore, set_aside
+from understudy.llm.documents import KEY, KEY_COLUMNS, clauses, once, restore, set_aside
 from understudy.llm.stages import Stored, store
 from understudy.llm.training import first_draws
 from understudy.sources.scratch import pin_and_measure
@@ -30,14 +30,14 @@ STEPS_BEFORE_MERGING, STEPS_AFTER_MERGING = 2, 3
 
 @dataclass(frozen=True)
 class Topics:
-    """The ``topic`` of each document, by its key."""
+    """The ``topic`` and ``n_words`` of each document that has words, by its key."""
 
     assignments: Stored
 
-    def attach(self, docs: DataFrame, name: str = "topic") -> DataFrame:
-        """Every row with its topic, in place of any column of that name."""
+    def attach(self, docs: DataFrame, topic: str = "topic", n_words: str = "n_words") -> DataFrame:
+        """Every row with its topic and its count of words, in place of any columns so named."""
         joined = set_aside(docs, *KEY_COLUMNS).join(self.assignments.lookup, KEY, "left")
-        return restore(joined, **{name: "topic"})
+        return restore(joined, **{topic: "topic", n_words: "coalesce(n_words, 0)"})
 
 
 def find_topics(docs: DataFrame, count: int, max_docs: int = 4_000, seed: int = 0) -> Topics:
@@ -49,12 +49,14 @@ def find_topics(docs: DataFrame, count: int, max_docs: int = 4_000, seed: int =
     """
     if not 1 <= count <= MAX_TOPICS:
         raise SettingsError(f"there may be from 1 to {MAX_TOPICS} topics")
-    slots = f"array_distinct(transform({normal_words('text')}, word -> hash(word) & {SLOTS - 1}))"
-    sets = store(docs.selectExpr(*KEY_COLUMNS, f"{slots} AS slots"))
-    words = sets.rows.selectExpr(*KEY, "explode(slots) AS slot")
+    split = once(f"array_remove(split({clauses('text')}, ' '), '')", "words")
+    slots = f"array_distinct(transform(words, word -> hash(word) & {SLOTS - 1})) AS slots"
+    texts = docs.selectExpr(*KEY_COLUMNS, "text").selectExpr(*KEY, split)
+    sets = store(texts.selectExpr(*KEY, "size(words) AS n_words", slots))
+    words = sets.rows.selectExpr(*KEY, "n_words", "explode(slots) AS slot")
     rarities = store(aggregate(words, ["slot"], f"ln(1 + {sets.count} / count(*)) AS rarity"))
     if not rarities.count:
-        return Topics(Stored(words.selectExpr(*KEY, "int(NULL) AS topic"), 0))
+        return Topics(Stored(words.selectExpr(*KEY, "n_words", "int(NULL) AS topic"), 0))
 
     points = _sample(sets.rows, rarities.rows, max_docs, seed)
     draws = points.select("draw").distinct().orderBy("draw").limit(SEEDS_PER_TOPIC * count)
@@ -65,7 +67,7 @@ def find_topics(docs: DataFrame, count: int, max_docs: int = 4_000, seed: int =
     centres = centres.refined(points, STEPS_AFTER_MERGING)
 
     weighted = words.join(F.broadcast(rarities.rows), "slot").withColumnRenamed("rarity", "value")
-    return Topics(store(centres.nearest(weighted, KEY)))
+    return Topics(store(centres.nearest(weighted, [*KEY, "n_words"])))
 
 
 def _sample(sets: DataFrame, rarities: DataFrame, max_docs: int, seed: int) -> DataFrame:
@@ -100,7 +102,7 @@ class _Centres:
     def nearest(self, points: DataFrame, key: list[str]) -> DataFrame:
         """The ``topic`` of each point: the centre with the largest cosine, unless that is 0."""
         products = (f"sum(value * {name}) / {literal(own)}" for name, own in self.lengths.items())
-        met = points.join(F.broadcast(self.sums), "slot")
+        met = points.join(F.broadcast(self.sums), "slot", "left")
         topic = "if(array_max(fits) > 0, int(array_position(fits, array_max(fits))) - 1, NULL)"
         fits = aggregate(met, key, f"array({', '.join(products)}) AS fits")
         return fits.selectExpr(*key, f"{topic} AS topic")
