@@ -127,6 +127,14 @@ def test_a_pool_too_large_to_broadcast_is_not_shuffled_for_a_few_rows(spark, mon
     assert dict(fetched.collect()) == {n: by_place[7 * n] for n in (1, 2, 3)}
 
 
+def test_parent_batches_without_keys_give_way_to_the_history(restart, tmp_path):
+    generate_dataset(restart(), "visits", 0)
+    pq.write_table(pa.table({"age": [1]}), tmp_path / "output" / "users_bootstrap.parquet")
+    historical = {f"{n:032x}" for n in range(30)}
+    for name, key in [("clicks", "visit_id"), ("visits", "user_id")]:
+        assert set(column(generate_dataset(restart(2), name).batch.rows, key)) <= historical
+
+
 def test_an_unchanged_history_is_not_opened_again(spark, tmp_path):
     def next_visits():
         workspace = Workspace.open(spark, str(tmp_path), str(tmp_path / "output"), catalog=CATALOG)

@@ -382,4 +382,5 @@ def _print_validation(report: ValidationReport) -> bool:
 
 
 def _print(report: DataFrame) -> None:
-    report.show(_MAX_PRINTED_ROWS, truncate=False)
+    """A job's report is printed whole. Of a result that may be of any size, only the start is."""
+    report.show(report.count() if report.isLocal() else _MAX_PRINTED_ROWS, truncate=False)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from understudy.errors import MissingInputError
 from understudy.functions.draws import Draws
-from understudy.functions.sql import ident
+from understudy.functions.sql import ident, literal
 from understudy.operators.keys import GroupedKeyPool, KeyPool, KeySource, MintedKeys
 from understudy.plans.workspace import Workspace
 from understudy.session import once_each
-from understudy.settings import RECENT, Dataset, Dependency
+from understudy.settings import RANDOM, RECENT, Dataset, Dependency
 from understudy.sources.inspection import require_undamaged
 from understudy.sources.key_index import KeyIndex
 from understudy.sources.ledger import Receipt, VerifiedBatches, batch_number
@@ -72,6 +72,20 @@ class Parents:
             return pool
         raise MissingInputError(f"{dataset.name}: {link.dataset} offers no {key}")
 
+    def all_keys(self, name: str, key: str) -> DataFrame:
+        """The ``key_column``, ``key_value`` and ``source`` of every key that a child may draw.
+
+        They are the parent's ``synthetic`` keys or, only if it has none, those of its ``history``.
+        """
+        source, pool = "synthetic", self._stored_pool(name, key, RANDOM)
+        if pool is None and self._use_history_keys:
+            source, pool = "history", self._history_pool(name, key)
+        if pool is None:
+            raise MissingInputError(f"{name} offers no {key}")
+        return pool.table.selectExpr(
+            f"{literal(key)} AS key_column", "key AS key_value", f"'{source}' AS source"
+        )
+
     def _verify(self, name: str) -> VerifiedBatches:
         catalog, output = self._workspace.catalog, self._workspace.output
         stored = VerifiedBatches.of(output, catalog[name], catalog.referenced_columns(name))

@@ -6,21 +6,19 @@ from understudy.functions.draws import DEFAULT_SEED, Draws
 from understudy.functions.sql import union_all
 from understudy.operators import integrity, keys
 from understudy.operators.keys import KeyPool
+from understudy.plans.links import Parents
 from understudy.queries import tables as t
 from understudy.session import map_concurrently
 
 
 def key_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parent keys that child rows may use: synthetic ones if there are any, else historical."""
-    parents = (t.ORDERS, t.CUSTOMERS, t.PRODUCTS, t.SELLERS)
-    tables = t.load_all(spark, data_dir, *parents, t.ORDER_BATCHES)
+    parents = Parents(t.continued_workspace(spark, data_dir))
 
     def pool(name: str) -> DataFrame:
-        return keys.usable_keys(
-            t.SHOP[name].id_column, tables.get(t.BATCHES_OF.get(name)), tables[name]
-        )
+        return parents.all_keys(name, t.SHOP[name].id_column)
 
-    return union_all(map_concurrently(spark, pool, parents))
+    return union_all(map_concurrently(spark, pool, (t.ORDERS, t.CUSTOMERS, t.PRODUCTS, t.SELLERS)))
 
 
 def sample_keys_distinct(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
