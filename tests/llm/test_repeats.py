@@ -89,7 +89,7 @@ def test_crowded_anchors_are_split_without_loss(spark):
 
 
 def test_many_small_collections_and_batches(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "COLLECTION_SYMBOLS", 3000)
+    monkeypatch.setattr(repeats, "COLLECTION_CHARACTERS", 3000)
     rows = [(i, edited(prose(400, i % 4), 12, i)) for i in range(16)]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_exact(spark, rows, 200)

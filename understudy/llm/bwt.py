@@ -22,9 +22,6 @@ from understudy.sources.folders import open_store
 CHUNK_ROWS = 1 << 17
 
 _END_MARKER = 0
-# A symbol and its place in a chunk are sorted as one 32-bit key, which allows 1,024 symbols.
-_PLACE_BITS = 22
-_PLACE_MASK = (1 << _PLACE_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -35,7 +32,7 @@ class Transform:
     common_prefixes: np.ndarray
 
     def suffix_rows(self, strings: Ragged) -> np.ndarray:
-        """The inverse suffix array: for each byte of the strings, the row of its suffix."""
+        """The inverse suffix array: for each symbol of the strings, the row of its suffix."""
         one_longer = np.empty(len(self.symbols), np.int32)
         by_symbol = np.argsort(self.symbols, kind="stable")
         one_longer[by_symbol] = np.arange(len(self.symbols), dtype=np.int32)
@@ -48,11 +45,11 @@ class Transform:
         return found
 
 
-def repeated_starts(strings: Ragged, length: int, folder: str) -> np.ndarray:
-    """For each byte, whether the ``length`` bytes that start there also start anywhere else."""
+def prefix_classes(strings: Ragged, length: int, folder: str) -> np.ndarray:
+    """For each symbol a number, which two share if the same ``length`` symbols start at both."""
     transform = build(strings, length, folder)
-    like_above = transform.common_prefixes >= length
-    return (like_above | np.append(like_above[1:], False))[transform.suffix_rows(strings)]
+    classes = np.cumsum(transform.common_prefixes < length, dtype=np.int32)
+    return classes[transform.suffix_rows(strings)]
 
 
 def build(strings: Ragged, longest: int, folder: str, chunk_rows: int = CHUNK_ROWS) -> Transform:
@@ -77,21 +74,30 @@ def build(strings: Ragged, longest: int, folder: str, chunk_rows: int = CHUNK_RO
             newest, owners = np.append(joining, update.new_rows), np.append(joining, owners)
             symbols, ranks = before(owners, column), _Ranks(layout)
             chunks = _insert(file.read(), layout, update, newest, symbols)
-            file.replace(ranks.watch(_rechunk(chunks, chunk_rows), newest))
-            owners, update = owners[np.argsort(symbols, kind="stable")], ranks.update(len(strings))
+            chunks = _rechunk(chunks, min(chunk_rows, layout.place_mask))
+            file.replace(ranks.watch(chunks, newest))
+            owners = owners[np.argsort(symbols.astype(layout.symbol_type), kind="stable")]
+            update = ranks.update(len(strings))
         rows = np.concatenate(list(file.read()))
-    symbols = (rows >> layout.prefix_bits).astype(np.min_scalar_type(layout.alphabet))
-    return Transform(symbols, rows & layout.prefix_mask)
+    symbols = (rows >> layout.prefix_bits).astype(layout.symbol_type)
+    return Transform(symbols, (rows & layout.prefix_mask).astype(layout.prefix_type))
 
 
 class _Layout:
-    """A row is one small integer: its symbol, above the bits of its common prefix."""
+    """A row is one small integer: its symbol, above the bits of its common prefix.
+
+    To rank the symbols of a chunk, each is sorted above its place there, as one 32-bit key.
+    """
 
     def __init__(self, alphabet: int, longest: int) -> None:
         self.alphabet, self.longest = alphabet, longest
         self.prefix_bits = longest.bit_length()
         self.prefix_mask = (1 << self.prefix_bits) - 1
         self.row_type = np.min_scalar_type((alphabet << self.prefix_bits) - 1)
+        self.symbol_type = np.min_scalar_type(alphabet)
+        self.prefix_type = np.min_scalar_type(longest)
+        self.place_bits = 32 - alphabet.bit_length()
+        self.place_mask = (1 << self.place_bits) - 1
 
 
 @dataclass(frozen=True)
@@ -112,10 +118,10 @@ class _Ranks:
 
     def __init__(self, layout: _Layout) -> None:
         self._layout = layout
-        self._letters = np.arange(layout.alphabet + 1, dtype=np.uint32) << _PLACE_BITS
+        self._letters = np.arange(layout.alphabet + 1, dtype=np.uint32) << layout.place_bits
         self._seen = np.zeros(layout.alphabet, np.int64)
         self._least_since = np.full(layout.alphabet, -1)
-        self._found = [tuple(np.zeros(0, kind) for kind in (np.uint16, np.int64, np.int64, bool))]
+        self._found = [tuple(np.zeros(0, kind) for kind in (np.uint8, np.int64, np.int64, bool))]
 
     def watch(self, chunks: Iterable[np.ndarray], newest: np.ndarray) -> Iterator[np.ndarray]:
         """Pass the rows on, and rank the symbols of the ``newest``."""
@@ -136,7 +142,7 @@ class _Ranks:
 
     def _count(self, rows: np.ndarray, newest: np.ndarray) -> None:
         layout, size = self._layout, len(rows)
-        keys = np.left_shift(rows >> layout.prefix_bits, _PLACE_BITS, dtype=np.uint32)
+        keys = np.left_shift(rows >> layout.prefix_bits, layout.place_bits, dtype=np.uint32)
         keys |= np.arange(size, dtype=np.uint32)
         newest_keys = np.sort(keys[newest])
         keys.sort()
@@ -151,15 +157,16 @@ class _Ranks:
         at, is_older = wanted >> 1, wanted & 1
         once = np.append(True, at[1:] != at[:-1]) & (at >= bounds[1]) & (at < size)
         at, is_newest = at[once].astype(np.int64), is_older[once] == 0
-        symbol = (keys[at] >> _PLACE_BITS).astype(np.uint16)
+        symbol = (keys[at] >> layout.place_bits).astype(layout.symbol_type)
         rank = at - bounds[symbol]
         opens = rank == 0
 
-        prefixes = np.full(size + 2, layout.longest, rows.dtype)
-        np.bitwise_and(rows, layout.prefix_mask, out=prefixes[:size])
-        after_previous = np.where(opens, 0, (keys[at - 1] & _PLACE_MASK) + 1)
-        after_last = (keys[bounds[present + 1] - 1] & _PLACE_MASK) + 1
-        ends = np.append((keys[at] & _PLACE_MASK) + 1, np.full(len(present), size + 1))
+        prefixes = np.full(size + 2, layout.longest, layout.prefix_type)
+        prefixes[:size] = rows
+        prefixes &= layout.prefix_mask
+        after_previous = np.where(opens, 0, (keys[at - 1] & layout.place_mask) + 1)
+        after_last = (keys[bounds[present + 1] - 1] & layout.place_mask) + 1
+        ends = np.append((keys[at] & layout.place_mask) + 1, np.full(len(present), size + 1))
         minima = _range_minima(prefixes, np.append(after_previous, after_last), ends)
         least = minima[: len(at)]
         least[opens] = np.minimum(least[opens], self._least_since[symbol[opens]])

@@ -27,11 +27,14 @@ from understudy.session import shuffle_partitions
 from understudy.sources.scratch import scratch_folder
 
 # A step of the construction reads and writes one file of up to two bytes for each of these.
-COLLECTION_SYMBOLS = 1 << 24
+COLLECTION_CHARACTERS = 1 << 23
 # Segments overlap several times, so their bytes are shuffled in so many turns, to spare disk.
 COLLAPSE_TURNS = 3
 
-_NAME_DIGITS, _NAME_DIGIT_BITS = 5, 5
+# Names are spelt in digits that follow the byte values, and after those comes the padding.
+_NAME_DIGITS, _NAME_DIGIT_BITS = 8, 3
+_PADDING = 256 + (1 << _NAME_DIGIT_BITS)
+_CHARACTERS = _PADDING + 1
 
 # Windows that start at ``windows`` successive bytes of a document, the first at ``start``.
 _RUN = [*KEY, "start", "windows"]
@@ -180,11 +183,11 @@ def _sort_suffixes(segments: DataFrame, length: int, gram: int) -> DataFrame:
     """The runs of windows whose suffix shares ``length`` bytes with a neighbour in sorted order."""
     spark = segments.sparkSession
     folder, schema = scratch_folder(spark, "suffixes"), arrow_schema(_RUN_SCHEMA)
+    window = length - gram + _name_digits(length, gram)
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for strings, origins in _collections(batches, length, gram):
-            repeated = bwt.repeated_starts(strings, length - gram + _NAME_DIGITS, folder)
-            starts, ends = runs(repeated, strings.offsets)
+            starts, ends = runs(_repeated_starts(strings, window, folder), strings.offsets)
             owners, shifts = starts.owners, origins["start"].to_numpy() - strings.offsets[:-1]
             found = {name: origins[name].take(owners) for name in KEY}
             found |= {"start": starts.values + shifts[owners], "windows": ends - starts.values}
@@ -194,6 +197,31 @@ def _sort_suffixes(segments: DataFrame, length: int, gram: int) -> DataFrame:
     return dealt.sortWithinPartitions("anchor").mapInArrow(find_runs, _RUN_SCHEMA)
 
 
+def _repeated_starts(strings: Ragged, window: int, folder: str) -> np.ndarray:
+    """For each character, whether a window starts there that also starts anywhere else.
+
+    The transform takes two characters as one symbol, which halves both its rows and its steps. A
+    window is then a run of whole symbols, and one more character before or after them.
+    """
+    characters = strings.values
+    symbols = characters[::2].astype(np.int32) * _CHARACTERS + characters[1::2]
+    classes = bwt.prefix_classes(Ragged(symbols, strings.offsets // 2), window // 2, folder)
+    firsts = strings.offsets[:-1] + (characters[strings.offsets[:-1]] == _PADDING)
+    ends = strings.offsets[1:] - (characters[strings.offsets[1:] - 1] == _PADDING)
+    starts = ranges(firsts, ends - firsts - window + 1)
+    single = np.where(starts % 2, _CHARACTERS + characters[starts], characters[starts + window - 1])
+    windows = classes[(starts + 1) // 2].astype(np.int64) * 2 * _CHARACTERS + single
+    _, kinds, counts = np.unique(windows, return_inverse=True, return_counts=True)
+    repeated = np.zeros(len(characters), bool)
+    repeated[starts] = counts[kinds] > 1
+    return repeated
+
+
+def _name_digits(length: int, gram: int) -> int:
+    """So many that an abridged window has an odd length."""
+    return _NAME_DIGITS + (length - gram + _NAME_DIGITS + 1) % 2
+
+
 def _collections(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[_Abridged]:
     """Abridge segments, sorted by anchor, and gather them into collections of whole anchors."""
     held: list[_Abridged] = []
@@ -208,7 +236,7 @@ def _collections(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> I
     for segments in _whole_anchors(batches):
         first_name = sum(len(own.strings) for own in held)
         held.append(_abridge(segments, length, gram, first_name))
-        if sum(len(own.strings.values) for own in held) >= COLLECTION_SYMBOLS:
+        if sum(len(own.strings.values) for own in held) >= COLLECTION_CHARACTERS:
             yield gathered()
     if held:
         yield gathered()
@@ -218,7 +246,8 @@ def _abridge(segments: pa.RecordBatch, length: int, gram: int, first_name: int)
     """Replace the anchor's gram by a short name, as construction is quadratic in string length.
 
     Every window holds its gram whole, and names are spelt outside the bytes, so windows are equal
-    exactly if they were before. Each place of the gram in a segment gives one string.
+    exactly if they were before. Each place of the gram in a segment gives one string, padded
+    so that its name starts a pair of characters and its end ends one.
     """
     texts, anchors = Ragged.of(segments["text"]), segments["anchor"].to_numpy()
     grams, owners = _gram_hashes(texts, gram).view(np.int64), texts.owners
@@ -232,14 +261,19 @@ def _abridge(segments: pa.RecordBatch, length: int, gram: int, first_name: int)
 
     spelt = np.lib.stride_tricks.sliding_window_view(texts.values, gram)[places]
     _, numbers = np.unique(spelt.view(f"V{gram}").ravel(), return_inverse=True)
-    digits = (first_name + numbers[:, None]) >> _NAME_DIGIT_BITS * np.arange(_NAME_DIGITS)
-    symbols = np.append(texts.values, (256 + digits % (1 << _NAME_DIGIT_BITS)).astype(np.uint16))
-
-    names = len(owners) + _NAME_DIGITS * np.arange(len(rows))
-    starts = np.column_stack([firsts, names, places + gram])
-    sizes = np.column_stack([places, names + _NAME_DIGITS, lasts + length]) - starts
-    strings = Ragged.from_sizes(symbols[ranges(starts.ravel(), sizes.ravel())], sizes.sum(1))
-    start = pa.array(segments["base"].to_numpy()[rows] + firsts - texts.offsets[rows])
+    width = _name_digits(length, gram)
+    digits = (first_name + numbers[:, None]) >> _NAME_DIGIT_BITS * np.arange(width)
+    extra = np.append(_PADDING, 256 + digits % (1 << _NAME_DIGIT_BITS))
+    characters = np.append(texts.values, extra.astype(np.uint16))
+
+    before, after = places - firsts, lasts + length - places - gram
+    padding, names = np.full(len(rows), len(owners)), len(owners) + 1 + width * np.arange(len(rows))
+    starts = np.column_stack([padding, firsts, names, places + gram, padding])
+    sizes = np.column_stack(
+        [before % 2, before, np.full(len(rows), width), after, (width + after) % 2]
+    )
+    strings = Ragged.from_sizes(characters[ranges(starts.ravel(), sizes.ravel())], sizes.sum(1))
+    start = pa.array(segments["base"].to_numpy()[rows] + firsts - texts.offsets[rows] - before % 2)
     return _Abridged(strings, segments.select(KEY).take(rows).append_column("start", start))
 
 
