@@ -24,6 +24,10 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, most of whose time goes into compiling their code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
