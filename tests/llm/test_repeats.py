@@ -88,7 +88,8 @@ def test_crowded_anchors_are_split_without_loss(spark):
     assert_exact(spark, rows, 20, max_segments=2)
 
 
-def test_many_small_collections_and_batches(spark, monkeypatch):
+def test_many_turns_small_collections_and_batches(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "ANCHORS_PER_TURN", 10)
     monkeypatch.setattr(repeats, "COLLECTION_CHARACTERS", 3000)
     rows = [(i, edited(prose(400, i % 4), 12, i)) for i in range(16)]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):

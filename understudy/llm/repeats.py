@@ -28,8 +28,8 @@ from understudy.sources.scratch import scratch_folder
 
 # A step of the construction reads and writes one file of up to two bytes for each of these.
 COLLECTION_CHARACTERS = 1 << 23
-# Segments overlap several times, so their bytes are shuffled in so many turns, to spare disk.
-COLLAPSE_TURNS = 3
+# Segments overlap several times, so their bytes are shuffled in a few turns, to spare disk.
+ANCHORS_PER_TURN, MAX_TURNS = 100_000, 3
 
 # Names are spelt in digits that follow the byte values, and after those comes the padding.
 _NAME_DIGITS, _NAME_DIGIT_BITS = 8, 3
@@ -96,23 +96,25 @@ def _shared_segments(strings: DataFrame, length: int, gram: int) -> tuple[DataFr
         f"anchor long, weight int, base int, {_RUN_SCHEMA}",
     )
     shared = store(aggregate(cuts, ["anchor"], "sum(weight) AS n").where("n > 1").select("anchor"))
-    matched = cuts.join(shared.lookup, "anchor", "left_semi")
+    # The shared anchors grow with the corpus, so they are not broadcast at any size.
+    matched = cuts.join(shared.rows.hint("merge"), "anchor", "left_semi")
     string = [*KEY, "base"]
     listed = "collect_set(struct(anchor, weight, start, windows)) AS runs"
     wanted = store(aggregate(matched, string, listed))
     holders = strings.join(wanted.keys(string), string, "left_semi").join(wanted.rows, string)
-    holders = store(holders).rows
+    holders = store(holders, dense=True).rows
+    turns = min(shared.count // ANCHORS_PER_TURN + 1, MAX_TURNS)
 
     def collapsed(turn: int) -> DataFrame:
-        due = f"filter(runs, run -> pmod(run.anchor, {COLLAPSE_TURNS}) = {turn})"
+        due = f"filter(runs, run -> pmod(run.anchor, {turns}) = {turn})"
         copy = partial(_copy_segments, length=length)
         segments = map_texts(with_columns(holders, runs=due), copy, _SEGMENT_SCHEMA)
         # Any one of equal segments can stand for them, as all are removed whole.
         place = (f"first({name}) AS {name}" for name in string)
         identity = ["anchor", "weight", "text"]
-        return store(aggregate(segments, identity, "count(*) AS copies", *place)).rows
+        return store(aggregate(segments, identity, "count(*) AS copies", *place), dense=True).rows
 
-    distinct = union_all(map(collapsed, range(COLLAPSE_TURNS)))
+    distinct = union_all(map(collapsed, range(turns)))
     single = distinct.where("copies = 1").selectExpr(*KEY, "base AS start")
     copies = wanted.rows.selectExpr(*KEY, "inline(runs)").join(single, [*KEY, "start"], "left_anti")
     varied = store(aggregate(distinct, ["anchor"], "sum(weight) AS variety").where("variety > 1"))
