@@ -116,8 +116,9 @@ class _Centres:
 
     def merged(self, count: int) -> Self:
         """Merge the two clusters that lose the least total cosine, until ``count`` are left."""
-        sums = np.array(self.sums.select(*self.lengths).collect())
-        products, members = sums.T @ sums, np.eye(len(self.lengths))
+        entries = self.sums.selectExpr("*", f"posexplode(array({', '.join(self.lengths)}))")
+        by_cluster = aggregate(entries, ["pos"], *(f"sum(col * {name})" for name in self.lengths))
+        products, members = np.array(sorted(by_cluster.collect()))[:, 1:], np.eye(len(self.lengths))
         while len(members) > count:
             gram = members @ products @ members.T
             squares = np.diag(gram)
