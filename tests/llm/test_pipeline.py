@@ -36,8 +36,8 @@ def test_planted_documents_leave_at_their_stage(spark, tmp_path):
         docs = kept
     assert gone["quality"] & set(range(9004)) == {*range(100, 120), 9001, 9002, 9003}
     assert gone["near_duplicates"] == {200, 201} and gone["decontamination"] == {202}
-    # One very long text puts most words in the null source, so the others keep about 70%.
-    assert 15 < len(gone["mixing"] & set(range(100))) < 45
+    # English has 43% of the words and 45% of the sample, so about half of its documents go.
+    assert 35 < len(gone["mixing"] & set(range(100))) < 60
     assert not gone["sharding"] and set(column(docs, "shard")) == set(range(8))
 
 
