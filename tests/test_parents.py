@@ -92,6 +92,14 @@ def test_the_key_index_is_rebuilt_from_the_first_batch_that_changed(restart, tmp
     assert pooled_users(restart()) == ["a", "b", "other"]
 
 
+def test_a_segment_that_lost_its_bytes_is_built_again(restart, tmp_path):
+    write_users(tmp_path / "output", 1, ["a"])
+    pooled_users(restart())
+    for part in tmp_path.glob("output/_keys/**/part-*"):
+        part.write_bytes(b"")
+    assert pooled_users(restart()) == ["a"]
+
+
 def test_keys_of_different_types_are_pooled_as_text(restart, tmp_path):
     write_users(tmp_path / "output", 1, [7])
     assert pooled_users(restart()) == [7]

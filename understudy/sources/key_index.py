@@ -3,14 +3,15 @@
 Keys are numbered by the first batch that has them, and within it by their hash. A new batch
 therefore only appends a *segment*, and the pool is the same whether it was built at once or over a
 year, before a compaction or after it. Each segment remembers the receipts of all tables up to its
-last batch. When one of those changes or goes, that segment and the later ones are built again.
+last batch. When one of those changes or goes, or the segment loses bytes itself, it is built again
+along with the later ones.
 """
 
 import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import takewhile
 from urllib.parse import quote
 
@@ -36,7 +37,10 @@ KeyReader = Callable[[Sequence[str]], DataFrame]
 
 @dataclass(frozen=True)
 class _Segment:
-    """The table of the keys that are new up to ``last_batch``; no table if there are none."""
+    """The table of the keys that are new up to ``last_batch``; no table if there are none.
+
+    ``size_in_bytes`` is what the keys take in memory, and ``stored_bytes`` what their files take.
+    """
 
     last_batch: int
     covers: str
@@ -44,6 +48,7 @@ class _Segment:
     key_type: str | None = None
     size: int = 0
     size_in_bytes: int = 0
+    stored_bytes: int = 0
 
 
 class KeyIndex:
@@ -60,7 +65,8 @@ class KeyIndex:
         stored = self._stored_segments()
 
         def still_holds(segment: _Segment) -> bool:
-            return segment.covers == _covering(filled.values(), segment.last_batch)
+            is_whole = not segment.table or self._folder.size(segment.table) == segment.stored_bytes
+            return is_whole and segment.covers == _covering(filled.values(), segment.last_batch)
 
         kept = list(takewhile(still_holds, stored))
         new = [name for name in filled if not kept or filled[name].batches[0] > kept[-1].last_batch]
@@ -73,10 +79,10 @@ class KeyIndex:
 
         changes = Changes(self._folder)
         last_batch = max(receipt.batches[-1] for receipt in filled.values())
-        written = self._write_new_keys(changes, keys, self._pool_of(kept))
-        segments = [*kept, _Segment(last_batch, _covering(filled.values(), last_batch), *written)]
+        empty = _Segment(last_batch, _covering(filled.values(), last_batch))
+        segments = [*kept, self._fill(empty, changes, keys, self._pool_of(kept))]
         for outdated in stored[len(kept) :]:
-            if outdated.table:
+            if outdated.table and self._folder.exists(outdated.table):
                 changes.retire(outdated.table)
         changes.publish_text(self._manifest, json.dumps(list(map(asdict, segments)), indent=2))
         changes.commit()
@@ -98,10 +104,12 @@ class KeyIndex:
             sum(segment.size_in_bytes for segment in filled),
         )
 
-    def _write_new_keys(self, changes: Changes, keys: DataFrame, known: KeyPool | None) -> tuple:
-        """Stage the keys that the pool lacks. Returns their table, type, number and bytes."""
+    def _fill(
+        self, segment: _Segment, changes: Changes, keys: DataFrame, known: KeyPool | None
+    ) -> _Segment:
+        """Stage the keys that the ``known`` pool lacks, as the table of a new segment."""
         if _key_type(keys) is None:
-            return ()
+            return segment
         fresh = aggregate(keys.where("key IS NOT NULL"), ["key"], "min(_number) AS first_batch")
         if known:
             taken = known.table.select("key")
@@ -112,12 +120,19 @@ class KeyIndex:
         order = ["first_batch", F.xxhash64("key"), "key"]
         numbered = number_rows(fresh, order, "place", [POOL_BYTES])
         if not numbered.count:
-            return ()
+            return segment
         table = f"{self._home}/{uuid.uuid4().hex}{SUFFIX}"
         placed = numbered.rows.selectExpr("key", f"place + {known.size if known else 0} AS place")
         write_table(placed, changes.staging_path(table))
         changes.publish(table)
-        return table, _key_type(keys), numbered.count, *numbered.measures
+        return replace(
+            segment,
+            table=table,
+            key_type=_key_type(keys),
+            size=numbered.count,
+            size_in_bytes=numbered.measures[0],
+            stored_bytes=Folder(self._folder.spark, changes.staging_path("")).size(table),
+        )
 
 
 def _covering(receipts: Iterable[Receipt], last_batch: int) -> str:
