@@ -62,15 +62,15 @@ def take_over(older: OutputFolder, new: OutputFolder, catalog: Catalog) -> DataF
     if any(new.table_names(dataset) or new.recorded_progress(dataset) for dataset in catalog):
         raise RunRefusedError(f"{new.folder.root} already holds batches")
     spark = older.spark
-    surveys = compute_each(spark, lambda name: _Survey.of(older, catalog[name]), catalog.names)
-    present = [survey for survey in surveys.values() if survey.tables.tables]
+    intakes = compute_each(spark, lambda name: _Intake.of(older, catalog[name]), catalog.names)
+    present = [intake for intake in intakes.values() if intake.tables.tables]
     changes = Changes(new.folder)
 
-    def handle(survey: _Survey) -> list[tuple]:
+    def handle(intake: _Intake) -> list[tuple]:
         orphans, _ = run_concurrently(
-            spark, lambda: _orphans(survey, surveys), lambda: _stage(survey, changes)
+            spark, lambda: _orphans(intake, intakes), lambda: _stage(intake, changes)
         )
-        return [survey.line(name, orphans) for name in survey.tables.tables]
+        return [intake.line(name, orphans) for name in intake.tables.tables]
 
     lines = [line for own in map_concurrently(spark, handle, present) for line in own]
     changes.commit()
@@ -89,7 +89,7 @@ class _Figures(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Survey:
+class _Intake:
     """A dataset's older tables, the type that each time column gets, and the tables left out."""
 
     dataset: Dataset
@@ -211,24 +211,24 @@ def _time_types(
     return chosen
 
 
-def _orphans(survey: _Survey, surveys: Mapping[str, _Survey]) -> Counter[str]:
+def _orphans(intake: _Intake, intakes: Mapping[str, _Intake]) -> Counter[str]:
     """The distinct unknown values of each table's foreign keys."""
     found = Counter()
-    for link in survey.dataset.dependencies:
-        child = survey.keys(link.foreign_key)
-        parent = surveys[link.dataset].keys(link.reference_key)
+    for link in intake.dataset.dependencies:
+        child = intake.keys(link.foreign_key)
+        parent = intakes[link.dataset].keys(link.reference_key)
         counts = count_orphans_by(child, link.foreign_key, parent, link.reference_key, "file_name")
         found.update(dict(counts.collect()))
     return found
 
 
-def _stage(survey: _Survey, changes: Changes) -> None:
+def _stage(intake: _Intake, changes: Changes) -> None:
     """Write all of a dataset's tables in one job without a shuffle, and add them to the commit."""
-    dataset, last_day = survey.dataset, survey.last_day
-    tables = survey.tables.only(n for n in survey.tables.tables if n not in survey.left_out)
+    dataset, last_day = intake.dataset, intake.last_day
+    tables = intake.tables.only(n for n in intake.tables.tables if n not in intake.left_out)
     progress = Progress()
     if tables.tables:
-        rows = _unified(survey, tables)
+        rows = _unified(intake, tables)
         write_table(rows, changes.staging_path(dataset.name), partition_by="table_no")
         for number, (name, row_count) in enumerate(tables.row_counts().items()):
             staged = f"{dataset.name}/table_no={number}"
@@ -243,18 +243,18 @@ def _stage(survey: _Survey, changes: Changes) -> None:
     stage_record(changes, dataset.name, progress.to_record())
 
 
-def _unified(survey: _Survey, tables: Inspection) -> DataFrame:
+def _unified(intake: _Intake, tables: Inspection) -> DataFrame:
     """The tables' rows in one schema, with leading columns and the number of their table.
 
     Leading columns that a file has are kept. Otherwise rows are numbered on in the order of the
     files, from what their footers say, and a batch is the day in its name or the row's own.
     """
-    dataset, leading = survey.dataset, leading_columns(survey.dataset)
+    dataset, leading = intake.dataset, leading_columns(intake.dataset)
 
     def converted(rows: DataFrame) -> DataFrame:
         columns = {
             name: f"try_cast({ident(name) if name in rows.columns else 'NULL'} AS {data_type})"
-            for name, data_type in {**survey.time_types, **leading}.items()
+            for name, data_type in {**intake.time_types, **leading}.items()
         }
         placed = rows.selectExpr("*", FILE_KEY, "_metadata.row_index AS _row_index")
         return with_columns(placed, **columns)
@@ -275,7 +275,7 @@ def _unified(survey: _Survey, tables: Inspection) -> DataFrame:
     batches = [dataset.batch_column, "_batch"]
     if dataset.date_column in rows.columns:
         # A row dated after the last batch must not count for a day that is yet to be made.
-        day, last_day = Dated(rows, dataset.date_column).day, literal(survey.last_day)
+        day, last_day = Dated(rows, dataset.date_column).day, literal(intake.last_day)
         batches.append(f"if({day} > {last_day}, {last_day}, {day})")
     own_columns = rows.drop("_file", "_row_index", *leading).columns
     return lookup_join(rows, files, ["_file"]).selectExpr(
