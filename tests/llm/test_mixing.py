@@ -13,7 +13,7 @@ from tests.support import plan_of
 from understudy.errors import ConvergenceError
 from understudy.llm import queries
 from understudy.llm.mixing import Marginal, fit_mixture
-from understudy.llm.topics import find_topics
+from understudy.llm.topics import SEEDS_PER_TOPIC, find_topics
 
 
 def expected_tokens(mixture, axis: int) -> dict:
@@ -104,7 +104,7 @@ def test_planted_topics_are_recovered_without_python_workers(spark, monkeypatch)
     texts = [draw.choices(common, k=40) + draw.choices(vocabularies[own], k=25) for own in planted]
     docs = corpus(spark, [*enumerate(map(" ".join, texts)), (900, None), (901, "?!")])
     monkeypatch.setattr(DataFrameWriter, "parquet", noted)
-    with_topics = find_topics(docs, 5, max_docs=400).attach(docs)
+    with_topics = find_topics(docs, 5).attach(docs)
     found = dict(with_topics.select("doc_id", "topic").collect())
 
     pairs = {(topic, found[doc_id]) for doc_id, topic in enumerate(planted)}
@@ -113,6 +113,21 @@ def test_planted_topics_are_recovered_without_python_workers(spark, monkeypatch)
     assert plans and not re.search("Python|Arrow|Pandas", "".join(plans))
 
 
+def test_every_document_shapes_the_centres(spark):
+    # A text of one word has a topic only if its single partner brought that word into a centre.
+    partners = [f"common own{number}" for number in range(3000)]
+    lone_words = [f"own{number}" for number in range(3000)]
+    docs = corpus(spark, enumerate(partners + lone_words), clashing=False)
+    topics = Counter(row.topic for row in find_topics(docs, 1).attach(docs).collect())
+    assert topics == {0: 6000}
+
+
+def test_texts_that_share_no_word_with_a_centre_have_no_topic(spark):
+    docs = corpus(spark, [*enumerate(words(20, 0))] * 2, clashing=False)
+    topics = Counter(row.topic for row in find_topics(docs, 1).attach(docs).collect())
+    assert topics == {0: 2 * SEEDS_PER_TOPIC, None: 2 * (20 - SEEDS_PER_TOPIC)}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_whole_corpus_keeps_every_odd_row(spark):
     docs = corpus(spark, odd_rows())
