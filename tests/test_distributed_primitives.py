@@ -18,7 +18,7 @@ from tests.support import (
 from understudy.functions.draws import Draws
 from understudy.operators.frequencies import Frequencies
 from understudy.operators.joins import lookup_join
-from understudy.operators.ordering import expand_ranges, number_rows, running_totals
+from understudy.operators.ordering import expand_ranges, number_rows, running_totals, stack_weights
 from understudy.operators.quantiles import exact_quantiles
 from understudy.session import small_table
 from understudy.sources.scratch import pin
@@ -125,6 +125,24 @@ def test_conditional_draws_stay_within_their_group(spark):
         assert_shares([row.v for row in drawn if row.g == group], shares)
 
 
+def test_rows_that_are_as_counted_are_computed_once_and_draw_the_same(spark):
+    history = spark.range(600).selectExpr("if(id < 400, 0, id % 7) AS g", "id % 11 AS v")
+    counted, draws = Frequencies.of(history, ["g"]), Draws.of(1, "id")
+    unreadable = spark.range(9).selectExpr("id", "bigint(raise_error('read early')) AS g")
+    assert "_salt" in plan_of(counted.draw(unreadable, draws, as_counted=True))
+    asking = spark.range(900).selectExpr("id", "nullif(id % 9, 1) AS g")
+    drawn = counted.draw(asking, draws, as_counted=True).collect()
+    assert_same_rows(drawn, counted.draw(asking, draws).collect())
+
+
+def test_stacked_weights_are_the_running_sums(spark):
+    rows = spark.range(500).selectExpr("id", "id % 7 AS w").repartition(4)
+    stacked, count, total = stack_weights(rows, ["-id"], "w")
+    *before, expected = accumulate((own % 7 for own in reversed(range(500))), initial=0)
+    assert column(stacked.orderBy("id"), "w_before") == before[::-1]
+    assert (count, total) == (500, expected)
+
+
 def test_pinned_rows_lie_in_the_shared_checkpoint_folder(spark):
     files = pin(spark.range(5)).inputFiles()
     shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")

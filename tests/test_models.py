@@ -358,6 +358,16 @@ def test_the_parts_of_generated_orders_fit_together(spark, any_dir):
     assert min(freight_follows("new")) > 0.1
 
 
+def test_new_ids_stay_out_of_the_intermediate_tables(spark, small_dir):
+    tables = {
+        name.removeprefix(t.PREFIX): rows for name, rows in t.load_all(spark, small_dir).items()
+    }
+    made = MarketplaceModel.learn(tables).generate(spark, 90, 30, date(2025, 1, 1))
+    for name in ("customers", "orders", "order_items"):
+        behind = spark.read.parquet(*made[name].inputFiles()).columns
+        assert not {"order_id", "customer_id", "customer_unique_id"} & set(behind)
+
+
 def test_generated_orders_resemble_the_history(spark, data_dir):
     made = learning.learn_joint_generator(spark, data_dir).toPandas()
     assert made.order_id.is_unique

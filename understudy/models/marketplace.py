@@ -16,17 +16,20 @@ The model is a chain of conditional frequencies, so that each part fits those dr
 Every row of the history takes part. A value that cannot be real, such as a negative price or a
 delivery before the purchase, is learnt as missing. Prices and freights are blurred once drawn, so
 that an item does not repeat a real sale.
+
+New customers and orders go by their row numbers, and get their long ids only in the final tables.
 """
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from understudy.functions.draws import DEFAULT_SEED, Draws
 from understudy.functions.ids import IdRecipe
 from understudy.functions.numbers import is_finite, to_decimals
-from understudy.functions.sql import aggregate, idents, literal, union_all, with_columns
+from understudy.functions.sql import aggregate, ident, idents, literal, union_all, with_columns
 from understudy.operators.columns import Tables
 from understudy.operators.frequencies import Frequencies
 from understudy.operators.geolocation import ON_THE_GLOBE, observed_places
@@ -61,6 +64,10 @@ _FREIGHT_CLASS = {
     "price_band": "floor(log2(price))",
     "is_local": "seller_state = customer_state",
 }
+# The links whose conditions are drawn from the very rows that they count.
+_AS_COUNTED = ("offer", "price", "freight", "wording")
+
+_pin = partial(pin, dense=True)
 
 
 @dataclass(frozen=True)
@@ -79,7 +86,7 @@ class MarketplaceModel:
         spark = customers.sparkSession
         products, sellers, located, orders = map_concurrently(
             spark,
-            pin,
+            _pin,
             [
                 _one_per_id(tables["products"], "product_id"),
                 _one_per_id(tables["sellers"], "seller_id"),
@@ -92,7 +99,7 @@ class MarketplaceModel:
             "try_divide(count(DISTINCT customer_unique_id), count(DISTINCT customer_id))",
         ).first()
         age = f"datediff({literal(last_signup)}, signup_day) AS age"
-        lines = pin(_item_lines(tables, orders, products, sellers))
+        lines = _pin(_item_lines(tables, orders, products, sellers))
         offer = ["seller_state", "category"]
         # For each link: the rows to count, the columns that it is given, and those that it draws.
         links = {
@@ -129,39 +136,40 @@ class MarketplaceModel:
         payments, if it has any, add up to the known amounts of its items.
         """
         draws = Draws.of(seed, "row_no").within("marketplace", str(day))
-        customers = pin(self._customers(row_numbers(spark, customer_count), day, draws))
+        customers = _pin(self._customers(row_numbers(spark, customer_count), day, draws))
         buyer = f"{draws.below(max(1, customer_count), 'buyer')} + 1"
         bought = with_columns(row_numbers(spark, order_count), customer_no=buyer)
-        orders = pin(self._orders(bought, customers, day, draws))
-        items = pin(self._items_of(orders, draws))
+        orders = _pin(self._orders(bought, customers, day, draws))
+        items = _pin(self._items_of(orders, draws))
         place = (_CODE, "lat", "lng", *_ADDRESS[1:])
         located = (f"{name} AS geolocation_{name.removeprefix('customer_')}" for name in place)
-        details = ("order_id", "customer_id", "order_status", *ORDER_TIMES, "is_gift")
+        person = f"ceil(customer_no * {literal(self.persons_per_account)})"
+        person_id = _fresh_id("customer_unique_id", draws, person)
+        customer_id = _fresh_id("customer_id", draws, "customer_no")
+        order_id = _fresh_id("order_id", draws)
+        details = (order_id, customer_id, "order_status", *ORDER_TIMES, "is_gift")
         return {
-            "customers": customers.drop("customer_no", "lat", "lng"),
+            "customers": customers.selectExpr(customer_id, person_id, *_ADDRESS, "signup_day"),
             "geolocation": customers.selectExpr(*located),
             "products": self.products.join(items.select("product_id").distinct(), "product_id"),
             "sellers": self.sellers.join(items.select("seller_id").distinct(), "seller_id"),
-            "orders": orders.select(*details),
-            "order_items": items,
+            "orders": orders.selectExpr(*details),
+            "order_items": items.selectExpr(order_id, "* EXCEPT (row_no)"),
             "payments": self._payments_of(orders, items, draws),
             "reviews": self._reviews_of(orders, draws),
         }
 
     def _draw(self, rows: DataFrame, draws: Draws, *links: str) -> DataFrame:
         for link in links:
-            rows = self.links[link].draw(rows, draws.within(link))
+            rows = self.links[link].draw(rows, draws.within(link), as_counted=link in _AS_COUNTED)
         return rows
 
     def _customers(self, rows: DataFrame, day: date, draws: Draws) -> DataFrame:
-        accounts = self._draw(rows, draws, "account")
+        accounts = _pin(self._draw(rows, draws, "account"))
         located = lookup_join(accounts, self.located_codes, [_CODE], "left")
         areas = with_columns(located, area="coalesce(area, customer_state)")
-        person = f"ceil(row_no * {literal(self.persons_per_account)})"
         return self._draw(areas, draws, "point").selectExpr(
             "row_no AS customer_no",
-            _fresh_id("customer_id", draws),
-            _fresh_id("customer_unique_id", draws, person),
             *_ADDRESS,
             f"date_sub({literal(day)}, age) AS signup_day",
             "lat",
@@ -169,21 +177,20 @@ class MarketplaceModel:
         )
 
     def _orders(self, rows: DataFrame, customers: DataFrame, day: date, draws: Draws) -> DataFrame:
-        buyers = customers.select("customer_no", "customer_id", "customer_state")
+        buyers = customers.select("customer_no", "customer_state")
         shaped = self._draw(rows.join(buyers, "customer_no", "left"), draws, "order")
         second = f"3600 * coalesce(purchase_hour, 12) + {draws.below(3600, 'purchase')}"
         purchase = f"timestampadd(SECOND, {second}, cast({literal(day)} AS timestamp_ntz))"
         return shaped.selectExpr(
             "*",
-            _fresh_id("order_id", draws),
             f"{purchase} AS {_PURCHASE}",
             *(f"{purchase} + {name}_lag AS {name}" for name in _LATER_TIMES),
         )
 
     def _items_of(self, orders: DataFrame, draws: Draws) -> DataFrame:
-        baskets = orders.selectExpr("order_id", "customer_state", _SHIPPING, "item_count", _BASKET)
+        baskets = orders.selectExpr("row_no", "customer_state", _SHIPPING, "item_count", _BASKET)
         lines = expand_ranges(baskets, "1", "item_count", "order_item_id")
-        own = draws.keyed_by("order_id", "order_item_id")
+        own = draws.keyed_by(_mint("order_id", draws), "order_item_id")
         priced = with_columns(self._draw(lines, own, "taste", "offer", "price"), **_FREIGHT_CLASS)
 
         def blurred(amount: str) -> str:
@@ -191,7 +198,7 @@ class MarketplaceModel:
             return f"{to_decimals(scaled, 2)} AS {amount}"
 
         return self._draw(priced, own, "freight").selectExpr(
-            "order_id",
+            "row_no",
             "order_item_id",
             "product_id",
             "seller_id",
@@ -202,14 +209,14 @@ class MarketplaceModel:
 
     def _payments_of(self, orders: DataFrame, items: DataFrame, draws: Draws) -> DataFrame:
         in_cents = "coalesce(rint(price * 100), 0) + coalesce(rint(freight_value * 100), 0)"
-        totals = aggregate(items, ["order_id"], f"sum({in_cents}) AS total")
-        due = orders.join(totals, "order_id", "left").selectExpr(
-            "order_id", "payment_count", "try_cast(coalesce(total, 0) AS bigint) AS cents"
+        totals = aggregate(items, ["row_no"], f"sum({in_cents}) AS total")
+        due = orders.join(totals, "row_no", "left").selectExpr(
+            "row_no", "payment_count", "try_cast(coalesce(total, 0) AS bigint) AS cents"
         )
         # Equal parts, of which the first ones take the cents that are left over.
         share = "cents DIV payment_count + int(payment_sequence <= cents % payment_count)"
         parts = expand_ranges(due, "1", "payment_count", "payment_sequence").selectExpr(
-            "order_id",
+            _fresh_id("order_id", draws),
             "int(payment_sequence) AS payment_sequence",
             f"try_cast(({share}) * 0.01 AS {_MONEY}) AS payment_amount",
         )
@@ -227,7 +234,7 @@ class MarketplaceModel:
         reviewed = orders.where("is_reviewed").selectExpr("*", _DELIVERY_WEEKS)
         return self._draw(reviewed, draws, "review", "wording").selectExpr(
             _fresh_id("review_id", draws),
-            "order_id",
+            _fresh_id("order_id", draws),
             "review_score",
             "review_title",
             "review_comment",
@@ -242,8 +249,8 @@ def order_summaries(made: Tables) -> DataFrame:
         made["order_items"],
         ["order_id"],
         "count(*) AS item_count",
-        "min_by(product_id, order_item_id) AS first_product_id",
-        "min_by(seller_id, order_item_id) AS first_seller_id",
+        "min(if(order_item_id = 1, product_id, NULL)) AS first_product_id",
+        "min(if(order_item_id = 1, seller_id, NULL)) AS first_seller_id",
         f"min({_SHIPPING}) AS {_SHIPPING}",
         f"{to_decimals('sum(price)', 2)} AS price_total",
         f"{to_decimals('sum(freight_value)', 2)} AS freight_total",
@@ -263,12 +270,18 @@ def order_summaries(made: Tables) -> DataFrame:
 
 
 def _fresh_id(name: str, draws: Draws, number: str = "row_no", pattern: str = "hash32") -> str:
-    return f"{IdRecipe(pattern, draws.salt(name)).mint(number)} AS {name}"
+    return f"{_mint(name, draws, number, pattern)} AS {name}"
+
+
+def _mint(name: str, draws: Draws, number: str = "row_no", pattern: str = "hash32") -> str:
+    return IdRecipe(pattern, draws.salt(name)).mint(number)
 
 
 def _one_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     known = rows.where(f"{id_column} IS NOT NULL")
-    return aggregate(known, [id_column], "max(struct(*)) AS own").select("own.*")
+    others = idents(rows.drop(id_column).columns)
+    greatest = aggregate(known, [id_column], f"max(struct({others})) AS own")
+    return greatest.select(id_column, "own.*").select(*map(ident, rows.columns))
 
 
 def _points(tables: Tables) -> DataFrame:
@@ -294,9 +307,10 @@ def _whole_orders(tables: Tables) -> DataFrame:
         "count_if(kind = 'review') AS reviews",
     )
     states = _one_per_id(tables["customers"].select("customer_id", "customer_state"), "customer_id")
-    orders = lookup_join(_one_per_id(tables["orders"], "order_id"), states, ["customer_id"], "left")
+    orders = _one_per_id(tables["orders"], "order_id").join(counts, "order_id", "left")
+    orders = lookup_join(orders, states, ["customer_id"], "left", keys_like=tables["orders"])
     in_order = "if(delivered_at < approved_at, NULL, delivered_at)"
-    return orders.join(counts, "order_id", "left").selectExpr(
+    return orders.selectExpr(
         *_NOT_DRAWN,
         "order_status",
         "is_gift",

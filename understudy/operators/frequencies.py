@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame
 from understudy.functions.draws import Draws
 from understudy.functions.sql import aggregate, ident, idents, with_columns
 from understudy.operators.joins import lookup_join, with_true_size
-from understudy.operators.ordering import expand_ranges, running_totals
-from understudy.sources.scratch import pin_and_measure
+from understudy.operators.ordering import expand_ranges, stack_weights
+
+# An owner of up to so many blocks is repeated for them where it lies, without a shuffle.
+_FEW_BLOCKS = 64
+# So many evenly spaced tickets show which conditions are frequent.
+_MARKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -34,15 +38,11 @@ class Frequencies:
         drawn = idents(name for name in rows.columns if name not in given)
         keys = [f"{_condition(given)} AS _given", f"struct({drawn}) AS _drawn"]
         # Hash order mixes rare and frequent combinations, which keeps blocks to few owners each.
-        counts = aggregate(rows, keys, "count(*) AS n").selectExpr(
-            "*", "0 AS _all", "xxhash64(_drawn) AS _mix"
-        )
-        ranked = running_totals(counts, ["_all"], ["_given", "_mix", "_drawn"], ["n"])
-        owners, (combinations, row_count) = pin_and_measure(
-            ranked.selectExpr("_given", "_drawn", "n_before AS _from", "n_before + n AS _until"),
-            "count(*)",
-            "coalesce(max(_until), 0)",
-        )
+        order = ["_given", "xxhash64(_drawn)", "_drawn"]
+        counts = aggregate(rows, keys, "count(*) AS n")
+        ranked, combinations, row_count = stack_weights(counts, order, "n")
+        tickets = ("n_before AS _from", "n_before + n AS _until")
+        owners = ranked.selectExpr("_given", "_drawn", *tickets)
         ranges = None
         if given:
             bounds = ("min(_from) AS _first", "max(_until) AS _end")
@@ -50,11 +50,14 @@ class Frequencies:
         block_size = max(1, row_count // max(1, combinations))
         return cls(row_count, given, owners.drop("_given"), block_size, ranges)
 
-    def draw(self, rows: DataFrame, draws: Draws) -> DataFrame:
+    def draw(self, rows: DataFrame, draws: Draws, *, as_counted: bool = False) -> DataFrame:
         """Add one independent draw to each row, among the counted rows with its ``given`` values.
 
         A row whose values were never counted draws among all rows. If there were none at all, the
         new columns are null.
+
+        ``as_counted`` says that the ``given`` values are about as frequent as when they were
+        counted. The rows are then not computed again to look for hot keys; the result is the same.
         """
         if self.row_count == 0:
             return rows.unionByName(self._owners.select("_drawn.*"), allowMissingColumns=True)
@@ -62,17 +65,34 @@ class Frequencies:
         asking = rows
         if self._ranges is not None:
             conditioned = with_columns(rows, _given=_condition(self.given))
-            asking = lookup_join(conditioned, self._ranges, ["_given"], "left")
+            like = self._conditions() if as_counted else None
+            asking = lookup_join(conditioned, self._ranges, ["_given"], "left", keys_like=like)
             ticket = f"coalesce(_first + {draws.below('_end - _first', 'ticket')}, {ticket})"
         size = self._block_size
-        blocks = expand_ranges(
-            self._owners, f"_from DIV {size}", f"(_until - 1) DIV {size}", "_block"
+        # Neither is ever null, but unless told so, Spark would compute both again to test that.
+        asking = asking.selectExpr(
+            "*", f"coalesce({ticket}, 0) AS _ticket", f"coalesce(_ticket DIV {size}, 0) AS _block"
         )
-        asking = asking.selectExpr("*", f"{ticket} AS _ticket", f"_ticket DIV {size} AS _block")
-        near = lookup_join(asking, blocks, ["_block"])
+        blocks, key = self._blocks(), ["_block"]
+        near = asking.join(blocks, key) if as_counted else lookup_join(asking, blocks, key)
         drawn = near.where("_ticket BETWEEN _from AND _until - 1")
         return drawn.select(*map(ident, rows.columns), "_drawn.*")
 
+    def _conditions(self) -> DataFrame:
+        """A small table that holds each condition in proportion to its count."""
+        step = max(1, self.row_count // _MARKS)
+        marks = f"int(_end DIV {step} - _first DIV {step})"
+        return self._ranges.selectExpr(f"explode(array_repeat(_given, {marks})) AS _given")
+
+    def _blocks(self) -> DataFrame:
+        """Each owner once for every ``_block`` in which it has tickets."""
+        first, last = f"_from DIV {self._block_size}", f"(_until - 1) DIV {self._block_size}"
+        is_short = f"{last} - {first} < {_FEW_BLOCKS}"
+        short = self._owners.where(is_short)
+        short = short.selectExpr("*", f"explode(sequence({first}, {last})) AS _block")
+        long = self._owners.where(f"NOT ({is_short})")
+        return short.union(expand_ranges(long, first, last, "_block"))
+
 
 def _condition(given: Sequence[str]) -> str:
     return f"struct({idents(given)})" if given else "0"

@@ -1,6 +1,6 @@
 """Row numbers and running totals over whole tables, without sending a table to one task.
 
-Both cut the rows into range partitions ("slices"), work inside each slice, and add what the
+All cut the rows into range partitions ("slices"), work inside each slice, and add what the
 earlier slices hold. The slices are pinned first: Spark samples their bounds, so two evaluations
 of the same plan need not cut at the same rows.
 """
@@ -11,6 +11,7 @@ from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from understudy.functions.sql import aggregate, constant, ident, idents
 from understudy.operators.joins import with_true_size
@@ -51,6 +52,26 @@ def number_rows(
     return Numbered(numbered, count, measured)
 
 
+def stack_weights(rows: DataFrame, order: Sequence[str], weight: str) -> tuple[DataFrame, int, int]:
+    """Pinned rows with ``<weight>_before``, their count, and the sum of their whole-number weights.
+
+    This is :func:`running_totals` for one group, with the rows written once. ``order`` holds
+    expressions that leave no ties.
+    """
+    sliced = rows.repartitionByRange(*map(F.expr, order))
+    earlier = f"PARTITION BY _slice ORDER BY {', '.join(order)} {_EARLIER_ROWS}"
+    within = sliced.selectExpr("*", "spark_partition_id() AS _slice").selectExpr(
+        "*", f"coalesce(sum({weight}) OVER ({earlier}), 0) AS _within"
+    )
+    pinned, (count, last_slice) = pin_and_measure(
+        within, "count(*)", "coalesce(max(_slice), 0)", dense=True
+    )
+    sums = dict(aggregate(pinned, ["_slice"], f"sum({weight})").collect())
+    *firsts, total = accumulate((sums.get(index, 0) for index in range(last_slice + 1)), initial=0)
+    before = f"{constant(firsts, 'array<bigint>')}[_slice] + _within AS {weight}_before"
+    return pinned.selectExpr("* EXCEPT (_slice, _within)", before), count, total
+
+
 def running_totals(
     rows: DataFrame,
     groups: Sequence[str],

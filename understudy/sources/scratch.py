@@ -13,21 +13,24 @@ from understudy.errors import SettingsError
 _choosing_root = threading.Lock()
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, dense: bool = False) -> DataFrame:
     """Compute rows once into a table in shared storage, which cuts their lineage.
 
     Unlike a checkpoint, a table tells the optimizer its true size and can be read by column.
+    A ``dense`` one takes longer to write, and text in it about half the space.
     """
     path = scratch_folder(rows.sparkSession, "pinned")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd" if dense else None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def pin_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]:
+def pin_and_measure(
+    rows: DataFrame, *aggregates: str, dense: bool = False
+) -> tuple[DataFrame, list[Any]]:
     """Pin rows and, in the same pass, compute aggregates over all of them."""
     seen = Observation()
     named = [F.expr(f"{text} AS m{position}") for position, text in enumerate(aggregates)]
-    pinned = pin(rows.observe(seen, *named))
+    pinned = pin(rows.observe(seen, *named), dense)
     return pinned, list(seen.get.values())
 
 
